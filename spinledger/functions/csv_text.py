@@ -7,8 +7,9 @@ stack, however long a file or a field is.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, TimestampType
+from pyspark.sql.types import DataType
 
+from spinledger.functions.basics import strict_cast
 from spinledger.functions.instants import parse_instant
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -17,8 +18,8 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 _NUMBER_PATTERNS = {
-    LongType(): r"\A-?\d++\z",
-    DoubleType(): r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
+    "bigint": r"-?\d++",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
 }
 
 
@@ -47,10 +48,11 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), undoubled).otherwise(field)
 
 
-def typed(text: Column, kind: DataType) -> Column:
-    """A field as a value of ``kind``; null if it is empty or is not written as one."""
-    if isinstance(kind, TimestampType):
+def typed(text: str, data_type: DataType) -> Column:
+    """A column of fields as values of a type; null where empty or not written as such a value."""
+    kind = data_type.simpleString()
+    if kind == "timestamp":
         return parse_instant(text, separator=" ")
     if kind in _NUMBER_PATTERNS:
-        return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind))
-    return F.when(text != "", text)
+        return strict_cast(text, _NUMBER_PATTERNS[kind], kind)
+    return F.expr(f"nullif({text}, '')")

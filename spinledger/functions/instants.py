@@ -5,18 +5,20 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import strict_cast
+
 PACIFIC = "America/Los_Angeles"
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z|[+-]\d{2}:[0-5]\d)"
 
 
-def parse_instant(text: Column, separator: str = "T") -> Column:
-    """The instant that ISO 8601 text with seconds and an offset names, else null.
+def parse_instant(text: str, separator: str = "T") -> Column:
+    """The instant that a column of ISO 8601 text with seconds and an offset names, else null.
 
     A bare cast is too forgiving: it takes dates without a time and times without a zone.
     """
-    return F.when(text.rlike(rf"\A{_DATE}{separator}{_TIME}\z"), text.try_cast("timestamp"))
+    return strict_cast(text, f"{_DATE}{separator}{_TIME}", "timestamp")
 
 
 def micros(span: timedelta) -> int:

@@ -2,22 +2,29 @@
 
 ``from_json`` takes a number for a string, ignores text after the document and can lose the
 neighbours of a list entry of the wrong type. Reading through Spark's variant type makes exactly
-the value that does not fit null. ``shaped`` imposes the objects and lists of a schema, and ``typed``
-then checks the leaves, which lets a list be exploded between the two steps.
+the value that does not fit null. ``shaped`` imposes the objects and lists of a schema, and
+``typed`` then checks the leaves, which lets a list be exploded between the two steps.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+# For each declared type, the test that the type of a JSON value has to pass.
+_FITS = {
+    "string": "= 'STRING'",
+    "int": "= 'BIGINT'",
+    "bigint": "= 'BIGINT'",
+    "double": "NOT IN ('STRING', 'BOOLEAN')",
+}
 
-def parse_document(text: Column, shape: str) -> Column:
-    """JSON text in a struct ``shape``; null unless the text is exactly one complete object."""
+
+def parse_document(text: str, shape: str) -> Column:
+    """A column of JSON text in a struct ``shape``; null unless it is just one complete object."""
     # The parser stops at the end of the first value. Inside a list, with a marker behind it, any
     # trailing text either breaks the syntax or changes the length of the list.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    values = F.try_variant_get(wrapped, "$", f"array<{shape}>")
-    return F.get(F.filter(F.array(values), lambda found: F.size(found) == 2), 0)[0]
+    values = f"try_variant_get(try_parse_json('[' || {text} || ',0]'), '$', 'array<{shape}>')"
+    return F.expr(f"get(filter(array({values}), found -> size(found) = 2), 0)[0]")
 
 
 def shaped(schema: DataType) -> str:
@@ -30,22 +37,16 @@ def shaped(schema: DataType) -> str:
     return "variant"
 
 
-def typed(value: Column, schema: DataType) -> Column:
-    """A value of type ``shaped(schema)`` as ``schema``; a leaf of another JSON type is null."""
+def typed(value: str, schema: DataType) -> Column:
+    """A column of type ``shaped(schema)`` as ``schema``; a leaf of another JSON type is null."""
+    return F.expr(_typed_sql(value, schema))
+
+
+def _typed_sql(value: str, schema: DataType) -> str:
     if isinstance(schema, StructType):
-        return F.struct(*[typed(value[f.name], f.dataType).alias(f.name) for f in schema])
+        fields = [f"'{f.name}', {_typed_sql(f'{value}.`{f.name}`', f.dataType)}" for f in schema]
+        return f"named_struct({', '.join(fields)})"
     if isinstance(schema, ArrayType):
-        return F.transform(value, lambda entry: typed(entry, schema.elementType))
-    found = F.schema_of_variant(value)
-    if isinstance(schema, StringType):
-        fits = found == "STRING"
-    elif isinstance(schema, DoubleType):
-        fits = ~found.isin("STRING", "BOOLEAN")
-    else:
-        fits = found == "BIGINT"
-    return F.when(fits, value.try_cast(schema))
-
-
-def is_present(value: Column) -> Column:
-    """Whether a variant is neither missing nor a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+        return f"transform({value}, element -> {_typed_sql('element', schema.elementType)})"
+    kind = schema.simpleString()
+    return f"if(schema_of_variant({value}) {_FITS[kind]}, try_cast({value} AS {kind}), NULL)"

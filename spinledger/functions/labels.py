@@ -11,12 +11,11 @@ def artist_credit(names: Column | str) -> Column:
     return F.array_join(names, ", ")
 
 
-def track_duration(duration_ms: Column) -> Column:
+def track_duration(duration_ms: str) -> Column:
     """A length as truncated ``minutes:seconds`` without hours; null if unknown or negative."""
-    minutes = F.call_function("div", duration_ms, F.lit(60_000))
-    seconds = F.call_function("div", duration_ms % 60_000, F.lit(1000))
-    text = F.concat(minutes.cast("string"), F.lit(":"), F.lpad(seconds.cast("string"), 2, "0"))
-    return F.when(duration_ms >= 0, text)
+    minutes, seconds = f"{duration_ms} div 60000", f"{duration_ms} div 1000 % 60"
+    text = f"concat(string({minutes}), ':', lpad(string({seconds}), 2, '0'))"
+    return F.expr(f"if({duration_ms} >= 0, {text}, NULL)")
 
 
 def play_key(track_id: Column | str, raw_played_at: Column | str) -> Column:
@@ -46,9 +45,3 @@ def landing_folder(file_name: Column | str) -> Column:
 def landing_path(file_name: Column | str) -> Column:
     """A file name under its dated folder; null if the name holds no date."""
     return F.concat(landing_folder(file_name), F.lit("/"), file_name)
-
-
-def names_where(conditions: dict[str, Column]) -> Column:
-    """The names of the conditions that hold, in order and joined by commas."""
-    held = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
-    return F.concat_ws(",", *held)

@@ -1,10 +1,5 @@
 """Checks on audio measures, which can be missing, not finite or out of range."""
 
-from collections.abc import Iterable
-from functools import reduce
-from math import inf
-from operator import and_, or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,30 +15,20 @@ RANGES = {
 }
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of conditions."""
-    return reduce(and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of conditions."""
-    return reduce(or_, conditions)
-
-
 def finite(name: str) -> Column:
     """A column as a double, with NaN and the infinities turned into null."""
-    value = F.col(name).cast("double")
     # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.when(F.abs(value) < inf, value)
+    return F.expr(f"if(abs(double({name})) < double('inf'), double({name}), NULL)")
 
 
 def in_range(name: str) -> Column:
     """Whether a numeric history column holds a possible value; null where it is null."""
     if name in RANGES:
-        return F.col(name).between(*RANGES[name])
-    return (F.col(name) > 0) & (F.col(name) < inf)
+        lowest, highest = RANGES[name]
+        return F.expr(f"{name} >= {lowest} AND {name} <= {highest}")
+    return F.expr(f"{name} > 0 AND {name} < double('inf')")
 
 
 def has_measures() -> Column:
     """Whether a row has at least one of the twelve measures."""
-    return any_of(F.col(name).isNotNull() for name in MEASURES)
+    return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in MEASURES))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import falls_on
 from spinledger.functions.measures import has_measures
 from spinledger.operators.picking import first_rows
 from spinledger.plans import features
@@ -23,7 +24,8 @@ def compact_history(warehouse: Warehouse) -> None:
     stored = history.read()
     if days := distinct_days(stored.where(F.col("copies").isNull()), "play_day"):
         copies = F.sum(F.coalesce("copies", F.lit(1))).alias("all_copies")
-        kept = first_rows(stored.where(F.col("play_day").isin(days)), PLAY_IDENTITY, LOAD_ORDER, copies)
+        rows = stored.where(falls_on("play_day", days))
+        kept = first_rows(rows, PLAY_IDENTITY, LOAD_ORDER, copies)
         history.rewrite(kept.withColumn("copies", F.col("all_copies")))
 
 
@@ -39,7 +41,7 @@ def backfill_missing_features(track_features: DataFrame, warehouse: Warehouse) -
     repaired = attempted.where(has_measures())
     if days := distinct_days(repaired, "play_day"):
         rows = stored.where(has_measures()).unionByName(attempted)
-        history.rewrite(rows.where(F.col("play_day").isin(days)))
+        history.rewrite(rows.where(falls_on("play_day", days)))
     return repaired
 
 

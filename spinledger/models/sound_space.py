@@ -3,6 +3,7 @@
 Both models are fitted by aggregations over all tracks. Only their parameters are collected.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -21,20 +22,26 @@ SEED_MEASURES = ("energy", "instrumentalness", "valence")
 STYLES = 2 ** len(SEED_MEASURES)
 
 
-def _squared_distance(centre: Sequence[float]) -> str:
-    offsets = [f"({name} - {value!r}D)" for name, value in zip(UNIT_MEASURES, centre)]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+def _squared_distances(centres: Centres) -> str:
+    """SQL for a map from each style to the squared distance between its centre and the row.
+
+    The centres go in as one constant, so new ones do not have to be compiled into new code.
+    """
+    entries = json.dumps([{"style": style, "centre": centre} for style, centre in centres.items()])
+    schema = "array<struct<style int, centre array<double>>>"
+    known = f"map_from_entries(from_json('{entries}', '{schema}'))"
+    squares = f"zip_with(array({', '.join(UNIT_MEASURES)}), centre, (x, c) -> (x - c) * (x - c))"
+    return f"transform_values({known}, (style, centre) -> reduce({squares}, 0D, (a, b) -> a + b))"
 
 
 def nearest_style(centres: Centres) -> Column:
     """The number of the centre nearest to a row's unit measures; this also places new tracks."""
-    options = [f"struct({_squared_distance(centre)}, {style})" for style, centre in centres.items()]
-    return F.expr(f"array_min(array({', '.join(options)})).col2")
+    options = f"transform(map_entries({_squared_distances(centres)}), it -> (it.value, it.key))"
+    return F.expr(f"array_min({options}).key")
 
 
 def _distance_to_own(centres: Centres) -> Column:
-    cases = [f"WHEN {style} THEN {_squared_distance(centre)}" for style, centre in centres.items()]
-    return F.sqrt(F.expr(f"CASE cluster {' '.join(cases)} END") if cases else F.lit(None))
+    return F.expr(f"sqrt({_squared_distances(centres)}[cluster])")
 
 
 def _means(points: DataFrame, style: Column, earlier: Column) -> tuple[Centres, float]:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import names_where
 from spinledger.functions.instants import local_date, local_hour
-from spinledger.functions.labels import names_where
 from spinledger.plans.habits import with_home_zone
 from spinledger.plans.plays import distinct_plays
 from spinledger.sources.scratch import checkpoint

@@ -1,5 +1,11 @@
 """Iterative graph algorithms as joins and aggregations."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,26 +14,25 @@ from spinledger.sources.scratch import checkpoint
 
 ITERATIONS_PER_CHECKPOINT = 5
 
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Undirected edges ``a``, ``b`` as one row for each direction."""
-    flipped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.select(F.inline(F.array(F.struct("a", "b"), flipped)))
+# How many Arrow batches of edges, by default 10,000 each, a task contracts at a time.
+BATCHES_PER_PIECE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` of the edges ``a``, ``b`` with its ``component``, named by a member.
+    """Each linked ``node`` of the text edges ``a``, ``b`` with its ``component``, a member's name.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour that comes first in a fresh hash order. The graph shrinks geometrically, so even a
-    long chain takes only logarithmically many iterations, each cheaper than the one before.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each task finds what hangs
+    together in its piece of the graph, and every node merges into the one that comes first, in a
+    fresh hash order, of all it was found with. The graph shrinks geometrically, so even a long
+    chain takes only logarithmically many iterations, each cheaper than the one before.
     """
     merges = []
     while not (edges := checkpoint(_simple(edges))).isEmpty():
-        seed = F.lit(len(merges))
-        a, b = (F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in "ab")
-        merge = both_ways(edges).groupBy("a").agg(F.min(F.least(a, b))["id"])
-        merges.append(merge.toDF("node", "component"))
+        found = edges.mapInPandas(
+            partial(_contract_pieces, len(merges)), "node string, leader string, order bigint"
+        )
+        merge = checkpoint(found.groupBy("node").agg(F.min_by("leader", "order").alias("component")))
+        merges.append(merge)
         edges = _renamed(_renamed(edges, "a", merge, spread_by="b"), "b", merge, spread_by="a")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
@@ -41,6 +46,25 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
+def _contract_pieces(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while piece := list(islice(batches, BATCHES_PER_PIECE)):
+        ends, nodes = pd.factorize(pd.concat(piece).to_numpy().ravel())
+        order = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
+        in_order = order.argsort()
+        leaders = in_order[_lowest_linked(*in_order.argsort()[ends].reshape(-1, 2).T, len(nodes))]
+        yield pd.DataFrame({"node": nodes[in_order], "leader": nodes[leaders], "order": order[leaders]})
+
+
+def _lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the lowest one that the edges connect it with."""
+    lowest = np.arange(size)
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _renamed(rows: DataFrame, column: str, names: DataFrame, spread_by: str) -> DataFrame:
     """Replace the values of a column by a two-column table of old and new names."""
     found = lookup(rows, names.toDF(column, "_new"), [column], [spread_by])

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import packed
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
@@ -28,8 +30,8 @@ def _pick(
     totals: Sequence[Column],
 ) -> DataFrame:
     # One struct keeps the values of a row together, nulls included.
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(extreme(values, F.struct(*order)).alias("_row"), *totals)
+    values = packed(name for name in rows.columns if name not in keys)
+    picked = rows.groupBy(*keys).agg(extreme(values, packed(order)).alias("_row"), *totals)
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
 
 

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import any_of
 from spinledger.functions.instants import utc_date
-from spinledger.functions.measures import any_of, finite, has_measures, in_range
+from spinledger.functions.measures import finite, has_measures, in_range
 from spinledger.operators.quantiles import values_at_places
 from spinledger.operators.shaping import row_per_name
 from spinledger.schemas import MEASURES

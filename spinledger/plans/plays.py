@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions import labels
+from spinledger.functions.basics import names_where
 from spinledger.functions.instants import PACIFIC, local_text, parse_instant
 from spinledger.operators.picking import first_rows
 from spinledger.operators.shaping import with_computed_once
@@ -27,25 +28,25 @@ def poll_items(responses: DataFrame) -> DataFrame:
     A response without items keeps one row with a null position. Repeated responses still repeat
     here, since most uses remove them in an aggregation that they need anyway.
     """
-    track = F.col("entry.track")
+    entries = unnest(decode_play_responses(responses), PLAY_ITEM)
     items = with_computed_once(
-        unnest(decode_play_responses(responses), PLAY_ITEM),
-        track_id=track["id"],
-        track_name=track["name"],
-        artist_names=track["artists"]["name"],
+        entries,
+        track_id=F.col("entry.track.id"),
+        track_name=F.col("entry.track.name"),
+        artist_names=F.col("entry.track.artists.name"),
         raw_played_at=F.col("entry.played_at"),
     )
-    items = with_computed_once(items, played_at=parse_instant(F.col("raw_played_at")))
+    items = with_computed_once(items, played_at=parse_instant("raw_played_at"))
     missing = {
-        "track_id": F.col("track_id").isNull(),
-        "track_name": F.col("track_name").isNull(),
-        "artists": F.col("artist_names").isNull(),
-        "played_at": F.col("played_at").isNull(),
+        "track_id": F.isnull("track_id"),
+        "track_name": F.isnull("track_name"),
+        "artists": F.isnull("artist_names"),
+        "played_at": F.isnull("played_at"),
     }
     derived = {
-        "duration_ms": track["duration_ms"],
-        "track_url": track["external_urls"]["web"],
-        "missing": labels.names_where(missing),
+        "duration_ms": F.col("entry.track.duration_ms"),
+        "track_url": F.col("entry.track.external_urls.web"),
+        "missing": names_where(missing),
     }
     return items.withColumns(derived).drop("entry")
 
@@ -54,7 +55,7 @@ def valid_plays(items: DataFrame) -> DataFrame:
     """The valid ``poll_items`` as plays, with their ``artist_names`` and place in the batch."""
     derived = {
         "artists": labels.artist_credit("artist_names"),
-        "track_duration": labels.track_duration(F.col("duration_ms")),
+        "track_duration": labels.track_duration("duration_ms"),
         "upload_timestamp": F.col("fetched_at"),
         "unique_id": labels.play_key("track_id", "raw_played_at"),
     }

@@ -6,8 +6,9 @@ from math import comb
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import all_of
 from spinledger.functions.instants import PACIFIC, local_date
-from spinledger.functions.measures import all_of, finite, in_range
+from spinledger.functions.measures import finite, in_range
 from spinledger.operators.picking import top_rows
 from spinledger.operators.quantiles import values_at_places
 from spinledger.operators.shaping import row_per_name

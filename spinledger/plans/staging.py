@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions import csv_text
+from spinledger.functions.basics import names_where
 from spinledger.functions.instants import shifted
-from spinledger.functions.labels import landing_folder, landing_path, names_where
-from spinledger.functions.measures import any_of
+from spinledger.functions.labels import landing_folder, landing_path
 from spinledger.operators.joins import lookup
 from spinledger.operators.shaping import with_computed_once
 from spinledger.schemas import HISTORY_COLUMNS, HISTORY_RECORD, REQUIRED_COLUMNS
@@ -90,13 +90,13 @@ def checked_records(files: DataFrame) -> DataFrame:
         "refusal",
     )
 
-    texts = {name: F.get("fields", index) for index, name in enumerate(HISTORY_COLUMNS)}
+    texts = {name: f"get(fields, {index})" for index, name in enumerate(HISTORY_COLUMNS)}
     values = {f.name: csv_text.typed(texts[f.name], f.dataType) for f in HISTORY_RECORD}
-    faults = [~F.size("fields").eqNullSafe(len(HISTORY_COLUMNS))]
-    for name, text in texts.items():
-        is_null = F.col(name).isNull()
-        faults.append(is_null if name in REQUIRED_COLUMNS else is_null & (text != ""))
-    is_unsound = (F.col("record_no") > 0) & any_of(faults)
+    faults = [f"array_size(fields) IS DISTINCT FROM {len(HISTORY_COLUMNS)}"] + [
+        f"{name} IS NULL" if name in REQUIRED_COLUMNS else f"({name} IS NULL AND {text} != '')"
+        for name, text in texts.items()
+    ]
+    is_unsound = F.expr(f"record_no > 0 AND ({' OR '.join(faults)})")
     return records.withColumns(values).withColumn("is_unsound", is_unsound).drop("record", "fields")
 
 
@@ -127,17 +127,17 @@ def salvaged_records(files: DataFrame) -> DataFrame:
 
     A value that does not fit its type is null. ``reason`` is null for a record that can be loaded.
     """
-    places = [F.array_position("header", name).cast("int") - 1 for name in HISTORY_COLUMNS]
+    places = [F.expr(f"int(array_position(header, '{name}')) - 1") for name in HISTORY_COLUMNS]
     headed = _with_header(files.where(is_csv())).withColumns(
         {"places": F.array(*places), "width": F.size("header")}
     )
     records = _records(headed, F.col("content"), "file_id", "user_id", "places", "width")
 
     values = {
-        column.name: csv_text.typed(F.get("fields", F.col("places")[index]), column.dataType)
+        column.name: csv_text.typed(f"get(fields, places[{index}])", column.dataType)
         for index, column in enumerate(HISTORY_RECORD)
     }
-    missing = names_where({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
+    missing = names_where({name: F.isnull(name) for name in REQUIRED_COLUMNS})
     reason = (
         F.when(F.col("fields").isNull(), "unclosed_quote")
         .when(F.size("fields") != F.col("width"), "field_count")

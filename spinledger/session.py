@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the legacy encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression makes building plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A JSON object that repeats a key keeps its last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -1,5 +1,6 @@
 """Listing folders and keeping small marker files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -20,11 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
-    def names(self) -> list[str]:
-        """The names in this folder, or none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names in this folder that match a glob pattern; none if there is no such folder."""
+        entries = self._system.globStatus((self / pattern)._handle)
+        return (entry.getPath().getName() for entry in entries or ())
 
     def rename(self, name: str) -> None:
         """Give this file another name in the same folder."""

@@ -37,7 +37,7 @@ def with_required_checked(plays: DataFrame) -> DataFrame:
     File readers ignore the nullability of a schema, so it has to be enforced on the rows.
     """
     checked = {
-        name: F.coalesce(name, F.raise_error(f"The required column {name} is null."))
+        name: F.expr(f"coalesce({name}, raise_error('The required column {name} is null.'))")
         for name in REQUIRED_COLUMNS
     }
     return plays.withColumns(checked)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from spinledger.functions.json_values import is_present, parse_document, shaped, typed
+from spinledger.functions.json_values import parse_document, shaped, typed
 from spinledger.operators.shaping import with_computed_once
 from spinledger.schemas import FEATURE_ITEM, PLAY_ITEM
 
@@ -26,21 +26,18 @@ def has_failed() -> Column:
 
 def _decode(responses: DataFrame, list_name: str, entry: StructType) -> DataFrame:
     shape = f"struct<{list_name}:array<{shaped(entry)}>,error:variant>"
-    parsed = with_computed_once(responses, _document=parse_document(F.col("body"), shape))
-    document = F.col("_document")
-    error, entries = document["error"], document[list_name]
+    parsed = with_computed_once(responses, document=parse_document("body", shape))
+    entries = F.col(f"document.{list_name}")
+    has_error = F.expr("document.error IS NOT NULL AND NOT is_variant_null(document.error)")
     status = (
-        F.when(document.isNull(), "malformed")
-        .when(is_present(error), "error")
+        F.when(F.isnull("document"), "malformed")
+        .when(has_error, "error")
         .when(F.size(entries) > 0, "ok")
         .otherwise("empty")
     )
-    return parsed.select(
-        *[name for name in responses.columns if name != "body"],
-        status.alias("status"),
-        typed(F.try_variant_get(error, "$.status", "variant"), IntegerType()).alias("error_status"),
-        F.when(~is_present(error), entries).alias("entries"),
-    )
+    error_status = typed("try_variant_get(document.error, '$.status')", IntegerType())
+    decoded = {"status": status, "error_status": error_status, "entries": F.when(~has_error, entries)}
+    return parsed.withColumns(decoded).drop("body", "document")
 
 
 def unnest(decoded: DataFrame, entry: StructType) -> DataFrame:
@@ -48,7 +45,8 @@ def unnest(decoded: DataFrame, entry: StructType) -> DataFrame:
 
     A response without entries keeps one row, in which the position is null.
     """
-    kept = [name for name in decoded.columns if name != "entries"]
-    return decoded.select(*kept, F.posexplode_outer("entries")).select(
-        *kept, (F.col("pos") + 1).alias("position"), typed(F.col("col"), entry).alias("entry")
+    return (
+        decoded.selectExpr("*", "posexplode_outer(entries)")
+        .withColumns({"position": F.col("pos") + 1, "entry": typed("col", entry)})
+        .drop("entries", "pos", "col")
     )

@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinledger.operators.joins import unseen
 from spinledger.session import setting
 from spinledger.sources.files import Location, OwnFolder
-from spinledger.sources.scratch import checkpoint
 
 
 class UnfinishedRewrite(RuntimeError):
@@ -73,21 +71,22 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has any data files or partitions."""
-        return any(name[0] not in "._" for name in self.location.names())
+        return any(self.location.names("[!._]*"))
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._load([self.location.path] if self.location.exists() else [])
+        return self._load(self.location.path if self.location.exists() else None)
 
     def days(self) -> list[date]:
         """The days that a table partitioned by a date has folders for."""
-        prefix = f"{self.partition_by[0]}="
-        names = (name for name in self.location.names() if name.startswith(prefix))
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+        names = self.location.names(f"{self.partition_by[0]}=*")
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days. The files of other days are not even listed."""
-        return self._load([self._day_path(day) for day in set(days).intersection(self.days())])
+        folders = f"{self.partition_by[0]}={{{','.join(map(date.isoformat, days))}}}"
+        found = any(self.location.names(folders))
+        return self._load(f"{self.location.path}/{folders}" if found else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table holds already."""
@@ -95,12 +94,8 @@ class Table:
         self._save(rows, "append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those rows, unique by ``keys``, that the table lacks."""
-        if self.exists():
-            rows = checkpoint(unseen(rows, self.read(), keys))
-            if rows.isEmpty():
-                return
-        self.append(rows)
+        """Add those rows that the table lacks. Both must be unique by ``keys``."""
+        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows with rows that were not computed from this table."""
@@ -158,7 +153,8 @@ class Table:
             emptied = set(map(date.fromisoformat, intent["clear_days"])).intersection(self.days())
             nothing = rows.drop(*self.partition_by).limit(0)
             for day in emptied.difference(distinct_days(rows, self.partition_by[0])):
-                nothing.write.save(self._day_path(day), self.format, "overwrite")
+                folder = self.location / f"{self.partition_by[0]}={day}"
+                nothing.write.save(folder.path, self.format, "overwrite")
         if intent["change"]:
             (self.journal / "applied" / intent["change"]).write_text()
         (entry / "ready").rename("published")
@@ -171,15 +167,12 @@ class Table:
         if self._pending():
             raise UnfinishedRewrite(f"{self.location.path} is being rewritten or needs recover().")
 
-    def _day_path(self, day: date) -> str:
-        return f"{self.location.path}/{self.partition_by[0]}={day.isoformat()}"
-
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, path: str | None) -> DataFrame:
         self._require_settled()
-        if not paths:
+        if path is None:
             return conform(self.spark.range(0), self.schema).limit(0)
-        rows = self.spark.read.load(paths, self.format, self.schema, basePath=self.location.path)
-        return rows.select(*self.schema.names)
+        rows = self.spark.read.load(path, self.format, self.schema, basePath=self.location.path)
+        return rows.selectExpr(*self.schema.names)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         with folder_writer(conform(rows, self.schema), self.partition_by) as writer:

@@ -49,14 +49,16 @@ LAYOUTS = {
     ),
     "refused_files": Layout(
         "file_id bigint, user_id bigint, file_name string, verdict string, records bigint,"
-        " unsound_records bigint"
+        " unsound_records bigint",
+        ("verdict",),
     ),
     "record_quarantine": Layout(
-        "file_id bigint, user_id bigint, record_no int, reason string, record string"
+        "file_id bigint, user_id bigint, record_no int, record string, reason string", ("reason",)
     ),
     "poll_quarantine": Layout(
         "batch_id bigint, position int, user_id bigint, fetched_at timestamp, status string,"
-        " error_status int, track_id string, raw_played_at string, missing string"
+        " error_status int, track_id string, raw_played_at string, missing string",
+        ("status",),
     ),
     # Tables that are kept current increment by increment.
     "track_features": Layout(f"track_id string, fetched_at timestamp, {_SOUND}"),

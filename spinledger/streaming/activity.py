@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.functions.basics import date_array, falls_on
 from spinledger.functions.instants import shifted, utc_date, utc_hour_start
 from spinledger.operators.joins import unseen
 from spinledger.plans.plays import PLAY_IDENTITY, distinct_plays, fetched_plays
@@ -71,9 +72,9 @@ def update_sessions(responses: DataFrame, number: int, warehouse: Warehouse) ->
     later = table.read_days(day for day in table.days() if day >= days[0] - timedelta(days=1))
     first = utc_date(shifted("started_at", -SESSION_GAP))
     last = utc_date(shifted("last_played_at", SESSION_GAP))
-    in_reach = later.where(F.exists(F.lit(days), lambda day: day.between(first, last)))
+    in_reach = later.where(F.exists(date_array(days), lambda day: day.between(first, last)))
     changed = sorted({*days, *distinct_days(in_reach, "last_day")})
 
-    stored = later.where(F.col("last_day").isin(changed)).drop("last_day")
+    stored = later.where(falls_on("last_day", changed)).drop("last_day")
     merged = merge_sessions(stored.union(new)).withColumn("last_day", utc_date("last_played_at"))
     table.rewrite(merged, change_name(number), clear_days=changed)

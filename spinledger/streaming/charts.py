@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.functions.basics import falls_on
 from spinledger.functions.instants import utc_date
 from spinledger.operators.picking import top_rows
 from spinledger.plans.charts import CHART_SIZE, chart_order, play_counts, track_summaries
@@ -48,7 +49,7 @@ def update_trending_tracks(rows: DataFrame, number: int, warehouse: Warehouse) -
 
     offsets = [timedelta(days=offset) for offset in range(WINDOW_DAYS)]
     starts = sorted({day - offset for day in days for offset in offsets})
-    is_changed = F.col("window_start").isin(starts)
+    is_changed = falls_on("window_start", starts)
     windows = (
         daily.read_days({first + offset for first in starts for offset in offsets})
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.functions.basics import falls_on
 from spinledger.functions.instants import shifted, utc_date
 from spinledger.jobs.ingest import merge_unseen_plays
 from spinledger.jobs.loading import load_files_once
@@ -129,7 +130,7 @@ def update_paired_plays(arrivals: DataFrame, _: int, warehouse: Warehouse) -> No
     days = distinct_days(arrivals.select(F.explode(F.array("day", earliest_poll))), "col")
     logged = log.read_days({day + timedelta(days=later) for day in days for later in (0, 1)})
 
-    polled = logged.where(is_play & F.col("day").isin(days))
+    polled = logged.where(is_play & falls_on("day", days))
     paired = features.pair_with_own_batch(polled, logged.where(~is_play))
     warehouse.open("paired_plays").overwrite_partitions(
         paired.withColumn("poll_day", utc_date("fetched_at"))

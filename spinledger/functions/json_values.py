@@ -1,14 +1,23 @@
-"""Strict reading of JSON text with a declared schema.
+"""Strict reading of JSON text with a declared schema: a value that does not fit its type is null.
 
-``from_json`` takes a number for a string, ignores text after the document and can lose the
-neighbours of a list entry of the wrong type. Reading through Spark's variant type makes exactly
-the value that does not fit null. ``shaped`` imposes the objects and lists of a schema, and
-``typed`` then checks the leaves, which lets a list be exploded between the two steps.
+``from_json`` is fast, but it takes a number for a string, and one list entry of the wrong type can
+cost it the entry's neighbours. Its result is therefore only used for documents without such values.
+The few others are read through Spark's variant type, which keeps the type of every value.
+
+Both parsers stop at the end of the first value. The text is put into a list with a marker behind
+it, where anything that trails the document either breaks the syntax or lengthens the list.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+
+_STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'fault')"
+)
 
 # For each declared type, the test that the type of a JSON value has to pass.
 _FITS = {
@@ -19,34 +28,64 @@ _FITS = {
 }
 
 
-def parse_document(text: str, shape: str) -> Column:
-    """A column of JSON text in a struct ``shape``; null unless it is just one complete object."""
-    # The parser stops at the end of the first value. Inside a list, with a marker behind it, any
-    # trailing text either breaks the syntax or changes the length of the list.
-    values = f"try_variant_get(try_parse_json('[' || {text} || ',0]'), '$', 'array<{shape}>')"
-    return F.expr(f"get(filter(array({values}), found -> size(found) = 2), 0)[0]")
+def parse_document(text: str, schema: StructType) -> Column:
+    """A column of JSON text as ``schema``; null unless the text is exactly one complete object."""
+    return F.expr(f"coalesce({_read_directly(text, schema)}, {_read_by_value(text, schema)})")
+
+
+def typed(variant: str, schema: DataType) -> Column:
+    """A single variant value as ``schema``, or null if its JSON type is another."""
+    return F.expr(_checked(variant, schema))
+
+
+def _read_directly(text: str, schema: StructType) -> str:
+    # A text field that starts with neither a quote nor "null", or a name hidden by escapes.
+    not_text = rf'"(?:{"|".join(_text_fields(schema))})"\s*+:\s*+[^"n]'
+    escapes = [rf"contains({text}, r'\u00{digit}')" for digit in "567"]
+    is_suspect = " OR ".join([f"{text} RLIKE r'{not_text}'", *escapes])
+    wrapper = f"found array<{schema.simpleString()}>, fault string"
+    parsed = f"""from_json('{{"found":[' || {text} || ',null]}}', '{wrapper}', {_STRICT_OPTIONS})"""
+    document = _using(parsed, "if(it.fault IS NULL AND size(it.found) = 2, it.found[0], NULL)")
+    return f"if({is_suspect}, NULL, {document})"
+
 
+def _read_by_value(text: str, schema: StructType) -> str:
+    values = f"try_cast(try_parse_json('[' || {text} || ',null]') AS array<{_shape(schema)}>)"
+    is_one_object = "size(it) = 2 AND it[0] IS NOT NULL"
+    return _using(values, f"if({is_one_object}, {_checked('it[0]', schema)}, NULL)")
 
-def shaped(schema: DataType) -> str:
+
+def _using(value: str, expression: str) -> str:
+    """SQL that computes ``value`` once and gives it to ``expression`` under the name ``it``."""
+    return f"transform(array({value}), it -> {expression})[0]"
+
+
+def _text_fields(schema: DataType) -> Iterator[str]:
+    if isinstance(schema, ArrayType):
+        yield from _text_fields(schema.elementType)
+    elif isinstance(schema, StructType):
+        for field in schema:
+            is_text = isinstance(field.dataType, StringType)
+            yield from [field.name] if is_text else _text_fields(field.dataType)
+
+
+def _shape(schema: DataType) -> str:
     """The type with the objects and lists of ``schema`` and unchecked variants as leaves."""
     if isinstance(schema, StructType):
-        fields = ",".join(f"`{field.name}`:{shaped(field.dataType)}" for field in schema)
-        return f"struct<{fields}>"
+        return f"struct<{', '.join(f'`{f.name}`: {_shape(f.dataType)}' for f in schema)}>"
     if isinstance(schema, ArrayType):
-        return f"array<{shaped(schema.elementType)}>"
+        return f"array<{_shape(schema.elementType)}>"
     return "variant"
 
 
-def typed(value: str, schema: DataType) -> Column:
-    """A column of type ``shaped(schema)`` as ``schema``; a leaf of another JSON type is null."""
-    return F.expr(_typed_sql(value, schema))
-
-
-def _typed_sql(value: str, schema: DataType) -> str:
+def _checked(value: str, schema: DataType) -> str:
+    """SQL that turns a value of type ``_shape(schema)`` into ``schema``."""
     if isinstance(schema, StructType):
-        fields = [f"'{f.name}', {_typed_sql(f'{value}.`{f.name}`', f.dataType)}" for f in schema]
+        fields = [f"'{f.name}', {_checked(f'{value}.`{f.name}`', f.dataType)}" for f in schema]
         return f"named_struct({', '.join(fields)})"
     if isinstance(schema, ArrayType):
-        return f"transform({value}, element -> {_typed_sql('element', schema.elementType)})"
+        return f"transform({value}, element -> {_checked('element', schema.elementType)})"
+    if isinstance(schema, VariantType):
+        return value
     kind = schema.simpleString()
     return f"if(schema_of_variant({value}) {_FITS[kind]}, try_cast({value} AS {kind}), NULL)"

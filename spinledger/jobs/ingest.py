@@ -88,12 +88,11 @@ def extract_recent_plays(
 
     Each batch lies in one file, newest play first, in a new folder under ``staging``.
     """
-    fetched = screen_responses(play_responses, warehouse).distinct()
-    recent = cursors.after_cursor(fetched, history, default_cursor_ms)
-    records = features.enrich(recent, features.last_fetched(feature_responses)).select(
-        *EXTRACT_RECORD.names
-    )
-    if fetched.isEmpty():
+    fetched = screen_responses(play_responses, warehouse)
+    recent = checkpoint(cursors.after_cursor(fetched, history, default_cursor_ms).distinct())
+    enriched = features.enrich(recent, features.last_fetched(feature_responses))
+    records = enriched.select(*EXTRACT_RECORD.names)
+    if recent.isEmpty():
         return records
 
     staging = f"{warehouse.path('staging')}/{new_load_id()}"
@@ -116,7 +115,7 @@ def backfill_history(
     history, load_id = warehouse.history(), new_load_id()
     fetched = screen_responses(play_responses, warehouse)
     new = _unseen(fetched.where(F.unix_millis("played_at") > default_cursor_ms), history)
-    history.add(features.enrich(new, features.last_fetched(feature_responses)), load_id)
+    history.add(features.enrich(new, features.last_fetched(feature_responses), fetched), load_id)
     refresh_summary(warehouse)
     return load_id
 
@@ -126,6 +125,7 @@ def merge_unseen_plays(
 ) -> str:
     """Append the fetched plays whose key the history lacks, however old; return the load's id."""
     history, load_id = warehouse.history(), new_load_id()
-    new = _unseen(screen_responses(play_responses, warehouse), history)
-    history.add(features.enrich(new, features.newest(track_features)), load_id)
+    fetched = screen_responses(play_responses, warehouse)
+    new = _unseen(fetched, history)
+    history.add(features.enrich(new, features.newest(track_features), fetched), load_id)
     return load_id

@@ -29,7 +29,8 @@ def summary_is_current(warehouse: Warehouse) -> bool:
 
 def publish_ranked_summary(history: DataFrame, warehouse: Warehouse, max_files: int = 2) -> None:
     """Replace ``ranked_summary``, in few enough files for a dashboard to fetch at once."""
-    warehouse.open("ranked_summary").overwrite(charts.ranked_top_tracks(history).coalesce(max_files))
+    ranked = charts.ranked_top_tracks(history)
+    warehouse.open("ranked_summary").overwrite(ranked.coalesce(max_files))
 
 
 def publish_listener_summaries(history: DataFrame, warehouse: Warehouse) -> None:

@@ -41,7 +41,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     # certain to reach its best unheard tracks.
     spans = charts.groupBy("circle").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     last = F.least("last", F.col("first") + F.col("library_size") + count - 1)
-    chunks = (
+    chunks = checkpoint(
         members.join(F.broadcast(spans), "circle")
         .withColumn("last", last)
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(PLACES_PER_CHUNK))))
@@ -51,7 +51,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     wanted = chunks.select("user_id", "weight", F.explode(places).alias("rank"))
 
     scores = (
-        lookup(wanted, charts, ["rank"], spread_by=["user_id"], how="inner")
+        lookup(wanted, charts, ["rank"], spread_by=["user_id"])
         .groupBy("user_id", "track_id")
         .agg(F.max(F.col("weight") * F.col("reach")).alias("score"))
         .join(libraries, ["user_id", "track_id"], "left_anti")

@@ -41,7 +41,7 @@ def predict_skips(history: DataFrame, learn_before: datetime) -> DataFrame:
 
     later = judged.where(F.col("played_at") >= F.lit(learn_before))
     rated = lookup(later, listeners, ["user_id"], spread_by=["played_at"])
-    scored = lookup(rated, tracks, ["track_id"], spread_by=["played_at"])
+    scored = lookup(rated, tracks, ["track_id"], spread_by=["played_at"], probe=later)
     odds = rate / (1 - rate) * F.exp("effect")
     return scored.fillna({"rate": overall, "effect": 0.0}).select(
         *PLAY_IDENTITY, "skipped", (1 - 1 / (1 + odds)).alias("skip_probability")

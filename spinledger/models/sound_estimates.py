@@ -64,17 +64,13 @@ def estimate_mood(history: DataFrame, track_features: DataFrame) -> DataFrame:
 
 def _audience_tastes(history: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per track, the mean over its listeners of their other tracks' damped label totals."""
-    heard = lookup(
-        history.select("user_id", "track_id").distinct(),
-        tracks.drop("artist"),
-        ["track_id"],
-        spread_by=["user_id"],
-    )
+    pairs = history.select("user_id", "track_id").distinct()
+    heard = lookup(pairs, tracks.drop("artist"), ["track_id"], ["user_id"], probe=history)
     libraries = heard.groupBy("user_id").agg(_totals("library"))
     damped_size = _of_others("library", "known") + LISTENER_PRIOR
     tastes = [F.avg(_of_others("library", label) / damped_size).alias(label) for label in _LABELS]
     return (
-        lookup(heard, libraries, ["user_id"], spread_by=["track_id"])
+        lookup(heard, libraries, ["user_id"], ["track_id"], probe=history)
         .groupBy("track_id")
         .agg(F.struct(*tastes).alias("audience"))
     )

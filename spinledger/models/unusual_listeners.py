@@ -38,7 +38,7 @@ class Limits:
 
 def listening_traits(history: DataFrame, listeners: DataFrame) -> DataFrame:
     """Per listener, the volume, hours and repetition of their distinct plays."""
-    plays = distinct_plays(history)
+    plays = checkpoint(distinct_plays(history))
     zone, count = F.col("time_zone"), F.col("count")
     day, hour = local_date("played_at", zone), local_hour("played_at", zone)
     hours = (

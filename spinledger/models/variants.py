@@ -63,15 +63,16 @@ def match_variants(history: DataFrame, track_features: DataFrame) -> DataFrame:
     ``relation`` says how the track's title compares with the song's: ``lead``, ``same_title``,
     ``version`` or ``respelled``. ``sound_distance`` says how far apart the two tracks sound.
     """
-    titles = checkpoint(_titles(history, track_features))
-    songs = connected_components(_links(titles)).withColumnRenamed("node", "track_id")
+    titles = checkpoint(_titles(history))
+    sounds = sound_points(track_features).select("track_id", F.array(*UNIT_MEASURES).alias("sound"))
+    songs = connected_components(_links(titles, sounds)).withColumnRenamed("node", "track_id")
     usual_titles = first_rows(
         titles, ["track_id"], ["behind", "track_name", "artists"], F.sum("plays").alias("total")
     )
     tracks = checkpoint(
-        usual_titles.join(songs, "track_id", "left").withColumns(
-            {"component": F.coalesce("component", "track_id"), "behind": -F.col("total")}
-        )
+        usual_titles.join(songs, "track_id", "left")
+        .join(sounds, "track_id", "left")
+        .withColumns({"component": F.coalesce("component", "track_id"), "behind": -F.col("total")})
     )
     lead = F.struct("track_id", "track_name", "title", "core", "sound")
     leads = tracks.groupBy("component").agg(
@@ -99,9 +100,8 @@ def match_variants(history: DataFrame, track_features: DataFrame) -> DataFrame:
     )
 
 
-def _titles(history: DataFrame, track_features: DataFrame) -> DataFrame:
+def _titles(history: DataFrame) -> DataFrame:
     """Each title and credit that a track has had, in the forms in which they are compared."""
-    sounds = sound_points(track_features).select("track_id", F.array(*UNIT_MEASURES).alias("sound"))
     title = F.col("title")
     return (
         history.groupBy("track_id", "track_name", "artists")
@@ -115,11 +115,10 @@ def _titles(history: DataFrame, track_features: DataFrame) -> DataFrame:
                 "behind": -F.col("plays"),
             }
         )
-        .join(sounds, "track_id", "left")
     )
 
 
-def _links(titles: DataFrame) -> DataFrame:
+def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` from tracks to the most played track of each of their match keys."""
     core, credit = F.col("core"), F.col("credit")
     # Guests come and go behind a lead artist, and the same artists are credited in other orders.
@@ -137,26 +136,23 @@ def _links(titles: DataFrame) -> DataFrame:
     def without_letter(place: Column) -> Column:
         return F.xxhash64("scope", F.overlay(core, F.lit(""), place, 1))
 
-    spellings = F.transform(F.sequence(F.lit(1), F.length(core) + 1), without_letter)
-    exact = scoped.withColumn("key", F.xxhash64("scope", core))
-    loose = scoped.where(F.length(core) >= MIN_RESPELLED_LENGTH).withColumn(
-        "key", F.explode(spellings)
-    )
-    distance = F.zeroifnull(_sound_distance("sound", "anchor.sound"))
-    linked = _with_anchor(exact).union(_with_anchor(loose).where(distance <= MAX_RESPELLED_DISTANCE))
-    return linked.select(F.col("track_id").alias("a"), F.col("anchor.track_id").alias("b"))
-
-
-def _with_anchor(keyed: DataFrame) -> DataFrame:
-    """The tracks of each key that several share, with the most played of them as ``anchor``."""
-    key = ["scope", "key"]
-    anchors = (
-        keyed.groupBy(*key)
-        .agg(
-            F.min_by(F.struct("track_id", "sound"), F.struct("behind", "track_id")).alias("anchor"),
-            F.count("*").alias("titles"),
-        )
-        .where(F.col("titles") > 1)
-    )
-    found = lookup(keyed, anchors, key, spread_by=["track_id"], how="inner")
-    return found.select("track_id", "sound", "anchor")
+    # Leaving out the letter past the end keeps the title whole, so that key comes first.
+    whole = F.length(core) + 1
+    places = F.sequence(whole, F.when(whole > MIN_RESPELLED_LENGTH, 1).otherwise(whole))
+    spellings = F.posexplode(F.transform(places, without_letter)).alias("edit", "key")
+    keys = checkpoint(scoped.select("track_id", "behind", spellings))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    keys = checkpoint(lookup(keys, shared, ["key"], spread_by=["track_id"], how="left_semi"))
+
+    close = checkpoint(_to_most_played(keys))
+    anchored = lookup(close, sounds.toDF("b", "sound_b"), ["b"], spread_by=["a"])
+    respelled = anchored.join(sounds.toDF("a", "sound_a"), "a", "left")
+    sounds_alike = F.zeroifnull(_sound_distance("sound_a", "sound_b")) <= MAX_RESPELLED_DISTANCE
+    equal = _to_most_played(keys.where("edit = 0"))
+    return equal.union(respelled.where(sounds_alike).select("a", "b"))
+
+
+def _to_most_played(keys: DataFrame) -> DataFrame:
+    anchor = F.min(F.struct("behind", "track_id"))["track_id"].alias("b")
+    found = lookup(keys, keys.groupBy("key").agg(anchor), ["key"], spread_by=["track_id"])
+    return found.select(F.col("track_id").alias("a"), "b").where("a != b").distinct()

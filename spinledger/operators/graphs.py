@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -14,7 +14,7 @@ from spinledger.sources.scratch import checkpoint
 
 ITERATIONS_PER_CHECKPOINT = 5
 
-# How many Arrow batches of edges, by default 10,000 each, a task contracts at a time.
+# How many Arrow batches of edges, by default 10,000 each, a task holds in memory at a time.
 BATCHES_PER_PIECE = 100
 
 
@@ -29,11 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not (edges := checkpoint(_simple(edges))).isEmpty():
         found = edges.mapInPandas(
-            partial(_contract_pieces, len(merges)), "node string, leader string, order bigint"
+            partial(_link_pieces, len(merges)), "node string, leader string, order bigint"
         )
-        merge = checkpoint(found.groupBy("node").agg(F.min_by("leader", "order").alias("component")))
+        first_leader = F.min_by("leader", "order").alias("component")
+        merge = checkpoint(found.groupBy("node").agg(first_leader))
         merges.append(merge)
-        edges = _renamed(_renamed(edges, "a", merge, spread_by="b"), "b", merge, spread_by="a")
+        half_renamed = _renamed(edges, "a", merge, spread_by="b")
+        edges = _renamed(half_renamed, "b", merge, spread_by="a", probe=edges)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -46,13 +48,14 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _contract_pieces(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _link_pieces(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while piece := list(islice(batches, BATCHES_PER_PIECE)):
         ends, nodes = pd.factorize(pd.concat(piece).to_numpy().ravel())
         order = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
         in_order = order.argsort()
-        leaders = in_order[_lowest_linked(*in_order.argsort()[ends].reshape(-1, 2).T, len(nodes))]
-        yield pd.DataFrame({"node": nodes[in_order], "leader": nodes[leaders], "order": order[leaders]})
+        a, b = in_order.argsort()[ends].reshape(-1, 2).T
+        nodes, order, leaders = nodes[in_order], order[in_order], _lowest_linked(a, b, len(nodes))
+        yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "order": order[leaders]})
 
 
 def _lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -65,9 +68,11 @@ def _lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return lowest
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame, spread_by: str) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, names: DataFrame, spread_by: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Replace the values of a column by a two-column table of old and new names."""
-    found = lookup(rows, names.toDF(column, "_new"), [column], [spread_by])
+    found = lookup(rows, names.toDF(column, "_new"), [column], [spread_by], probe=probe)
     return found.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
@@ -77,6 +82,7 @@ def walk_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     ``edges`` has ``node``, ``target`` and ``weight``. What does not follow an edge goes to a null
     target, which stands for starting again. Each node's shares sum to 1.
     """
+    edges = checkpoint(edges)
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
     onward = lookup(edges, totals, ["node"], spread_by=["target"]).select(
         "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
@@ -87,22 +93,40 @@ def walk_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return checkpoint(onward.unionByName(restarts, allowMissingColumns=True))
 
 
-def walk_from(sources: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
-    """The ``score`` of each ``node`` after walks that start, and restart, at each ``source``.
+def walk_from(sources: Sequence[str], links: DataFrame, iterations: int) -> DataFrame:
+    """The positive ``score`` of each ``node`` after walks that start and restart at a ``source``.
 
-    Scores are summed before every shuffle, so a popular target costs nothing extra. Both sides of
-    the join come straight from a shuffle, so adaptive execution splits a node with many links.
+    Each of the few sources has a column, so that an iteration follows every link only once. Scores
+    are summed before each shuffle, so a popular target costs nothing extra. Both sides of the join
+    come straight from a shuffle, so adaptive execution splits a node with very many links.
     """
-    scores = sources.select("source", F.col("source").alias("node"), F.lit(1.0).alias("score"))
+    if not sources:
+        return links.limit(0).toDF("source", "node", "score")
+    columns = [f"score_{number}" for number in range(len(sources))]
+    receivers = F.when(F.isnull("target"), F.lit(list(sources))).otherwise(F.array("target"))
+
+    def delivered(received: DataFrame) -> DataFrame:
+        """Hand what the null target received back to the sources, to each its own column."""
+        own = [f"if(target IS NULL AND pos != {n}, 0D, {c}) AS {c}" for n, c in enumerate(columns)]
+        return received.select("*", F.posexplode(receivers)).selectExpr("col AS node", *own)
+
+    start = ["string(NULL) AS target", *[f"1D AS {column}" for column in columns]]
+    scores = delivered(links.sparkSession.range(1, numPartitions=1).selectExpr(*start))
+    sums = [F.expr(f"sum({column} * share) AS {column}") for column in columns]
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        scores = (
-            scores.join(links, "node")
-            .groupBy("source", F.coalesce("target", "source").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        )
-    return scores
+        # A hash join saves sorting all links again in every iteration.
+        sent = links.join(scores.hint("shuffle_hash"), "node")
+        scores = delivered(sent.groupBy("target").agg(*sums))
+
+    by_source = F.map_from_arrays(F.lit(list(sources)), F.array(*map(F.sum, columns)))
+    return (
+        scores.groupBy("node")
+        .agg(by_source.alias("scores"))
+        .select("node", F.explode("scores").alias("source", "score"))
+        .where(F.col("score") > 0)
+    )
 
 
 def page_rank(links: DataFrame, iterations: int) -> DataFrame:
@@ -113,15 +137,11 @@ def page_rank(links: DataFrame, iterations: int) -> DataFrame:
     """
     nodes = links.where(F.col("target").isNull()).select("node")
     count, last = nodes.agg(F.count("*"), F.max("node")).first()
-    everywhere = F.lit(f"{last}*")
+    everywhere = f"{last}*"
     mean_links = links.groupBy("target").agg((F.sum("share") / count).alias("share"))
-    scores = checkpoint(
-        walk_from(
-            links.sparkSession.range(1).select(everywhere.alias("source")),
-            checkpoint(links.unionByName(mean_links.withColumn("node", everywhere))),
-            iterations,
-        )
-    )
+    all_links = links.unionByName(checkpoint(mean_links.withColumn("node", F.lit(everywhere))))
+
+    scores = checkpoint(walk_from([everywhere], all_links, iterations))
     even_part = scores.where(F.col("node") == everywhere).agg(F.sum("score") / count).scalar()
     return nodes.join(scores, "node", "left").select(
         "node", (F.zeroifnull("score") + even_part).alias("score")

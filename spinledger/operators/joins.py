@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from spinledger.operators.ordered import running_max, with_running
 
-SALTS = 8
+# A key with more rows than this is split into parts of about this size.
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 1024
+
+# Hot keys are spotted in one row per thousand. The rows that are joined are never sampled.
+PROBE_SHARE = 0.001
+MAX_HOT_KEYS = 64
 
 
 def lookup(
@@ -16,19 +22,38 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    Each key is salted by a hash of the ``spread_by`` columns of ``rows``. The salt also gives both
-    sides a shuffle of their own, which adaptive execution needs before it will split a partition
-    that is still too large; it never splits a join that is fed directly by an aggregation.
-    ``table`` is only broadcast if Spark finds it to be below the broadcast threshold.
+    The hottest keys are salted by a hash of the ``spread_by`` columns, and only their rows in
+    ``table`` are copied. The salt also gives both sides a shuffle of their own, which adaptive
+    execution needs before it will split whatever is still too large; it never splits a join that
+    is fed directly by an aggregation. Whether to broadcast ``table`` is left to Spark's size check.
+
+    Finding the hot keys reads the key columns of ``rows`` once more. If that is costly, ``probe``
+    names cheaper rows in which the same keys are hot.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts_by_key = _salts_of_hot_keys(rows if probe is None else probe, keys)
+    if not salts_by_key:
+        return rows.join(table, list(keys), how)
+
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in salts_by_key.items())
+    salts = F.coalesce(F.expr(f"map({entries})")[F.xxhash64(*keys)], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of salts for the hash of each of the hottest keys."""
+    probed = rows.select(*keys).sample(PROBE_SHARE, seed=0)
+    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias("salts")
+    hot = probed.groupBy(F.xxhash64(*keys)).agg(salts).where("salts > 1")
+    hottest = hot.orderBy(F.desc("salts")).take(MAX_HOT_KEYS)
+    return {key: min(count, MAX_SALTS) for key, count in hottest}
+
+
 def known_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows`` that the much larger ``stored`` has too.
 

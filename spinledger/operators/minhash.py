@@ -40,7 +40,7 @@ def similar_sets(
     return (
         lookup(halves, owners("b"), ["content_b"], spread_by=["a"], how="inner")
         .where((F.col("content_a") != F.col("content_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "similarity")
     )
 
 
@@ -95,12 +95,8 @@ def _rare_elements(members: DataFrame, owners: DataFrame, threshold: float) -> D
     classes of similar frequency, so a set is never sorted, only its few classes.
     """
     classes = members.groupBy("element").agg(F.floor(4 * F.log2(F.count("*"))).alias("class"))
-    classed = lookup(
-        lookup(members, owners, ["owner"], spread_by=["element"], how="inner"),
-        classes,
-        ["element"],
-        spread_by=["owner"],
-    )
+    owned = checkpoint(lookup(members, owners, ["owner"], spread_by=["element"], how="inner"))
+    classed = lookup(owned, classes, ["element"], spread_by=["owner"])
     rarer = F.sum("count").over(Window.partitionBy("owner").orderBy("class").rowsBetween(*BEFORE))
     last_class = (
         classed.groupBy("owner", "size", "class")
@@ -110,7 +106,7 @@ def _rare_elements(members: DataFrame, owners: DataFrame, threshold: float) -> D
         .groupBy("owner")
         .agg(F.max("class").alias("last_class"))
     )
-    bounded = lookup(classed, last_class, ["owner"], spread_by=["element"])
+    bounded = lookup(classed, last_class, ["owner"], spread_by=["element"], probe=owned)
     return bounded.where(F.col("class") <= F.col("last_class")).select("owner", "element")
 
 

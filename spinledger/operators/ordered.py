@@ -5,7 +5,7 @@ operators cut each key into blocks of time instead. Only one summary row per blo
 for a whole key, and the calendar bounds their number.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple
@@ -61,10 +61,10 @@ def with_running(
     """Add running aggregates over each non-null key. ``order`` starts with a timestamp.
 
     A row's result merges the window over its own block with what the other blocks carry in.
-    ``rows`` is read twice, so it should follow a shuffle or a checkpoint.
+    Both come from one checkpoint of ``rows``.
     """
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", time_slot(order[0], BLOCK_WIDTH))
+    blocked = checkpoint(rows.withColumn("_block", time_slot(order[0], BLOCK_WIDTH)))
 
     carries, results = [], []
     for name, (aggregate, merge, value, frame) in columns.items():
@@ -125,19 +125,27 @@ def with_global_rank(
 ) -> DataFrame:
     """Add ``rank`` from 1 over all rows, and running sums of whole numbers in the same order.
 
-    The rows are cut into ranges that are ranked side by side. The checkpoint pins the cut, and
-    only the totals of each range are collected.
+    The rows are cut into ranges that are sorted and numbered side by side. The checkpoint pins the
+    cut and the numbers, and only the totals of each range are collected.
     """
-    cut = rows.repartitionByRange(*order)
-    ranges = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
-    values = {"rank": F.lit(1), **{name: F.col(value) for name, value in running_sums.items()}}
-    sums = ranges.groupBy("_range").agg(*[F.sum(v).alias(name) for name, v in values.items()])
-    totals = {row["_range"]: row for row in sums.collect()}
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(*SO_FAR)
-
-    def running(name: str) -> Column:
-        sizes = (totals[n][name] if n in totals else 0 for n in range(max(totals, default=0)))
-        starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=0))
-        return F.expr(f"array({starts})[_range]") + F.sum(values[name]).over(within)
-
-    return ranges.withColumns({name: running(name) for name in values}).drop("_range")
+    numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = checkpoint(in_order.withColumns(numbers))
+    sums = [F.sum(value).alias(name) for name, value in running_sums.items()]
+    extent = F.min("_number").alias("_first"), F.count("*").alias("_rows")
+    totals = sorted(ranges.groupBy("_range").agg(*extent, *sums).collect())
+
+    def per_range(values: Iterable[int]) -> Column:
+        by_range = dict(zip((total["_range"] for total in totals), values))
+        listed = [f"{by_range.get(number, 0)}L" for number in range(max(by_range, default=0) + 1)]
+        return F.expr(f"array({', '.join(listed)})[_range]")
+
+    def before_range(name: str) -> Column:
+        return per_range(accumulate((total[name] for total in totals), initial=0))
+
+    place = F.col("_number") - per_range(total["_first"] for total in totals) + 1
+    within = Window.partitionBy("_range").orderBy("_number").rowsBetween(*SO_FAR)
+    added = {"rank": before_range("_rows") + place} | {
+        name: before_range(name) + F.sum(value).over(within) for name, value in running_sums.items()
+    }
+    return ranges.withColumns(added).drop(*numbers)

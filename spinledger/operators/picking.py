@@ -53,6 +53,14 @@ def top_rows(
     return ranked.where(F.col(rank) <= count)
 
 
+def leading_rows(rows: DataFrame, count: str, tie_break: str, size: int) -> DataFrame:
+    """The ``size`` rows with the highest ``count`` overall, led by their ``rank`` from 1."""
+    leaders = rows.orderBy(F.desc(count), tie_break).limit(size)
+    entry = F.struct(-F.col(count), tie_break, packed(rows.columns).alias("row"))
+    in_order = leaders.agg(F.sort_array(F.collect_list(entry))["row"].alias("leaders"))
+    return in_order.select(F.posexplode("leaders")).selectExpr("pos + 1 AS rank", "col.*")
+
+
 def with_most(value: str, count: str) -> Column:
     """Aggregate: the ``value`` with the highest ``count``, ties going to the smaller value."""
     return F.min_by(value, F.struct(-F.col(count), value))

@@ -35,7 +35,7 @@ def name_versions(history: DataFrame) -> DataFrame:
         .drop("previous")
     )
     versions = with_running(
-        checkpoint(changes),
+        changes,
         track,
         time,
         version=running_sum(F.lit(1)),
@@ -61,7 +61,7 @@ def song_totals(history: DataFrame) -> DataFrame:
     song_of = lookup(tracks.drop("times_played"), songs, TITLE_COLUMNS, spread_by=["track_id"])
     heard = history.select("track_id", "user_id").distinct()
     return (
-        lookup(heard, song_of.drop(*TITLE_COLUMNS), ["track_id"], spread_by=["user_id"])
+        lookup(heard, song_of.drop(*TITLE_COLUMNS), ["track_id"], ["user_id"], probe=history)
         .groupBy("lead_track_id", "releases", "times_played")
         .agg(F.count_distinct("user_id").alias("listeners"))
     )

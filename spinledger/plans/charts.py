@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.instants import PACIFIC, local_week, utc_date
 from spinledger.operators.ordered import SO_FAR, with_global_rank
-from spinledger.operators.picking import first_rows, top_rows
+from spinledger.operators.picking import first_rows, leading_rows, top_rows
 from spinledger.plans.plays import FETCH_ORDER, PLAY_IDENTITY, fetched_plays, first_fetches
 from spinledger.schemas import MOOD_MEASURES
 from spinledger.sources.scratch import checkpoint
@@ -106,9 +106,8 @@ def top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:
 
 
 def ranked_top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:
-    """The summary with a ``rank`` from 1. Only its ``size`` rows pass through the window."""
-    rank = F.row_number().over(Window.orderBy(*chart_order()))
-    return top_tracks(history, size).limit(size).select(rank.alias("rank"), "*")
+    """The summary with a ``rank`` from 1. Equal counts get different ranks."""
+    return leading_rows(top_tracks(history, size), "times_played", "track_id", size)
 
 
 def ranked_top_tracks_sql(spark: SparkSession, view: str, size: int = CHART_SIZE) -> DataFrame:

@@ -9,6 +9,7 @@ from spinledger.operators.picking import top_rows
 from spinledger.plans import plays as play_plans
 from spinledger.plans.plays import FETCH_ORDER, PLAY_IDENTITY
 from spinledger.plans.polls import POLL_ORDER
+from spinledger.sources.scratch import checkpoint
 
 # Where polling starts for a listener without history: 2024-08-02T00:00:00.010Z.
 DEFAULT_CURSOR_MS = 1722556800010
@@ -30,8 +31,14 @@ def _is_after_cursor() -> Column:
     return F.unix_millis("played_at") > F.col("cursor_ms")
 
 
-def _with_cursor(rows: DataFrame, history: DataFrame, spread_by: str, default_ms: int) -> DataFrame:
-    found = lookup(rows, latest_plays(history), ["user_id"], [spread_by])
+def _with_cursor(
+    rows: DataFrame,
+    history: DataFrame,
+    spread_by: str,
+    default_ms: int,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    found = lookup(rows, latest_plays(history), ["user_id"], [spread_by], probe=probe)
     return found.withColumn("cursor_ms", _cursor(default_ms)).drop("latest_played_at")
 
 
@@ -72,34 +79,41 @@ def next_page(
     """
     columns = ["user_id", "unique_id", "track_id", "played_at"]
     fetched = play_plans.fetched_plays(responses).select(*columns, *FETCH_ORDER)
-    waiting = after_cursor(play_plans.first_fetches(fetched).select(*columns), history, default_ms)
+    plays = checkpoint(play_plans.first_fetches(fetched).select(*columns))
+    waiting = after_cursor(plays, history, default_ms)
     return top_rows(waiting, ["user_id"], ["played_at"], page_size, "place", keep_ties=True)
 
 
-def run_log(
-    responses: DataFrame, history: DataFrame, default_ms: int = DEFAULT_CURSOR_MS
-) -> DataFrame:
-    """What each poll would load and drop if a backlog were worked off one poll at a time.
+def _runs(responses: DataFrame, history: DataFrame, default_ms: int) -> DataFrame:
+    """Each poll with the ``times`` of its valid items and the cursor that it would have met.
 
-    The cursor before a run is the latest play of the history and of all earlier polls, so the runs
-    need not be played through one after the other.
+    That cursor is the latest play of the history and of all earlier polls, so the polls need not
+    be played through one after the other.
     """
-    play = F.struct("position", F.unix_millis("played_at").alias("ms"))
+    timed = F.struct("position", F.unix_millis("played_at").alias("ms"))
+    play = F.when(F.col("missing") == "", timed)
     polls = (
         play_plans.poll_items(responses)
         .groupBy("user_id", *POLL_ORDER)
         # The set is never larger than the one response that it comes from.
-        .agg(F.collect_set(F.when(F.col("missing") == "", play))["ms"].alias("times"))
+        .agg(F.collect_set(play)["ms"].alias("times"), F.max("position").alias("item_count"))
     )
-    latest = F.array_max("times")
-    runs = with_running(polls, ["user_id"], POLL_ORDER, fetched_ms=running_max(latest, BEFORE))
+    fetched = running_max(F.array_max("times"), BEFORE)
+    runs = with_running(polls, ["user_id"], POLL_ORDER, fetched_ms=fetched)
+    found = _with_cursor(runs, history, "batch_id", default_ms, probe=responses)
+    return found.withColumn("cursor_before_ms", F.greatest("cursor_ms", "fetched_ms"))
+
 
-    before = F.greatest("cursor_ms", "fetched_ms")
+def run_log(
+    responses: DataFrame, history: DataFrame, default_ms: int = DEFAULT_CURSOR_MS
+) -> DataFrame:
+    """What each poll would load and drop if a backlog were worked off one poll at a time."""
+    before, latest = F.col("cursor_before_ms"), F.array_max("times")
     new_items = F.size(F.filter("times", lambda ms: ms > before)).cast("long")
-    return _with_cursor(runs, history, "batch_id", default_ms).select(
+    return _runs(responses, history, default_ms).select(
         "batch_id",
         "user_id",
-        before.alias("cursor_before_ms"),
+        before,
         new_items.alias("new_items"),
         (F.size("times") - new_items).alias("stale_items"),
         F.greatest(before, latest).alias("cursor_after_ms"),
@@ -107,15 +121,38 @@ def run_log(
     )
 
 
+def full_pages(
+    responses: DataFrame,
+    history: DataFrame,
+    page_size: int = PAGE_SIZE,
+    default_ms: int = DEFAULT_CURSOR_MS,
+) -> DataFrame:
+    """The polls that filled a whole page, with the time that the page may have cut off.
+
+    A poll asks for one page only. ``uncovered_ms`` runs from the cursor to the oldest play of the
+    page, and is 0 if the page reaches back to the cursor.
+    """
+    oldest = F.array_min("times")
+    full = _runs(responses, history, default_ms).where(F.col("item_count") >= page_size)
+    return full.select(
+        "batch_id",
+        "user_id",
+        "fetched_at",
+        "item_count",
+        "cursor_before_ms",
+        oldest.alias("oldest_play_ms"),
+        F.greatest(oldest - F.col("cursor_before_ms"), F.lit(0)).alias("uncovered_ms"),
+    )
+
+
 def reconcile(
     responses: DataFrame, history: DataFrame, default_ms: int = DEFAULT_CURSOR_MS
 ) -> DataFrame:
     """Per listener, the fetched plays that are loaded, pending, or lost behind the cursor."""
-    fetched = play_plans.distinct_plays(play_plans.fetched_plays(responses))
+    fetched = checkpoint(play_plans.distinct_plays(play_plans.fetched_plays(responses)))
     stored = known_keys(fetched, history, PLAY_IDENTITY).withColumn("stored", F.lit(True))
-    compared = _with_cursor(
-        fetched.join(stored, list(PLAY_IDENTITY), "left"), history, "played_at", default_ms
-    )
+    with_cursor = _with_cursor(fetched, history, "played_at", default_ms)
+    compared = with_cursor.join(stored, list(PLAY_IDENTITY), "left")
     is_loaded = F.col("stored").isNotNull()
     is_lost = ~is_loaded & ~_is_after_cursor()
     return compared.groupBy("user_id").agg(

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.instants import micros, micros_between
+from spinledger.functions.instants import micros, micros_between, utc_date
 from spinledger.functions.measures import has_measures
 from spinledger.operators.joins import as_of, lookup
 from spinledger.operators.ordered import with_global_rank
 from spinledger.operators.picking import last_rows
 from spinledger.plans.charts import chart_order, play_counts
 from spinledger.plans.plays import ITEM_KEY, fetched_plays
-from spinledger.schemas import FEATURE_ITEM, MEASURES
+from spinledger.schemas import MEASURES
 from spinledger.sources.responses import decode_feature_responses, unnest
 
 ELEMENT_ORDER = ("fetched_at", "response_id", "position")
@@ -26,15 +26,11 @@ PAIRING_WAIT = timedelta(minutes=10)
 
 def fetched_features(responses: DataFrame) -> DataFrame:
     """One row per entry that names a track, with every repeat."""
-    entries = unnest(decode_feature_responses(responses), FEATURE_ITEM)
-    return entries.select(
-        "batch_id",
-        "response_id",
-        "position",
-        "fetched_at",
-        F.col("entry.id").alias("track_id"),
-        *[f"entry.{name}" for name in MEASURES],
-    ).where(F.col("track_id").isNotNull())
+    entries = unnest(decode_feature_responses(responses)).where("entry.id IS NOT NULL")
+    measures = [f"entry.{name}" for name in MEASURES]
+    return entries.selectExpr(
+        "batch_id", "response_id", "position", "fetched_at", "entry.id AS track_id", *measures
+    )
 
 
 def flatten_features(responses: DataFrame) -> DataFrame:
@@ -42,6 +38,29 @@ def flatten_features(responses: DataFrame) -> DataFrame:
     return fetched_features(responses).drop("batch_id").distinct()
 
 
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Per UTC day, why plays were left without measures: failed requests or unknown tracks."""
+    outcomes = decode_feature_responses(responses).select(
+        "response_id",
+        utc_date("fetched_at").alias("fetch_day"),
+        "status",
+        F.array_size("entries").alias("entries"),
+        F.array_size(F.array_compact("entries.id")).alias("known"),
+    )
+    entries, known = F.zeroifnull(F.sum("entries")), F.zeroifnull(F.sum("known"))
+    return (
+        outcomes.distinct()
+        .groupBy("fetch_day")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("status") == "error").alias("refused"),
+            F.count_if(F.col("status") == "malformed").alias("malformed"),
+            entries.alias("entries"),
+            (entries - known).alias("unknown_entries"),
+        )
+    )
+
+
 def last_fetched(responses: DataFrame) -> DataFrame:
     """Each track's measures from the last response that mentions it."""
     last = last_rows(fetched_features(responses).drop("batch_id"), ["track_id"], ELEMENT_ORDER)
@@ -59,10 +78,13 @@ def newest_measured(track_features: DataFrame) -> DataFrame:
     return newest(track_features.where(has_measures()))
 
 
-def enrich(plays: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the measures from one row per track. Plays of unknown tracks stay, with nulls."""
+def enrich(plays: DataFrame, features: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Add the measures from one row per track. Plays of unknown tracks stay, with nulls.
+
+    ``probe`` is where to look for hot tracks if ``plays`` is costly to compute; see ``lookup``.
+    """
     measures = features.select("track_id", *MEASURES)
-    return lookup(plays, measures, ["track_id"], spread_by=["user_id", "played_at"])
+    return lookup(plays, measures, ["track_id"], ["user_id", "played_at"], probe=probe)
 
 
 def features_of_fetched(responses: DataFrame, track_features: DataFrame) -> DataFrame:
@@ -76,7 +98,8 @@ def enrich_as_of(responses: DataFrame, track_features: DataFrame) -> DataFrame:
     columns = [*ITEM_KEY, "track_id", "played_at"]
     plays = fetched_plays(responses).select(*columns, F.col("upload_timestamp").alias("fetched_at"))
     versions = track_features.select("track_id", "fetched_at", *MEASURES)
-    return as_of(plays.distinct(), versions.distinct(), ["track_id"], "fetched_at").select(
+    enriched = as_of(plays.distinct(), versions.distinct(), ["track_id"], "fetched_at")
+    return enriched.select(
         *columns,
         F.col("version.fetched_at").alias("features_at"),
         *[f"version.{name}" for name in MEASURES],
@@ -113,9 +136,8 @@ def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     merged = last_rows(
         versions, ["track_id"], ["fetched_at", "is_stored"], F.max("is_stored").alias("was_stored")
     )
-    action = (
-        F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    )
+    if_newer = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    action = F.when(F.col("is_stored"), "kept").otherwise(if_newer)
     return merged.select("track_id", action.alias("action"), "fetched_at", *MEASURES)
 
 

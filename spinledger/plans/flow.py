@@ -32,10 +32,8 @@ def radio(
     history: DataFrame, sources: int = CHART_SIZE, length: int = 20, iterations: int = 10
 ) -> DataFrame:
     """For each of the most played tracks, those where listening that starts there ends up."""
-    starts = most_played(history, sources).select(F.col("track_id").alias("source"))
-    reached = walk_from(starts, _links(history), iterations).where(
-        (F.col("node") != F.col("source")) & (F.col("score") > 0)
-    )
+    starts = [row.track_id for row in most_played(history, sources).collect()]
+    reached = walk_from(starts, _links(history), iterations).where("node != source")
     return (
         top_rows(reached, ["source"], [F.desc("score"), "node"], length)
         .select("source", "rank", "node", "score")

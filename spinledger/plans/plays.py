@@ -10,7 +10,7 @@ from spinledger.functions.basics import names_where
 from spinledger.functions.instants import PACIFIC, local_text, parse_instant
 from spinledger.operators.picking import first_rows
 from spinledger.operators.shaping import with_computed_once
-from spinledger.schemas import PLAY_COLUMNS, PLAY_ITEM
+from spinledger.schemas import PLAY_COLUMNS
 from spinledger.sources.history import PLAY_KEY
 from spinledger.sources.responses import decode_play_responses, has_failed, unnest
 
@@ -28,27 +28,24 @@ def poll_items(responses: DataFrame) -> DataFrame:
     A response without items keeps one row with a null position. Repeated responses still repeat
     here, since most uses remove them in an aggregation that they need anyway.
     """
-    entries = unnest(decode_play_responses(responses), PLAY_ITEM)
-    items = with_computed_once(
-        entries,
-        track_id=F.col("entry.track.id"),
-        track_name=F.col("entry.track.name"),
-        artist_names=F.col("entry.track.artists.name"),
-        raw_played_at=F.col("entry.played_at"),
-    )
-    items = with_computed_once(items, played_at=parse_instant("raw_played_at"))
+    fields = {
+        "track_id": "entry.track.id",
+        "track_name": "entry.track.name",
+        "artist_names": "entry.track.artists.name",
+        "raw_played_at": "entry.played_at",
+        "duration_ms": "entry.track.duration_ms",
+        "track_url": "entry.track.external_urls.web",
+    }
+    entries = unnest(decode_play_responses(responses))
+    items = entries.withColumns({name: F.col(path) for name, path in fields.items()}).drop("entry")
     missing = {
         "track_id": F.isnull("track_id"),
         "track_name": F.isnull("track_name"),
         "artists": F.isnull("artist_names"),
         "played_at": F.isnull("played_at"),
     }
-    derived = {
-        "duration_ms": F.col("entry.track.duration_ms"),
-        "track_url": F.col("entry.track.external_urls.web"),
-        "missing": names_where(missing),
-    }
-    return items.withColumns(derived).drop("entry")
+    timed = with_computed_once(items, played_at=parse_instant("raw_played_at"))
+    return timed.withColumn("missing", names_where(missing))
 
 
 def valid_plays(items: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def similar_tracks(track_features: DataFrame, count: int = 5) -> DataFrame:
     points = sound_points(track_features).select(
         F.col("track_id").alias("id"), F.array(*UNIT_MEASURES).alias("point")
     )
-    return nearest_neighbours(points, count).toDF("track_id", "rank", "similar_track_id", "distance")
+    neighbours = nearest_neighbours(points, count)
+    return neighbours.toDF("track_id", "rank", "similar_track_id", "distance")
 
 
 def similar_listeners(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.jobs import summaries
+from spinledger.models import fair_chart
 from spinledger.plans import catalogue, charts, sketches
 from spinledger.queries.workspace import warehouse_at
 from spinledger.sources.inputs import Inputs
@@ -65,6 +66,12 @@ def song_totals_across_releases(spark: SparkSession, data_dir: str) -> DataFrame
     return catalogue.song_totals(Inputs(spark, data_dir).history)
 
 
+def fair_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten by song, counting each play once and leaving out unusual accounts."""
+    inputs = Inputs(spark, data_dir)
+    return fair_chart.fair_top_songs(inputs.history, inputs.listeners, inputs.track_features)
+
+
 def track_name_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each track's title and artists, with their validity times."""
     return catalogue.name_versions(Inputs(spark, data_dir).history)

@@ -3,7 +3,8 @@ WITH songs AS (
         track_id,
         first(track_id) OVER (
             PARTITION BY
-                nfc_normalize(lower(trim(track_name, ' '))), nfc_normalize(lower(trim(artists, ' ')))
+                nfc_normalize(lower(trim(track_name, ' '))),
+                nfc_normalize(lower(trim(artists, ' ')))
             ORDER BY rank
         ) AS lead_track_id
     FROM ranked_tracks

@@ -119,6 +119,17 @@ def successive_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors.run_log(inputs.play_responses, inputs.history)
 
 
+def full_page_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls that hit the page limit, and how much listening time each may have missed."""
+    inputs = Inputs(spark, data_dir)
+    return cursors.full_pages(inputs.play_responses, inputs.history)
+
+
+def feature_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many requests for measures failed and how many tracks came back unknown."""
+    return features.fetch_health(Inputs(spark, data_dir).feature_responses)
+
+
 def reconcile_fetched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener, how many fetched plays are loaded, pending or lost behind the cursor."""
     inputs = Inputs(spark, data_dir)

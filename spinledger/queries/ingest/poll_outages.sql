@@ -2,10 +2,12 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER in_order AS place,
-        place - row_number() OVER (PARTITION BY user_id, failed ORDER BY fetched_at, batch_id) AS run,
+        place - row_number() OVER by_outcome AS run,
         lead(fetched_at) OVER in_order AS next_poll_at
     FROM decoded_polls
-    WINDOW in_order AS (PARTITION BY user_id ORDER BY fetched_at, batch_id)
+    WINDOW
+        in_order AS (PARTITION BY user_id ORDER BY fetched_at, batch_id),
+        by_outcome AS (PARTITION BY user_id, failed ORDER BY fetched_at, batch_id)
 )
 SELECT
     user_id,

@@ -1,23 +1,9 @@
-WITH runs AS (
-    SELECT
-        batch_id,
-        user_id,
-        greatest(coalesce(latest_ms, 1722556800010), max(newest_ms) OVER (
-            PARTITION BY user_id ORDER BY fetched_at, batch_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        )) AS cursor_before_ms
-    FROM decoded_polls
-    LEFT JOIN latest_plays USING (user_id)
-    LEFT JOIN (
-        SELECT batch_id, epoch_us(max(played_at)) // 1000 AS newest_ms FROM valid_items GROUP BY batch_id
-    ) USING (batch_id)
-)
 SELECT
     batch_id, user_id, cursor_before_ms,
     count(*) FILTER (epoch_us(played_at) // 1000 > cursor_before_ms) AS new_items,
     count(*) FILTER (epoch_us(played_at) // 1000 <= cursor_before_ms) AS stale_items,
     if(new_items > 0, epoch_us(max(played_at)) // 1000, cursor_before_ms) AS cursor_after_ms,
     if(new_items > 0, 'loaded', 'skipped') AS outcome
-FROM runs
+FROM successive_polls
 LEFT JOIN valid_items USING (batch_id, user_id)
 GROUP BY batch_id, user_id, cursor_before_ms

@@ -71,6 +71,6 @@ def skip_prediction(
 
 
 def unusual_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listener's volume, hours and repetition, and whether they look like a venue or script."""
+    """Every listener's volume, hours and repetition, and whether they suggest a venue or script."""
     inputs = Inputs(spark, data_dir)
     return flag_listeners(inputs.history, inputs.listeners)

@@ -1,5 +1,7 @@
 WITH zones AS (
-    SELECT user_id, time_zone FROM listeners WHERE time_zone IN (SELECT name FROM pg_timezone_names())
+    SELECT user_id, time_zone
+    FROM listeners
+    WHERE time_zone IN (SELECT name FROM pg_timezone_names())
 ), local_plays AS (
     SELECT
         *, timezone(coalesce(time_zone, 'America/Los_Angeles'), timezone('UTC', played_at)) AS clock

@@ -1,8 +1,8 @@
 WITH readings AS (
     SELECT track_id, feature, if(isfinite(value), value, NULL) AS value
     FROM newest_features UNPIVOT INCLUDE NULLS (value FOR feature IN (
-        acousticness, danceability, energy, instrumentalness, liveness, loudness, speechiness, tempo,
-        valence
+        acousticness, danceability, energy, instrumentalness, liveness, loudness, speechiness,
+        tempo, valence
     ))
 )
 SELECT

@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A JSON object that repeats a key keeps its last value instead of counting as malformed.
+    # A JSON object that repeats a key keeps its last value, whichever parser reads it.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

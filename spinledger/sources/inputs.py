@@ -4,10 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spinledger import schemas
 
+SCHEMAS = {
+    "play_history": schemas.PLAY_HISTORY,
+    "play_responses": schemas.PLAY_RESPONSES,
+    "feature_responses": schemas.FEATURE_RESPONSES,
+    "track_features": schemas.TRACK_FEATURES,
+    "staged_files": schemas.STAGED_FILES,
+    "listeners": schemas.LISTENERS,
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -17,39 +25,46 @@ class Inputs:
     folder: str
     format: str = "parquet"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        path = f"{self.folder.rstrip('/')}/{name}.{self.format}"
-        return self.spark.read.schema(schema).format(self.format).load(path)
+    def stream(self, name: str, **options: str) -> DataFrame:
+        """The files that appear in an input's folder; ``maxBytesPerTrigger`` sizes increments."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        return reader.load(self._path(name), self.format)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).load(self._path(name), self.format)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.{self.format}"
 
     @property
     def history(self) -> DataFrame:
         """One row per loaded play."""
-        return self._read("play_history", schemas.PLAY_HISTORY)
+        return self._read("play_history")
 
     @property
     def play_responses(self) -> DataFrame:
         """One row per poll of a listener's recent plays, with the JSON body as received."""
-        return self._read("play_responses", schemas.PLAY_RESPONSES)
+        return self._read("play_responses")
 
     @property
     def feature_responses(self) -> DataFrame:
         """One row per request for audio measures, with the JSON body as received."""
-        return self._read("feature_responses", schemas.FEATURE_RESPONSES)
+        return self._read("feature_responses")
 
     @property
     def track_features(self) -> DataFrame:
         """One row per track and lookup of its audio measures."""
-        return self._read("track_features", schemas.TRACK_FEATURES)
+        return self._read("track_features")
 
     @property
     def staged_files(self) -> DataFrame:
         """One row per file that waits to be landed and loaded, with its whole content."""
-        return self._read("staged_files", schemas.STAGED_FILES)
+        return self._read("staged_files")
 
     @property
     def listeners(self) -> DataFrame:
         """One row per connected account."""
-        return self._read("listeners", schemas.LISTENERS)
+        return self._read("listeners")
 
 
 def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType, VariantType
 
-from spinledger.functions.json_values import parse_document, shaped, typed
+from spinledger.functions.json_values import parse_document, typed
 from spinledger.operators.shaping import with_computed_once
-from spinledger.schemas import FEATURE_ITEM, PLAY_ITEM
+from spinledger.schemas import FEATURE_ITEM, PLAY_ITEM, struct_of
 
 
 def decode_play_responses(responses: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def has_failed() -> Column:
 
 
 def _decode(responses: DataFrame, list_name: str, entry: StructType) -> DataFrame:
-    shape = f"struct<{list_name}:array<{shaped(entry)}>,error:variant>"
-    parsed = with_computed_once(responses, document=parse_document("body", shape))
+    schema = struct_of(**{list_name: ArrayType(entry)}, error=VariantType())
+    parsed = with_computed_once(responses, document=parse_document("body", schema))
     entries = F.col(f"document.{list_name}")
     has_error = F.expr("document.error IS NOT NULL AND NOT is_variant_null(document.error)")
     status = (
@@ -35,18 +35,18 @@ def _decode(responses: DataFrame, list_name: str, entry: StructType) -> DataFram
         .when(F.size(entries) > 0, "ok")
         .otherwise("empty")
     )
-    error_status = typed("try_variant_get(document.error, '$.status')", IntegerType())
-    decoded = {"status": status, "error_status": error_status, "entries": F.when(~has_error, entries)}
+    decoded = {
+        "status": status,
+        "error_status": typed("try_variant_get(document.error, '$.status')", IntegerType()),
+        "entries": F.when(~has_error, entries),
+    }
     return parsed.withColumns(decoded).drop("body", "document")
 
 
-def unnest(decoded: DataFrame, entry: StructType) -> DataFrame:
-    """One row per entry, with its ``position`` from 1 and its typed values as ``entry``.
+def unnest(decoded: DataFrame) -> DataFrame:
+    """One row per ``entry`` with its ``position`` from 1.
 
     A response without entries keeps one row, in which the position is null.
     """
-    return (
-        decoded.selectExpr("*", "posexplode_outer(entries)")
-        .withColumns({"position": F.col("pos") + 1, "entry": typed("col", entry)})
-        .drop("entries", "pos", "col")
-    )
+    numbered = decoded.selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
+    return numbered.withColumn("position", F.col("position") + 1).drop("entries")

@@ -65,7 +65,9 @@ def update_sessions(responses: DataFrame, number: int, warehouse: Warehouse) ->
     if not days:
         return
     earlier = remember(warehouse.open("session_plays_seen"), plays, number, days)
-    new = unseen(plays, earlier, PLAY_IDENTITY).select("user_id", "played_at", "played_at", F.lit(1))
+    new = unseen(plays, earlier, PLAY_IDENTITY).selectExpr(
+        "user_id", "played_at AS started_at", "played_at AS last_played_at", "1 AS plays"
+    )
 
     # A session is filed under its last day, which can be any time after the play that it gains.
     table = warehouse.open("sessions")
@@ -76,5 +78,6 @@ def update_sessions(responses: DataFrame, number: int, warehouse: Warehouse) ->
     changed = sorted({*days, *distinct_days(in_reach, "last_day")})
 
     stored = later.where(falls_on("last_day", changed)).drop("last_day")
-    merged = merge_sessions(stored.union(new)).withColumn("last_day", utc_date("last_played_at"))
-    table.rewrite(merged, change_name(number), clear_days=changed)
+    merged = merge_sessions(stored.unionByName(new))
+    filed = merged.withColumn("last_day", utc_date("last_played_at"))
+    table.rewrite(filed, change_name(number), clear_days=changed)

@@ -7,10 +7,9 @@ package gives the same tables when it is repeated.
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from spinledger.sources.scratch import scratch_scope
 from spinledger.sources.tables import Table
@@ -19,13 +18,6 @@ from spinledger.sources.warehouse import Warehouse
 Handler = Callable[[DataFrame, int, Warehouse], object]
 
 
-def read_inbox(
-    spark: SparkSession, path: str, schema: StructType, format: str = "parquet", **options: str
-) -> DataFrame:
-    """The files that appear in a folder, as a stream. ``maxBytesPerTrigger`` sizes increments."""
-    return spark.readStream.schema(schema).format(format).options(**options).load(path)
-
-
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -83,4 +75,4 @@ def replay(archive: DataFrame, arrival: str, inbox: str, count: int = 3) -> Iter
     """Deliver stored rows to an inbox in order of ``arrival``, yielding its stream each time."""
     for part in cut_by_time(archive, arrival, count):
         part.write.mode("append").parquet(inbox)
-        yield read_inbox(archive.sparkSession, inbox, archive.schema)
+        yield archive.sparkSession.readStream.schema(archive.schema).parquet(inbox)

@@ -98,7 +98,8 @@ def update_latest_features(responses: DataFrame, number: int, warehouse: Warehou
     stored = table.read().withColumnRenamed("first_fetched_at", "earliest")
     versions = stored.unionByName(incoming.drop("batch_id"), allowMissingColumns=True)
     first_fetch = F.min("earliest").alias("first_fetched_at")
-    table.rewrite(last_rows(versions, ["track_id"], ELEMENT_ORDER, first_fetch), change_name(number))
+    latest = last_rows(versions, ["track_id"], ELEMENT_ORDER, first_fetch)
+    table.rewrite(latest, change_name(number))
 
 
 def pair_plays_with_features(
@@ -113,7 +114,8 @@ def pair_plays_with_features(
     newest. Here a play is stored at once and gains its measures whenever they arrive.
     """
     polled = plays.fetched_plays(play_responses).withColumnRenamed("upload_timestamp", "fetched_at")
-    both = polled.unionByName(features.fetched_features(feature_responses), allowMissingColumns=True)
+    measured = features.fetched_features(feature_responses)
+    both = polled.unionByName(measured, allowMissingColumns=True)
     return start(both, warehouse, "pair_plays_with_features", update_paired_plays, interval)
 
 

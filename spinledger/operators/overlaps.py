@@ -19,9 +19,10 @@ from spinledger.operators.joins import lookup
 from spinledger.operators.picking import top_rows
 from spinledger.sources.scratch import checkpoint
 
-# What one tile should hold in memory, and how many co-occurrences it should count.
+# What one tile should hold in memory, and how many co-occurrences it counts in all and at once.
 ITEMS_PER_TILE = 2_000_000
 COUNTS_PER_TILE = 200_000_000
+COUNTS_PER_STRIP = 50_000
 
 # Beyond this many tiles, each task works through several.
 MAX_TASKS = 100_000
@@ -47,16 +48,19 @@ def best_partners(
         .groupBy(*basket, F.pmod(F.xxhash64("item"), F.lit(blocks)))
         .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))))
     )
-    tile = ["row_block", "column_block"]
+    tasks = min(blocks * (blocks + 1) // 2, MAX_TASKS)
+    tile = ["row_block", "column_block", "task"]
     tiles = (
         slices.toDF(*basket, "row_block", "rows")
         .join(slices.toDF(*basket, "column_block", "columns"), list(basket))
-        .where(F.col("row_block") <= F.col("column_block"))
+        .where("row_block <= column_block")
+        .withColumn("tile", F.expr("column_block * (column_block + 1) div 2 + row_block"))
+        .withColumn("task", (F.col("tile") % tasks).cast("int"))
         # Hot items put the same short lists into many baskets. They travel once, with a count.
         .groupBy(*tile, "rows", "columns")
         .count()
         # A tile's work far exceeds its bytes, so the tasks must not be sized by bytes.
-        .repartition(min(blocks * blocks, MAX_TASKS), *tile)
+        .repartitionById(tasks, "task")
     )
 
     def best_in_tile(key: tuple, table: pa.Table) -> pa.Table:
@@ -68,7 +72,8 @@ def best_partners(
     candidates = tiles.groupBy(*tile).applyInArrow(
         best_in_tile, "item string, partner string, shared bigint, similarity double"
     )
-    return top_rows(candidates, ["item"], [F.desc("similarity"), "partner"], count)
+    others = candidates.where("item != partner")
+    return top_rows(others, ["item"], [F.desc("similarity"), "partner"], count)
 
 
 def _block_count(contents: DataFrame, basket: Sequence[str]) -> int:
@@ -77,7 +82,7 @@ def _block_count(contents: DataFrame, basket: Sequence[str]) -> int:
     sizes = contents.groupBy(*basket).count()
     items, pairs = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(size * size))).first()
     for_memory = min(2 * items / ITEMS_PER_TILE, sqrt(2 * pairs / ITEMS_PER_TILE))
-    for_cores = sqrt(4 * contents.sparkSession.sparkContext.defaultParallelism)
+    for_cores = sqrt(3 * contents.sparkSession.sparkContext.defaultParallelism)
     return ceil(max(for_memory, sqrt(pairs / COUNTS_PER_TILE), for_cores))
 
 
@@ -94,52 +99,64 @@ class _Side(NamedTuple):
     def of(cls, lists: pa.ChunkedArray) -> "_Side":
         names, frequencies = pc.list_flatten(lists).flatten()
         items = pc.unique(names).sort()
-        members = pc.index_in(names, items).to_numpy()
+        members = pc.index_in(names, items).to_numpy().astype(np.int64)
         baskets = np.zeros(len(items), np.int64)
         baskets[members] = frequencies.to_numpy()
         lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
         return cls(items, baskets, members, lengths.cumsum() - lengths, lengths)
 
-    def lists_by_item(self) -> Iterator[np.ndarray]:
-        """For each item in turn, the numbers of the lists that hold it."""
-        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)[self.members.argsort()]
-        return iter(np.split(owners, np.bincount(self.members).cumsum()[:-1]))
-
-    def tally(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each item occurs in the given lists."""
+    def members_of(self, lists: np.ndarray) -> np.ndarray:
+        """The members of the given lists, one list after the other."""
         lengths = self.lengths[lists]
         ends = lengths.cumsum()
-        places = np.arange(ends[-1]) + (self.starts[lists] - ends + lengths).repeat(lengths)
-        return np.bincount(self.members[places], weights[lists].repeat(lengths))
+        shifts = self.starts[lists] - (ends - lengths)
+        return self.members[np.arange(ends[-1]) + shifts.repeat(lengths)]
 
 
-def _best(own: _Side, other: _Side, weights: np.ndarray, count: int, min_shared: int) -> pa.Table:
-    found = []
-    for item, lists in enumerate(own.lists_by_item()):
-        tally = other.tally(lists, weights)
-        if own is other:
-            tally[item] = 0
-        partners = (tally >= min_shared).nonzero()[0]
-        shared = tally[partners]
-        similarity = shared / (own.baskets[item] + other.baskets[partners] - shared)
-        best = _highest(similarity, count)
-        found.append((partners[best], shared[best], similarity[best]))
-
-    items = np.repeat(np.arange(len(found)), [len(partners) for partners, _, _ in found])
-    partners, shared, similarity = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "item": own.items.take(items),
-            "partner": other.items.take(partners),
-            "shared": shared.astype(np.int64),
-            "similarity": similarity,
-        }
-    )
+def _strips(own: _Side, other: _Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which of ``own``'s items is in which list, cut between items into runs of even work."""
+    by_item = own.members.argsort()
+    items, lists = own.members[by_item], np.arange(len(own.lengths)).repeat(own.lengths)[by_item]
+    strip_of_item = np.bincount(items, other.lengths[lists]).cumsum() // COUNTS_PER_STRIP
+    cuts = np.flatnonzero(np.diff(strip_of_item[items])) + 1
+    return zip(np.split(items, cuts), np.split(lists, cuts))
 
 
-def _highest(values: np.ndarray, count: int) -> np.ndarray | slice:
-    """The places of the ``count`` highest values, ties going to the earlier place."""
-    if len(values) <= count:
-        return slice(None)
-    contenders = (values >= np.partition(values, -count)[-count]).nonzero()[0]
-    return contenders[np.argsort(-values[contenders], kind="stable")[:count]]
+def _best(own: _Side, other: _Side, weights: np.ndarray, count: int, min_shared: int) -> pa.Table:
+    """The best partners among ``other``'s items for each of ``own``'s items."""
+    amounts, amount_of_list = np.unique(weights, return_inverse=True)
+    partner_bits, amount_bits = len(other.items).bit_length(), len(amounts).bit_length()
+    found = []
+    for items, lists in _strips(own, other):
+        # Item, partner and weight share one integer, so a plain sort brings equal pairs together.
+        outer = items << (partner_bits + amount_bits) | amount_of_list[lists]
+        codes = outer.repeat(other.lengths[lists]) | other.members_of(lists) << amount_bits
+        codes.sort()
+        pairs = codes >> amount_bits
+        lasts = np.append(np.flatnonzero(pairs[1:] != pairs[:-1]), len(pairs) - 1)
+        shared = np.diff(amounts[codes & (1 << amount_bits) - 1].cumsum()[lasts], prepend=0)
+
+        frequent = np.flatnonzero(shared >= min_shared)
+        pairs, shared = pairs[lasts[frequent]], shared[frequent]
+        items, partners = pairs >> partner_bits, pairs & (1 << partner_bits) - 1
+        similarity = shared / (own.baskets[items] + other.baskets[partners] - shared)
+        # On the diagonal an item meets itself too, which takes up one of its places for now.
+        best = _highest(items, similarity, count + (own is other))
+        found.append((items[best], partners[best], shared[best], similarity[best]))
+
+    items, partners, shared, similarity = map(np.concatenate, zip(*found))
+    columns = [own.items.take(items), other.items.take(partners), shared, similarity]
+    return pa.table(columns, ["item", "partner", "shared", "similarity"])
+
+
+def _highest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest values per sorted group, ties going to the earlier."""
+    chosen = np.ones(len(values), bool)
+    bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    for group in np.flatnonzero(np.diff(bounds) > count):
+        start, stop = bounds[group : group + 2]
+        part = values[start:stop]
+        contenders = (part >= np.partition(part, -count)[-count]).nonzero()[0]
+        chosen[start:stop] = False
+        chosen[start + contenders[(-part[contenders]).argsort(kind="stable")[:count]]] = True
+    return np.flatnonzero(chosen)

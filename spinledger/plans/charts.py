@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
+from itertools import chain
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import falls_on
 from spinledger.functions.instants import PACIFIC, local_week, utc_date
 from spinledger.operators.ordered import SO_FAR, with_global_rank
 from spinledger.operators.picking import first_rows, leading_rows, top_rows
@@ -88,21 +90,27 @@ def track_summaries(
 def top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """The summary: the most played tracks with their titles, artists, links and mood.
 
-    The winners are found from two narrow columns. Only the rows of their first plays then get
-    past the second scan, so no titles are sorted or shuffled.
+    The winners are found from two narrow columns, and only they are collected. The times of their
+    first plays then let a second scan skip nearly all files, so no titles are sorted or shuffled.
     """
-    firsts = [name for name in ("played_at", "play_day") if name in history.columns]
+    first_play = F.unix_micros(F.min("played_at")).alias("first_play")
     winners = (
         history.groupBy("track_id")
-        .agg(F.count("*").alias("times_played"), *[F.min(name).alias(name) for name in firsts])
+        .agg(F.count("*").alias("times_played"), first_play)
         .orderBy(*chart_order())
         .limit(size)
+        .withColumn("first_day", utc_date(F.timestamp_micros("first_play")))
+        .collect()
     )
-    # With play_day among the join keys, the second scan opens only the winners' first days.
-    first_plays = history.join(F.broadcast(winners), ["track_id", *firsts])
-    columns = ["track_id", "times_played", *ATTRIBUTES]
-    needed = first_plays.select(*columns, *FIRST_ROW_ORDER)
-    return first_rows(needed, ["track_id"], FIRST_ROW_ORDER).select(*columns)
+    moments = [F.timestamp_micros(F.lit(winner.first_play)) for winner in winners]
+    candidates = history.where(F.col("played_at").isin(moments))
+    if "play_day" in history.columns:
+        candidates = candidates.where(falls_on("play_day", {row.first_day for row in winners}))
+
+    counts = {winner.track_id: winner.times_played for winner in winners}
+    times_played = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, bigint>")
+    described = track_summaries(candidates.where(F.col("track_id").isin(list(counts))))
+    return described.withColumn("times_played", times_played[F.col("track_id")])
 
 
 def ranked_top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:

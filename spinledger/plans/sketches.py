@@ -32,7 +32,8 @@ def heavy_tracks(history: DataFrame, min_share: float = 1 / 500) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"),
         F.count("*").alias("plays"),
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches, so an empty history must not form a group at all.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("plays").alias("total_plays"),
     )

@@ -11,6 +11,8 @@ from spinledger.sources.tables import folder_writer
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

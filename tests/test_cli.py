@@ -16,7 +16,8 @@ def test_run_passes_options_and_writes_the_result(spark, tmp_path, warehouse):
 
 
 def test_follow_catches_up_with_a_folder(spark, tmp_path, warehouse):
-    polls(spark, [poll(1, 1, 0, [item("a", 0)])]).write.parquet(f"{tmp_path}/play_responses.parquet")
+    responses = polls(spark, [poll(1, 1, 0, [item("a", 0)])])
+    responses.write.parquet(f"{tmp_path}/play_responses.parquet")
     catalogue(spark, {"a": [0.5]}).write.parquet(f"{tmp_path}/track_features.parquet")
     locations = ["--data-dir", str(tmp_path), "--warehouse-dir", warehouse.root]
     main(["follow", "ingest_history", *locations], spark)

@@ -93,7 +93,7 @@ def test_json_values_that_do_not_fit_are_null_on_their_own(spark):
         return {"name": name, "count": count, "levels": levels}
 
     cases = {
-        ' {"name": "\\u00e9", "count": 2, "levels": [1, 2e-3], "x": 0}\n': found("é", 2, [1, 0.002]),
+        ' {"name": "\\u00e9", "count": 2, "levels": [1, 2e-3], "x":0}\n': found("é", 2, [1, 0.002]),
         '{"name": 5, "count": 2}': found(count=2),
         '{"n\\u0061me": {"a": 1}, "count": 2}': found(count=2),
         '{"name": "a", "count": "2"}': found("a"),

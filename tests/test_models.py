@@ -87,7 +87,8 @@ def test_estimated_moods_beat_the_mean_on_known_tracks(spark, data_dir, inputs):
     known = {row[0]: row[1:] for row in rows_of(sound_points(inputs.track_features, MOOD_MEASURES))}
     found = rows_of(sound.estimate_track_sound(spark, data_dir))
     assert [row[:1] for row in found] == sorted(set(rows_of(inputs.history, "track_id")))
-    assert all(row[1] == (row[0] in known) and 0 <= min(row[2:]) <= max(row[2:]) <= 1 for row in found)
+    assert all(row[1] == (row[0] in known) for row in found)
+    assert all(0 <= min(row[2:]) <= max(row[2:]) <= 1 for row in found)
     labels, estimates = map(np.array, zip(*[(known[row[0]], row[2:]) for row in found if row[1]]))
     assert ((labels - estimates) ** 2).sum() < 0.4 * ((labels - labels.mean(axis=0)) ** 2).sum()
 

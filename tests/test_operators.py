@@ -40,7 +40,7 @@ def events(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_join_result(spark, many_tasks, how):
-    rows = spark.range(200_000).selectExpr("id", "element_at(array(0, NULL, id), int(id % 3) + 1) k")
+    rows = spark.range(200_000).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS k")
     table = columns(spark, k=[0, 0, 2, 5, None], label=list("abcde"))
     salted = joins.lookup(rows, table, ["k"], ["id"], how)
     digest = F.count("*"), F.bit_xor(F.xxhash64(*salted.columns))
@@ -85,19 +85,21 @@ def test_global_rank_continues_across_ranges(events, many_tasks):
     rows = events.fillna(0)
     found = ordered.with_global_rank(rows, ["value", "id"], so_far="value")
     values, ids = zip(*rows_of(rows, "value", "id"))
-    assert rows_of(found, "rank", "id", "so_far") == list(zip(range(1, 401), ids, accumulate(values)))
+    expected = zip(range(1, 401), ids, accumulate(values))
+    assert rows_of(found, "rank", "id", "so_far") == list(expected)
 
 
 def test_order_statistics_are_exact(spark):
     random = Random(0)
     groups = {
         "narrow": [120 + random.random() / 1000 for _ in range(501)],
-        "wide": [random.choice([-1, 0, 1]) * 10.0 ** random.randrange(-300, 300) for _ in range(500)],
+        "wide": [random.randint(-1, 1) * 10.0 ** random.randint(-300, 300) for _ in range(500)],
         "single": [7.0],
     }
     pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
     rows = spark.createDataFrame([*pairs, ("empty", None)], "key string, value double")
-    found = values_at_places(rows, ["key"], "value", third=lambda n: F.ceil(n / 3), last=lambda n: n)
+    places = {"third": lambda n: F.ceil(n / 3), "last": lambda n: n}
+    found = values_at_places(rows, ["key"], "value", **places)
     expected = [(k, sorted(v)[(len(v) - 1) // 3], max(v)) for k, v in sorted(groups.items())]
     assert rows_of(found) == expected
 
@@ -109,8 +111,8 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, many_tasks):
     members = defaultdict(list)
     for node, component in rows_of(graphs.connected_components(edges)):
         members[component].append(node)
-    expected = [sorted({end for edge in part for end in edge}) for part in ([("", "é")], chain, star)]
-    assert sorted(members.values()) == expected
+    expected = [sorted({end for edge in part for end in edge}) for part in (chain, star)]
+    assert sorted(members.values()) == [["", "é"], *expected]
 
 
 def test_best_partners_are_exact_with_hot_items_and_long_baskets(spark):

@@ -52,14 +52,16 @@ def test_best_rows_per_key_are_picked_before_the_shuffle(inputs, build):
     assert re.search("WindowGroupLimit.*Partial", plan_of(build(inputs.history)))
 
 
-def test_the_summary_counts_from_two_columns(inputs):
-    plan = plan_of(charts.top_tracks(inputs.history))
-    assert "ReadSchema: struct<track_id:string,played_at:timestamp>" in plan
+def test_the_most_played_are_found_from_one_column_without_a_full_sort(inputs):
+    plan = plan_of(charts.most_played(inputs.history))
+    assert "ReadSchema: struct<track_id:string>" in plan
     assert "TakeOrderedAndProject" in plan
 
 
-def test_the_summary_reads_titles_from_the_first_days_only(stored):
-    assert "dynamicpruningexpression(play_day" in plan_of(charts.top_tracks(stored.read()))
+def test_the_summary_reads_titles_from_the_first_plays_only(stored):
+    plan = plan_of(charts.top_tracks(stored.read()))
+    assert re.search(r"PartitionFilters: [^\]]*= 2024-11-02", plan)
+    assert "EqualTo(played_at," in plan
 
 
 def test_a_date_range_prunes_partitions(spark, stored):

@@ -1,8 +1,8 @@
 """Strict reading of JSON text with a declared schema: a value that does not fit its type is null.
 
 ``from_json`` is fast, but it takes a number for a string, and one list entry of the wrong type can
-cost it the entry's neighbours. Its result is therefore only used for documents without such values.
-The few others are read through Spark's variant type, which keeps the type of every value.
+cost it the entry's neighbours. Its result is only used where neither can have happened. The few
+other documents are read through Spark's variant type, which keeps the type of every value.
 
 Both parsers stop at the end of the first value. The text is put into a list with a marker behind
 it, where anything that trails the document either breaks the syntax or lengthens the list.
@@ -19,6 +19,8 @@ _STRICT_OPTIONS = (
     " 'columnNameOfCorruptRecord', 'fault')"
 )
 
+_SPELLED_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|\x22-?Infinity\x22)\z)"
+
 # For each declared type, the test that the type of a JSON value has to pass.
 _FITS = {
     "string": "= 'STRING'",
@@ -39,14 +41,10 @@ def typed(variant: str, schema: DataType) -> Column:
 
 
 def _read_directly(text: str, schema: StructType) -> str:
-    # A text field that starts with neither a quote nor "null", or a name hidden by escapes.
-    not_text = rf'"(?:{"|".join(_text_fields(schema))})"\s*+:\s*+[^"n]'
-    escapes = [rf"contains({text}, r'\u00{digit}')" for digit in "567"]
-    is_suspect = " OR ".join([f"{text} RLIKE r'{not_text}'", *escapes])
     wrapper = f"found array<{schema.simpleString()}>, fault string"
     parsed = f"""from_json('{{"found":[' || {text} || ',null]}}', '{wrapper}', {_STRICT_OPTIONS})"""
-    document = _using(parsed, "if(it.fault IS NULL AND size(it.found) = 2, it.found[0], NULL)")
-    return f"if({is_suspect}, NULL, {document})"
+    doubts = " OR ".join(["it.fault IS NOT NULL", *_doubts("get(it.found, 0)", schema)])
+    return _using(parsed, f"if(size(it.found) = 2 AND ({doubts}) IS NOT TRUE, it.found[0], NULL)")
 
 
 def _read_by_value(text: str, schema: StructType) -> str:
@@ -60,13 +58,16 @@ def _using(value: str, expression: str) -> str:
     return f"transform(array({value}), it -> {expression})[0]"
 
 
-def _text_fields(schema: DataType) -> Iterator[str]:
-    if isinstance(schema, ArrayType):
-        yield from _text_fields(schema.elementType)
+def _doubts(value: str, schema: DataType) -> Iterator[str]:
+    """SQL conditions of which one holds if some text in a value may not have been a JSON string."""
+    if isinstance(schema, StringType):
+        yield f"{value} RLIKE r'{_SPELLED_LIKE_OTHER_JSON}'"
     elif isinstance(schema, StructType):
         for field in schema:
-            is_text = isinstance(field.dataType, StringType)
-            yield from [field.name] if is_text else _text_fields(field.dataType)
+            yield from _doubts(f"{value}.`{field.name}`", field.dataType)
+    elif isinstance(schema, ArrayType):
+        if doubts := " OR ".join(_doubts("element", schema.elementType)):
+            yield f"exists({value}, element -> {doubts})"
 
 
 def _shape(schema: DataType) -> str:

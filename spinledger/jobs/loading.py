@@ -23,7 +23,7 @@ def land_files(staged_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     landable = staging.with_landing_folders(staged_files)
     landed = warehouse.open("landed_files")
     landed.append_new(landable, ["file_id"])
-    return landed.read().join(landable.select("file_id"), "file_id", "left_semi")
+    return landed.read().join(landable, ["file_id", *landed.partition_by], "left_semi")
 
 
 def screen_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:

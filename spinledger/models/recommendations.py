@@ -15,7 +15,8 @@ from spinledger.operators.ordered import with_global_rank
 from spinledger.operators.picking import top_rows
 from spinledger.sources.scratch import checkpoint
 
-# Each of these measures is low, middling or high, which makes 243 cells.
+# Each of these measures is low, middling or high, which makes 243 cells. That also bounds the
+# tables of one row per circle, which are broadcast.
 CELL_MEASURES = ("danceability", "energy", "valence", "acousticness", "instrumentalness")
 LEVELS = 3
 

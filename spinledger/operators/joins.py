@@ -76,8 +76,9 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str)
     """
     values = [name for name in versions.columns if name not in (*keys, time)]
     changes = versions.select(*keys, time, F.struct(time, *values).alias("_version"))
-    timeline = rows.unionByName(changes, allowMissingColumns=True).withColumn(
-        "_is_row", F.col("_version").isNull()
-    )
-    filled = with_running(timeline, keys, [time, "_is_row"], version=running_max(F.col("_version")))
-    return filled.where("_is_row").select(*rows.columns, "version")
+    # A version has no tie-break, so it sorts before the rows of its instant. Theirs lets a crowded
+    # instant be cut.
+    probes = rows.withColumn("_tie", F.xxhash64(*rows.columns))
+    timeline = probes.unionByName(changes, allowMissingColumns=True)
+    filled = with_running(timeline, keys, [time, "_tie"], version=running_max(F.col("_version")))
+    return filled.where(F.isnotnull("_tie")).select(*rows.columns, "version")

@@ -1,6 +1,8 @@
 """Finding pairs of largely equal sets with MinHash, and checking each pair exactly."""
 
-from pyspark.sql import DataFrame, Window
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import lookup
@@ -11,8 +13,12 @@ from spinledger.sources.scratch import checkpoint
 BANDS = 32
 BAND_WIDTH = 3
 
-# A bucket with more sets than this is split further before its sets are compared.
-CROWDED = 16
+# A set's digest keeps a few bits of each of its first 64 hashes, in one word per bit.
+DIGEST_HASHES = 64
+DIGEST_BITS = 3
+
+# A bucket with more sets than this is split further before their digests are compared.
+CROWDED = 128
 
 
 def similar_sets(
@@ -27,65 +33,78 @@ def similar_sets(
     # Ranges keep a small set in one task, where its hashes reduce to one row, and split a huge one.
     members = checkpoint(members.distinct().repartitionByRange("owner", "element"))
     sets = checkpoint(_signatures(members, bands).where(F.col("size") >= min_size))
-    distinct = sets.groupBy("content", "size", "bands").agg(F.min("owner").alias("owner"))
+    distinct = sets.groupBy("content", "size", "bands", "digest").agg(F.min("owner").alias("owner"))
 
-    candidates = _candidates(checkpoint(distinct), members, threshold)
-    matches = _measured(checkpoint(candidates), members).where(F.col("similarity") >= threshold)
-    identical = distinct.select("content", "content", "size", F.lit(1.0)).toDF(*matches.columns)
+    candidates = checkpoint(_candidates(checkpoint(distinct), members, threshold))
+    matches = _measured(candidates, members).where(F.col("similarity") >= threshold)
+    repeated = sets.groupBy("content", "size").count().where("count > 1")
+    identical = repeated.select("content", "content", "size", F.lit(1.0)).toDF(*matches.columns)
 
     def owners(side: str) -> DataFrame:
         return sets.select(F.col("content").alias(f"content_{side}"), F.col("owner").alias(side))
 
-    halves = matches.union(identical).join(owners("a"), "content_a")
+    halves = lookup(owners("a"), matches.union(identical), ["content_a"], ["a"], how="inner")
     return (
-        lookup(halves, owners("b"), ["content_b"], spread_by=["a"], how="inner")
-        .where((F.col("content_a") != F.col("content_b")) | (F.col("a") < F.col("b")))
+        lookup(checkpoint(halves), owners("b"), ["content_b"], spread_by=["a"], how="inner")
+        .where("content_a != content_b OR a < b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "similarity")
     )
 
 
 def _signatures(members: DataFrame, bands: int) -> DataFrame:
-    """Per owner: the set's ``size``, a 128-bit hash of its ``content``, and its ``bands``."""
-
-    def band(number: int) -> str:
-        seeds = range(number * BAND_WIDTH, (number + 1) * BAND_WIDTH)
-        return f"xxhash64({', '.join(f'min(xxhash64(hash, {seed}))' for seed in seeds)})"
-
+    """Per owner: the set's ``size``, a 128-bit hash of its ``content``, ``bands``, ``digest``."""
+    seeds = range(max(bands * BAND_WIDTH, DIGEST_HASHES))
+    lowest = ", ".join(f"min(xxhash64(hash, {seed}))" for seed in seeds)
+    band = f"xxhash64(slice(lowest, n * {BAND_WIDTH} + 1, {BAND_WIDTH}))"
+    add_bit = "(word, hash) -> shiftleft(word, 1) | getbit(hash, n)"
+    word = f"reduce(slice(lowest, 1, {DIGEST_HASHES}), 0L, {add_bit})"
     return (
         members.withColumn("hash", F.xxhash64("element"))
         .groupBy("owner")
         .agg(
             F.count("*").alias("size"),
             F.struct(F.bit_xor("hash"), F.bit_xor(F.xxhash64("hash", "element"))).alias("content"),
-            F.expr(f"array({', '.join(map(band, range(bands)))})").alias("bands"),
+            F.expr(f"array({lowest})").alias("lowest"),
         )
+        .withColumn("bands", F.expr(f"transform(sequence(0, {bands - 1}), n -> {band})"))
+        .withColumn("digest", F.expr(f"transform(sequence(0, {DIGEST_BITS - 1}), n -> {word})"))
+        .drop("lowest")
     )
 
 
+def _may_match(threshold: float) -> Column:
+    """Whether the sizes and digests of two sets leave room for them to reach the threshold.
+
+    Sets at the threshold fall more than three standard deviations short once in a thousand times.
+    """
+    chance = threshold + (1 - threshold) / 2**DIGEST_BITS
+    fewest = DIGEST_HASHES * chance - 3 * sqrt(DIGEST_HASHES * chance * (1 - chance))
+    differing = " | ".join(f"(digest_a[{n}] ^ digest_b[{n}])" for n in range(DIGEST_BITS))
+    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    return comparable & (F.expr(f"bit_count(~({differing}))") >= int(fewest))
+
+
 def _candidates(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets of comparable size that share a band.
+    """Pairs of sets that share a band and may match.
 
     Bands made of popular elements gather many unrelated sets. Those buckets are split by their
     sets' rare elements, which loses no pair that reaches the threshold.
     """
-    described = ["owner", "content", "size"]
+    described = ["owner", "content", "size", "digest"]
     entries = sets.select(*described, F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = entries.groupBy("bucket").count().where("count > 1")
     entries = checkpoint(lookup(entries, shared, ["bucket"], spread_by=["owner"], how="inner"))
 
+    buckets = entries.where(F.col("count") <= CROWDED).select("bucket", *described)
     crowded = entries.where(F.col("count") > CROWDED)
-    rare = _rare_elements(members, crowded.select("owner", "size").distinct(), threshold)
-    split = rare.join(crowded, "owner").withColumn("bucket", F.xxhash64("bucket", "element"))
-    buckets = (
-        entries.where(F.col("count") <= CROWDED)
-        .select("bucket", *described)
-        .union(split.select("bucket", *described))
-    )
+    if not crowded.isEmpty():
+        rare = _rare_elements(members, crowded.select("owner", "size").distinct(), threshold)
+        split = rare.join(crowded, "owner").select(F.xxhash64("bucket", "element"), *described)
+        buckets = buckets.union(split)
 
     a, b = (buckets.toDF("bucket", *[f"{name}_{side}" for name in described]) for side in "ab")
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = a.join(b, "bucket").where((F.col("owner_a") < F.col("owner_b")) & comparable)
-    return pairs.drop("bucket").distinct()
+    pairs = a.join(b, "bucket").where((F.col("owner_a") < F.col("owner_b")) & _may_match(threshold))
+    return pairs.drop("bucket", "digest_a", "digest_b").distinct()
 
 
 def _rare_elements(members: DataFrame, owners: DataFrame, threshold: float) -> DataFrame:

@@ -1,8 +1,8 @@
 """Order-dependent work without a window over a whole key.
 
 A window partitioned by listener sends all plays of a very active account to one task. These
-operators cut each key into blocks of time instead. Only one summary row per block is ever lined up
-for a whole key, and the calendar bounds their number.
+operators cut each key into pieces instead, either even ranges of the sort order or slots of time.
+Only one summary row per piece is ever lined up for a whole key.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spinledger.functions.basics import any_of
 from spinledger.functions.instants import micros, micros_between, shifted, time_slot
 from spinledger.sources.scratch import checkpoint
 
@@ -55,28 +56,66 @@ def _window(keys: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSp
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Rows cut into even ranges: ``_range`` rises with ``order``, and ``_number`` within it.
+
+    The cut depends on a sample, so it is pinned by a checkpoint before anything relies on it.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    return checkpoint(in_order.withColumns(numbers))
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates over each non-null key. ``order`` starts with a timestamp.
+    """Add running aggregates over each non-null key, however its rows are spread in ``order``.
 
-    A row's result merges the window over its own block with what the other blocks carry in.
-    Both come from one checkpoint of ``rows``.
+    A row's result merges the window over its own range with what the other ranges carry in.
     """
-    block = [*keys, "_block"]
-    blocked = checkpoint(rows.withColumn("_block", time_slot(order[0], BLOCK_WIDTH)))
+    piece = [*keys, "_range"]
+    ranges = _in_ranges(rows, [*keys, *order])
 
-    carries, results = [], []
+    carries, results = {}, []
     for name, (aggregate, merge, value, frame) in columns.items():
-        other_blocks = _window(keys, ["_block"], AFTER if frame == AFTER else BEFORE)
-        carries.append(aggregate(F.col(name)).over(other_blocks).alias(f"_carried_{name}"))
-        own_block = aggregate(value).over(_window(block, order, frame))
-        results.append(merge(F.col(f"_carried_{name}"), own_block).alias(name))
+        other_ranges = _window(keys, ["_range"], AFTER if frame == AFTER else BEFORE)
+        carries[f"_carried_{name}"] = aggregate(F.col(name)).over(other_ranges)
+        own_range = aggregate(value).over(_window(piece, order, frame))
+        results.append(merge(F.col(f"_carried_{name}"), own_range).alias(name))
 
-    summaries = blocked.groupBy(*block).agg(
-        *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
-    )
-    return blocked.join(summaries.select(*block, *carries), block).select(*rows.columns, *results)
+    totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+    carried = ranges.groupBy(*piece).agg(*totals).withColumns(carries).drop(*columns)
+    # Only a key that crosses a cut carries anything, which leaves at most two rows per range.
+    crossing = carried.where(any_of(map(F.isnotnull, carries)))
+    return ranges.join(F.broadcast(crossing), piece, "left").select(*rows.columns, *results)
+
+
+def with_global_rank(
+    rows: DataFrame, order: Sequence[Column | str], **running_sums: str
+) -> DataFrame:
+    """Add ``rank`` from 1 over all rows, and running sums of whole numbers in the same order.
+
+    The ranges are numbered side by side, and only the totals of each range are collected.
+    """
+    ranges = _in_ranges(rows, order)
+    sums = [F.sum(value).alias(name) for name, value in running_sums.items()]
+    extent = F.min("_number").alias("_first"), F.count("*").alias("_rows")
+    totals = sorted(ranges.groupBy("_range").agg(*extent, *sums).collect())
+
+    def per_range(values: Iterable[int]) -> Column:
+        by_range = dict(zip((total["_range"] for total in totals), values))
+        listed = [f"{by_range.get(number, 0)}L" for number in range(max(by_range, default=0) + 1)]
+        return F.expr(f"array({', '.join(listed)})[_range]")
+
+    def before_range(name: str) -> Column:
+        return per_range(accumulate((total[name] for total in totals), initial=0))
+
+    place = F.col("_number") - per_range(total["_first"] for total in totals) + 1
+    within = _window(["_range"], ["_number"], SO_FAR)
+    added = {"rank": before_range("_rows") + place} | {
+        name: before_range(name) + F.sum(value).over(within) for name, value in running_sums.items()
+    }
+    return ranges.withColumns(added).drop("_range", "_number")
 
 
 def with_following(
@@ -84,8 +123,8 @@ def with_following(
 ) -> DataFrame:
     """Add the struct ``following``: the ``order`` columns of the key's next row within ``reach``.
 
-    ``order`` starts with a timestamp. Rows near the start of a block are lent to the block before,
-    so one shuffle is enough.
+    ``order`` starts with a timestamp, by which each key is cut into blocks. Rows near the start of
+    a block are lent to the block before, so one shuffle is enough.
     """
     time = order[0]
     own_block = time_slot(time, BLOCK_WIDTH)
@@ -113,39 +152,7 @@ def session_slots(
     slots = rows.groupBy(*keys, time_slot(start, gap).alias("slot")).agg(
         F.min(start).alias("slot_start"), F.max(end).alias("slot_end"), *totals
     )
-    window = Window.partitionBy(*keys).orderBy("slot")
-    pause = micros_between(F.max("slot_end").over(window.rowsBetween(*BEFORE)), "slot_start")
+    pause = micros_between(F.max("slot_end").over(_window(keys, ["slot"], BEFORE)), "slot_start")
     opened = slots.withColumn("_opens", F.when(pause <= micros(gap), 0).otherwise(1))
-    number = F.sum("_opens").over(window.rowsBetween(*SO_FAR)).cast("int")
+    number = F.sum("_opens").over(_window(keys, ["slot"], SO_FAR)).cast("int")
     return opened.withColumn("session_no", number).drop("_opens")
-
-
-def with_global_rank(
-    rows: DataFrame, order: Sequence[Column | str], **running_sums: str
-) -> DataFrame:
-    """Add ``rank`` from 1 over all rows, and running sums of whole numbers in the same order.
-
-    The rows are cut into ranges that are sorted and numbered side by side. The checkpoint pins the
-    cut and the numbers, and only the totals of each range are collected.
-    """
-    numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = checkpoint(in_order.withColumns(numbers))
-    sums = [F.sum(value).alias(name) for name, value in running_sums.items()]
-    extent = F.min("_number").alias("_first"), F.count("*").alias("_rows")
-    totals = sorted(ranges.groupBy("_range").agg(*extent, *sums).collect())
-
-    def per_range(values: Iterable[int]) -> Column:
-        by_range = dict(zip((total["_range"] for total in totals), values))
-        listed = [f"{by_range.get(number, 0)}L" for number in range(max(by_range, default=0) + 1)]
-        return F.expr(f"array({', '.join(listed)})[_range]")
-
-    def before_range(name: str) -> Column:
-        return per_range(accumulate((total[name] for total in totals), initial=0))
-
-    place = F.col("_number") - per_range(total["_first"] for total in totals) + 1
-    within = Window.partitionBy("_range").orderBy("_number").rowsBetween(*SO_FAR)
-    added = {"rank": before_range("_rows") + place} | {
-        name: before_range(name) + F.sum(value).over(within) for name, value in running_sums.items()
-    }
-    return ranges.withColumns(added).drop(*numbers)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.instants import utc_date
 from spinledger.functions.measures import finite
-from spinledger.operators.shaping import row_per_name
 from spinledger.schemas import CONTINUOUS_MEASURES
 
 # A frequent-items sketch with k counters errs by at most 3.5 / k of all rows.
@@ -18,6 +17,13 @@ MERGE_GROUPS = 256
 AUDIENCE_BITS = 12
 REACH_BITS = 14
 
+# A KLL sketch of this size places a percentile to within about 0.3% of all values.
+KLL_SIZE = 1000
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("group")
+
 
 def heavy_tracks(history: DataFrame, min_share: float = 1 / 500) -> DataFrame:
     """Every track with at least ``min_share`` of the plays, and none with under half of that.
@@ -27,8 +33,7 @@ def heavy_tracks(history: DataFrame, min_share: float = 1 / 500) -> DataFrame:
     """
     margin = min_share / 4
     counters = round(COUNTER_ERROR / margin)
-    groups = history.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group"))
-    sketches = groups.agg(
+    sketches = history.groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"),
         F.count("*").alias("plays"),
     )
@@ -80,21 +85,21 @@ def rolling_reach(daily: DataFrame, window_days: int = 28) -> DataFrame:
 
 
 def monthly_quantiles(
-    history: DataFrame, percents: tuple[int, ...] = (5, 25, 50, 75, 95), accuracy: int = 500
+    history: DataFrame, percents: tuple[int, ...] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """Percentiles of each continuous measure per UTC month, to within 1 / ``accuracy`` in rank."""
-    shares = F.array(*[F.lit(percent / 100) for percent in percents])
-    months = history.groupBy(F.trunc(utc_date("played_at"), "month").alias("month_start")).agg(
-        *[F.count(finite(name)).alias(f"{name}_count") for name in CONTINUOUS_MEASURES],
-        *[F.percentile_approx(finite(m), shares, accuracy).alias(m) for m in CONTINUOUS_MEASURES],
+    """Estimated percentiles of each continuous measure per UTC month, from KLL sketches."""
+    month = F.trunc(utc_date("played_at"), "month").alias("month_start")
+    sketches = history.groupBy(month, _merge_group()).agg(
+        *[F.kll_sketch_agg_double(finite(m), KLL_SIZE).alias(m) for m in CONTINUOUS_MEASURES]
     )
-
-    def figures(name: str) -> dict[str, Column]:
-        return {"value_count": F.col(f"{name}_count"), "values": F.col(name)}
-
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
+    shares = F.lit([percent / 100 for percent in percents])
+    values = F.kll_sketch_get_quantile_double("sketch", shares)
     return (
-        months.select("month_start", row_per_name("feature", CONTINUOUS_MEASURES, figures))
-        .select("*", F.explode(by_percent).alias("percent", "value"))
-        .select("month_start", "feature", "percent", "value_count", "value")
+        sketches.unpivot("month_start", CONTINUOUS_MEASURES, "feature", "sketch")
+        .groupBy("month_start", "feature")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), values)))
+        .selectExpr("month_start", "feature", "key AS percent", "value_count", "value")
     )

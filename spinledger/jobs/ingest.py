@@ -14,7 +14,7 @@ from spinledger.plans.cursors import DEFAULT_CURSOR_MS
 from spinledger.schemas import PLAY_HISTORY, WHOLE, struct_of
 from spinledger.sources.csv_files import read_csv, write_csv
 from spinledger.sources.history import History, new_load_id
-from spinledger.sources.scratch import checkpoint
+from spinledger.sources.scratch import checkpoint, scratch_scope
 from spinledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # An extract holds many batches in each file, so every record says where it came from.
 EXTRACT_RECORD = struct_of(PLAY_HISTORY, batch_id=WHOLE, position=IntegerType())
 
+# The note beside the history that names a landing while it is being appended.
+OPEN_LOAD = "open_load"
+
 
 class RejectedPlays(ValueError):
     """A strict run met items that lack a required column."""
@@ -45,6 +48,7 @@ def _unseen(fetched: DataFrame, history: History) -> DataFrame:
     return history.lacking(checkpoint(plays.first_fetches(fetched)))
 
 
+@scratch_scope()
 def hourly_run(
     play_responses: DataFrame,
     feature_responses: DataFrame,
@@ -55,9 +59,10 @@ def hourly_run(
     """Extract the plays after each cursor, land and load them, and replace the summary.
 
     Returns the load's id. Without new plays nothing is landed or loaded and the summary is kept,
-    unless it is missing or an earlier run stopped before it got that far.
+    unless it is missing. Whatever an earlier run left undone is finished in any case.
     """
     history = warehouse.history()
+    _finish_stopped_load(history, warehouse)
     fetched = screen_responses(play_responses, warehouse)
     batch_days = fetched.groupBy("batch_id").agg(
         local_date(F.max("played_at"), zone).alias("landing_day")
@@ -70,13 +75,23 @@ def hourly_run(
         load_id = new_load_id()
         landing = f"{warehouse.path('landing')}/{load_id}"
         write_dated_csv(features.enrich(new, features.last_fetched(feature_responses)), landing)
+        history.write_note(OPEN_LOAD, load_id)
         history.add(read_dated_csv(warehouse.spark, landing), load_id)
+        history.write_note(OPEN_LOAD, "")
     log.info("The hourly run loaded %d plays.", count)
     if not summary_is_current(warehouse):
         refresh_summary(warehouse)
     return load_id
 
 
+def _finish_stopped_load(history: History, warehouse: Warehouse) -> None:
+    """Load the rest of a landing. Its first part may have moved cursors past the missing plays."""
+    if load_id := history.read_note(OPEN_LOAD):
+        landed = read_dated_csv(warehouse.spark, f"{warehouse.path('landing')}/{load_id}")
+        history.add(history.lacking(checkpoint(landed)), load_id)
+        history.write_note(OPEN_LOAD, "")
+
+
 def extract_recent_plays(
     play_responses: DataFrame,
     feature_responses: DataFrame,
@@ -101,6 +116,7 @@ def extract_recent_plays(
     return read_csv(warehouse.spark, staging, EXTRACT_RECORD)
 
 
+@scratch_scope()
 def backfill_history(
     play_responses: DataFrame,
     feature_responses: DataFrame,
@@ -120,6 +136,7 @@ def backfill_history(
     return load_id
 
 
+@scratch_scope()
 def merge_unseen_plays(
     play_responses: DataFrame, track_features: DataFrame, warehouse: Warehouse
 ) -> str:

@@ -10,7 +10,7 @@ from spinledger.operators.picking import first_rows
 from spinledger.plans import staging
 from spinledger.plans.staging import RECORD_KEY, RETENTION
 from spinledger.sources.history import PLAY_KEY, new_load_id
-from spinledger.sources.scratch import checkpoint
+from spinledger.sources.scratch import checkpoint, scratch_scope
 from spinledger.sources.warehouse import Warehouse
 
 
@@ -34,6 +34,7 @@ def screen_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return staging.loadable_plays(records)
 
 
+@scratch_scope()
 def upload_and_load(staged_files: DataFrame, warehouse: Warehouse) -> str:
     """Land the staged files and append all their records, repeats too; return the load's id."""
     landed = land_files(staged_files, warehouse).select(*staged_files.columns)
@@ -43,6 +44,7 @@ def upload_and_load(staged_files: DataFrame, warehouse: Warehouse) -> str:
     return load_id
 
 
+@scratch_scope()
 def load_files_once(staged_files: DataFrame, warehouse: Warehouse) -> None:
     """Append each record of the loadable files once, even if a file was half loaded before."""
     history = warehouse.history()
@@ -50,6 +52,7 @@ def load_files_once(staged_files: DataFrame, warehouse: Warehouse) -> None:
     history.add(history.lacking(records, RECORD_KEY), new_load_id())
 
 
+@scratch_scope()
 def append_unseen_plays(
     staged_files: DataFrame, warehouse: Warehouse, last_file_id: int | None = None
 ) -> None:

@@ -6,6 +6,7 @@ from spinledger.models.recommendations import recommend
 from spinledger.models.sound_space import fit_styles, nearest_style
 from spinledger.plans import charts, sketches
 from spinledger.plans.sound import sound_points
+from spinledger.sources.scratch import scratch_scope
 from spinledger.sources.warehouse import Warehouse
 
 
@@ -38,6 +39,7 @@ def publish_listener_summaries(history: DataFrame, warehouse: Warehouse) -> None
     warehouse.open("listener_summaries").overwrite(charts.listener_top_tracks(history))
 
 
+@scratch_scope()
 def publish_recommendations(history: DataFrame, warehouse: Warehouse) -> None:
     """Replace ``recommendations`` with those learned from a history."""
     warehouse.open("recommendations").overwrite(recommend(history))

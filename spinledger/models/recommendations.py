@@ -42,11 +42,12 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     # certain to reach its best unheard tracks.
     spans = charts.groupBy("circle").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     last = F.least("last", F.col("first") + F.col("library_size") + count - 1)
-    chunks = checkpoint(
+    chunks = (
         members.join(F.broadcast(spans), "circle")
         .withColumn("last", last)
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(PLACES_PER_CHUNK))))
-        .repartition("user_id", "first")
+        # Chunks are tiny until they are expanded, so the tasks must not be sized by bytes.
+        .repartition(history.sparkSession.sparkContext.defaultParallelism, "user_id", "first")
     )
     places = F.sequence("first", F.least("last", F.col("first") + PLACES_PER_CHUNK - 1))
     wanted = chunks.select("user_id", "weight", F.explode(places).alias("rank"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.unicode_text import folded
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import lookup
-from spinledger.operators.picking import first_rows
+from spinledger.operators.picking import last_rows, with_most
 from spinledger.plans.sound import sound_points
 from spinledger.schemas import UNIT_MEASURES
 from spinledger.sources.scratch import checkpoint
@@ -36,8 +36,9 @@ VERSION_WORDS = (
 # Titles that an artist gives to different pieces. They only match at the same length in seconds.
 GENERIC_TITLES = ("interlude", "intro", "outro", "skit", "untitled")
 
-# Shorter titles that differ in one letter are more likely two titles than two spellings.
-MIN_RESPELLED_LENGTH = 8
+# Shorter titles that differ in one letter are more likely two titles than two spellings. Far longer
+# texts are no titles that anybody retyped, and have to be equal as a whole.
+RESPELLED_LENGTHS = (8, 2000)
 
 # A respelled title is not linked if both tracks' unit measures are known and lie farther apart.
 MAX_RESPELLED_DISTANCE = 0.35
@@ -66,17 +67,17 @@ def match_variants(history: DataFrame, track_features: DataFrame) -> DataFrame:
     titles = checkpoint(_titles(history))
     sounds = sound_points(track_features).select("track_id", F.array(*UNIT_MEASURES).alias("sound"))
     songs = connected_components(_links(titles, sounds)).withColumnRenamed("node", "track_id")
-    usual_titles = first_rows(
-        titles, ["track_id"], ["behind", "track_name", "artists"], F.sum("plays").alias("total")
+    usual_titles = last_rows(
+        titles, ["track_id"], ["plays", "track_name", "artists"], F.sum("plays").alias("total")
     )
     tracks = checkpoint(
         usual_titles.join(songs, "track_id", "left")
         .join(sounds, "track_id", "left")
-        .withColumns({"component": F.coalesce("component", "track_id"), "behind": -F.col("total")})
+        .withColumn("component", F.coalesce("component", "track_id"))
     )
     lead = F.struct("track_id", "track_name", "title", "core", "sound")
     leads = tracks.groupBy("component").agg(
-        F.min_by(lead, F.struct("behind", "track_id")).alias("lead"),
+        F.min_by(lead, F.struct(-F.col("total"), "track_id")).alias("lead"),
         F.count("*").alias("song_tracks"),
         F.sum("total").alias("song_plays"),
     )
@@ -112,14 +113,13 @@ def _titles(history: DataFrame) -> DataFrame:
                 "title": _letters(title),
                 "core": _letters(F.regexp_replace(title, _VERSION_NOTE, "")),
                 "credit": F.transform(F.split("credit", ", "), _letters),
-                "behind": -F.col("plays"),
             }
         )
     )
 
 
-def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` from tracks to the most played track of each of their match keys."""
+def _match_keys(titles: DataFrame) -> DataFrame:
+    """Each title's keys. ``edit`` is 0 for the key of the title as it is spelled."""
     core, credit = F.col("core"), F.col("credit")
     # Guests come and go behind a lead artist, and the same artists are credited in other orders.
     by_whom = F.array_distinct(F.array(credit[0], F.array_join(F.sort_array(credit), ",")))
@@ -138,9 +138,15 @@ def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
 
     # Leaving out the letter past the end keeps the title whole, so that key comes first.
     whole = F.length(core) + 1
-    places = F.sequence(whole, F.when(whole > MIN_RESPELLED_LENGTH, 1).otherwise(whole))
+    may_be_respelled = F.length(core).between(*RESPELLED_LENGTHS)
+    places = F.sequence(whole, F.when(may_be_respelled, 1).otherwise(whole))
     spellings = F.posexplode(F.transform(places, without_letter)).alias("edit", "key")
-    keys = checkpoint(scoped.select("track_id", "behind", spellings))
+    return scoped.select("track_id", "plays", spellings)
+
+
+def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` from tracks to the most played track of each of their match keys."""
+    keys = checkpoint(_match_keys(titles))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     keys = checkpoint(lookup(keys, shared, ["key"], spread_by=["track_id"], how="left_semi"))
 
@@ -153,6 +159,6 @@ def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
 
 
 def _to_most_played(keys: DataFrame) -> DataFrame:
-    anchor = F.min(F.struct("behind", "track_id"))["track_id"].alias("b")
+    anchor = with_most("track_id", "plays").alias("b")
     found = lookup(keys, keys.groupBy("key").agg(anchor), ["key"], spread_by=["track_id"])
     return found.select(F.col("track_id").alias("a"), "b").where("a != b").distinct()

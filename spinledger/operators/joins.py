@@ -39,7 +39,9 @@ def lookup(
         return rows.join(table, list(keys), how)
 
     entries = ", ".join(f"{key}L, {salts}" for key, salts in salts_by_key.items())
-    salts = F.coalesce(F.expr(f"map({entries})")[F.xxhash64(*keys)], F.lit(1))
+    # Equal numbers of different types hash differently, so both sides hash the types of ``rows``.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    salts = F.coalesce(F.expr(f"map({entries})")[key_hash], F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -129,16 +129,16 @@ def _best(own: _Side, other: _Side, weights: np.ndarray, count: int, min_shared:
     found = []
     for items, lists in _strips(own, other):
         # Item, partner and weight share one integer, so a plain sort brings equal pairs together.
-        outer = items << (partner_bits + amount_bits) | amount_of_list[lists]
-        codes = outer.repeat(other.lengths[lists]) | other.members_of(lists) << amount_bits
+        outer = (items << (partner_bits + amount_bits)) | amount_of_list[lists]
+        codes = outer.repeat(other.lengths[lists]) | (other.members_of(lists) << amount_bits)
         codes.sort()
         pairs = codes >> amount_bits
         lasts = np.append(np.flatnonzero(pairs[1:] != pairs[:-1]), len(pairs) - 1)
-        shared = np.diff(amounts[codes & (1 << amount_bits) - 1].cumsum()[lasts], prepend=0)
+        shared = np.diff(amounts[codes & (2**amount_bits - 1)].cumsum()[lasts], prepend=0)
 
         frequent = np.flatnonzero(shared >= min_shared)
         pairs, shared = pairs[lasts[frequent]], shared[frequent]
-        items, partners = pairs >> partner_bits, pairs & (1 << partner_bits) - 1
+        items, partners = pairs >> partner_bits, pairs & (2**partner_bits - 1)
         similarity = shared / (own.baskets[items] + other.baskets[partners] - shared)
         # On the diagonal an item meets itself too, which takes up one of its places for now.
         best = _highest(items, similarity, count + (own is other))

@@ -92,6 +92,7 @@ def top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:
 
     The winners are found from two narrow columns, and only they are collected. The times of their
     first plays then let a second scan skip nearly all files, so no titles are sorted or shuffled.
+    A ``play_day`` column is taken to be the UTC date that the stored history is partitioned by.
     """
     first_play = F.unix_micros(F.min("played_at")).alias("first_play")
     winners = (

@@ -1,9 +1,10 @@
 """Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spinledger-"))
+    context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A temporary folder that lasts as long as this process."""
+    return TemporaryDirectory(prefix="spinledger-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder, inside the open ``scratch_scope`` if there is one."""
     return f"{_open_scope.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
@@ -45,8 +52,9 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints made inside the block when it ends."""
+def scratch_scope(spark: SparkSession | None = None) -> Iterator[None]:
+    """Remove the checkpoints made inside a block, or a decorated function, when it ends."""
+    spark = spark or SparkSession.active()
     folder = OwnFolder(spark, shared_folder(spark), "job")
     token = _open_scope.set(folder.path)
     try:

@@ -133,7 +133,11 @@ class Table:
         if change and self.has_applied(change):
             return
         entry = OwnFolder(self.spark, (self.journal / "entries").path, "rewrite")
-        conform(rows, self.schema).write.parquet((entry / "rows").path)
+        try:
+            conform(rows, self.schema).write.parquet((entry / "rows").path)
+        except Exception:
+            entry.remove()
+            raise
         intent = {"change": change, "clear_days": [day.isoformat() for day in clear_days]}
         (entry / "intent.json").write_text(json.dumps(intent))
         (entry / "ready").write_text()

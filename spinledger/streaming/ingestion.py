@@ -11,6 +11,7 @@ from spinledger.functions.basics import falls_on
 from spinledger.functions.instants import shifted, utc_date
 from spinledger.jobs.ingest import merge_unseen_plays
 from spinledger.jobs.loading import load_files_once
+from spinledger.jobs.summaries import refresh_summary
 from spinledger.operators.joins import unseen
 from spinledger.operators.picking import last_rows
 from spinledger.plans import features, plays
@@ -28,11 +29,18 @@ def ingest_history(
     track_features: Callable[[], DataFrame],
     warehouse: Warehouse,
     interval: str | None = None,
+    summarise: bool = False,
 ) -> StreamingQuery:
-    """Append each unseen play to ``history`` once. ``track_features`` is read anew every time."""
+    """Append each unseen play to ``history`` once, with the measures that are known by then.
+
+    ``track_features`` is called for every increment. With ``summarise``, each also ends by
+    replacing ``summary``.
+    """
 
     def merge(responses: DataFrame, _: int, warehouse: Warehouse) -> None:
         merge_unseen_plays(responses, track_features(), warehouse)
+        if summarise:
+            refresh_summary(warehouse)
 
     return start(play_responses, warehouse, "ingest_history", merge, interval)
 

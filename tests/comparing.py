@@ -5,7 +5,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 TABLES = (
     "play_history",
@@ -27,9 +26,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ by rounding."""
-    found, expected = _comparable(result.toArrow()), _comparable(expected)
+    found, expected = _comparable(found), _comparable(expected)
     assert found.schema == expected.schema
     assert found.num_rows == expected.num_rows
     for name in expected.column_names:

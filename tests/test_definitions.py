@@ -1,5 +1,7 @@
 """Every exact query gives what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,18 +16,32 @@ QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    path = tmp_path_factory.mktemp("awkward")
     for name, rows in awkward_tables().items():
-        pq.write_table(table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
-    return str(folder)
+        pq.write_table(table(rows, SCHEMAS[name]), path / f"{name}.parquet")
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries' results. Small queries mostly wait, so several run at once."""
+    selected = [item for item in request.session.items if item.path == request.path]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def result_of(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(result_of, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def test_query_matches_its_definition(name, folder, results):
     expected = run_sql(DEFINITIONS[name], folder)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -80,6 +80,16 @@ def test_the_summary_catches_up_after_a_run_that_stopped_before_it(started, resp
     assert counts(started) == [("a", 3), ("b", 1)]
 
 
+def test_a_half_appended_run_loses_no_play_behind_the_cursor(spark, started, responses):
+    two_days = polls(spark, [poll(1, 1, 4000, [item("c", 3000), item("b", 2000)])])
+    with stopping_at(Table, "write_note", when=lambda table, name, text: text == ""):
+        ingest.hourly_run(two_days, responses[1], started)
+    for path in data_files(f"{started.path('history')}/play_day=2024-11-03"):
+        path.unlink()
+    ingest.hourly_run(two_days, responses[1], started)
+    assert counts(started) == [("a", 2), ("b", 1), ("c", 1)]
+
+
 def test_an_extract_is_staged_newest_first_and_only_with_plays(spark, warehouse, responses):
     loaded = history(spark, [play(1, "a", 0)])
     quiet = polls(spark, [poll(8, 1, 0, []), poll(9, 1, 0, None)])

@@ -41,7 +41,7 @@ def events(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_join_result(spark, many_tasks, how):
     rows = spark.range(200_000).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS k")
-    table = columns(spark, k=[0, 0, 2, 5, None], label=list("abcde"))
+    table = spark.createDataFrame(list(zip([0, 0, 2, 5, None], "abcde")), "k int, label string")
     salted = joins.lookup(rows, table, ["k"], ["id"], how)
     digest = F.count("*"), F.bit_xor(F.xxhash64(*salted.columns))
     assert salted.agg(*digest).first() == rows.join(table, "k", how).agg(*digest).first()

@@ -36,6 +36,14 @@ def test_conform_binds_by_name_and_casts(spark):
     assert rows_of(conform(rows, struct_of(a=REAL, b=WHOLE, c=TEXT))) == [(1.0, 5, None)]
 
 
+def test_a_table_without_data_files_is_empty(spark, tmp_path, table):
+    unfilled = Table(spark, str(tmp_path / "unfilled"), table.schema, ["day"])
+    for _ in range(2):
+        assert not unfilled.exists() and rows_of(unfilled.read(), "n", "day") == []
+        unfilled.append(table.read().where("n > 9"))
+    assert table.exists()
+
+
 def test_reading_days(table):
     assert table.days() == [MONDAY, TUESDAY]
     assert rows_of(table.read_days([TUESDAY, date(2000, 1, 1)])) == [(2, TUESDAY)]

@@ -66,7 +66,9 @@ def test_a_late_play_is_appended_once(spark, warehouse, deliver, twice):
     known = catalogue(spark, {"late": [0.25]})
     for batch, items in enumerate([[item("a", 0), None], [item("a", 0), item("late", -200_000)]]):
         stream = deliver(polls(spark, [poll(batch, 1, 60, items)]))
-        ingestion.ingest_history(stream, lambda: known, warehouse).awaitTermination()
+        query = ingestion.ingest_history(stream, lambda: known, warehouse, summarise=True)
+        query.awaitTermination()
+        assert warehouse.read("summary").count() == batch + 1
     stored = rows_of(warehouse.read("history"), "track_id", "danceability")
     assert stored == [("a", None), ("late", 0.25)]
     assert warehouse.read("poll_quarantine").count() == 1

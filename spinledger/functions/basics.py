@@ -42,8 +42,3 @@ def falls_on(column: str, days: Iterable[date]) -> Column:
     """Whether a date column is one of ``days``."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return F.expr(f"{column} IN ({listed})" if listed else "false")
-
-
-def strict_cast(text: str, pattern: str, kind: str) -> Column:
-    """A text column as a value of type ``kind`` if all of it matches a pattern, else null."""
-    return F.expr(rf"if({text} RLIKE r'\A(?:{pattern})\z', try_cast({text} AS {kind}), NULL)")

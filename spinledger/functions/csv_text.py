@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from spinledger.functions.basics import strict_cast
 from spinledger.functions.instants import parse_instant
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -54,5 +53,6 @@ def typed(text: str, data_type: DataType) -> Column:
     if kind == "timestamp":
         return parse_instant(text, separator=" ")
     if kind in _NUMBER_PATTERNS:
-        return strict_cast(text, _NUMBER_PATTERNS[kind], kind)
+        fits = rf"{text} RLIKE r'\A{_NUMBER_PATTERNS[kind]}\z'"
+        return F.expr(f"if({fits}, try_cast({text} AS {kind}), NULL)")
     return F.expr(f"nullif({text}, '')")

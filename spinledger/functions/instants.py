@@ -5,12 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spinledger.functions.basics import strict_cast
-
 PACIFIC = "America/Los_Angeles"
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z|[+-]\d{2}:[0-5]\d)"
+_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIME = rf"{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_AND_MINUTE})"
 
 
 def parse_instant(text: str, separator: str = "T") -> Column:
@@ -18,7 +17,11 @@ def parse_instant(text: str, separator: str = "T") -> Column:
 
     A bare cast is too forgiving: it takes dates without a time and times without a zone.
     """
-    return strict_cast(text, f"{_DATE}{separator}{_TIME}", "timestamp")
+    # The cast also stops at offsets of 18 hours, so larger ones are applied by hand.
+    clock = f"unix_micros(try_cast(left({text}, length({text}) - 6) || 'Z' AS timestamp))"
+    offset = f"bigint(try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)) * 60000000"
+    instant = f"coalesce(try_cast({text} AS timestamp), timestamp_micros({clock} - {offset}))"
+    return F.expr(rf"if({text} RLIKE r'\A{_DATE}{separator}{_TIME}\z', {instant}, NULL)")
 
 
 def micros(span: timedelta) -> int:

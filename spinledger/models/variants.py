@@ -11,6 +11,7 @@ from spinledger.functions.unicode_text import folded
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import lookup
 from spinledger.operators.picking import last_rows, with_most
+from spinledger.operators.shaping import with_computed_once
 from spinledger.plans.sound import sound_points
 from spinledger.schemas import UNIT_MEASURES
 from spinledger.sources.scratch import checkpoint
@@ -126,11 +127,8 @@ def _match_keys(titles: DataFrame) -> DataFrame:
     # Titles with other numbers are other songs, however similar their letters are.
     numbers = F.regexp_replace(core, r"\P{N}+", "")
     length = F.when(core.isin(*GENERIC_TITLES), F.col("seconds"))
-    scoped = (
-        titles.where((core != "") & (credit[0] != ""))
-        .withColumn("by_whom", F.explode(by_whom))
-        .withColumn("scope", F.xxhash64("by_whom", numbers, length))
-    )
+    named = titles.where((core != "") & (credit[0] != "")).withColumn("by_whom", F.explode(by_whom))
+    scoped = with_computed_once(named, scope=F.xxhash64("by_whom", numbers, length))
 
     # Two spellings one edit apart become equal once at most one letter is left out of each.
     def without_letter(place: Column) -> Column:

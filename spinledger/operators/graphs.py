@@ -1,11 +1,11 @@
 """Iterative graph algorithms as joins and aggregations."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not (edges := checkpoint(_simple(edges))).isEmpty():
-        found = edges.mapInPandas(
-            partial(_link_pieces, len(merges)), "node string, leader string, order bigint"
+        orders = {f"order_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
+        found = edges.withColumns(orders).mapInArrow(
+            _link_pieces, "node string, leader string, order bigint"
         )
         first_leader = F.min_by("leader", "order").alias("component")
         merge = checkpoint(found.groupBy("node").agg(first_leader))
@@ -48,14 +49,18 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _link_pieces(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _link_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a piece, the first in order of all nodes that the piece links it with."""
     while piece := list(islice(batches, BATCHES_PER_PIECE)):
-        ends, nodes = pd.factorize(pd.concat(piece).to_numpy().ravel())
-        order = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
-        in_order = order.argsort()
-        a, b = in_order.argsort()[ends].reshape(-1, 2).T
-        nodes, order, leaders = nodes[in_order], order[in_order], _lowest_linked(a, b, len(nodes))
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "order": order[leaders]})
+        ends, orders = (
+            pa.concat_arrays([batch[prefix + end] for end in "ab" for batch in piece])
+            for prefix in ("", "order_")
+        )
+        nodes = pc.unique(ends.take(pc.sort_indices(orders)))
+        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        leaders = nodes.take(_lowest_linked(a, b, len(nodes)))
+        order = orders.take(pc.index_in(leaders, ends))
+        yield pa.record_batch({"node": nodes, "leader": leaders, "order": order})
 
 
 def _lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

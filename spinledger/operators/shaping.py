@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters read their values instead of recomputing them.
+    """Add costly columns so that later steps read their values instead of recomputing them.
 
-    Catalyst copies an expression into every filter that it pushes below a projection, but it
-    cannot push a filter below the generator that produces the filtered column.
+    Catalyst copies a projected expression into the filters and lambdas that use it, but it cannot
+    do that with a column that comes out of a generator.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline_outer(F.array(values)))

@@ -111,7 +111,8 @@ def top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     counts = {winner.track_id: winner.times_played for winner in winners}
     times_played = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, bigint>")
     described = track_summaries(candidates.where(F.col("track_id").isin(list(counts))))
-    return described.withColumn("times_played", times_played[F.col("track_id")])
+    counted = described.withColumn("times_played", times_played[F.col("track_id")])
+    return counted.orderBy(*chart_order()).limit(size)
 
 
 def ranked_top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:

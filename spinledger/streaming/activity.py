@@ -1,7 +1,5 @@
 """Streams that keep hourly counts and sessions current, correcting them when late plays come."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +41,8 @@ def update_hourly_plays(responses: DataFrame, number: int, warehouse: Warehouse)
     table = warehouse.open("hourly_plays")
     merged = (
         table.read()
-        .union(new_plays.select(hour, F.lit(1), F.lit(0)))
-        .union(new_visits.select("hour_start", F.lit(0), F.lit(1)))
+        .unionByName(new_plays.select(hour, F.lit(1).alias("plays")), allowMissingColumns=True)
+        .unionByName(new_visits.withColumn("listeners", F.lit(1)), allowMissingColumns=True)
         .groupBy("hour_start")
         .agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("listeners"))
     )
@@ -71,7 +69,7 @@ def update_sessions(responses: DataFrame, number: int, warehouse: Warehouse) ->
 
     # A session is filed under its last day, which can be any time after the play that it gains.
     table = warehouse.open("sessions")
-    later = table.read_days(day for day in table.days() if day >= days[0] - timedelta(days=1))
+    later = table.read_days(day for day in table.days() if (days[0] - day).days <= 1)
     first = utc_date(shifted("started_at", -SESSION_GAP))
     last = utc_date(shifted("last_played_at", SESSION_GAP))
     in_reach = later.where(F.exists(date_array(days), lambda day: day.between(first, last)))

@@ -30,6 +30,8 @@ def test_only_complete_real_times_are_readable(spark):
         "2024-08-16T06:59:59Z": utc(2024, 8, 16, 6, 59, 59),
         "2024-08-16T06:59:59.1Z": utc(2024, 8, 16, 6, 59, 59, 100_000),
         "2024-02-29T23:00:00.000001-08:00": utc(2024, 3, 1, 7, 0, 0, 1),
+        "2024-08-16T00:00:00+23:59": utc(2024, 8, 15, 0, 1),
+        "2024-08-16T00:00:00.5-19:30": utc(2024, 8, 16, 19, 30, 0, 500_000),
     }
     unreadable = [
         None,
@@ -42,6 +44,8 @@ def test_only_complete_real_times_are_readable(spark):
         "2024-08-16T06:59:60Z",
         "2024-08-16T06:59:59.1234567Z",
         "2023-02-29T00:00:00Z",
+        "2023-02-29T00:00:00+20:00",
+        "2024-08-16T06:59:59+24:00",
     ]
     assert_maps(spark, instants.parse_instant("value"), readable | dict.fromkeys(unreadable))
 

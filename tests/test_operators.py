@@ -106,7 +106,7 @@ def test_order_statistics_are_exact(spark):
 
 def test_components_of_a_chain_a_star_and_a_pair(spark, many_tasks):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(150)]
-    star = [("hub", f"s{n}") for n in range(50)]
+    star = [("hub", f"s\0{n}") for n in range(50)]
     edges = spark.createDataFrame([*chain, *star, ("", "é"), ("é", ""), ("x", "x")], ["a", "b"])
     members = defaultdict(list)
     for node, component in rows_of(graphs.connected_components(edges)):

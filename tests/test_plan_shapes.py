@@ -7,6 +7,8 @@ from datetime import date
 
 import pytest
 
+from spinledger.operators.graphs import walk_from
+from spinledger.operators.joins import lookup
 from spinledger.plans import charts, habits, sequences, similarity, sound
 from spinledger.session import setting
 from tests.builders import history, play
@@ -73,3 +75,26 @@ def test_a_date_range_prunes_partitions(spark, stored):
 def test_looking_for_keys_pushes_their_days_into_the_scan(spark, stored):
     plan = plan_of(stored.lacking(history(spark, [play(1, "a", 0), play(1, "a", 1440)])))
     assert "In(key_day, [20241102,20241103])" in plan
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda links: walk_from(["hub"], links, 1),
+        # Copies all get the same salt, so they are left to adaptive execution.
+        lambda links: lookup(links, links.groupBy("node").count(), ["node"], ["share"]),
+    ],
+    ids=["walk", "lookup"],
+)
+def test_adaptive_execution_can_split_what_is_still_skewed(spark, build):
+    links = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 50 = 0, string(id), 'hub') AS node", "string(id) AS target", "0.5D AS share"
+    )
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k"),
+    ):
+        result = build(links)
+        result.toArrow()
+    assert "skew=true" in plan_of(result)

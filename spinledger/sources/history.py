@@ -12,7 +12,7 @@ from spinledger.functions.instants import utc_date
 from spinledger.functions.labels import key_day
 from spinledger.operators.joins import unseen
 from spinledger.schemas import PLAY_HISTORY, REQUIRED_COLUMNS, TEXT, WHOLE, struct_of
-from spinledger.sources.tables import Table, distinct_days
+from spinledger.sources.tables import Table, UnfinishedRewrite, distinct_days
 
 PLAY_KEY = ("user_id", "unique_id")
 
@@ -52,23 +52,27 @@ class History(Table):
         schema = struct_of(PLAY_HISTORY, BOOKKEEPING, **{day: DateType()})
         super().__init__(spark, path, schema, [day], format)
         self.day = day
+        self._importing = self.journal / "importing"
 
     def add(self, plays: DataFrame, load_id: str) -> None:
         """Append plays as they are, repeats included."""
+        if self._importing.exists():
+            # Importing again replaces the table, which would take these plays with it.
+            raise UnfinishedRewrite(f"The import into {self.location.path} must be finished first.")
         self.append(self._stored_form(plays, load_id))
 
     def needs_import(self) -> bool:
         """Whether the table is new, or its import was stopped."""
-        return not self.exists() or (self.journal / "importing").exists()
+        return not self.exists() or self._importing.exists()
 
     def import_plays(self, plays: DataFrame) -> None:
         """Start the table with a history that was kept elsewhere. Its rows have no ``load_id``."""
         if not self.needs_import():
             raise FileExistsError(f"{self.location.path} already holds a history.")
-        marker = self.journal / "importing"
-        marker.write_text()
-        self.overwrite(self._stored_form(plays, None))
-        marker.rename(f"imported-{new_load_id()}")
+        write = self.overwrite if self._importing.exists() else self.append
+        self._importing.write_text()
+        write(self._stored_form(plays, None))
+        self._importing.rename(f"imported-{new_load_id()}")
 
     def loaded_by(self, load_id: str) -> DataFrame:
         """The rows that one load added."""

@@ -15,6 +15,7 @@ from spinledger.plans import features, plays, staging
 from spinledger.schemas import INSTANT, REAL, TEXT, WHOLE, struct_of
 from spinledger.sources import inputs, scratch
 from spinledger.sources.csv_files import read_csv, write_csv
+from spinledger.sources.files import Location
 from spinledger.sources.history import History
 from spinledger.sources.tables import Table, UnfinishedRewrite, conform
 from tests import builders
@@ -93,6 +94,16 @@ def test_history_is_a_plain_append_by_day(spark, tmp_path, format):
         history.import_plays(batch)
 
 
+def test_a_stopped_import_is_redone_before_anything_is_added(spark, warehouse):
+    history, batch = warehouse.history(), builders.history(spark, [play(1, "a", 0)])
+    with stopping_at(Location, "rename"):
+        history.import_plays(batch)
+    with pytest.raises(UnfinishedRewrite):
+        history.add(batch, "too early")
+    history.import_plays(batch)
+    assert history.read().count() == 1 and not history.needs_import()
+
+
 def test_history_refuses_a_null_required_column(spark, warehouse):
     batch = builders.history(spark, [play(1, "a", 0), play(1, "b", 0, track_name=None)])
     with pytest.raises(Exception, match="required column track_name"):

@@ -19,18 +19,18 @@ BATCHES_PER_PIECE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` of the text edges ``a``, ``b`` with its ``component``, a member's name.
+    """Each linked ``node`` of the edges ``a``, ``b`` with its ``component``, one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each task finds what hangs
     together in its piece of the graph, and every node merges into the one that comes first, in a
     fresh hash order, of all it was found with. The graph shrinks geometrically, so even a long
     chain takes only logarithmically many iterations, each cheaper than the one before.
     """
-    merges = []
+    merges, kind = [], edges.schema["a"].dataType.simpleString()
     while not (edges := checkpoint(_simple(edges))).isEmpty():
         orders = {f"order_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
         found = edges.withColumns(orders).mapInArrow(
-            _link_pieces, "node string, leader string, order bigint"
+            _link_pieces, f"node {kind}, leader {kind}, order bigint"
         )
         first_leader = F.min_by("leader", "order").alias("component")
         merge = checkpoint(found.groupBy("node").agg(first_leader))

@@ -40,9 +40,12 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8")
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

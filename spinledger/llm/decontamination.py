@@ -96,7 +96,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have no ``benchmark_matches``."""
-    return without_ids(docs, benchmark_matches(docs, benchmark, **options))
+    return without_ids(docs, lambda: benchmark_matches(docs, benchmark, **options))
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:

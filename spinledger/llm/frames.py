@@ -1,12 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.session import setting
-from spinledger.sources.scratch import checkpoint
+from spinledger.sources.scratch import checkpoint, scratch_path, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,10 +29,17 @@ def in_fold(folds: int, remainder: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among ``unwanted``."""
-    # Stored ids have a known size, so Spark spares the texts a shuffle if the ids are few.
-    ids = settle(unwanted.select("doc_id").hint("rebalance"))
+def without_ids(docs: DataFrame, find_unwanted: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among those found.
+
+    Only the ids are kept of whatever the search stores. Their size is then known, so Spark spares
+    the texts a shuffle if they are few.
+    """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "ids")
+    with scratch_scope(spark), setting(spark, _SHUFFLE_CLEANUP, "true"):
+        find_unwanted().select("doc_id").hint("rebalance").write.parquet(path)
+    ids = spark.read.parquet(path)
     return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 

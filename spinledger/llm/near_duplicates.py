@@ -73,8 +73,11 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of the ``near_duplicate_classes``."""
-    classes = near_duplicate_classes(docs, threshold, **options)
-    return without_ids(docs, classes.where(~F.col("kept"))).dropDuplicates(["doc_id"])
+
+    def duplicates() -> DataFrame:
+        return near_duplicate_classes(docs, threshold, **options).where(~F.col("kept"))
+
+    return without_ids(docs, duplicates).dropDuplicates(["doc_id"])
 
 
 def _candidates(representatives: DataFrame) -> DataFrame:

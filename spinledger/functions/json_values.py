@@ -1,66 +1,106 @@
 """Strict reading of JSON text with a declared schema: a value that does not fit its type is null.
 
 ``from_json`` is fast, but it takes a number for a string, and one list entry of the wrong type can
-cost it the entry's neighbours. Its result is only used where neither can have happened. The few
-other documents are read through Spark's variant type, which keeps the type of every value.
+cost it the entry's neighbours. Its direct result is only used where neither can have happened.
+Other documents go through the same parser one level at a time, as *tagged* text in which every
+string starts with a tag. A value read from that as text shows its JSON type, and never fails.
 
-Both parsers stop at the end of the first value. The text is put into a list with a marker behind
-it, where anything that trails the document either breaks the syntax or lengthens the list.
+The parser stops at the end of the first value. The text is therefore put into a list with a marker
+behind it that no document can hold, so that anything trailing the document is noticed. If an object
+repeats a name, the last value counts. No setting of the session has any effect.
 """
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'fault')"
 )
 
+_SECRET = f"x{uuid4().hex}"
+_TAG = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
 _SPELLED_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|\x22-?Infinity\x22)\z)"
 
-# For each declared type, the test that the type of a JSON value has to pass.
-_FITS = {
-    "string": "= 'STRING'",
-    "int": "= 'BIGINT'",
-    "bigint": "= 'BIGINT'",
-    "double": "NOT IN ('STRING', 'BOOLEAN')",
-}
+
+class AnyValue(StringType):
+    """In a schema: a value of any JSON type, which is kept as tagged text."""
 
 
 def parse_document(text: str, schema: StructType) -> Column:
     """A column of JSON text as ``schema``; null unless the text is exactly one complete object."""
-    return F.expr(f"coalesce({_read_directly(text, schema)}, {_read_by_value(text, schema)})")
+    by_levels = _using(_tagged_object(text), "document", _typed("document", schema))
+    return F.expr(f"coalesce({_read_directly(text, schema)}, {by_levels})")
 
 
-def typed(variant: str, schema: DataType) -> Column:
-    """A single variant value as ``schema``, or null if its JSON type is another."""
-    return F.expr(_checked(variant, schema))
+def tagged_object(text: str) -> Column:
+    """A column of JSON text as tagged text; null unless it is exactly one complete object."""
+    return F.expr(_tagged_object(text))
 
 
-def _read_directly(text: str, schema: StructType) -> str:
-    wrapper = f"found array<{schema.simpleString()}>, fault string"
-    parsed = f"""from_json('{{"found":[' || {text} || ',null]}}', '{wrapper}', {_STRICT_OPTIONS})"""
-    doubts = " OR ".join(["it.fault IS NOT NULL", *_doubts("get(it.found, 0)", schema)])
-    return _using(parsed, f"if(size(it.found) = 2 AND ({doubts}) IS NOT TRUE, it.found[0], NULL)")
+def typed(tagged: str, schema: DataType) -> Column:
+    """A tagged value as ``schema``, with null wherever the JSON type is another."""
+    return F.expr(_typed(tagged, schema))
+
+
+def json_type(tagged: Column) -> Column:
+    """``object``, ``list``, ``text``, ``boolean``, ``null`` or ``number``."""
+    return (
+        F.when(tagged.isNull(), "null")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.startswith("["), "list")
+        .when(tagged.startswith(_TAG), "text")
+        .when(tagged.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def list_entries(tagged: str) -> Column:
+    """The tagged entries of a tagged list."""
+    return F.expr(f"from_json({tagged}, 'array<string>')")
 
 
-def _read_by_value(text: str, schema: StructType) -> str:
-    values = f"try_cast(try_parse_json('[' || {text} || ',null]') AS array<{_shape(schema)}>)"
-    is_one_object = "size(it) = 2 AND it[0] IS NOT NULL"
-    return _using(values, f"if({is_one_object}, {_checked('it[0]', schema)}, NULL)")
+def object_members(tagged: str) -> Column:
+    """An array with each ``name`` of a tagged object once, and its last tagged ``value``."""
+    is_last = "size(found) - array_position(reverse(found.key), member.key) = place"
+    last_ones = f"filter(found, (member, place) -> {is_last})"
+    once = f"if(size(array_distinct(found.key)) = size(found), found, {last_ones})"
+    untagged = f"transform({once}, m -> struct(substr(m.key, 2) AS name, m.value AS value))"
+    members = f"map_entries(from_json({tagged}, 'map<string, string>'))"
+    return F.expr(_using(members, "found", untagged))
 
 
-def _using(value: str, expression: str) -> str:
-    """SQL that computes ``value`` once and gives it to ``expression`` under the name ``it``."""
-    return f"transform(array({value}), it -> {expression})[0]"
+def _using(value: str, name: str, expression: str) -> str:
+    """SQL that computes ``value`` once and gives it to ``expression`` under a name."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
+def _read_directly(text: str, schema: StructType) -> str:
+    fields = ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in schema)
+    wrapper = f"{_SECRET} array<struct<{fields}, {_SECRET}: boolean>>, fault string"
+    wrapped = f"""'{{"{_SECRET}":[' || {text} || ',{{"{_SECRET}":true}}]}}'"""
+    document, marker = f"get(it.{_SECRET}, 0)", f"get(it.{_SECRET}, 1).{_SECRET}"
+    faults = f"{document} IS NULL", "it.fault IS NOT NULL"
+    doubts = " OR ".join([*faults, *_doubts(document, schema)])
+    values = ", ".join(f"{document}.`{name}` AS `{name}`" for name in schema.names)
+    return _using(
+        f"from_json({wrapped}, '{wrapper}', {_STRICT_OPTIONS})",
+        "it",
+        f"if({marker} AND ({doubts}) IS NOT TRUE, struct({values}), NULL)",
+    )
 
 
 def _doubts(value: str, schema: DataType) -> Iterator[str]:
     """SQL conditions of which one holds if some text in a value may not have been a JSON string."""
-    if isinstance(schema, StringType):
+    if isinstance(schema, AnyValue):
+        yield f"{value} IS NOT NULL"
+    elif isinstance(schema, StringType):
         yield f"{value} RLIKE r'{_SPELLED_LIKE_OTHER_JSON}'"
     elif isinstance(schema, StructType):
         for field in schema:
@@ -70,23 +110,27 @@ def _doubts(value: str, schema: DataType) -> Iterator[str]:
             yield f"exists({value}, element -> {doubts})"
 
 
-def _shape(schema: DataType) -> str:
-    """The type with the objects and lists of ``schema`` and unchecked variants as leaves."""
-    if isinstance(schema, StructType):
-        return f"struct<{', '.join(f'`{f.name}`: {_shape(f.dataType)}' for f in schema)}>"
-    if isinstance(schema, ArrayType):
-        return f"array<{_shape(schema.elementType)}>"
-    return "variant"
+def _tagged_object(text: str) -> str:
+    tagged = f"""regexp_replace({text}, r'{_STRING}', '"{_TAG}$1')"""
+    values = f"""from_json('[' || {tagged} || ',"end"]', 'array<string>', {_STRICT_OPTIONS})"""
+    is_one_object = "get(it, 1) = 'end' AND startswith(it[0], '{')"
+    return _using(values, "it", f"if({is_one_object}, it[0], NULL)")
 
 
-def _checked(value: str, schema: DataType) -> str:
-    """SQL that turns a value of type ``_shape(schema)`` into ``schema``."""
+def _typed(tagged: str, schema: DataType) -> str:
     if isinstance(schema, StructType):
-        fields = [f"'{f.name}', {_checked(f'{value}.`{f.name}`', f.dataType)}" for f in schema]
-        return f"named_struct({', '.join(fields)})"
+        names = ", ".join(f"`{_TAG}{name}` string" for name in schema.names)
+        fields = [f"'{f.name}', {_typed(f'held.`{_TAG}{f.name}`', f.dataType)}" for f in schema]
+        held = f"from_json({tagged}, '{names}')"
+        members = _using(held, "held", f"named_struct({', '.join(fields)})")
+        return f"if(startswith({tagged}, '{{'), {members}, NULL)"
     if isinstance(schema, ArrayType):
-        return f"transform({value}, element -> {_checked('element', schema.elementType)})"
-    if isinstance(schema, VariantType):
-        return value
-    kind = schema.simpleString()
-    return f"if(schema_of_variant({value}) {_FITS[kind]}, try_cast({value} AS {kind}), NULL)"
+        each = f"entry -> {_typed('entry', schema.elementType)}"
+        entries = f"transform(from_json({tagged}, 'array<string>'), {each})"
+        return f"if(startswith({tagged}, '['), {entries}, NULL)"
+    if isinstance(schema, AnyValue):
+        return tagged
+    if isinstance(schema, StringType):
+        return f"if(startswith({tagged}, '{_TAG}'), substr({tagged}, 2), NULL)"
+    # A number too large for a double comes back as a quoted Infinity without a tag.
+    return f"""try_cast(btrim({tagged}, '"') AS {schema.simpleString()})"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType, VariantType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from spinledger.functions.json_values import parse_document, typed
+from spinledger.functions.json_values import AnyValue, parse_document, typed
 from spinledger.operators.shaping import with_computed_once
 from spinledger.schemas import FEATURE_ITEM, PLAY_ITEM, struct_of
 
@@ -25,10 +25,10 @@ def has_failed() -> Column:
 
 
 def _decode(responses: DataFrame, list_name: str, entry: StructType) -> DataFrame:
-    schema = struct_of(**{list_name: ArrayType(entry)}, error=VariantType())
+    schema = struct_of(**{list_name: ArrayType(entry)}, error=AnyValue())
     parsed = with_computed_once(responses, document=parse_document("body", schema))
     entries = F.col(f"document.{list_name}")
-    has_error = F.expr("document.error IS NOT NULL AND NOT is_variant_null(document.error)")
+    has_error = F.isnotnull("document.error")
     status = (
         F.when(F.isnull("document"), "malformed")
         .when(has_error, "error")
@@ -37,7 +37,7 @@ def _decode(responses: DataFrame, list_name: str, entry: StructType) -> DataFram
     )
     decoded = {
         "status": status,
-        "error_status": typed("try_variant_get(document.error, '$.status')", IntegerType()),
+        "error_status": typed("document.error", struct_of(status=IntegerType()))["status"],
         "entries": F.when(~has_error, entries),
     }
     return parsed.withColumns(decoded).drop("body", "document")

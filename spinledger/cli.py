@@ -1,4 +1,4 @@
-"""The command line: ``run`` a named query or job, or ``follow`` folders with a streaming job."""
+"""The command line: ``run`` a named query, do a ``task`` on a warehouse, or ``follow`` folders."""
 
 import argparse
 import inspect
@@ -7,11 +7,12 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger import tasks
 from spinledger.queries import charts, discovery, ingest, listening, sound, staging, streams, upkeep
+from spinledger.queries.workspace import warehouse_at
 from spinledger.session import build_session
 from spinledger.sources.inputs import Inputs
 from spinledger.sources.scratch import scratch_scope
-from spinledger.sources.warehouse import Warehouse
 from spinledger.streaming import activity, ingestion
 from spinledger.streaming import charts as live_charts
 
@@ -50,6 +51,7 @@ def _instant(text: str) -> datetime:
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     date: {"type": date.fromisoformat},
     datetime: {"type": _instant},
 }
@@ -58,11 +60,19 @@ _OPTION_KINDS = {
 def _command(commands, function: Callable, action: Callable) -> argparse.ArgumentParser:
     summary = function.__doc__.splitlines()[0]
     command = commands.add_parser(function.__name__, help=summary, description=summary)
-    command.add_argument("--data-dir", required=True, help="the folder of the input tables")
     command.set_defaults(function=function, action=action)
     return command
 
 
+def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
+    """An option for every parameter after the session, which is required if it has no default."""
+    for option in list(inspect.signature(function).parameters.values())[1:]:
+        is_required = option.default is option.empty
+        need = {"required": True} if is_required else {"default": option.default}
+        kind = _OPTION_KINDS.get(option.annotation, {})
+        command.add_argument(f"--{option.name}".replace("_", "-"), **need, **kind)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spinledger", description=__doc__)
     modes = parser.add_subparsers(required=True)
@@ -71,19 +81,27 @@ def _parser() -> argparse.ArgumentParser:
     for function in named_queries().values():
         command = _command(queries, function, _run)
         command.add_argument("--output", help="a new folder for the result, instead of showing it")
-        for option in list(inspect.signature(function).parameters.values())[2:]:
-            kind = _OPTION_KINDS.get(option.annotation, {})
-            flag = f"--{option.name}".replace("_", "-")
-            command.add_argument(flag, default=option.default, **kind)
+        _add_parameters(command, function)
+
+    chores = modes.add_parser("task").add_subparsers(required=True, metavar="NAME")
+    for function in tasks.TASKS:
+        _add_parameters(_command(chores, function, _do), function)
 
     followers = modes.add_parser("follow").add_subparsers(required=True, metavar="NAME")
     for function in FOLLOWERS:
         command = _command(followers, function, _follow)
+        command.add_argument("--data-dir", required=True, help="the folder of the input tables")
         command.add_argument("--warehouse-dir", required=True)
+        command.add_argument("--progress-dir", help="by default inside the warehouse")
         command.add_argument("--interval", help="such as '1 hour'; by default, stop when caught up")
     return parser
 
 
+def _do(spark: SparkSession, function: Callable, **arguments) -> None:
+    with scratch_scope(spark):
+        function(spark, **arguments)
+
+
 def _run(spark: SparkSession, function: Callable, output: str | None, **arguments) -> None:
     with scratch_scope(spark):
         result = function(spark, **arguments)
@@ -94,13 +112,19 @@ def _run(spark: SparkSession, function: Callable, output: str | None, **argument
 
 
 def _follow(
-    spark: SparkSession, function: Callable, data_dir: str, warehouse_dir: str, interval: str | None
+    spark: SparkSession,
+    function: Callable,
+    data_dir: str,
+    warehouse_dir: str,
+    progress_dir: str | None,
+    interval: str | None,
 ) -> None:
     inputs = Inputs(spark, data_dir)
     sources = [inputs.stream(name) for name in FOLLOWERS[function]]
     if function is ingestion.ingest_history:
         sources.append(lambda: inputs.track_features)
-    function(*sources, Warehouse(spark, warehouse_dir), interval).awaitTermination()
+    warehouse = warehouse_at(spark, warehouse_dir, progress=progress_dir)
+    function(*sources, warehouse, interval).awaitTermination()
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

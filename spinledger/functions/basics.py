@@ -5,7 +5,6 @@ into the JVM instead of several for each column.
 """
 
 from collections.abc import Iterable
-from datetime import date
 from functools import reduce
 from operator import and_, or_
 
@@ -31,14 +30,3 @@ def names_where(conditions: dict[str, Column]) -> Column:
 def packed(names: Iterable[str]) -> Column:
     """A struct of the named columns."""
     return F.expr(f"struct({', '.join(f'`{name}`' for name in names)})")
-
-
-def date_array(days: Iterable[date]) -> Column:
-    """A constant array of dates."""
-    return F.expr(f"CAST(array({', '.join(repr(day.isoformat()) for day in days)}) AS array<date>)")
-
-
-def falls_on(column: str, days: Iterable[date]) -> Column:
-    """Whether a date column is one of ``days``."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"{column} IN ({listed})" if listed else "false")

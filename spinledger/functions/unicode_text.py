@@ -1,8 +1,9 @@
-"""Unicode normalisation, which Spark has no built-in function for."""
+"""Unicode normalisation and rolling hashes, which Spark has no built-in functions for."""
 
 import re
 import unicodedata
 from collections.abc import Callable
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 _ACCENTS = re.compile("[̀-ͯ]")
 
+_BASE, _MODULUS = 0x1F3D5B79A1C3E5F7, 2**61 - 1
+
 
 def _each(convert: Callable[[str], str], text: Column | str) -> Column:
     @F.pandas_udf("string")
@@ -31,3 +34,24 @@ def folded(text: Column | str) -> Column:
         return _ACCENTS.sub("", unicodedata.normalize("NFKD", value)).casefold()
 
     return _each(fold, text)
+
+
+def spelling_keys(text: Column | str) -> Column:
+    """The hashes of a text and of each way to leave one letter out, in time linear in its length.
+
+    Two texts share a key if one letter was added, left out, changed or moved.
+    """
+
+    def keys(value: str) -> list[int]:
+        prefixes = [0, *accumulate(map(ord, value), lambda h, c: (h * _BASE + c) % _MODULUS)]
+        found, shift = {prefixes[-1]}, 1
+        for end in range(len(value), 0, -1):
+            found.add((prefixes[-1] + (prefixes[end - 1] - prefixes[end]) * shift) % _MODULUS)
+            shift = shift * _BASE % _MODULUS
+        return list(found)
+
+    @F.pandas_udf("array<long>")
+    def hash_all(texts: pd.Series) -> pd.Series:
+        return texts.map(keys, na_action="ignore")
+
+    return hash_all(text)

@@ -4,24 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from spinledger.functions.instants import PACIFIC, local_date
 from spinledger.jobs.interchange import read_dated_csv, write_dated_csv
 from spinledger.jobs.summaries import refresh_summary, summary_is_current
 from spinledger.plans import cursors, features, plays
 from spinledger.plans.cursors import DEFAULT_CURSOR_MS
-from spinledger.schemas import PLAY_HISTORY, WHOLE, struct_of
-from spinledger.sources.csv_files import read_csv, write_csv
 from spinledger.sources.history import History, new_load_id
 from spinledger.sources.scratch import checkpoint, scratch_scope
 from spinledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# An extract holds many batches in each file, so every record says where it came from.
-EXTRACT_RECORD = struct_of(PLAY_HISTORY, batch_id=WHOLE, position=IntegerType())
-
 # The note beside the history that names a landing while it is being appended.
 OPEN_LOAD = "open_load"
 
@@ -30,14 +24,16 @@ class RejectedPlays(ValueError):
     """A strict run met items that lack a required column."""
 
 
-def screen_responses(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def screen_responses(
+    responses: DataFrame, warehouse: Warehouse, strict: bool = False, keep_failures: bool = True
+) -> DataFrame:
     """Parse polls once, set aside what cannot be loaded, and return the valid plays with repeats.
 
-    Failed responses and invalid items go to ``poll_quarantine``, each once however often it is
-    seen. With ``strict``, an invalid item then raises ``RejectedPlays``.
+    Invalid items go to ``poll_quarantine``, and with ``keep_failures`` failed responses too, each
+    once however often it is seen. With ``strict``, an invalid item then raises ``RejectedPlays``.
     """
     items = checkpoint(plays.poll_items(responses), warehouse.spark)
-    set_aside = plays.set_aside(items)
+    set_aside = plays.set_aside(items if keep_failures else items.where(F.isnotnull("position")))
     warehouse.open("poll_quarantine").append_new(set_aside, plays.ITEM_KEY)
     if strict and (rejected := plays.rejected_items(set_aside).count()):
         raise RejectedPlays(f"{rejected} items are listed in {warehouse.path('poll_quarantine')}.")
@@ -62,21 +58,22 @@ def hourly_run(
     unless it is missing. Whatever an earlier run left undone is finished in any case.
     """
     history = warehouse.history()
-    _finish_stopped_load(history, warehouse)
+    finish_stopped_load(warehouse)
     fetched = screen_responses(play_responses, warehouse)
     batch_days = fetched.groupBy("batch_id").agg(
         local_date(F.max("played_at"), zone).alias("landing_day")
     )
-    recent = cursors.after_cursor(fetched, history.read(), default_cursor_ms)
+    recent = cursors.after_cursor(fetched, history.tallies().latest_plays(), default_cursor_ms)
     new = checkpoint(_unseen(recent, history).join(batch_days, "batch_id"))
 
     load_id = None
     if count := new.count():
         load_id = new_load_id()
         landing = f"{warehouse.path('landing')}/{load_id}"
-        write_dated_csv(features.enrich(new, features.last_fetched(feature_responses)), landing)
+        measures = features.last_fetched(feature_responses, among=new)
+        write_dated_csv(features.enrich(new, measures), landing)
         history.write_note(OPEN_LOAD, load_id)
-        history.add(read_dated_csv(warehouse.spark, landing), load_id)
+        history.add(read_dated_csv(warehouse.spark, landing), load_id, same_plays=new)
         history.write_note(OPEN_LOAD, "")
     log.info("The hourly run loaded %d plays.", count)
     if not summary_is_current(warehouse):
@@ -84,38 +81,16 @@ def hourly_run(
     return load_id
 
 
-def _finish_stopped_load(history: History, warehouse: Warehouse) -> None:
+def finish_stopped_load(warehouse: Warehouse) -> None:
     """Load the rest of a landing. Its first part may have moved cursors past the missing plays."""
+    history = warehouse.history()
     if load_id := history.read_note(OPEN_LOAD):
+        history.tallies(recount=True)
         landed = read_dated_csv(warehouse.spark, f"{warehouse.path('landing')}/{load_id}")
         history.add(history.lacking(checkpoint(landed)), load_id)
         history.write_note(OPEN_LOAD, "")
 
 
-def extract_recent_plays(
-    play_responses: DataFrame,
-    feature_responses: DataFrame,
-    history: DataFrame,
-    warehouse: Warehouse,
-    default_cursor_ms: int = DEFAULT_CURSOR_MS,
-) -> DataFrame:
-    """Stage the enriched plays after each cursor as CSV, and return them as staged.
-
-    Each batch lies in one file, newest play first, in a new folder under ``staging``.
-    """
-    fetched = screen_responses(play_responses, warehouse)
-    recent = checkpoint(cursors.after_cursor(fetched, history, default_cursor_ms).distinct())
-    enriched = features.enrich(recent, features.last_fetched(feature_responses))
-    records = enriched.select(*EXTRACT_RECORD.names)
-    if recent.isEmpty():
-        return records
-
-    staging = f"{warehouse.path('staging')}/{new_load_id()}"
-    by_batch = records.repartition("batch_id")
-    write_csv(by_batch.sortWithinPartitions("batch_id", F.desc("played_at"), "position"), staging)
-    return read_csv(warehouse.spark, staging, EXTRACT_RECORD)
-
-
 @scratch_scope()
 def backfill_history(
     play_responses: DataFrame,
@@ -131,7 +106,8 @@ def backfill_history(
     history, load_id = warehouse.history(), new_load_id()
     fetched = screen_responses(play_responses, warehouse)
     new = _unseen(fetched.where(F.unix_millis("played_at") > default_cursor_ms), history)
-    history.add(features.enrich(new, features.last_fetched(feature_responses), fetched), load_id)
+    measures = features.last_fetched(feature_responses)
+    history.add(features.enrich(new, measures, features.hot_tracks(fetched)), load_id, new)
     refresh_summary(warehouse)
     return load_id
 
@@ -144,5 +120,6 @@ def merge_unseen_plays(
     history, load_id = warehouse.history(), new_load_id()
     fetched = screen_responses(play_responses, warehouse)
     new = _unseen(fetched, history)
-    history.add(features.enrich(new, features.newest(track_features), fetched), load_id)
+    measures = features.newest(track_features)
+    history.add(features.enrich(new, measures, features.hot_tracks(fetched)), load_id, new)
     return load_id

@@ -2,15 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, IntegerType
 
 from spinledger.functions.instants import PACIFIC, local_date
 from spinledger.operators.joins import lookup
-from spinledger.schemas import PLAY_HISTORY, struct_of
-from spinledger.sources.csv_files import read_csv, write_csv
+from spinledger.schemas import PLAY_HISTORY, WHOLE, struct_of
+from spinledger.sources.csv_files import csv_place, read_csv, write_csv
+from spinledger.sources.files import Location
+from spinledger.sources.tables import Table
+from spinledger.sources.warehouse import Warehouse
 
 DATED_RECORD = struct_of(PLAY_HISTORY, landing_day=DateType())
 
+# An extract holds many batches in each file, so every record says where it came from.
+EXTRACT_RECORD = struct_of(
+    PLAY_HISTORY, batch_id=WHOLE, position=IntegerType(), landing_day=DateType()
+)
+
+# The zones of a warehouse that hold one folder of dated CSV per load or export.
+CSV_ZONES = {
+    "landing": DATED_RECORD,
+    "exports": DATED_RECORD,
+    "staging": EXTRACT_RECORD,
+    "landed_extracts": EXTRACT_RECORD,
+    "spent_extracts": EXTRACT_RECORD,
+}
+
 
 def write_dated_csv(plays: DataFrame, path: str) -> None:
     """Write plays to a new folder with a subfolder per ``landing_day``, each file newest first."""
@@ -22,8 +39,37 @@ def read_dated_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, DATED_RECORD)
 
 
+def write_extract(plays: DataFrame, path: str, replace: bool = False) -> None:
+    """Like ``write_dated_csv`` for polled plays, with each batch together and newest first."""
+    order = ["batch_id", F.desc("played_at"), "position"]
+    write_csv(plays.select(*EXTRACT_RECORD.names), path, ["landing_day"], order, replace)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The plays that ``write_extract`` wrote, typed and unchanged."""
+    return read_csv(spark, path, EXTRACT_RECORD)
+
+
+def complete_folders(spark: SparkSession, zone: str) -> list[str]:
+    """The names of a zone's folders that were written to the end, oldest first."""
+    folders = Location(spark, zone)
+    return sorted(name for name in folders.names() if (folders / name / "_SUCCESS").exists())
+
+
+def csv_tables(warehouse: Warehouse) -> list[Table]:
+    """Every folder of CSV in a warehouse as a table, with any stopped rewrite finished."""
+    tables = []
+    for zone, schema in CSV_ZONES.items():
+        path = warehouse.path(zone)
+        for name in Location(warehouse.spark, path).names():
+            place, journal = csv_place(f"{path}/{name}"), f"{path}.journal/{name}"
+            tables.append(Table(warehouse.spark, place, schema, ["landing_day"], journal))
+            tables[-1].recover()
+    return tables
+
+
 def export_history(history: DataFrame, path: str, zone: str = PACIFIC) -> None:
     """Export a history, filing each batch under the local date of its latest play."""
     batch = ["user_id", "upload_timestamp"]
     days = history.groupBy(*batch).agg(local_date(F.max("played_at"), zone).alias("landing_day"))
-    write_dated_csv(lookup(history, days, batch, spread_by=["unique_id"]), path)
+    write_dated_csv(lookup(history, days, batch), path)

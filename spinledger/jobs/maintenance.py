@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.basics import falls_on
+from spinledger.functions.days import distinct_days, falls_on
 from spinledger.functions.measures import has_measures
 from spinledger.operators.picking import first_rows
 from spinledger.plans import features
 from spinledger.plans.plays import LOAD_ORDER, PLAY_IDENTITY
 from spinledger.schemas import MEASURES
 from spinledger.sources.scratch import checkpoint
-from spinledger.sources.tables import distinct_days
+from spinledger.sources.storage import no_rows
 from spinledger.sources.warehouse import Warehouse
 
 
@@ -24,8 +24,7 @@ def compact_history(warehouse: Warehouse) -> None:
     stored = history.read()
     if days := distinct_days(stored.where(F.col("copies").isNull()), "play_day"):
         copies = F.sum(F.coalesce("copies", F.lit(1))).alias("all_copies")
-        rows = stored.where(falls_on("play_day", days))
-        kept = first_rows(rows, PLAY_IDENTITY, LOAD_ORDER, copies)
+        kept = first_rows(history.read_days(days), PLAY_IDENTITY, LOAD_ORDER, copies)
         history.rewrite(kept.withColumn("copies", F.col("all_copies")))
 
 
@@ -69,8 +68,18 @@ def add_to_track_counts(new_rows: DataFrame, increment: str, warehouse: Warehous
     _merge_counts(new_rows, warehouse, f"increment-{increment}", counted_as="plays_added")
 
 
+def recount_tracks(history: DataFrame, warehouse: Warehouse) -> None:
+    """Replace ``track_counts`` with a full count, as after rows were taken out of the history."""
+    table = warehouse.open("track_counts")
+    table.overwrite(_with_plays(no_rows(warehouse.spark, table.schema), history, "plays_before"))
+
+
 def _merge_counts(rows: DataFrame, warehouse: Warehouse, change: str, counted_as: str) -> None:
     table = warehouse.open("track_counts")
+    table.rewrite(_with_plays(table.read(), rows, counted_as), change)
+
+
+def _with_plays(track_counts: DataFrame, rows: DataFrame, counted_as: str) -> DataFrame:
     plays = rows.select(
         "track_id",
         F.lit(1).alias(counted_as),
@@ -79,9 +88,8 @@ def _merge_counts(rows: DataFrame, warehouse: Warehouse, change: str, counted_as
         F.col("played_at").alias("last_played_at"),
     )
     counts = ("plays_before", "plays_added", "times_played")
-    merged = (
-        table.read()
-        .unionByName(plays, allowMissingColumns=True)
+    return (
+        track_counts.unionByName(plays, allowMissingColumns=True)
         .groupBy("track_id")
         .agg(
             *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
@@ -89,4 +97,3 @@ def _merge_counts(rows: DataFrame, warehouse: Warehouse, change: str, counted_as
             F.max("last_played_at").alias("last_played_at"),
         )
     )
-    table.rewrite(merged, change)

@@ -16,16 +16,19 @@ def publish_summary(history: DataFrame, warehouse: Warehouse) -> None:
 
 
 def refresh_summary(warehouse: Warehouse) -> None:
-    """Replace ``summary`` from the warehouse's own history, and note which state it shows."""
-    history = warehouse.history()
-    publish_summary(history.read(), warehouse)
-    warehouse.open("summary").write_note("history_revision", history.revision())
+    """Replace ``summary`` from the warehouse's own history, and note which state it shows.
+
+    The counts come from the history's tallies, so only the winners' first days are read.
+    """
+    history, summary = warehouse.history(), warehouse.open("summary")
+    summary.overwrite(charts.describe_leaders(history.tallies().track_totals(), history.read_days))
+    summary.mark_derived_from(history.revision())
 
 
 def summary_is_current(warehouse: Warehouse) -> bool:
-    """Whether there is a summary and the history has not been written to since."""
-    summary, revision = warehouse.open("summary"), warehouse.history().revision()
-    return summary.exists() and summary.read_note("history_revision") == revision
+    """Whether there is a summary, and neither it nor the history has been written to since."""
+    summary = warehouse.open("summary")
+    return summary.exists() and summary.is_derived_from(warehouse.history().revision())
 
 
 def publish_ranked_summary(history: DataFrame, warehouse: Warehouse, max_files: int = 2) -> None:
@@ -39,6 +42,12 @@ def publish_listener_summaries(history: DataFrame, warehouse: Warehouse) -> None
     warehouse.open("listener_summaries").overwrite(charts.listener_top_tracks(history))
 
 
+@scratch_scope()
+def publish_weekly_chart(history: DataFrame, warehouse: Warehouse) -> None:
+    """Replace ``weekly_chart`` with each week's most played tracks."""
+    warehouse.open("weekly_chart").overwrite(charts.weekly_chart(history))
+
+
 @scratch_scope()
 def publish_recommendations(history: DataFrame, warehouse: Warehouse) -> None:
     """Replace ``recommendations`` with those learned from a history."""

@@ -8,6 +8,7 @@ from spinledger.models.variants import match_variants
 from spinledger.operators.joins import lookup
 from spinledger.operators.picking import leading_rows
 from spinledger.plans.charts import CHART_SIZE
+from spinledger.plans.features import hot_tracks
 from spinledger.plans.plays import distinct_plays
 
 
@@ -17,10 +18,9 @@ def fair_top_songs(
     """The songs with the most distinct plays by ordinary accounts, over all their variants."""
     unusual = flag_listeners(history, listeners).where("is_unusual").select("user_id")
     songs = match_variants(history, track_features).select("track_id", "song_id", "song_name")
-    plays = distinct_plays(history)
-    ordinary = lookup(plays, unusual, ["user_id"], ["played_at"], "left_anti", probe=history)
+    ordinary = lookup(distinct_plays(history), unusual, ["user_id"], "left_anti")
     totals = (
-        lookup(ordinary, songs, ["track_id"], spread_by=["played_at"], probe=history)
+        lookup(ordinary, songs, ["track_id"], hot=hot_tracks(history))
         .groupBy("song_id", "song_name")
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )

@@ -20,8 +20,6 @@ from spinledger.sources.scratch import checkpoint
 CELL_MEASURES = ("danceability", "energy", "valence", "acousticness", "instrumentalness")
 LEVELS = 3
 
-CIRCLES_PER_LISTENER = 3
-
 # Everybody also belongs, faintly, to one circle whose chart is the whole catalogue by popularity.
 EVERYBODY = -1
 EVERYBODY_WEIGHT = 0.01
@@ -32,10 +30,14 @@ CIRCLE_PRIOR = 1.0
 PLACES_PER_CHUNK = 1000
 
 
-def recommend(history: DataFrame, count: int = 10) -> DataFrame:
-    """Each listener's ``count`` best scoring unheard tracks, with ``rank`` and ``score``."""
+def recommend(history: DataFrame, count: int = 10, circles: int = 3) -> DataFrame:
+    """Each listener's ``count`` best scoring unheard tracks, with ``rank`` and ``score``.
+
+    A listener belongs to the ``circles`` that hold most of their library. More of them give more
+    varied recommendations, and the work grows in proportion.
+    """
     libraries = checkpoint(history.select("user_id", "track_id").distinct())
-    members = checkpoint(_memberships(libraries, _track_cells(history)))
+    members = checkpoint(_memberships(libraries, _track_cells(history), circles))
     charts = _circle_charts(libraries, members)
 
     # A listener has heard at most their library, so reading that much further down a chart is
@@ -53,7 +55,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     wanted = chunks.select("user_id", "weight", F.explode(places).alias("rank"))
 
     scores = (
-        lookup(wanted, charts, ["rank"], spread_by=["user_id"])
+        lookup(wanted, charts, ["rank"])
         .groupBy("user_id", "track_id")
         .agg(F.max(F.col("weight") * F.col("reach")).alias("score"))
         .join(libraries, ["user_id", "track_id"], "left_anti")
@@ -71,17 +73,17 @@ def _track_cells(history: DataFrame) -> DataFrame:
     return history.groupBy("track_id").agg(cell.alias("circle"))
 
 
-def _memberships(libraries: DataFrame, cells: DataFrame) -> DataFrame:
+def _memberships(libraries: DataFrame, cells: DataFrame, per_listener: int) -> DataFrame:
     """Each listener's circles, weighted by the share of their library that lies in the cell."""
     shares = (
-        lookup(libraries, cells, ["track_id"], spread_by=["user_id"])
+        lookup(libraries, cells, ["track_id"])
         .groupBy("user_id", "circle")
         .count()
         .withColumn("library_size", F.sum("count").over(Window.partitionBy("user_id")))
         .withColumn("weight", F.col("count") / F.col("library_size"))
     )
     order = [F.col("circle").isNull(), F.desc("count"), "circle"]
-    favourites = top_rows(shares, ["user_id"], order, CIRCLES_PER_LISTENER)
+    favourites = top_rows(shares, ["user_id"], order, per_listener)
     everybody = favourites.where(F.col("rank") == 1).withColumns(
         {"circle": F.lit(EVERYBODY), "weight": F.lit(EVERYBODY_WEIGHT)}
     )
@@ -95,7 +97,7 @@ def _circle_charts(libraries: DataFrame, members: DataFrame) -> DataFrame:
     total = F.sum(F.col("weight").cast("decimal(8, 7)")).cast("double")
     sizes = members.groupBy("circle").agg((total + CIRCLE_PRIOR).alias("size"))
     reach = (
-        lookup(libraries, members, ["user_id"], spread_by=["track_id"], how="inner")
+        lookup(libraries, members, ["user_id"], how="inner")
         .groupBy("circle", "track_id")
         .agg(total.alias("listeners"))
         .join(F.broadcast(sizes), "circle")

@@ -34,14 +34,14 @@ def predict_skips(history: DataFrame, learn_before: datetime) -> DataFrame:
     )
     effect = (skips - F.sum(rate)) / (F.sum(rate * (1 - rate)) + TRACK_PRECISION)
     tracks = (
-        lookup(training, listeners, ["user_id"], spread_by=["played_at"])
+        lookup(training, listeners, ["user_id"])
         .groupBy("track_id")
         .agg(effect.alias("effect"))
     )
 
     later = judged.where(F.col("played_at") >= F.lit(learn_before))
-    rated = lookup(later, listeners, ["user_id"], spread_by=["played_at"])
-    scored = lookup(rated, tracks, ["track_id"], spread_by=["played_at"], probe=later)
+    rated = lookup(later, listeners, ["user_id"])
+    scored = lookup(rated, tracks, ["track_id"])
     odds = rate / (1 - rate) * F.exp("effect")
     return scored.fillna({"rate": overall, "effect": 0.0}).select(
         *PLAY_IDENTITY, "skipped", (1 - 1 / (1 + odds)).alias("skip_probability")

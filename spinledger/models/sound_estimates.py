@@ -45,7 +45,7 @@ def estimate_mood(history: DataFrame, track_features: DataFrame) -> DataFrame:
     )
     artists = tracks.groupBy("artist").agg(_totals("by_artist"))
     evidence = (
-        lookup(tracks, artists, ["artist"], spread_by=["track_id"])
+        lookup(tracks, artists, ["artist"])
         .join(_audience_tastes(history, tracks), "track_id")
         .withColumn("overall", tracks.agg(_totals("overall")).scalar())
     )
@@ -65,12 +65,12 @@ def estimate_mood(history: DataFrame, track_features: DataFrame) -> DataFrame:
 def _audience_tastes(history: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per track, the mean over its listeners of their other tracks' damped label totals."""
     pairs = history.select("user_id", "track_id").distinct()
-    heard = lookup(pairs, tracks.drop("artist"), ["track_id"], ["user_id"], probe=history)
+    heard = lookup(pairs, tracks.drop("artist"), ["track_id"])
     libraries = heard.groupBy("user_id").agg(_totals("library"))
     damped_size = _of_others("library", "known") + LISTENER_PRIOR
     tastes = [F.avg(_of_others("library", label) / damped_size).alias(label) for label in _LABELS]
     return (
-        lookup(heard, libraries, ["user_id"], ["track_id"], probe=history)
+        lookup(heard, libraries, ["user_id"])
         .groupBy("track_id")
         .agg(F.struct(*tastes).alias("audience"))
     )

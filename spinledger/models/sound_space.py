@@ -4,6 +4,7 @@ Both models are fitted by aggregations over all tracks. Only their parameters ar
 """
 
 import json
+import warnings
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -86,7 +87,8 @@ def fit_styles(
     """Each track's ``cluster`` and ``distance`` to its centre by k-means, and the centres.
 
     Lloyd's iterations start from a fixed split instead of random seeds, so refitting gives the same
-    styles under the same numbers. They end when at most ``tolerance`` of the tracks would move.
+    styles under the same numbers. They end when at most ``tolerance`` of the tracks would move,
+    or with a warning after ``max_iterations``.
     """
     points = checkpoint(sound_points(track_features))
     style = sum((F.col(name) > 0.5).cast("int") * 2**bit for bit, name in enumerate(SEED_MEASURES))
@@ -98,6 +100,9 @@ def fit_styles(
         if moved <= tolerance and not seeds:
             break
         style, centres = nearest, means
+    else:
+        if centres:
+            warnings.warn(f"The styles had not settled after {max_iterations} iterations.")
 
     assigned = points.withColumn("cluster", style).withColumn("distance", _distance_to_own(centres))
     return assigned.select("track_id", "cluster", "distance"), centres

@@ -1,84 +1,143 @@
-"""Spotting accounts that behave like a venue or a script rather than like a person."""
+"""Spotting accounts that behave like a venue or a script rather than like a person.
+
+Every account is judged, however little it has played. Each sign is measured by a lower confidence
+bound, so a few plays that happen to look odd prove nothing while a few dozen mechanical ones do.
+"""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.basics import names_where
-from spinledger.functions.instants import local_date, local_hour
+from spinledger.functions.instants import local_date, local_hour, micros_between
+from spinledger.operators.ordered import with_following
 from spinledger.plans.habits import with_home_zone
-from spinledger.plans.plays import distinct_plays
+from spinledger.plans.plays import PLAY_IDENTITY
+from spinledger.plans.sequences import PLAY_ORDER, SESSION_GAP
 from spinledger.sources.scratch import checkpoint
 
-# The first and last local hour of the night.
+# The first and last local hour of the night, and how many hours in a row anybody sleeps.
 NIGHT_HOURS = (1, 4)
+SLEEP_HOURS = 7
+
+# Two steps from play to play are the same if their lengths, or their pauses, round alike to this.
+STEP_PRECISION = timedelta(seconds=1)
+PAUSE_PRECISION = timedelta(milliseconds=200)
 
 
 @dataclass(frozen=True)
 class Limits:
     """Where ordinary listening ends."""
 
-    # Accounts with fewer plays have shown too little to be judged.
-    min_plays: int = 100
-    # ``volume``: plays per active day reach this floor, and on a log scale they lie this many
-    # interquartile ranges above the upper quartile of all accounts.
-    daily_plays: float = 50
-    volume_fence: float = 2.0
+    # How many standard errors below its measured value a sign must still reach its limit.
+    caution: float = 1.645
+    # ``volume``: plays per active day reach this floor and this multiple of the median account's.
+    daily_plays: float = 30
+    times_median: float = 3
     # ``long_hours``: on the average active day, music plays in this many different hours.
     daily_hours: float = 12
-    # ``night``: this share of the plays starts at night. It needs the listener's own time zone.
-    night_share: float = 0.6
+    # ``sleepless``: this share of the active hours falls in the account's quietest SLEEP_HOURS.
+    sleepless_share: float = 0.08
     # ``bursts``: this many plays start within one clock hour.
-    hourly_plays: int = 150
+    hourly_plays: int = 75
     # ``repetition``: one track takes this share of the plays, or every track is played this often.
     top_track_share: float = 0.6
     plays_per_track: float = 30
+    # ``clockwork``: this share of the steps to the next play repeat the same length or pause.
+    same_step_share: float = 0.3
+    # ``cut_short``: this share of the plays ends before half of the track is over.
+    skip_share: float = 0.8
 
 
 def listening_traits(history: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Per listener, the volume, hours and repetition of their distinct plays."""
-    plays = checkpoint(distinct_plays(history))
+    """Per listener, counts of the volume, hours, repetition and pace of their distinct plays."""
+    plays = history.groupBy(*PLAY_IDENTITY).agg(F.max("duration_ms").alias("duration_ms"))
+    plays = checkpoint(plays)
+    tracks = plays.groupBy("user_id", "track_id").count()
+    by_track = tracks.groupBy("user_id").agg(
+        F.count("*").alias("tracks"), F.max("count").alias("top_track_plays")
+    )
+    by_time = _by_time(plays, listeners)
+    return by_time.join(by_track, "user_id").join(_by_pace(plays), "user_id", "left")
+
+
+def flag_listeners(
+    history: DataFrame, listeners: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
+    """Every listener's ``listening_traits``, whether the account ``is_unusual``, and why.
+
+    ``score`` is the strongest sign as a multiple of its limit, so an account is unusual from 1 up.
+    """
+    traits = checkpoint(listening_traits(history, listeners))
+    median = traits.agg(F.percentile_approx(F.col("plays") / F.col("active_days"), 0.5)).first()[0]
+    most_per_day = max(limits.daily_plays, limits.times_median * (median or 0))
+    z = limits.caution
+
+    def count_bound(count: str) -> Column:
+        return F.greatest(F.sqrt(count) - z / 2, F.lit(0.0)) ** 2
+
+    def share_bound(hits: Column, among: str) -> Column:
+        """Wilson's bound. Two imaginary misses keep a handful of hits from meaning much."""
+        size = F.col(among) + 2.0
+        spread = F.sqrt(hits * (size - hits) / size + z * z / 4)
+        return F.zeroifnull((hits + z * z / 2 - z * spread) / (size + z * z))
+
+    signs = {
+        "volume": count_bound("plays") / F.col("active_days") / most_per_day,
+        "long_hours": count_bound("active_hours") / F.col("active_days") / limits.daily_hours,
+        "sleepless": share_bound(F.col("sleep_hours"), "active_hours") / limits.sleepless_share,
+        "bursts": count_bound("busiest_hour_plays") / limits.hourly_plays,
+        "repetition": F.greatest(
+            share_bound(F.col("top_track_plays") - 1, "plays") / limits.top_track_share,
+            count_bound("plays") / F.col("tracks") / limits.plays_per_track,
+        ),
+        "clockwork": share_bound(F.col("same_steps") - 1, "steps") / limits.same_step_share,
+        "cut_short": share_bound(F.col("skips"), "steps") / limits.skip_share,
+    }
+    score = F.greatest(*signs.values())
+    reasons = names_where({name: sign >= 1 for name, sign in signs.items()})
+    return traits.withColumns({"score": score, "is_unusual": score >= 1, "reasons": reasons})
+
+
+def _by_time(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     zone, count = F.col("time_zone"), F.col("count")
     day, hour = local_date("played_at", zone), local_hour("played_at", zone)
     hours = (
-        with_home_zone(plays, listeners, "played_at")
+        with_home_zone(plays, listeners)
         .groupBy("user_id", "has_time_zone", day.alias("day"), hour.alias("hour"))
         .count()
     )
-    days = F.count_distinct("day")
     at_night = F.when(F.col("hour").between(*NIGHT_HOURS), count).otherwise(0)
+    stretches = [f"count_if(pmod(hour - {first}, 24) < {SLEEP_HOURS})" for first in range(24)]
     by_time = hours.groupBy("user_id", "has_time_zone").agg(
         F.sum(count).alias("plays"),
-        days.alias("active_days"),
-        (F.sum(count) / days).alias("daily_plays"),
-        (F.count("*") / days).alias("daily_hours"),
+        F.count_distinct("day").alias("active_days"),
+        F.count("*").alias("active_hours"),
+        F.expr(f"least({', '.join(stretches)})").alias("sleep_hours"),
         F.max(count).alias("busiest_hour_plays"),
         F.when(F.col("has_time_zone"), F.sum(at_night) / F.sum(count)).alias("night_share"),
     )
-    tracks = plays.groupBy("user_id", "track_id").count()
-    by_track = tracks.groupBy("user_id").agg(
-        F.avg(count).alias("plays_per_track"),
-        (F.max(count) / F.sum(count)).alias("top_track_share"),
-    )
-    return by_time.drop("has_time_zone").join(by_track, "user_id")
+    return by_time.drop("has_time_zone")
 
 
-def flag_listeners(
-    history: DataFrame, listeners: DataFrame, limits: Limits = Limits()
-) -> DataFrame:
-    """Every listener's ``listening_traits``, whether the account ``is_unusual``, and why."""
-    traits = checkpoint(listening_traits(history, listeners))
-    lower, upper = traits.approxQuantile("daily_plays", [0.25, 0.75], 0.001) or (1, 1)
-    most_per_day = max(limits.daily_plays, upper * (upper / lower) ** limits.volume_fence)
-
-    signs = {
-        "volume": F.col("daily_plays") >= most_per_day,
-        "long_hours": F.col("daily_hours") >= limits.daily_hours,
-        "night": F.col("night_share") >= limits.night_share,
-        "bursts": F.col("busiest_hour_plays") >= limits.hourly_plays,
-        "repetition": (F.col("top_track_share") >= limits.top_track_share)
-        | (F.col("plays_per_track") >= limits.plays_per_track),
-    }
-    reasons = F.when(F.col("plays") >= limits.min_plays, names_where(signs)).otherwise("")
-    return traits.withColumns({"is_unusual": reasons != "", "reasons": reasons})
+def _by_pace(plays: DataFrame) -> DataFrame:
+    """The ``steps`` from one play to the next in a session, the most that are alike, and skips."""
+    step_ms = micros_between("played_at", "following.played_at") / 1000
+    millisecond = timedelta(milliseconds=1)
+    rounded = F.array(
+        F.round(step_ms / (STEP_PRECISION / millisecond)),
+        F.round((step_ms - F.col("duration_ms")) / (PAUSE_PRECISION / millisecond)),
+    )
+    is_skip = (step_ms * 2 < F.col("duration_ms")).alias("is_skip")
+    alike = (
+        with_following(plays, ["user_id"], PLAY_ORDER, SESSION_GAP)
+        .where(step_ms > 0)
+        .select("user_id", is_skip, F.posexplode(rounded).alias("way", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy("user_id", "way", "value")
+        .agg(F.count("*").alias("steps"), F.count_if("is_skip").alias("skips"))
+    )
+    once = [F.sum(F.when(F.col("way") == 0, F.col(n))).alias(n) for n in ("steps", "skips")]
+    return alike.groupBy("user_id").agg(*once, F.max("steps").alias("same_steps"))

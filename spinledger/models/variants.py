@@ -1,72 +1,75 @@
 """Linking remasters, live takes, edits and respelled titles to one song.
 
-Each title that a track has had gives it a few match keys. The tracks of a key are linked to the
-most played one among them, never to each other, and songs are the connected components.
+Each title that a track has had gives it match keys within its artists. Tracks with the same title
+are linked outright. Tracks whose titles are a letter apart are lined up by length, by sound and by
+popularity, and linked to their neighbour in a line if the recordings bear it out. No track is
+compared with all others of a key, and songs are the connected components.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.unicode_text import folded
+from spinledger.functions.unicode_text import folded, spelling_keys
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import lookup
-from spinledger.operators.picking import last_rows, with_most
-from spinledger.operators.shaping import with_computed_once
+from spinledger.operators.ordered import BEFORE, running_max, with_running
+from spinledger.operators.picking import last_rows
 from spinledger.plans.sound import sound_points
 from spinledger.schemas import UNIT_MEASURES
 from spinledger.sources.scratch import checkpoint
 
 # Words that mark the end of a title as naming a version. "Reprise" and "Pt. 2" name other pieces.
 VERSION_WORDS = (
-    "acoustic",
-    "bonus",
-    "deluxe",
-    "demo",
-    "edit",
-    "feat",
-    "live",
-    "mix",
-    "mono",
-    "remaster",
-    "remastered",
-    "remix",
-    "stereo",
-    "version",
-)
-
-# Titles that an artist gives to different pieces. They only match at the same length in seconds.
+    "acoustic anniversary bonus cut deluxe demo edit feat featuring ft live mix mono remaster "
+    "remastered remix session stereo unplugged version"
+).split()
+
+# Titles that an artist gives to different pieces. They only match as the same recording.
 GENERIC_TITLES = ("interlude", "intro", "outro", "skit", "untitled")
 
-# Shorter titles that differ in one letter are more likely two titles than two spellings. Far longer
-# texts are no titles that anybody retyped, and have to be equal as a whole.
-RESPELLED_LENGTHS = (8, 2000)
+# Respelled titles are one recording if their lengths, or their unit measures, lie this close.
+SAME_LENGTH_MS = 3000
+SAME_SOUND_DISTANCE = 0.1
 
-# A respelled title is not linked if both tracks' unit measures are known and lie farther apart.
-MAX_RESPELLED_DISTANCE = 0.35
+# Where neither can be compared, a respelling may change this share of a title's letters.
+MAX_RELATIVE_EDIT = 0.2
 
 _WORD = rf"\b(?:{'|'.join(VERSION_WORDS)})\b"
 _IN_BRACKETS = rf"[(\[](?=[^()\[\]]*{_WORD})[^()\[\]]*[)\]]"
 _AFTER_DASH = rf"\s[-–]\s(?=[^-–]*{_WORD})[^-–]*"
 _IN_QUOTES = rf',\s*"{_WORD}"'
 _VERSION_NOTE = f"{_IN_BRACKETS}|{_AFTER_DASH}|{_IN_QUOTES}"
+_BETWEEN_ARTISTS = r"[,;] | (?:&|and|with|x|/|feat\.?|ft\.?|featuring) "
 
 
 def _letters(text: Column) -> Column:
-    return F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")
+    """The letters and digits of a text, or all of it if it has none, like the name "!!!"."""
+    letters = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")
+    return F.when(letters != "", letters).otherwise(F.trim(text))
 
 
 def _sound_distance(a: str, b: str) -> Column:
     return F.sqrt(sum((F.col(a)[i] - F.col(b)[i]) ** 2 for i in range(len(UNIT_MEASURES))))
 
 
-def match_variants(history: DataFrame, track_features: DataFrame) -> DataFrame:
+def match_variants(
+    history: DataFrame, track_features: DataFrame, listings: DataFrame | None = None
+) -> DataFrame:
     """Every played track with its song, which goes by the id and title of its most played track.
 
+    ``listings`` adds tracks that nobody has played yet, with their measures.
     ``relation`` says how the track's title compares with the song's: ``lead``, ``same_title``,
     ``version`` or ``respelled``. ``sound_distance`` says how far apart the two tracks sound.
     """
-    titles = checkpoint(_titles(history))
-    sounds = sound_points(track_features).select("track_id", F.array(*UNIT_MEASURES).alias("sound"))
+    named = ["track_id", "track_name", "artists", "duration_ms"]
+    mentions = history.select(*named, F.lit(1).alias("plays"))
+    if listings is not None:
+        mentions = mentions.union(listings.select(*named, F.lit(0)))
+        # Without a time of lookup, a listing's measures yield to any that were looked up.
+        track_features = track_features.unionByName(listings, allowMissingColumns=True)
+    titles = checkpoint(_titles(mentions))
+    points = sound_points(track_features)
+    sounds = checkpoint(points.select("track_id", F.array(*UNIT_MEASURES).alias("sound")))
     songs = connected_components(_links(titles, sounds)).withColumnRenamed("node", "track_id")
     usual_titles = last_rows(
         titles, ["track_id"], ["plays", "track_name", "artists"], F.sum("plays").alias("total")
@@ -88,7 +91,7 @@ def match_variants(history: DataFrame, track_features: DataFrame) -> DataFrame:
         .when(F.col("core") == F.col("lead.core"), "version")
         .otherwise("respelled")
     )
-    return lookup(tracks, leads, ["component"], spread_by=["track_id"]).select(
+    return lookup(tracks, leads, ["component"]).select(
         "track_id",
         "track_name",
         "artists",
@@ -102,61 +105,77 @@ def match_variants(history: DataFrame, track_features: DataFrame) -> DataFrame:
     )
 
 
-def _titles(history: DataFrame) -> DataFrame:
+def _titles(mentions: DataFrame) -> DataFrame:
     """Each title and credit that a track has had, in the forms in which they are compared."""
     title = F.col("title")
     return (
-        history.groupBy("track_id", "track_name", "artists")
-        .agg(F.count("*").alias("plays"), F.round(F.max("duration_ms") / 1000).alias("seconds"))
+        mentions.groupBy("track_id", "track_name", "artists")
+        .agg(F.sum("plays").alias("plays"), F.max("duration_ms").cast("double").alias("length"))
         .withColumns({"title": folded("track_name"), "credit": folded("artists")})
         .withColumns(
             {
                 "title": _letters(title),
-                "core": _letters(F.regexp_replace(title, _VERSION_NOTE, "")),
-                "credit": F.transform(F.split("credit", ", "), _letters),
+                "core": _letters(F.regexp_replace(title, rf"(?!\A)(?:{_VERSION_NOTE})", "")),
+                "credit": F.transform(F.split("credit", _BETWEEN_ARTISTS), _letters),
             }
         )
     )
 
 
-def _match_keys(titles: DataFrame) -> DataFrame:
-    """Each title's keys. ``edit`` is 0 for the key of the title as it is spelled."""
+def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between tracks of one song. A blank title or credit links nothing."""
     core, credit = F.col("core"), F.col("credit")
     # Guests come and go behind a lead artist, and the same artists are credited in other orders.
     by_whom = F.array_distinct(F.array(credit[0], F.array_join(F.sort_array(credit), ",")))
     # Titles with other numbers are other songs, however similar their letters are.
-    numbers = F.regexp_replace(core, r"\P{N}+", "")
-    length = F.when(core.isin(*GENERIC_TITLES), F.col("seconds"))
-    named = titles.where((core != "") & (credit[0] != "")).withColumn("by_whom", F.explode(by_whom))
-    scoped = with_computed_once(named, scope=F.xxhash64("by_whom", numbers, length))
+    scope = F.xxhash64("by_whom", F.regexp_replace(core, r"\P{N}+", ""))
+    named = titles.where((core != "") & (credit[0] != "")).join(sounds, "track_id", "left")
+    scoped = named.withColumn("by_whom", F.explode(by_whom)).withColumn("scope", scope)
 
-    # Two spellings one edit apart become equal once at most one letter is left out of each.
-    def without_letter(place: Column) -> Column:
-        return F.xxhash64("scope", F.overlay(core, F.lit(""), place, 1))
+    popularity = F.when(F.isnotnull("sound"), F.struct("plays", "track_id"))
+    by_title = scoped.groupBy("scope", "core").agg(
+        F.min("track_id").alias("b"), F.max_by("sound", popularity).alias("usual_sound")
+    )
+    scoped = checkpoint(lookup(scoped, by_title, ["scope", "core"]))
+    equal = scoped.where(~core.isin(*GENERIC_TITLES)).select(F.col("track_id").alias("a"), "b")
+    return equal.union(_respellings(scoped))
+
+
+def _respellings(scoped: DataFrame) -> DataFrame:
+    """Pairs of neighbours in a line of similarly spelled tracks that are the same recording."""
+    is_telling = ~F.col("core").isin(*GENERIC_TITLES) & (F.length("core") * MAX_RELATIVE_EDIT >= 1)
+    is_version = F.col("title") != F.col("core")
+    flags = is_telling.alias("is_telling"), is_version.alias("is_version")
+    track = F.struct("track_id", "length", "sound", "usual_sound", *flags).alias("track")
+    spelled = scoped.select("scope", "plays", track, spelling_keys("core").alias("keys"))
+    keys = checkpoint(spelled).withColumn("key", F.explode("keys"))
+    keys = keys.select(F.xxhash64("scope", "key").alias("key"), "plays", "track")
+    shared = keys.groupBy("key").count().where("count > 1")
+
+    tone = sum(F.col("track.sound")[n] for n in range(len(UNIT_MEASURES)))
+    places = "track.length", tone, "plays"
+    lines = lookup(keys, shared, ["key"], "left_semi").select(
+        "key", "track", "track.track_id", F.posexplode(F.array(*places)).alias("line", "place")
+    )
+    previous = running_max(F.struct("place", "track"), BEFORE)
+    neighbours = with_running(lines, ["key", "line"], ["place", "track_id"], previous=previous)
+    return neighbours.where(_is_same_recording("track", "previous.track")).select(
+        "track_id", "previous.track.track_id"
+    )
 
-    # Leaving out the letter past the end keeps the title whole, so that key comes first.
-    whole = F.length(core) + 1
-    may_be_respelled = F.length(core).between(*RESPELLED_LENGTHS)
-    places = F.sequence(whole, F.when(may_be_respelled, 1).otherwise(whole))
-    spellings = F.posexplode(F.transform(places, without_letter)).alias("edit", "key")
-    return scoped.select("track_id", "plays", spellings)
 
+def _is_same_recording(a: str, b: str) -> Column:
+    """The best evidence that both tracks have decides, down to how little of the title changed.
 
-def _links(titles: DataFrame, sounds: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` from tracks to the most played track of each of their match keys."""
-    keys = checkpoint(_match_keys(titles))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    keys = checkpoint(lookup(keys, shared, ["key"], spread_by=["track_id"], how="left_semi"))
-
-    close = checkpoint(_to_most_played(keys))
-    anchored = lookup(close, sounds.toDF("b", "sound_b"), ["b"], spread_by=["a"])
-    respelled = anchored.join(sounds.toDF("a", "sound_a"), "a", "left")
-    sounds_alike = F.zeroifnull(_sound_distance("sound_a", "sound_b")) <= MAX_RESPELLED_DISTANCE
-    equal = _to_most_played(keys.where("edit = 0"))
-    return equal.union(respelled.where(sounds_alike).select("a", "b"))
-
-
-def _to_most_played(keys: DataFrame) -> DataFrame:
-    anchor = with_most("track_id", "plays").alias("b")
-    found = lookup(keys, keys.groupBy("key").agg(anchor), ["key"], spread_by=["track_id"])
-    return found.select(F.col("track_id").alias("a"), "b").where("a != b").distinct()
+    A track's ``usual_sound`` is that of the most played track with exactly its title.
+    """
+    one, other = F.col(a), F.col(b)
+    is_as_long = F.abs(one["length"] - other["length"]) <= SAME_LENGTH_MS
+    # A live take or an edit has a length of its own, which then says nothing against a link.
+    may_differ = one["is_version"] | other["is_version"]
+    return F.coalesce(
+        _sound_distance(f"{a}.sound", f"{b}.sound") <= SAME_SOUND_DISTANCE,
+        F.when(is_as_long | ~may_differ, is_as_long),
+        _sound_distance(f"{a}.usual_sound", f"{b}.usual_sound") <= SAME_SOUND_DISTANCE,
+        one["is_telling"] & other["is_telling"],
+    )

@@ -35,12 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first_leader = F.min_by("leader", "order").alias("component")
         merge = checkpoint(found.groupBy("node").agg(first_leader))
         merges.append(merge)
-        half_renamed = _renamed(edges, "a", merge, spread_by="b")
-        edges = _renamed(half_renamed, "b", merge, spread_by="a", probe=edges)
+        edges = _renamed(_renamed(edges, "a", merge), "b", merge)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        components = _renamed(merge, "component", components, spread_by="node")
+        components = _renamed(merge, "component", components)
     return components
 
 
@@ -73,11 +72,9 @@ def _lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return lowest
 
 
-def _renamed(
-    rows: DataFrame, column: str, names: DataFrame, spread_by: str, probe: DataFrame | None = None
-) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the values of a column by a two-column table of old and new names."""
-    found = lookup(rows, names.toDF(column, "_new"), [column], [spread_by], probe=probe)
+    found = lookup(rows, names.toDF(column, "_new"), [column])
     return found.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
@@ -89,7 +86,7 @@ def walk_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """
     edges = checkpoint(edges)
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    onward = lookup(edges, totals, ["node"], spread_by=["target"]).select(
+    onward = lookup(edges, totals, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     restarts = nodes.join(totals, "node", "left").select(

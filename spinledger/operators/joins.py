@@ -1,59 +1,85 @@
 """Joins that stay balanced when one track, listener or set of copies dominates a side."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.ordered import running_max, with_running
+from spinledger.session import shuffle_width
 
 # A key with more rows than this is split into parts of about this size.
 ROWS_PER_SALT = 20_000
-MAX_SALTS = 1024
 
 # Hot keys are spotted in one row per thousand. The rows that are joined are never sampled.
 PROBE_SHARE = 0.001
-MAX_HOT_KEYS = 64
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Into how many parts each of an input's hottest ``keys`` is split, by the hash of the key."""
+
+    keys: Sequence[str]
+    kinds: Sequence[str]
+    spread_by: Sequence[Column | str]
+    salts_by_hash: Mapping[int, int]
+
+    @classmethod
+    def of(cls, stored: DataFrame, keys: Sequence[str], *spread_by: Column | str) -> "HotKeys":
+        """Read the key columns of a stored input once. ``spread_by`` will tell its rows apart.
+
+        At most as many keys as there are shuffle partitions can each outgrow one of them, and no
+        key needs more parts than that.
+        """
+        width = shuffle_width(stored.sparkSession)
+        probed = stored.select(*keys).sample(PROBE_SHARE, seed=0)
+        salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias("salts")
+        hot = probed.groupBy(F.xxhash64(*keys)).agg(salts).where("salts > 1")
+        hottest = {key: min(n, width) for key, n in hot.orderBy(F.desc("salts")).take(width)}
+        return cls(keys, [kind for _, kind in probed.dtypes], spread_by, hottest)
+
+    def salts(self) -> Column:
+        """The number of parts for a row's key, rounded up to a power of two."""
+        # Equal numbers of different types hash differently, so all sides hash the same types.
+        typed = ", ".join(f"try_cast({key} AS {kind})" for key, kind in zip(self.keys, self.kinds))
+        by_power = defaultdict(list)
+        for key_hash, salts in self.salts_by_hash.items():
+            by_power[(salts - 1).bit_length()].append(f"{key_hash}L")
+        # Spark looks a value up in such a list by hashing, however long the list is.
+        cases = [
+            f"WHEN xxhash64({typed}) IN ({', '.join(hashes)}) THEN {2**power}"
+            for power, hashes in by_power.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
+
+    def salt(self) -> Column:
+        """The part that a row belongs to; 0 unless its key is hot."""
+        return F.pmod(F.hash(*self.spread_by), self.salts())
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
     how: str = "left",
-    probe: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    The hottest keys are salted by a hash of the ``spread_by`` columns, and only their rows in
-    ``table`` are copied. The salt also gives both sides a shuffle of their own, which adaptive
-    execution needs before it will split whatever is still too large; it never splits a join that
-    is fed directly by an aggregation. Whether to broadcast ``table`` is left to Spark's size check.
-
-    Finding the hot keys reads the key columns of ``rows`` once more. If that is costly, ``probe``
-    names cheaper rows in which the same keys are hot.
+    Adaptive execution splits a hot key over many tasks, but never in a join that is fed directly by
+    an aggregation or that feeds one. An extra join column gives both sides a shuffle of their own,
+    so that it always can. Keys that are known to be ``hot`` are salted beforehand, and only their
+    rows in ``table`` are copied. Whether to broadcast ``table`` is left to Spark's size check.
     """
-    salts_by_key = _salts_of_hot_keys(rows if probe is None else probe, keys)
-    if not salts_by_key:
-        return rows.join(table, list(keys), how)
-
-    entries = ", ".join(f"{key}L, {salts}" for key, salts in salts_by_key.items())
-    # Equal numbers of different types hash differently, so both sides hash the types of ``rows``.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    salts = F.coalesce(F.expr(f"map({entries})")[key_hash], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of salts for the hash of each of the hottest keys."""
-    probed = rows.select(*keys).sample(PROBE_SHARE, seed=0)
-    salts = F.ceil(F.count("*") / (ROWS_PER_SALT * PROBE_SHARE)).alias("salts")
-    hot = probed.groupBy(F.xxhash64(*keys)).agg(salts).where("salts > 1")
-    hottest = hot.orderBy(F.desc("salts")).take(MAX_HOT_KEYS)
-    return {key: min(count, MAX_SALTS) for key, count in hottest}
+    if hot and hot.salts_by_hash:
+        salt, every_salt = hot.salt(), F.explode(F.sequence(F.lit(0), hot.salts() - 1))
+    else:
+        # Equal for all rows that match, yet no constant that the optimiser could take away.
+        salt = every_salt = F.least(F.hash(keys[0]).bitwiseAND(1), F.lit(0))
+    salted = rows.withColumn("_salt", salt)
+    return salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
 def known_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

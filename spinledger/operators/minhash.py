@@ -43,9 +43,9 @@ def similar_sets(
     def owners(side: str) -> DataFrame:
         return sets.select(F.col("content").alias(f"content_{side}"), F.col("owner").alias(side))
 
-    halves = lookup(owners("a"), matches.union(identical), ["content_a"], ["a"], how="inner")
+    halves = lookup(owners("a"), matches.union(identical), ["content_a"], how="inner")
     return (
-        lookup(checkpoint(halves), owners("b"), ["content_b"], spread_by=["a"], how="inner")
+        lookup(checkpoint(halves), owners("b"), ["content_b"], how="inner")
         .where("content_a != content_b OR a < b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "similarity")
     )
@@ -93,7 +93,7 @@ def _candidates(sets: DataFrame, members: DataFrame, threshold: float) -> DataFr
     described = ["owner", "content", "size", "digest"]
     entries = sets.select(*described, F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    entries = checkpoint(lookup(entries, shared, ["bucket"], spread_by=["owner"], how="inner"))
+    entries = checkpoint(lookup(entries, shared, ["bucket"], how="inner"))
 
     buckets = entries.where(F.col("count") <= CROWDED).select("bucket", *described)
     crowded = entries.where(F.col("count") > CROWDED)
@@ -114,8 +114,8 @@ def _rare_elements(members: DataFrame, owners: DataFrame, threshold: float) -> D
     classes of similar frequency, so a set is never sorted, only its few classes.
     """
     classes = members.groupBy("element").agg(F.floor(4 * F.log2(F.count("*"))).alias("class"))
-    owned = checkpoint(lookup(members, owners, ["owner"], spread_by=["element"], how="inner"))
-    classed = lookup(owned, classes, ["element"], spread_by=["owner"])
+    owned = checkpoint(lookup(members, owners, ["owner"], how="inner"))
+    classed = lookup(owned, classes, ["element"])
     rarer = F.sum("count").over(Window.partitionBy("owner").orderBy("class").rowsBetween(*BEFORE))
     last_class = (
         classed.groupBy("owner", "size", "class")
@@ -125,7 +125,7 @@ def _rare_elements(members: DataFrame, owners: DataFrame, threshold: float) -> D
         .groupBy("owner")
         .agg(F.max("class").alias("last_class"))
     )
-    bounded = lookup(classed, last_class, ["owner"], spread_by=["element"], probe=owned)
+    bounded = lookup(classed, last_class, ["owner"])
     return bounded.where(F.col("class") <= F.col("last_class")).select("owner", "element")
 
 

@@ -2,19 +2,20 @@
 
 The points are sorted along several space-filling curves, each turned and shifted at random, and
 compared with those around them in each order (Liao, Lopez and Leutenegger, 2001). Close points that
-one curve tears apart stay together on another. The sort is cut into even ranges and every point
-costs the same, however densely the points are packed.
+one curve tears apart stay together on another. Every point costs the same, however densely the
+points are packed, and whom it is compared with depends only on its place along the curve.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.operators.ordered import with_global_rank
 from spinledger.sources.scratch import checkpoint
 
 CURVES = 8
@@ -24,8 +25,8 @@ BITS_PER_AXIS = 16
 RUN = 128
 MARGIN = 192
 
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 500_000
+# A task takes this many runs at a time, and borrows the margins from the stretches on both sides.
+RUNS_PER_STRETCH = 128
 
 
 def nearest_neighbours(points: DataFrame, count: int, curves: int = CURVES) -> DataFrame:
@@ -34,20 +35,24 @@ def nearest_neighbours(points: DataFrame, count: int, curves: int = CURVES) -> D
     Returns ``id``, ``rank``, ``neighbour`` and their true Euclidean ``distance``.
     """
     points = checkpoint(points.select("id", "point"))
-    rows = points.count() * curves
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), ceil(rows / MAX_ROWS_PER_TASK))
+    size = max(points.count(), 1)
+    margin, length = max(MARGIN, count), RUN * RUNS_PER_STRETCH
+    on_curves = points.mapInArrow(
+        partial(_on_curves, curves), "id string, point array<double>, curve bigint, key binary"
+    )
+    place = F.col("place")
+    ends = F.greatest(place - margin, F.lit(0)), F.least(place + margin, F.lit(size - 1))
+
+    def search(key: tuple, stretch: pa.Table) -> pa.Table:
+        first = key[1].as_py() * length
+        return _nearby(stretch, range(first, min(first + length, size)), count, margin)
 
     found = (
-        points.mapInArrow(
-            partial(_on_curves, curves), "id string, point array<double>, curve bigint, key binary"
-        )
-        .repartitionByRange(tasks, "curve", "key", "id")
-        .sortWithinPartitions("curve", "key", "id")
-        .mapInArrow(
-            partial(_nearby, count),
-            "id string, found array<struct<distance: double, neighbour: string>>",
-        )
+        with_global_rank(checkpoint(on_curves), ["curve", "key", "id"])
+        .select("id", "point", "curve", ((F.col("rank") - 1) % size).alias("place"))
+        .withColumn("stretch", F.explode(F.sequence(*[F.floor(end / length) for end in ends])))
+        .groupBy("curve", "stretch")
+        .applyInArrow(search, "id string, found array<struct<distance: double, neighbour: string>>")
     )
     # Each id has one short list per curve.
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, count)
@@ -82,20 +87,16 @@ def _z_order(points: np.ndarray, random: np.random.Generator) -> pa.Array:
     return pa.array(map(bytes, packed), pa.binary())
 
 
-def _nearby(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, starts, sizes = np.unique(batch["curve"], return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes):
-            if size > 1:
-                yield _nearby_on_curve(batch.slice(start, size), min(count, size - 1))
-
+def _nearby(stretch: pa.Table, own_places: range, count: int, margin: int) -> pa.Table:
+    """The nearest points for those of a stretch's rows that are not merely borrowed."""
+    (batch,) = stretch.sort_by("place").combine_chunks().to_batches()
+    points, count = _coordinates(batch), min(count, batch.num_rows - 1)
+    first = own_places.start - batch["place"][0].as_py()
+    own = slice(first, first + len(own_places))
 
-def _nearby_on_curve(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    points = _coordinates(batch)
     squares = (points**2).sum(axis=1)
-    margin = max(MARGIN, count)
     nearest = np.empty((len(points), count), np.int64)
-    for start in range(0, len(points), RUN):
+    for start in range(own.start, own.stop, RUN):
         run = slice(start, start + RUN)
         around = slice(max(start - margin, 0), run.stop + margin)
         # Squared distances, less a term that is the same along each row.
@@ -103,9 +104,10 @@ def _nearby_on_curve(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
         np.fill_diagonal(spread[:, start - around.start :], np.inf)
         nearest[run] = around.start + np.argpartition(spread, count - 1, axis=1)[:, :count]
 
-    distances = np.linalg.norm(points[nearest] - points[:, None, :], axis=2)
+    nearest = nearest[own]
+    distances = np.linalg.norm(points[nearest] - points[own, None, :], axis=2)
     pairs = pa.StructArray.from_arrays(
         [distances.ravel(), batch["id"].take(nearest.ravel())], ["distance", "neighbour"]
     )
-    offsets = np.arange(0, nearest.size + 1, count, dtype=np.int32)
-    return pa.record_batch({"id": batch["id"], "found": pa.ListArray.from_arrays(offsets, pairs)})
+    offsets = np.arange(len(nearest) + 1, dtype=np.int32) * count
+    return pa.table({"id": batch["id"][own], "found": pa.ListArray.from_arrays(offsets, pairs)})

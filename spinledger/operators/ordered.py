@@ -13,12 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spinledger.functions.basics import any_of
-from spinledger.functions.instants import micros, micros_between, shifted, time_slot
+from spinledger.functions.basics import any_of, packed
+from spinledger.functions.instants import micros, micros_between, time_slot
 from spinledger.sources.scratch import checkpoint
 
-BLOCK_WIDTH = timedelta(hours=3)
-
 Frame = tuple[int, int]
 SO_FAR: Frame = (Window.unboundedPreceding, Window.currentRow)
 BEFORE: Frame = (Window.unboundedPreceding, -1)
@@ -123,21 +121,12 @@ def with_following(
 ) -> DataFrame:
     """Add the struct ``following``: the ``order`` columns of the key's next row within ``reach``.
 
-    ``order`` starts with a timestamp, by which each key is cut into blocks. Rows near the start of
-    a block are lent to the block before, so one shuffle is enough.
+    ``order`` starts with a timestamp and is unique within a key. However many rows share a key or
+    an instant, they are cut into even ranges, and each range lends its first row to the one before.
     """
-    time = order[0]
-    own_block = time_slot(time, BLOCK_WIDTH)
-    blocks = F.sequence(time_slot(shifted(time, -reach), BLOCK_WIDTH), own_block)
-    window = Window.partitionBy(*keys, "_block").orderBy(*order)
-    is_near = micros_between(time, f"_next_{time}") <= micros(reach)
-    following = F.struct(*[F.when(is_near, F.col(f"_next_{name}")).alias(name) for name in order])
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns({f"_next_{name}": F.lead(name).over(window) for name in order})
-        .where(F.col("_block") == own_block)
-        .select(*rows.columns, following.alias("following"))
-    )
+    ahead = with_running(rows, keys, order, following=running_min(packed(order), AFTER))
+    is_near = micros_between(order[0], f"following.{order[0]}") <= micros(reach)
+    return ahead.withColumn("following", F.when(is_near, F.col("following")))
 
 
 def session_slots(

@@ -1,18 +1,18 @@
 """Exact best partners by co-occurrence, without a row for every pair in a basket.
 
-Items are hashed into blocks, which cuts the item-by-item matrix into tiles. A basket reaches a tile
-as two lists, its items in the tile's two blocks. One task counts a tile in memory and passes on
-only each item's best partners, so a basket of any length is shared among all tasks.
+Items are hashed into blocks. A basket's list travels once to each block that owns one of its items,
+where one task counts in strips and passes on only each item's best partners. So a basket of n items
+makes about n rows, however many blocks there are. A block that a hot item overloads is split by
+partner into as many tiles as its measured load needs, and a very long list travels in segments.
 """
 
 from collections.abc import Iterator, Sequence
-from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import lookup
@@ -24,17 +24,24 @@ ITEMS_PER_TILE = 2_000_000
 COUNTS_PER_TILE = 200_000_000
 COUNTS_PER_STRIP = 50_000
 
+ITEMS_PER_SEGMENT = 4096
+
 # Beyond this many tiles, each task works through several.
 MAX_TASKS = 100_000
 
 
 def best_partners(
-    contents: DataFrame, basket: Sequence[str], count: int, min_shared: int
+    contents: DataFrame,
+    basket: Sequence[str],
+    count: int,
+    min_shared: int,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Each text ``item``'s ``count`` best partners by the Jaccard similarity of their baskets.
 
     Returns ``item``, ``partner``, ``shared``, ``similarity`` and ``rank``. Pairs that share fewer
-    than ``min_shared`` baskets do not count, and ties go to the smaller partner.
+    than ``min_shared`` baskets do not count, and ties go to the smaller partner. The number of
+    ``blocks`` follows from the data unless it is given, and has no effect on the result.
     """
     contents = checkpoint(contents.select(*basket, "item").distinct())
     frequent = (
@@ -42,52 +49,78 @@ def best_partners(
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_shared)
     )
-    blocks = _block_count(contents, basket)
-    slices = (
-        lookup(contents, frequent, ["item"], spread_by=basket, how="inner")
-        .groupBy(*basket, F.pmod(F.xxhash64("item"), F.lit(blocks)))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))))
+    lengths = checkpoint(contents.groupBy(*basket).agg(F.count("*").alias("length")))
+    members = lookup(lookup(contents, frequent, ["item"], "inner"), lengths, basket)
+    lists, tiles = lists_for_tiles(checkpoint(members), basket, blocks or _block_count(lengths))
+
+    def best_in_tile(table: pa.Table) -> pa.Table:
+        own, partners = _Side.of(table["own"]), _Side.of(table["partners"])
+        # An item meets itself too, which takes up one of its places for now.
+        return _best(own, partners, table["count"].to_numpy(), count + 1, min_shared)
+
+    candidates = (
+        # A tile's work far exceeds its bytes, so the tasks must not be sized by bytes.
+        lists.repartition(min(tiles, MAX_TASKS), "block", "part")
+        .groupBy("block", "part")
+        .applyInArrow(best_in_tile, "item string, partner string, shared bigint, similarity double")
     )
-    tasks = min(blocks * (blocks + 1) // 2, MAX_TASKS)
-    tile = ["row_block", "column_block", "task"]
-    tiles = (
-        slices.toDF(*basket, "row_block", "rows")
-        .join(slices.toDF(*basket, "column_block", "columns"), list(basket))
-        .where("row_block <= column_block")
-        .withColumn("tile", F.expr("column_block * (column_block + 1) div 2 + row_block"))
-        .withColumn("task", (F.col("tile") % tasks).cast("int"))
+    others = candidates.where("item != partner")
+    return top_rows(others, ["item"], [F.desc("similarity"), "partner"], count)
+
+
+def lists_for_tiles(
+    members: DataFrame, basket: Sequence[str], blocks: int
+) -> tuple[DataFrame, int]:
+    """What each tile gets of each basket, its ``own`` items and ``partners``; and the tile count.
+
+    ``members`` has each basket's ``item``s with their number of ``baskets`` and its ``length``.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("item", "baskets")))
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    owners = checkpoint(members.groupBy(*basket, "length", block).agg(listed.alias("own")))
+    work = F.col("length").cast("double") * F.size("own")
+    load = F.greatest(F.sum("length") / ITEMS_PER_TILE, F.sum(work) / COUNTS_PER_TILE)
+    parts = checkpoint(owners.groupBy("block").agg(F.ceil(load).alias("parts")))
+
+    segments = F.ceil(F.col("length") / ITEMS_PER_SEGMENT)
+    segment = F.pmod(F.hash("item"), segments).alias("segment")
+    lists = members.groupBy(*basket, segment).agg(listed.alias("partners"))
+    asking = lookup(owners, parts, ["block"]).withColumn(
+        "segment", F.explode(F.sequence(F.lit(0), segments - 1))
+    )
+
+    def part_of(partner: Column) -> Column:
+        return F.pmod(F.xxhash64("block", partner["item"]), "parts")
+
+    sent = (
+        asking.join(lists, [*basket, "segment"])
+        .withColumn("part", F.explode(F.array_distinct(F.transform("partners", part_of))))
+        .withColumn("partners", F.filter("partners", lambda one: part_of(one) == F.col("part")))
         # Hot items put the same short lists into many baskets. They travel once, with a count.
-        .groupBy(*tile, "rows", "columns")
+        .groupBy("block", "part", "own", "partners")
         .count()
-        # A tile's work far exceeds its bytes, so the tasks must not be sized by bytes.
-        .repartitionById(tasks, "task")
     )
+    return sent, parts.agg(F.sum("parts")).first()[0] or 1
 
-    def best_in_tile(key: tuple, table: pa.Table) -> pa.Table:
-        rows, columns = _Side.of(table["rows"]), _Side.of(table["columns"])
-        views = [(rows, rows)] if key[0] == key[1] else [(rows, columns), (columns, rows)]
-        weights = table["count"].to_numpy()
-        return pa.concat_tables([_best(*view, weights, count, min_shared) for view in views])
 
-    candidates = tiles.groupBy(*tile).applyInArrow(
-        best_in_tile, "item string, partner string, shared bigint, similarity double"
-    )
-    others = candidates.where("item != partner")
-    return top_rows(others, ["item"], [F.desc("similarity"), "partner"], count)
+def _block_count(lengths: DataFrame) -> int:
+    """Enough blocks for every core to get one, and for the average one to fill half a tile."""
+    length = F.col("length").cast("double")
+    by_magnitude = lengths.groupBy(F.ceil(F.log2(length))).agg(F.sum(length), F.sum(length**2))
+    totals = [(items, pairs) for _, items, pairs in by_magnitude.collect()]
 
+    def tiles_needed(blocks: int) -> float:
+        received = sum(min(pairs, blocks * items) for items, pairs in totals)
+        return max(received / ITEMS_PER_TILE, sum(pairs for _, pairs in totals) / COUNTS_PER_TILE)
 
-def _block_count(contents: DataFrame, basket: Sequence[str]) -> int:
-    """Enough blocks for every tile to fit its budgets and for every core to get a tile."""
-    size = F.col("count").cast("double")
-    sizes = contents.groupBy(*basket).count()
-    items, pairs = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(size * size))).first()
-    for_memory = min(2 * items / ITEMS_PER_TILE, sqrt(2 * pairs / ITEMS_PER_TILE))
-    for_cores = sqrt(3 * contents.sparkSession.sparkContext.defaultParallelism)
-    return ceil(max(for_memory, sqrt(pairs / COUNTS_PER_TILE), for_cores))
+    blocks = lengths.sparkSession.sparkContext.defaultParallelism
+    while 2 * tiles_needed(blocks) > blocks:
+        blocks *= 2
+    return blocks
 
 
 class _Side(NamedTuple):
-    """One block's lists in a tile, laid end to end as indexes into its sorted ``items``."""
+    """One column of lists in a tile, laid end to end as indexes into its sorted ``items``."""
 
     items: pa.Array
     baskets: np.ndarray
@@ -140,8 +173,7 @@ def _best(own: _Side, other: _Side, weights: np.ndarray, count: int, min_shared:
         pairs, shared = pairs[lasts[frequent]], shared[frequent]
         items, partners = pairs >> partner_bits, pairs & (2**partner_bits - 1)
         similarity = shared / (own.baskets[items] + other.baskets[partners] - shared)
-        # On the diagonal an item meets itself too, which takes up one of its places for now.
-        best = _highest(items, similarity, count + (own is other))
+        best = _highest(items, similarity, count)
         found.append((items[best], partners[best], shared[best], similarity[best]))
 
     items, partners, shared, similarity = map(np.concatenate, zip(*found))

@@ -46,7 +46,7 @@ def values_at_places(
 
     in_bucket = Window.partitionBy(*keys, "_name").orderBy(value).rowsBetween(*SO_FAR)
     reached = (
-        lookup(bucketed, checkpoint(targets), [*keys, "_bucket"], spread_by=[value], how="inner")
+        lookup(bucketed, checkpoint(targets), [*keys, "_bucket"], how="inner")
         .groupBy(*keys, "_name", "_place", value)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_reached", F.sum("_copies").over(in_bucket))

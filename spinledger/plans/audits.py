@@ -122,3 +122,15 @@ def loaded_files(history: DataFrame) -> DataFrame:
             F.max("played_at").alias("last_played_at"),
         )
     )
+
+
+def with_load_totals(summary: DataFrame, stored: DataFrame) -> DataFrame:
+    """A summary with what all loads have added to a stored history: for each track, and overall."""
+    added = stored.where(F.col("load_id").isNotNull())
+    by_track = added.groupBy("track_id").agg(F.count("*").alias("plays_added"))
+    totals = {
+        "batches_loaded": added.agg(F.count_distinct("batch_id")).scalar(),
+        "rows_loaded": added.agg(F.count("*")).scalar(),
+        "history_rows": stored.agg(F.count("*")).scalar(),
+    }
+    return summary.join(by_track, "track_id", "left").fillna(0, ["plays_added"]).withColumns(totals)

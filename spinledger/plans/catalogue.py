@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.unicode_text import canonical
+from spinledger.operators.cliques import neighbour_counts
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import lookup
 from spinledger.operators.ordered import (
@@ -58,10 +59,10 @@ def song_totals(history: DataFrame) -> DataFrame:
         F.count("*").alias("releases"),
         F.sum("times_played").alias("times_played"),
     )
-    song_of = lookup(tracks.drop("times_played"), songs, TITLE_COLUMNS, spread_by=["track_id"])
+    song_of = lookup(tracks.drop("times_played"), songs, TITLE_COLUMNS)
     heard = history.select("track_id", "user_id").distinct()
     return (
-        lookup(heard, song_of.drop(*TITLE_COLUMNS), ["track_id"], ["user_id"], probe=history)
+        lookup(heard, song_of.drop(*TITLE_COLUMNS), ["track_id"])
         .groupBy("lead_track_id", "releases", "times_played")
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
@@ -76,42 +77,14 @@ def collaboration_groups(responses: DataFrame) -> DataFrame:
     stars = credits.select(F.get("names", 0).alias("a"), F.explode("names").alias("b"))
     components = connected_components(stars).withColumnRenamed("node", "artist")
     artists = checkpoint(
-        _collaborator_counts(credits)
+        neighbour_counts(credits.toDF("members"))
+        .toDF("artist", "collaborators")
         .join(components, "artist", "left")
         .withColumn("component", F.coalesce("component", "artist"))
     )
     groups = artists.groupBy("component").agg(
         F.min("artist").alias("group_name"), F.count("*").alias("group_size")
     )
-    return lookup(artists, groups, ["component"], spread_by=["artist"]).select(
+    return lookup(artists, groups, ["component"]).select(
         "artist", "group_name", "group_size", "collaborators"
     )
-
-
-def _collaborator_counts(credits: DataFrame) -> DataFrame:
-    """Per artist, the number of others who share one of the distinct ``credits`` with them.
-
-    An artist's longest credit counts by its length alone. Only the names on their other credits
-    are looked at, so a compilation with thousands of artists is not expanded into pairs.
-    """
-    members = credits.select(
-        F.md5(F.to_json("names")).alias("credit"), F.size("names").alias("length"), "names"
-    ).select("credit", "length", F.explode("names").alias("artist"))
-    longest = members.groupBy("artist").agg(
-        F.max_by("credit", F.struct("length", "credit")).alias("longest"),
-        (F.max("length") - 1).alias("on_longest"),
-    )
-    others = members.select("credit", F.col("artist").alias("other"))
-    elsewhere = (
-        lookup(members, longest, ["artist"], spread_by=["credit"])
-        .where(F.col("credit") != F.col("longest"))
-        .join(others, "credit")
-        .select("artist", "longest", "other")
-        .distinct()
-        .join(others.withColumnRenamed("credit", "longest"), ["longest", "other"], "left_anti")
-        .groupBy("artist")
-        .count()
-    )
-    return longest.join(elsewhere, "artist", "left").select(
-        "artist", (F.col("on_longest") + F.zeroifnull("count")).alias("collaborators")
-    )

@@ -1,6 +1,6 @@
 """Charts of the most played tracks and artists. Every history row counts, repeats included."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
 from itertools import chain
 from zoneinfo import ZoneInfo
@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.basics import falls_on
+from spinledger.functions.days import falls_on
 from spinledger.functions.instants import PACIFIC, local_week, utc_date
 from spinledger.operators.ordered import SO_FAR, with_global_rank
 from spinledger.operators.picking import first_rows, leading_rows, top_rows
@@ -94,19 +94,35 @@ def top_tracks(history: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     first plays then let a second scan skip nearly all files, so no titles are sorted or shuffled.
     A ``play_day`` column is taken to be the UTC date that the stored history is partitioned by.
     """
-    first_play = F.unix_micros(F.min("played_at")).alias("first_play")
+    totals = history.groupBy("track_id").agg(
+        F.count("*").alias("times_played"), F.min("played_at").alias("first_played_at")
+    )
+
+    def plays_on(days: set[int]) -> DataFrame:
+        is_partitioned = "play_day" in history.columns
+        return history.where(falls_on("play_day", days)) if is_partitioned else history
+
+    return describe_leaders(totals, plays_on, size)
+
+
+def describe_leaders(
+    totals: DataFrame, plays_on: Callable[[set[int]], DataFrame], size: int = CHART_SIZE
+) -> DataFrame:
+    """The summary from every track's ``times_played`` and ``first_played_at``.
+
+    ``plays_on`` gives the history rows of at least the UTC days that it is asked for.
+    """
+    first_day = F.unix_date(utc_date("first_played_at"))
     winners = (
-        history.groupBy("track_id")
-        .agg(F.count("*").alias("times_played"), first_play)
-        .orderBy(*chart_order())
+        totals.orderBy(*chart_order())
         .limit(size)
-        .withColumn("first_day", utc_date(F.timestamp_micros("first_play")))
+        .withColumns({"first_play": F.unix_micros("first_played_at"), "first_day": first_day})
+        .drop("first_played_at")
         .collect()
     )
     moments = [F.timestamp_micros(F.lit(winner.first_play)) for winner in winners]
-    candidates = history.where(F.col("played_at").isin(moments))
-    if "play_day" in history.columns:
-        candidates = candidates.where(falls_on("play_day", {row.first_day for row in winners}))
+    days = {winner.first_day for winner in winners}
+    candidates = plays_on(days).where(F.col("played_at").isin(moments))
 
     counts = {winner.track_id: winner.times_played for winner in winners}
     times_played = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, bigint>")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import known_keys, lookup
+from spinledger.operators.joins import known_keys, lookup, unseen
 from spinledger.operators.ordered import BEFORE, running_max, with_running
 from spinledger.operators.picking import top_rows
 from spinledger.plans import plays as play_plans
@@ -31,14 +31,8 @@ def _is_after_cursor() -> Column:
     return F.unix_millis("played_at") > F.col("cursor_ms")
 
 
-def _with_cursor(
-    rows: DataFrame,
-    history: DataFrame,
-    spread_by: str,
-    default_ms: int,
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    found = lookup(rows, latest_plays(history), ["user_id"], [spread_by], probe=probe)
+def _with_cursor(rows: DataFrame, history: DataFrame, default_ms: int) -> DataFrame:
+    found = lookup(rows, latest_plays(history), ["user_id"])
     return found.withColumn("cursor_ms", _cursor(default_ms)).drop("latest_played_at")
 
 
@@ -56,13 +50,13 @@ def after_cursor(
     plays: DataFrame, history: DataFrame, default_ms: int = DEFAULT_CURSOR_MS
 ) -> DataFrame:
     """The plays that lie strictly after their listener's cursor, in whole milliseconds."""
-    compared = _with_cursor(plays, history, "played_at", default_ms)
+    compared = _with_cursor(plays, history, default_ms)
     return compared.where(_is_after_cursor()).select(*plays.columns)
 
 
 def with_lateness(plays: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``is_late``: whether ``history`` has a play of the listener that is at least as new."""
-    found = lookup(plays, latest_plays(history), ["user_id"], ["played_at"])
+    found = lookup(plays, latest_plays(history), ["user_id"])
     is_late = F.coalesce(F.col("played_at") <= F.col("latest_played_at"), F.lit(False))
     return found.select(*plays.columns, is_late.alias("is_late"))
 
@@ -100,7 +94,7 @@ def _runs(responses: DataFrame, history: DataFrame, default_ms: int) -> DataFram
     )
     fetched = running_max(F.array_max("times"), BEFORE)
     runs = with_running(polls, ["user_id"], POLL_ORDER, fetched_ms=fetched)
-    found = _with_cursor(runs, history, "batch_id", default_ms, probe=responses)
+    found = _with_cursor(runs, history, default_ms)
     return found.withColumn("cursor_before_ms", F.greatest("cursor_ms", "fetched_ms"))
 
 
@@ -130,9 +124,10 @@ def full_pages(
     """The polls that filled a whole page, with the time that the page may have cut off.
 
     A poll asks for one page only. ``uncovered_ms`` runs from the cursor to the oldest play of the
-    page, and is 0 if the page reaches back to the cursor.
+    page. It is 0 if the page reaches back to the cursor, and null if no item of it is valid.
     """
     oldest = F.array_min("times")
+    uncovered = oldest - F.least(oldest, "cursor_before_ms")
     full = _runs(responses, history, default_ms).where(F.col("item_count") >= page_size)
     return full.select(
         "batch_id",
@@ -141,7 +136,7 @@ def full_pages(
         "item_count",
         "cursor_before_ms",
         oldest.alias("oldest_play_ms"),
-        F.greatest(oldest - F.col("cursor_before_ms"), F.lit(0)).alias("uncovered_ms"),
+        uncovered.alias("uncovered_ms"),
     )
 
 
@@ -151,7 +146,7 @@ def reconcile(
     """Per listener, the fetched plays that are loaded, pending, or lost behind the cursor."""
     fetched = checkpoint(play_plans.distinct_plays(play_plans.fetched_plays(responses)))
     stored = known_keys(fetched, history, PLAY_IDENTITY).withColumn("stored", F.lit(True))
-    with_cursor = _with_cursor(fetched, history, "played_at", default_ms)
+    with_cursor = _with_cursor(fetched, history, default_ms)
     compared = with_cursor.join(stored, list(PLAY_IDENTITY), "left")
     is_loaded = F.col("stored").isNotNull()
     is_lost = ~is_loaded & ~_is_after_cursor()
@@ -162,3 +157,34 @@ def reconcile(
         F.count_if(is_lost).alias("lost"),
         F.min(F.when(is_lost, F.col("played_at"))).alias("oldest_lost_at"),
     )
+
+
+def rollback_effects(
+    history: DataFrame, is_removed: Column, default_ms: int = DEFAULT_CURSOR_MS
+) -> DataFrame:
+    """Per listener, what removing some rows does to their history and their cursor.
+
+    A play is gone if none of its rows stays. It is refetchable if it lies after the new cursor, so
+    that polling will ask for it again, and stranded otherwise.
+    """
+
+    def cursor(played_at: Column) -> Column:
+        return F.coalesce(F.unix_millis(F.max(played_at)), F.lit(default_ms))
+
+    listeners = history.groupBy("user_id").agg(
+        F.count_if(~is_removed).alias("rows_kept"),
+        F.count_if(is_removed).alias("rows_removed"),
+        cursor(F.col("played_at")).alias("cursor_before_ms"),
+        cursor(F.when(~is_removed, F.col("played_at"))).alias("cursor_after_ms"),
+    )
+    listeners = checkpoint(listeners)
+    touched = checkpoint(play_plans.distinct_plays(history.where(is_removed)))
+    gone = unseen(touched, history.where(~is_removed), PLAY_IDENTITY)
+    is_refetchable = F.unix_millis("played_at") > F.col("cursor_after_ms")
+    fates = {"refetchable_plays": is_refetchable, "stranded_plays": ~is_refetchable}
+    counted = (
+        lookup(gone, listeners, ["user_id"])
+        .groupBy("user_id")
+        .agg(*[F.count_if(applies).alias(fate) for fate, applies in fates.items()])
+    )
+    return listeners.join(counted, "user_id", "left").fillna(0, list(fates))

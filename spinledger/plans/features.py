@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.instants import micros, micros_between, utc_date
 from spinledger.functions.measures import has_measures
-from spinledger.operators.joins import as_of, lookup
+from spinledger.operators.joins import HotKeys, as_of, lookup
 from spinledger.operators.ordered import with_global_rank
 from spinledger.operators.picking import last_rows
 from spinledger.plans.charts import chart_order, play_counts
@@ -61,9 +61,12 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def last_fetched(responses: DataFrame) -> DataFrame:
-    """Each track's measures from the last response that mentions it."""
-    last = last_rows(fetched_features(responses).drop("batch_id"), ["track_id"], ELEMENT_ORDER)
+def last_fetched(responses: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each track's measures from the last response that mentions it, or those of some tracks."""
+    elements = fetched_features(responses).drop("batch_id")
+    if among is not None:
+        elements = lookup(elements, among.select("track_id").distinct(), ["track_id"], "left_semi")
+    last = last_rows(elements, ["track_id"], ELEMENT_ORDER)
     return last.select("track_id", "fetched_at", *MEASURES)
 
 
@@ -78,13 +81,14 @@ def newest_measured(track_features: DataFrame) -> DataFrame:
     return newest(track_features.where(has_measures()))
 
 
-def enrich(plays: DataFrame, features: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Add the measures from one row per track. Plays of unknown tracks stay, with nulls.
+def hot_tracks(stored_plays: DataFrame) -> HotKeys:
+    """The most played tracks among stored plays, to be salted wherever these are enriched."""
+    return HotKeys.of(stored_plays, ["track_id"], "user_id", "played_at")
 
-    ``probe`` is where to look for hot tracks if ``plays`` is costly to compute; see ``lookup``.
-    """
-    measures = features.select("track_id", *MEASURES)
-    return lookup(plays, measures, ["track_id"], ["user_id", "played_at"], probe=probe)
+
+def enrich(plays: DataFrame, features: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the measures from one row per track. Plays of unknown tracks stay, with nulls."""
+    return lookup(plays, features.select("track_id", *MEASURES), ["track_id"], hot=hot)
 
 
 def features_of_fetched(responses: DataFrame, track_features: DataFrame) -> DataFrame:
@@ -116,12 +120,12 @@ def pair_with_own_batch(
     match = ["batch_id", "track_id"]
     polls = plays.select("batch_id", F.col("fetched_at").alias("polled_at")).distinct()
     timely = (
-        lookup(elements, polls, ["batch_id"], spread_by=["response_id"], how="inner")
+        lookup(elements, polls, ["batch_id"], how="inner")
         .where(micros_between("polled_at", "fetched_at").between(0, micros(wait)))
         .select(*match, *ELEMENT_ORDER, *MEASURES)
     )
     last = last_rows(timely, match, ELEMENT_ORDER).select(*match, "response_id", *MEASURES)
-    items = plays.select(*ITEM_KEY, "track_id", "played_at", "fetched_at").distinct()
+    items = plays.select(*ITEM_KEY, "user_id", "track_id", "played_at", "fetched_at").distinct()
     return items.join(last, match, "left")
 
 

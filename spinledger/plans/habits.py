@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.instants import PACIFIC, local_date, local_hour, local_text, local_week
 from spinledger.functions.measures import finite
-from spinledger.operators.joins import lookup
+from spinledger.operators.joins import HotKeys, lookup
 from spinledger.operators.ordered import SO_FAR
 from spinledger.operators.picking import first_rows, top_rows, with_most
 from spinledger.operators.shaping import row_per_name
@@ -18,13 +18,23 @@ from spinledger.plans.plays import LOAD_ORDER, PLAY_IDENTITY
 
 FEED_LENGTH = 50
 
+# IANA names that the JVM leaves out, and the zones that they stand for.
+ZONE_ALIASES = {"ROC": "Asia/Taipei", "Factory": "UTC"}
+
 
 def recent_plays(history: DataFrame, length: int = FEED_LENGTH, zone: str = PACIFIC) -> DataFrame:
-    """Each listener's latest distinct plays, newest first, with their local time."""
-    shown = ["track_name", "artists", "track_duration"]
-    rows = history.select(*PLAY_IDENTITY, *LOAD_ORDER, *shown)
-    plays = first_rows(rows, PLAY_IDENTITY, LOAD_ORDER)
-    latest = top_rows(plays, ["user_id"], [F.desc("played_at"), "track_id"], length, "place")
+    """Each listener's latest distinct plays, newest first, with their local time.
+
+    Map tasks pass on only their own latest plays, and copies are removed afterwards. The rows of a
+    very active listener are dealt over several tasks first, since they may all be copies.
+    """
+    shown, order = ["track_name", "artists", "track_duration"], [F.desc("played_at"), "track_id"]
+    salt = HotKeys.of(history, ["user_id"], F.spark_partition_id()).salt()
+    rows = history.select(*PLAY_IDENTITY, *LOAD_ORDER, *shown, salt.alias("salt"))
+    place = F.dense_rank().over(Window.partitionBy("user_id", "salt").orderBy(*order))
+    contenders = rows.withColumn("place", place).where(F.col("place") <= length)
+    plays = first_rows(contenders.drop("salt", "place"), PLAY_IDENTITY, LOAD_ORDER)
+    latest = top_rows(plays, ["user_id"], order, length, "place")
     played = local_text("played_at", zone).alias("played_pacific")
     return latest.select("user_id", "place", "track_id", played, *shown)
 
@@ -110,12 +120,10 @@ def _is_zone_name(spark: SparkSession, column: str) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(repr, names))})")
 
 
-def with_home_zone(
-    rows: DataFrame, listeners: DataFrame, spread_by: str, default_zone: str = PACIFIC
-) -> DataFrame:
+def with_home_zone(rows: DataFrame, listeners: DataFrame, default_zone: str = PACIFIC) -> DataFrame:
     """Add each listener's ``time_zone``; it is the default unless ``has_time_zone`` holds."""
-    zones = listeners.where(_is_zone_name(listeners.sparkSession, "time_zone"))
-    found = lookup(rows, zones.select("user_id", "time_zone"), ["user_id"], [spread_by])
+    zones = listeners.select("user_id", "time_zone").replace(ZONE_ALIASES, subset=["time_zone"])
+    found = lookup(rows, zones.where(_is_zone_name(rows.sparkSession, "time_zone")), ["user_id"])
     marked = found.withColumn("has_time_zone", F.col("time_zone").isNotNull())
     return marked.fillna(default_zone, ["time_zone"])
 
@@ -126,7 +134,7 @@ def listening_clock(
     """Plays, listeners and energy per weekday (1 is Monday) and hour on the listeners' clocks."""
     zone = F.col("time_zone")
     return (
-        with_home_zone(history, listeners, "played_at", default_zone)
+        with_home_zone(history, listeners, default_zone)
         .groupBy(
             (F.weekday(local_date("played_at", zone)) + 1).alias("weekday"),
             local_hour("played_at", zone).alias("hour"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.instants import micros_between, time_slot
-from spinledger.operators.joins import lookup
+from spinledger.operators.joins import HotKeys, lookup
 from spinledger.operators.ordered import session_slots, with_following
 from spinledger.plans.plays import PLAY_IDENTITY, distinct_plays
 from spinledger.sources.scratch import checkpoint
@@ -21,9 +21,10 @@ def sessions(history: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each listener's numbered sessions, with their first and last play and their size."""
     plays = distinct_plays(history)
     slots = session_slots(plays, ["user_id"], "played_at", "played_at", gap)
-    numbered = plays.withColumn("slot", time_slot("played_at", gap)).join(
-        slots.select("user_id", "slot", "session_no"), ["user_id", "slot"]
-    )
+    slot, own_slot = ["user_id", "slot"], time_slot("played_at", gap)
+    crowded = HotKeys.of(history.withColumn("slot", own_slot), slot, *PLAY_ORDER)
+    slotted = plays.withColumn("slot", own_slot)
+    numbered = lookup(slotted, slots.select(*slot, "session_no"), slot, "inner", crowded)
     tracks = numbered.groupBy("user_id", "session_no", "track_id").agg(
         F.min("played_at").alias("earliest"),
         F.max("played_at").alias("latest"),
@@ -102,6 +103,6 @@ def transitions(history: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         )
     )
     leaving = pairs.groupBy("from_track_id").agg(F.sum("transitions").alias("leaving"))
-    return lookup(pairs, leaving, ["from_track_id"], spread_by=["to_track_id"]).select(
+    return lookup(pairs, leaving, ["from_track_id"]).select(
         *pairs.columns, (F.col("transitions") / F.col("leaving")).alias("probability")
     )

@@ -15,6 +15,7 @@ from spinledger.operators.shaping import row_per_name
 from spinledger.plans.charts import CHART_SIZE, chart_order
 from spinledger.plans.features import newest
 from spinledger.schemas import CONTINUOUS_MEASURES, MOOD_MEASURES, UNIT_MEASURES
+from spinledger.sources.scratch import checkpoint
 
 
 def sound_points(track_features: DataFrame, measures: tuple[str, ...] = UNIT_MEASURES) -> DataFrame:
@@ -35,10 +36,11 @@ def listener_profiles(history: DataFrame, favourites: int = CHART_SIZE) -> DataF
     means = F.struct(
         *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(m) for m in MOOD_MEASURES]
     )
-    listeners = history.groupBy("user_id").agg(*partials)
-    tracks = history.groupBy("user_id", "track_id").agg(
-        F.count("*").alias("times_played"), *partials
+    tracks = checkpoint(
+        history.groupBy("user_id", "track_id").agg(F.count("*").alias("times_played"), *partials)
     )
+    summed = [f"{name}_{part}" for name in MOOD_MEASURES for part in ("sum", "count")]
+    listeners = tracks.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in summed])
     best_liked = (
         top_rows(tracks, ["user_id"], chart_order(), favourites)
         .groupBy("user_id")

@@ -49,7 +49,7 @@ def landing_report(files: DataFrame, landed: DataFrame) -> DataFrame:
     namesakes = stored.groupBy(*place).agg(F.count("*").alias("same_path_files"))
     undated = files.where(is_csv() & ~is_landable()).select("file_id", "user_id")
     return (
-        lookup(stored, namesakes, place, spread_by=["file_id"])
+        lookup(stored, namesakes, place)
         .select(*stored.columns, "same_path_files")
         .unionByName(undated, allowMissingColumns=True)
     )
@@ -119,7 +119,7 @@ def loadable_plays(records: DataFrame) -> DataFrame:
     """The plays among ``checked_records``. A file loads whole or not at all."""
     spoiled = records.where("is_unsound").select("file_id").distinct()
     plays = records.where(F.col("record_no") > 0).select(*RECORD_KEY, "user_id", *HISTORY_COLUMNS)
-    return lookup(plays, spoiled, ["file_id"], spread_by=["record_no"], how="left_anti")
+    return lookup(plays, spoiled, ["file_id"], how="left_anti")
 
 
 def salvaged_records(files: DataFrame) -> DataFrame:

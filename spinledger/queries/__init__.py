@@ -1,6 +1,10 @@
 """Named entry points: each takes a session and a folder of input tables and returns a DataFrame.
 
 Those that store something also take a ``warehouse_dir``. Without one they work in a new warehouse
-in the session's shared checkpoint folder. Where a result can be stated exactly, a ``.sql`` file of
-the same name beside the function states it in plain DuckDB SQL; see ``definitions``.
+in the session's shared checkpoint folder. Those that read the history take its location as
+``history``: a path or a catalog name, as ``Place.of`` reads them. By default they use the history
+of their warehouse if it has one, and otherwise the input table.
+
+Where a result can be stated exactly, a ``.sql`` file of the same name beside the function states it
+in plain DuckDB SQL; see ``definitions``.
 """

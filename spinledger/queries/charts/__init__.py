@@ -5,50 +5,62 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.jobs import summaries
 from spinledger.models import fair_chart
 from spinledger.plans import catalogue, charts, sketches
-from spinledger.queries.workspace import warehouse_at
+from spinledger.queries.workspace import current_history, warehouse_at
 from spinledger.sources.inputs import Inputs
 
 
 def top_tracks_summary(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    history: str | None = None,
+    summary: str | None = None,
 ) -> DataFrame:
     """Replace the table of the ten most played tracks, and return it."""
-    warehouse = warehouse_at(spark, warehouse_dir)
-    summaries.publish_summary(Inputs(spark, data_dir).history, warehouse)
+    warehouse = warehouse_at(spark, warehouse_dir, summary=summary)
+    plays = current_history(Inputs(spark, data_dir, history), warehouse)
+    summaries.publish_summary(plays, warehouse)
     return warehouse.read("summary")
 
 
 def top_tracks_ranked(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history: str | None = None
 ) -> DataFrame:
     """Replace the ranked top ten, and return it. ``ranked_top_tracks_sql`` gives the same rows."""
     warehouse = warehouse_at(spark, warehouse_dir)
-    summaries.publish_ranked_summary(Inputs(spark, data_dir).history, warehouse)
+    plays = current_history(Inputs(spark, data_dir, history), warehouse)
+    summaries.publish_ranked_summary(plays, warehouse)
     return warehouse.read("ranked_summary")
 
 
 def listener_top_tracks(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history: str | None = None
 ) -> DataFrame:
     """Replace the table of every listener's own top ten, and return it."""
     warehouse = warehouse_at(spark, warehouse_dir)
-    summaries.publish_listener_summaries(Inputs(spark, data_dir).history, warehouse)
+    plays = current_history(Inputs(spark, data_dir, history), warehouse)
+    summaries.publish_listener_summaries(plays, warehouse)
     return warehouse.read("listener_summaries")
 
 
-def top_track_feature_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_track_feature_chart(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """The danceability, energy and valence of the ten most played tracks, as chart rows."""
-    return charts.feature_chart(charts.ranked_top_tracks(Inputs(spark, data_dir).history))
+    plays = Inputs(spark, data_dir, history).history
+    return charts.feature_chart(charts.ranked_top_tracks(plays))
 
 
-def top_ten_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ten_by_load_day(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """The all-time top ten as it stood after each day's loads."""
-    return charts.top_tracks_by_load_day(Inputs(spark, data_dir).history)
+    return charts.top_tracks_by_load_day(Inputs(spark, data_dir, history).history)
 
 
-def weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_chart(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each week's top ten, with last week's place and the weeks on the chart."""
-    return charts.weekly_chart(Inputs(spark, data_dir).history)
+    return charts.weekly_chart(Inputs(spark, data_dir, history).history)
 
 
 def listener_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,41 +68,48 @@ def listener_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.listener_top_artists(Inputs(spark, data_dir).play_responses)
 
 
-def track_play_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_play_shares(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Every track's plays, rank, share and cumulative share."""
-    return charts.play_shares(Inputs(spark, data_dir).history)
+    return charts.play_shares(Inputs(spark, data_dir, history).history)
 
 
-def song_totals_across_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_totals_across_releases(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """The plays and listeners of each song, over all track ids that it was released under."""
-    return catalogue.song_totals(Inputs(spark, data_dir).history)
+    return catalogue.song_totals(Inputs(spark, data_dir, history).history)
 
 
-def fair_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def fair_top_songs(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The top ten by song, counting each play once and leaving out unusual accounts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return fair_chart.fair_top_songs(inputs.history, inputs.listeners, inputs.track_features)
 
 
-def track_name_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_name_versions(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """The versions of each track's title and artists, with their validity times."""
-    return catalogue.name_versions(Inputs(spark, data_dir).history)
+    return catalogue.name_versions(Inputs(spark, data_dir, history).history)
 
 
-def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_tracks(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The tracks with about a five-hundredth of all plays or more, from a sketch."""
-    return sketches.heavy_tracks(Inputs(spark, data_dir).history)
+    return sketches.heavy_tracks(Inputs(spark, data_dir, history).history)
 
 
-def approx_track_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_track_audience(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """An estimate of how many different listeners each track has reached."""
-    return sketches.track_audience(Inputs(spark, data_dir).history)
+    return sketches.track_audience(Inputs(spark, data_dir, history).history)
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history: str | None = None
 ) -> DataFrame:
     """Store a sketch per day, and estimate listeners and tracks over every trailing 28 days."""
     warehouse = warehouse_at(spark, warehouse_dir)
-    summaries.publish_daily_reach(Inputs(spark, data_dir).history, warehouse)
+    plays = current_history(Inputs(spark, data_dir, history), warehouse)
+    summaries.publish_daily_reach(plays, warehouse)
     return sketches.rolling_reach(warehouse.read("daily_reach"))

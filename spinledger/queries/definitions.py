@@ -14,10 +14,11 @@ _SHARED = _ROOT / "shared"
 def sql_definitions() -> dict[str, str]:
     """A self-contained SQL statement for each query that has one, by the query's name."""
     paths = [path for path in sorted(_ROOT.glob("*/*.sql")) if path.parent != _SHARED]
-    return {path.stem: _self_contained(path.read_text("utf-8")) for path in paths}
+    return {path.stem: self_contained(path.read_text("utf-8")) for path in paths}
 
 
-def _self_contained(statement: str) -> str:
+def self_contained(statement: str) -> str:
+    """A statement with the shared relations that it reads put in front of it."""
     relations = ",\n".join(f"{name} AS (\n{text})" for name, text in _needed(statement).items())
     return f"WITH {relations}\nSELECT * FROM (\n{statement})" if relations else statement
 

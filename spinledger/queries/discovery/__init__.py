@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from spinledger.jobs.summaries import publish_recommendations
 from spinledger.models.variants import match_variants
 from spinledger.plans import catalogue, flow, similarity
-from spinledger.queries.workspace import warehouse_at
+from spinledger.queries.workspace import current_history, warehouse_at
 from spinledger.sources.inputs import Inputs
 
 
-def co_listened_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_listened_tracks(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """For each track, the ten most often heard by the same listener on the same day."""
-    return similarity.co_listened(Inputs(spark, data_dir).history)
+    return similarity.co_listened(Inputs(spark, data_dir, history).history)
 
 
-def tracks_like_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracks_like_top_ten(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """For each of the ten most played tracks, the ten in the catalogue that sound most alike."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return similarity.like_top_tracks(inputs.history, inputs.track_features)
 
 
@@ -28,19 +30,21 @@ def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_tracks(Inputs(spark, data_dir).track_features)
 
 
-def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_listeners(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Pairs of listeners who have at least half of their combined library in common."""
-    return similarity.similar_listeners(Inputs(spark, data_dir).history)
+    return similarity.similar_listeners(Inputs(spark, data_dir, history).history)
 
 
-def track_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_flow_rank(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Every track's PageRank over the track-to-track transitions."""
-    return flow.flow_rank(Inputs(spark, data_dir).history)
+    return flow.flow_rank(Inputs(spark, data_dir, history).history)
 
 
-def track_radio(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_radio(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """A radio of 20 tracks for each of the ten most played, from where listening tends to lead."""
-    return flow.radio(Inputs(spark, data_dir).history)
+    return flow.radio(Inputs(spark, data_dir, history).history)
 
 
 def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +52,31 @@ def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame
     return catalogue.collaboration_groups(Inputs(spark, data_dir).play_responses)
 
 
-def match_track_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_track_variants(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Every track's song, with remasters, live takes, edits and respellings linked together."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return match_variants(inputs.history, inputs.track_features)
 
 
+def match_catalogue_variants(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
+    """Like ``match_track_variants``, and also for the listed tracks that nobody has played yet."""
+    inputs = Inputs(spark, data_dir, history)
+    return match_variants(inputs.history, inputs.track_features, inputs.catalogue_tracks)
+
+
 def track_recommendations(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     learn_before: datetime = datetime(2024, 10, 15, tzinfo=timezone.utc),
+    history: str | None = None,
 ) -> DataFrame:
     """Store and return ten unheard tracks per listener, from the plays before ``learn_before``."""
-    training = Inputs(spark, data_dir).history.where(F.col("played_at") < F.lit(learn_before))
     warehouse = warehouse_at(spark, warehouse_dir)
-    publish_recommendations(training, warehouse)
+    plays = current_history(Inputs(spark, data_dir, history), warehouse)
+    publish_recommendations(plays.where(F.col("played_at") < F.lit(learn_before)), warehouse)
     return warehouse.read("recommendations")

@@ -3,29 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.jobs import ingest
-from spinledger.plans import audits, cursors, features, plays, polls
-from spinledger.queries.workspace import warehouse_at, warehouse_with_history
+from spinledger.jobs import ingest, task_chain
+from spinledger.plans import audits, cursors, drift, features, plays, polls
+from spinledger.queries.workspace import current_history, warehouse_at, warehouse_with_history
 from spinledger.schemas import HISTORY_COLUMNS
 from spinledger.sources.inputs import Inputs
 
 
-def hourly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def hourly_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    history: str | None = None,
+    summary: str | None = None,
+) -> DataFrame:
     """Extract, enrich, land and load the new plays, and return the stored top-ten summary."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_history(inputs, warehouse_dir)
+    warehouse = warehouse_with_history(inputs, warehouse_dir, history=history, summary=summary)
     ingest.hourly_run(inputs.play_responses, inputs.feature_responses, warehouse)
     return warehouse.read("summary")
 
 
+def run_task_chain(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    history: str | None = None,
+    summary: str | None = None,
+) -> DataFrame:
+    """Run extract, load, cleanup and summary as four tasks; return the summary with load totals."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = warehouse_with_history(inputs, warehouse_dir, history=history, summary=summary)
+    task_chain.run_chain(inputs.play_responses, inputs.feature_responses, warehouse)
+    return audits.with_load_totals(warehouse.read("summary"), warehouse.read("history"))
+
+
 def extract_recent_plays(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history: str | None = None
 ) -> DataFrame:
     """Stage the enriched plays after each listener's cursor as CSV, and return them."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, warehouse_dir)
-    staged = ingest.extract_recent_plays(
-        inputs.play_responses, inputs.feature_responses, inputs.history, warehouse
-    )
+    inputs, warehouse = Inputs(spark, data_dir, history), warehouse_at(spark, warehouse_dir)
+    loaded = current_history(inputs, warehouse)
+    staged = task_chain.extract(inputs.play_responses, inputs.feature_responses, warehouse, loaded)
     return staged.select(*plays.ITEM_KEY, "user_id", *HISTORY_COLUMNS)
 
 
@@ -69,6 +88,12 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.outages(Inputs(spark, data_dir).play_responses)
 
 
+def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the raw responses hold and when, to notice a changing service."""
+    inputs = Inputs(spark, data_dir)
+    return drift.field_drift(inputs.play_responses, inputs.feature_responses)
+
+
 def flatten_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid items of the play responses as typed rows."""
     return plays.flatten_plays(Inputs(spark, data_dir).play_responses)
@@ -101,27 +126,27 @@ def enrich_plays_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.enrich_as_of(inputs.play_responses, inputs.track_features)
 
 
-def ingest_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_cursors(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """For every listener, the time after which the next poll should ask for plays."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return cursors.ingest_cursors(inputs.listeners, inputs.history)
 
 
-def next_play_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_play_page(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each listener's next 50 plays after their cursor, without splitting an instant."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return cursors.next_page(inputs.play_responses, inputs.history)
 
 
-def successive_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def successive_run_log(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """What each waiting poll loads, drops or skips as its listener's cursor moves on."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return cursors.run_log(inputs.play_responses, inputs.history)
 
 
-def full_page_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_page_polls(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The polls that hit the page limit, and how much listening time each may have missed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return cursors.full_pages(inputs.play_responses, inputs.history)
 
 
@@ -130,7 +155,9 @@ def feature_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fetch_health(Inputs(spark, data_dir).feature_responses)
 
 
-def reconcile_fetched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_fetched_plays(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Per listener, how many fetched plays are loaded, pending or lost behind the cursor."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return cursors.reconcile(inputs.play_responses, inputs.history)

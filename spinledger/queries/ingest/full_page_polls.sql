@@ -1,6 +1,6 @@
 SELECT
     batch_id, user_id, fetched_at, item_count, cursor_before_ms, oldest_play_ms,
-    greatest(oldest_play_ms - cursor_before_ms, 0) AS uncovered_ms
+    oldest_play_ms - least(oldest_play_ms, cursor_before_ms) AS uncovered_ms
 FROM successive_polls
 JOIN (SELECT batch_id, max(position) AS item_count FROM poll_items GROUP BY ALL) USING (batch_id)
 LEFT JOIN (

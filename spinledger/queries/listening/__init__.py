@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinledger.models.skips import predict_skips
 from spinledger.models.unusual_listeners import flag_listeners
@@ -10,67 +11,79 @@ from spinledger.plans import habits, sequences
 from spinledger.sources.inputs import Inputs
 
 
-def recent_plays_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_plays_feed(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each listener's 50 latest plays, newest first, in Pacific time."""
-    return habits.recent_plays(Inputs(spark, data_dir).history)
+    return habits.recent_plays(Inputs(spark, data_dir, history).history)
 
 
-def listener_monthly_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_monthly_recap(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Each listener's months: volume, favourite track, busiest day and mood."""
-    return habits.monthly_recap(Inputs(spark, data_dir).history)
+    return habits.monthly_recap(Inputs(spark, data_dir, history).history)
 
 
-def listening_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def listening_time_totals(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """The listening per Pacific day, per month and overall."""
-    return habits.time_totals(Inputs(spark, data_dir).history)
+    return habits.time_totals(Inputs(spark, data_dir, history).history)
 
 
-def listening_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+def listening_clock(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """At which local weekdays and hours people listen, and how energetic the music is then."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return habits.listening_clock(inputs.history, inputs.listeners)
 
 
-def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def listening_streaks(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each listener's longest run of consecutive listening days."""
-    return habits.streaks(Inputs(spark, data_dir).history)
+    return habits.streaks(Inputs(spark, data_dir, history).history)
 
 
-def weekly_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_discovery(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """How much new music each listener finds per week, and how their library grows."""
-    return habits.weekly_discovery(Inputs(spark, data_dir).history)
+    return habits.weekly_discovery(Inputs(spark, data_dir, history).history)
 
 
-def listener_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_cohorts(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """How many listeners are still active in the weeks after their first play."""
-    return habits.cohorts(Inputs(spark, data_dir).history)
+    return habits.cohorts(Inputs(spark, data_dir, history).history)
 
 
-def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def listening_sessions(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each listener's history, cut wherever they paused for more than 30 minutes."""
-    return sequences.sessions(Inputs(spark, data_dir).history)
+    return sequences.sessions(Inputs(spark, data_dir, history).history)
 
 
-def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_skip_rates(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """How often each track is skipped, going by how soon the next play starts."""
-    return sequences.skip_rates(Inputs(spark, data_dir).history)
+    return sequences.skip_rates(Inputs(spark, data_dir, history).history)
 
 
-def track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_transitions(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Which track follows which within listening sessions."""
-    return sequences.transitions(Inputs(spark, data_dir).history)
+    return sequences.transitions(Inputs(spark, data_dir, history).history)
 
 
 def skip_prediction(
     spark: SparkSession,
     data_dir: str,
     learn_before: datetime = datetime(2024, 10, 15, tzinfo=timezone.utc),
+    history: str | None = None,
 ) -> DataFrame:
     """The predicted chance of a skip, and the outcome, for plays from ``learn_before`` on."""
-    return predict_skips(Inputs(spark, data_dir).history, learn_before)
+    return predict_skips(Inputs(spark, data_dir, history).history, learn_before)
 
 
-def unusual_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_listeners(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Every listener's volume, hours and repetition, and whether they suggest a venue or script."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return flag_listeners(inputs.history, inputs.listeners)
+
+
+def screen_held_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the accounts that are held out of the history look like a venue or a script."""
+    plays = Inputs(spark, data_dir).held_plays
+    zones = plays.groupBy("user_id").agg(F.max("time_zone").alias("time_zone"))
+    return flag_listeners(plays, zones)

@@ -10,24 +10,26 @@ from spinledger.queries.workspace import warehouse_at
 from spinledger.sources.inputs import Inputs
 
 
-def listener_sound_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_sound_profile(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """How each listener's music sounds overall, in their top ten, and against everybody's."""
-    return sound.listener_profiles(Inputs(spark, data_dir).history)
+    return sound.listener_profiles(Inputs(spark, data_dir, history).history)
 
 
-def mood_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_trend(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each listener's seven-day moving means of valence and energy."""
-    return sound.mood_trend(Inputs(spark, data_dir).history)
+    return sound.mood_trend(Inputs(spark, data_dir, history).history)
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histograms(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The distribution of each unit measure over all plays, in ten bins."""
-    return sound.histograms(Inputs(spark, data_dir).history)
+    return sound.histograms(Inputs(spark, data_dir, history).history)
 
 
-def key_mode_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_mode_mix(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Listening by musical key and mode, with the median tempo of each."""
-    return sound.key_mode_mix(Inputs(spark, data_dir).history)
+    return sound.key_mode_mix(Inputs(spark, data_dir, history).history)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +37,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound.correlations(Inputs(spark, data_dir).track_features)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Estimated monthly percentiles of the continuous measures, for box plots and drift checks."""
-    return sketches.monthly_quantiles(Inputs(spark, data_dir).history)
+    return sketches.monthly_quantiles(Inputs(spark, data_dir, history).history)
 
 
 def track_sound_clusters(
@@ -53,7 +57,9 @@ def track_sound_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_map(Inputs(spark, data_dir).track_features)
 
 
-def estimate_track_sound(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_track_sound(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Every played track's mood as estimated from its artist and audience alone."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, history)
     return estimate_mood(inputs.history, inputs.track_features)

@@ -64,7 +64,7 @@ def stream_pair_plays_features(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = _arriving(inputs.feature_responses, "fetched_at")
     for streams in zip(plays, measures, strict=True):
         ingestion.pair_plays_with_features(*streams, warehouse).awaitTermination()
-    return warehouse.read("paired_plays").drop("poll_day")
+    return warehouse.read("paired_plays").drop("user_id", "poll_hour")
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,26 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.jobs import interchange, maintenance
-from spinledger.plans import audits, charts, features
-from spinledger.queries.workspace import warehouse_at, warehouse_with_history
+from spinledger.jobs import interchange, loading, maintenance, removals, summaries
+from spinledger.operators.picking import with_most
+from spinledger.plans import audits, charts, features, stores
+from spinledger.queries.workspace import current_history, warehouse_at, warehouse_with_history
 from spinledger.schemas import HISTORY_COLUMNS, MEASURES
 from spinledger.sources.history import new_load_id
 from spinledger.sources.inputs import Inputs
+from spinledger.sources.scratch import checkpoint
 from spinledger.streaming.increments import cut_by_time
 
 HISTORY_VIEW = "listening_history"
 
 
 def export_history_csv(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history: str | None = None
 ) -> DataFrame:
     """Export the history as headed CSV in dated folders, and return what reading it back gives."""
-    path = f"{warehouse_at(spark, warehouse_dir).path('exports')}/{new_load_id()}"
-    interchange.export_history(Inputs(spark, data_dir).history, path)
+    warehouse = warehouse_at(spark, warehouse_dir)
+    path = f"{warehouse.path('exports')}/{new_load_id()}"
+    interchange.export_history(current_history(Inputs(spark, data_dir, history), warehouse), path)
     return interchange.read_dated_csv(spark, path)
 
 
@@ -76,28 +79,62 @@ def upsert_track_features(
 
 
 def refresh_track_counts(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 11, 1, tzinfo=timezone.utc)
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2024, 11, 1, tzinfo=timezone.utc),
+    history: str | None = None,
 ) -> DataFrame:
     """Count the rows loaded before ``since``, merge the rest in increments, return the counts."""
-    history, warehouse = Inputs(spark, data_dir).history, warehouse_at(spark)
+    plays, warehouse = Inputs(spark, data_dir, history).history, warehouse_at(spark)
     is_old = F.col("upload_timestamp") < F.lit(since)
-    maintenance.start_track_counts(history.where(is_old), warehouse)
-    for number, rows in enumerate(cut_by_time(history.where(~is_old), "upload_timestamp")):
+    maintenance.start_track_counts(plays.where(is_old), warehouse)
+    for number, rows in enumerate(cut_by_time(plays.where(~is_old), "upload_timestamp")):
         maintenance.add_to_track_counts(rows, str(number), warehouse)
     return warehouse.read("track_counts")
 
 
-def missing_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests of 50 ids each for the played tracks without known measures, most played first."""
+def roll_back_loads(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2024, 10, 28, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Rehearse undoing the loads from a time on, in a new warehouse; report on each listener."""
+    return removals.roll_back_loads(since, warehouse_with_history(Inputs(spark, data_dir)))
+
+
+def erase_listener(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Rehearse erasing a listener, by default the most active, from a newly built warehouse."""
     inputs = Inputs(spark, data_dir)
+    warehouse, plays = warehouse_with_history(inputs), inputs.history
+    loading.land_files(inputs.staged_files, warehouse)
+    maintenance.start_track_counts(plays, warehouse)
+    summaries.publish_summary(plays, warehouse)
+    summaries.publish_weekly_chart(plays, warehouse)
+    summaries.publish_listener_summaries(plays, warehouse)
+
+    before = checkpoint(stores.store_contents(warehouse.read))
+    if user_id is None:
+        user_id = plays.groupBy("user_id").count().agg(with_most("user_id", "count")).first()[0]
+    if user_id is not None:
+        removals.erase_listener(user_id, warehouse)
+    return stores.before_and_after(before, stores.store_contents(warehouse.read))
+
+
+def missing_feature_requests(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
+    """Requests of 50 ids each for the played tracks without known measures, most played first."""
+    inputs = Inputs(spark, data_dir, history)
     return features.missing_requests(inputs.history, inputs.track_features)
 
 
-def history_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_column_audit(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Missing and impossible values in each optional numeric column of the history."""
-    return audits.column_audit(Inputs(spark, data_dir).history)
+    return audits.column_audit(Inputs(spark, data_dir, history).history)
 
 
-def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_lag_by_day(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Per load day, how long plays took to be fetched."""
-    return audits.ingest_lag(Inputs(spark, data_dir).history)
+    return audits.ingest_lag(Inputs(spark, data_dir, history).history)

@@ -1,23 +1,36 @@
 """The warehouse that an entry point works in."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.sources.inputs import Inputs
 from spinledger.sources.scratch import scratch_path
 from spinledger.sources.warehouse import Warehouse
 
 
-def warehouse_at(spark: SparkSession, warehouse_dir: str | None = None) -> Warehouse:
+def warehouse_at(
+    spark: SparkSession, warehouse_dir: str | None = None, **locations: str | None
+) -> Warehouse:
     """The warehouse in a folder, or a new one in the session's shared checkpoint folder."""
-    return Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    named = {table: place for table, place in locations.items() if place}
+    return Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"), named)
 
 
 def warehouse_with_history(
-    inputs: Inputs, warehouse_dir: str | None = None, table: str = "history"
+    inputs: Inputs,
+    warehouse_dir: str | None = None,
+    table: str = "history",
+    **locations: str | None,
 ) -> Warehouse:
     """Like ``warehouse_at``; a warehouse without a history first imports that of the inputs."""
-    warehouse = warehouse_at(inputs.spark, warehouse_dir)
+    warehouse = warehouse_at(inputs.spark, warehouse_dir, **locations)
     history = warehouse.history(table)
     if history.needs_import():
         history.import_plays(inputs.history)
     return warehouse
+
+
+def current_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The history that the inputs name, else the warehouse's own, else the one to be imported."""
+    if inputs.history_at or warehouse.history().needs_import():
+        return inputs.history
+    return warehouse.read("history")

@@ -97,3 +97,10 @@ STAGED_FILES = struct_of(
     file_id=WHOLE, user_id=WHOLE, file_name=TEXT, written_at=INSTANT, content=TEXT
 )
 LISTENERS = struct_of(user_id=WHOLE, time_zone=TEXT, connected_at=INSTANT)
+HELD_PLAYS = struct_of(
+    user_id=WHOLE, track_id=TEXT, played_at=INSTANT, duration_ms=WHOLE, time_zone=TEXT
+)
+CATALOGUE_TRACKS = struct_of(
+    struct_of(release_id=WHOLE, track_id=TEXT, track_name=TEXT, artists=TEXT, duration_ms=WHOLE),
+    SOUND,
+)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,10 +15,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A JSON object that repeats a key keeps its last value, whichever parser reads it.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# For each session and setting that open blocks have changed: its own value, then theirs.
+_changed: dict[tuple[SparkSession, str], list[str | None]] = {}
+_changing = Lock()
+
 
 def build_session(
     app_name: str = "spinledger", settings: Mapping[str, str] | None = None
@@ -27,15 +30,29 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Use a SQL setting inside the block, and put the earlier value back afterwards."""
-    earlier = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Use a SQL setting inside the block, and put the earlier value back afterwards.
+
+    Blocks in several threads may overlap: the session gets its own value back when the last ends.
+    """
+    with _changing:
+        values = _changed.setdefault((spark, name), [spark.conf.get(name, None)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if earlier is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, earlier)
+        with _changing:
+            del values[len(values) - 1 - values[::-1].index(value)]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _changed[spark, name]

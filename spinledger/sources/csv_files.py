@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spinledger.sources.tables import folder_writer
+from spinledger.sources.storage import Place, folder_writer
 
 _DIALECT = {
     "header": True,
@@ -18,27 +18,36 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_WRITING = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"}
+_READING = {
+    "multiLine": True,
+    "pathGlobFilter": "*.csv",
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "columnPruning": False,
+    # Spark reads any text equal to the null marker as null, and by default that is empty text.
+    # With a marker that no file holds, only unquoted empty fields are null.
+    "nullValue": uuid4().hex,
+}
+
+
+def csv_place(path: str) -> Place:
+    """A folder of headed CSV in which a null is an empty field, and empty text a pair of quotes."""
+    return Place(path, "csv", _DIALECT, reading=_READING, writing=_WRITING)
 
 
 def write_csv(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[Column | str] = ()
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str] = (),
+    order: Sequence[Column | str] = (),
+    replace: bool = False,
 ) -> None:
-    """Write rows to a new folder, filed in ``folders`` with each file in ``order``.
-
-    A null is an empty field, and empty text a pair of quotes.
-    """
-    with folder_writer(rows, folders, order) as writer:
-        writer.options(**_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx").csv(path)
+    """Write rows to a new folder, filed in ``folders`` with each file in ``order``."""
+    writer = csv_place(path).configure(folder_writer(rows, folders, order))
+    writer.mode("overwrite" if replace else "error").save(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The ``.csv`` files under a folder. A header or value that does not fit fails the job."""
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, pathGlobFilter="*.csv")
-        .options(mode="FAILFAST", enforceSchema=False, columnPruning=False)
-        # Spark reads any text equal to the null marker as null, and by default that is empty text.
-        # With a marker that no file holds, only unquoted empty fields are null.
-        .option("nullValue", uuid4().hex)
-        .csv(path)
-    )
+    return csv_place(path).read(spark, schema)

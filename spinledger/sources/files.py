@@ -3,7 +3,16 @@
 from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a read. The names stay in the JVM."""
+    spark = rows.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 class Location:
@@ -28,9 +37,17 @@ class Location:
 
     def rename(self, name: str) -> None:
         """Give this file another name in the same folder."""
-        target = Location(self.spark, f"{self.path.rpartition('/')[0]}/{name}")
+        self._move(Location(self.spark, f"{self.path.rpartition('/')[0]}/{name}"))
+
+    def move_into(self, folder: str) -> None:
+        """Move this file or folder into another folder of the same file system."""
+        parent = Location(self.spark, folder)
+        self._system.mkdirs(parent._handle)
+        self._move(parent / self._handle.getName())
+
+    def _move(self, target: "Location") -> None:
         if not self._system.rename(self._handle, target._handle):
-            raise OSError(f"Could not rename {self.path} to {name}.")
+            raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def write_text(self, text: str = "") -> None:
         stream = self._system.create(self._handle, True)

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from spinledger.functions.instants import utc_date
-from spinledger.functions.labels import key_day
 from spinledger.operators.joins import unseen
 from spinledger.schemas import PLAY_HISTORY, REQUIRED_COLUMNS, TEXT, WHOLE, struct_of
-from spinledger.sources.tables import Table, UnfinishedRewrite, distinct_days
+from spinledger.sources.storage import Place
+from spinledger.sources.tables import Table, UnfinishedRewrite
+from spinledger.sources.tallies import Tallies
 
 PLAY_KEY = ("user_id", "unique_id")
 
 # The timestamp whose UTC date fills each possible partition column.
 DAY_SOURCES = {"play_day": "played_at", "load_day": "upload_timestamp"}
 
-# Stored with every play: the load that added it, the staged record it came from if any, the date
-# spelled in its key and, once it has been compacted, the number of loaded rows that it replaces.
+# Stored with every play: the load that added it, the staged record or the polled item it came from
+# if known and, once it has been compacted, the number of loaded rows that it replaces.
 BOOKKEEPING = struct_of(
-    load_id=TEXT, file_id=WHOLE, record_no=IntegerType(), key_day=TEXT, copies=WHOLE
+    load_id=TEXT,
+    file_id=WHOLE,
+    record_no=IntegerType(),
+    batch_id=WHOLE,
+    position=IntegerType(),
+    copies=WHOLE,
 )
 
 
@@ -47,19 +53,41 @@ class History(Table):
     """The history table, partitioned by the UTC ``play_day`` or ``load_day`` of its rows."""
 
     def __init__(
-        self, spark: SparkSession, path: str, day: str = "play_day", format: str = "parquet"
+        self,
+        spark: SparkSession,
+        place: Place | str,
+        day: str = "play_day",
+        journal: str | None = None,
     ):
         schema = struct_of(PLAY_HISTORY, BOOKKEEPING, **{day: DateType()})
-        super().__init__(spark, path, schema, [day], format)
+        super().__init__(spark, place, schema, [day], journal)
         self.day = day
         self._importing = self.journal / "importing"
+        self._tallies = Tallies(spark, f"{self.journal.path}/tallies", day)
 
-    def add(self, plays: DataFrame, load_id: str) -> None:
-        """Append plays as they are, repeats included."""
+    def add(self, plays: DataFrame, load_id: str, same_plays: DataFrame | None = None) -> None:
+        """Append plays as they are, repeats included, and count them into the tallies.
+
+        ``same_plays`` stand in for the counting where they are cheaper to read.
+        """
         if self._importing.exists():
             # Importing again replaces the table, which would take these plays with it.
-            raise UnfinishedRewrite(f"The import into {self.location.path} must be finished first.")
+            raise UnfinishedRewrite(f"The import into {self.place.address} must be finished first.")
+        # From here until they are marked again, the tallies are recounted before anybody uses them.
+        if are_current := self._tallies.is_derived_from(self.revision()):
+            counted = plays if same_plays is None else same_plays
+            self._tallies.count_in(self._stored_form(counted, load_id))
         self.append(self._stored_form(plays, load_id))
+        if are_current:
+            self._tallies.mark_derived_from(self.revision())
+
+    def tallies(self, recount: bool = False) -> Tallies:
+        """The running totals. They are recounted if anything but ``add`` has changed the table."""
+        self._tallies.recover()
+        if recount or not self._tallies.is_derived_from(self.revision()):
+            self._tallies.recount(self.read())
+            self._tallies.mark_derived_from(self.revision())
+        return self._tallies
 
     def needs_import(self) -> bool:
         """Whether the table is new, or its import was stopped."""
@@ -68,7 +96,7 @@ class History(Table):
     def import_plays(self, plays: DataFrame) -> None:
         """Start the table with a history that was kept elsewhere. Its rows have no ``load_id``."""
         if not self.needs_import():
-            raise FileExistsError(f"{self.location.path} already holds a history.")
+            raise FileExistsError(f"{self.place.address} already holds a history.")
         write = self.overwrite if self._importing.exists() else self.append
         self._importing.write_text()
         write(self._stored_form(plays, None))
@@ -81,27 +109,21 @@ class History(Table):
     def lacking(self, plays: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:
         """Those ``plays``, unique by ``keys``, that are not stored yet.
 
-        Equal keys must imply an equal ``unique_id``. They then share their ``key_day``, and file
-        statistics let the scan skip the rest of the history. ``plays`` is read several times.
+        Equal keys must imply an equal ``unique_id``. The tallies then name the few days that can
+        hold them, and no other is listed or read. ``plays`` is read several times.
         """
         if not self.exists():
             return plays
-        days = distinct_days(plays, key_day("unique_id"))
-        may_match = F.col("key_day").isin(days) | F.col("key_day").isNull()
-        return unseen(plays, self.read().where(may_match), keys)
+        return unseen(plays, self.read_days(self.tallies().days_with_keys_like(plays)), keys)
 
     def revision(self) -> str:
         """A token that changes before every write, so derived tables can tell they are stale."""
         return self.read_note("revision")
 
     def _stored_form(self, plays: DataFrame, load_id: str | None) -> DataFrame:
-        derived = {
-            "load_id": F.lit(load_id),
-            "key_day": key_day("unique_id"),
-            self.day: utc_date(DAY_SOURCES[self.day]),
-        }
+        derived = {"load_id": F.lit(load_id), self.day: utc_date(DAY_SOURCES[self.day])}
         return with_required_checked(plays).withColumns(derived)
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _save(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
         self.write_note("revision", uuid4().hex)
-        super()._save(rows, mode, **options)
+        super()._save(rows, overwrite_mode)

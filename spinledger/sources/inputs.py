@@ -1,11 +1,11 @@
-"""The input datasets, as Parquet tables or as the raw files that a poller leaves behind."""
+"""The input tables."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spinledger import schemas
+from spinledger.sources.storage import Place
 
 SCHEMAS = {
     "play_history": schemas.PLAY_HISTORY,
@@ -14,15 +14,21 @@ SCHEMAS = {
     "track_features": schemas.TRACK_FEATURES,
     "staged_files": schemas.STAGED_FILES,
     "listeners": schemas.LISTENERS,
+    "held_plays": schemas.HELD_PLAYS,
+    "catalogue_tracks": schemas.CATALOGUE_TRACKS,
 }
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input as ``<name>.<format>``, be it one file or many."""
+    """A folder that holds each input as ``<name>.<format>``, be it one file or many.
+
+    ``history_at`` names another place for the history, such as the table that the loads write.
+    """
 
     spark: SparkSession
     folder: str
+    history_at: Place | str | None = None
     format: str = "parquet"
 
     def stream(self, name: str, **options: str) -> DataFrame:
@@ -39,7 +45,10 @@ class Inputs:
     @property
     def history(self) -> DataFrame:
         """One row per loaded play."""
-        return self._read("play_history")
+        if not self.history_at:
+            return self._read("play_history")
+        stored = Place.of(self.history_at).read(self.spark, schemas.PLAY_HISTORY)
+        return stored.select(*schemas.PLAY_HISTORY.names, *{"play_day"} & set(stored.columns))
 
     @property
     def play_responses(self) -> DataFrame:
@@ -66,33 +75,12 @@ class Inputs:
         """One row per connected account."""
         return self._read("listeners")
 
+    @property
+    def held_plays(self) -> DataFrame:
+        """One row per play of an account that waits to be screened, with its time zone."""
+        return self._read("held_plays")
 
-def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``<folder>/<user_id>/`` in the shape of ``Inputs.staged_files``.
-
-    A file's id is a hash of its path and time, so reading the folder again gives the same ids.
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).cast("long").alias("user_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("written_at"),
-        F.col("content").cast("string").alias("content"),
-    )
-
-
-def read_play_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses saved as ``<folder>/<user_id>/*.json``, shaped like ``Inputs.play_responses``."""
-    documents = read_staging_folder(spark, folder).where(F.col("file_name").endswith(".json"))
-    return documents.select("file_id", "user_id", "written_at", "content").toDF(
-        *schemas.PLAY_RESPONSES.names
-    )
-
-
-def read_feature_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses saved as ``*.json`` under a folder, shaped like ``Inputs.feature_responses``."""
-    documents = read_staging_folder(spark, folder).where(F.col("file_name").endswith(".json"))
-    return documents.select("file_id", F.lit(None).cast("long"), "written_at", "content").toDF(
-        *schemas.FEATURE_RESPONSES.names
-    )
+    @property
+    def catalogue_tracks(self) -> DataFrame:
+        """One row per listing of a track that nobody has played yet."""
+        return self._read("catalogue_tracks")

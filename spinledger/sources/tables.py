@@ -1,97 +1,78 @@
-"""Tables in plain files, with writes that are safe to repeat. Each table has one writer."""
+"""Tables with writes that are safe to repeat. Each table has one writer."""
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import date
-from secrets import randbits
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinledger.session import setting
+from spinledger.functions.days import day_text
 from spinledger.sources.files import Location, OwnFolder
+from spinledger.sources.storage import InCatalog, InFolder, Partition, Place, conform, no_rows
+
+_SOURCE_NOTE = "source_revision"
 
 
 class UnfinishedRewrite(RuntimeError):
     """A table is in the middle of a rewrite, so its files may be incomplete."""
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows in the columns, order and types of a schema, bound by name. Absent columns are null."""
-    values = {name: f"`{name}`" for name in rows.columns}
-    casts = [
-        f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
-        for f in schema
-    ]
-    return rows.selectExpr(*casts)
-
-
-def distinct_days(rows: DataFrame, day: Column | str) -> list:
-    """The days that rows fall on. The calendar bounds how much is collected."""
-    return sorted(rows.agg(F.collect_set(day)).first()[0])
+def day_partitions(days: Iterable[int]) -> list[Partition]:
+    return [(day_text(day),) for day in sorted(set(days))]
 
 
-@contextmanager
-def folder_writer(
-    rows: DataFrame, folders: Sequence[str], order: Sequence[Column | str] = ()
-) -> Iterator[DataFrameWriter]:
-    """A writer that files rows in ``folders`` as few, evenly sized files.
+class Table:
+    """Rows with a declared schema at some place, optionally partitioned.
 
-    Rebalancing sends a small folder to one task and splits a large one over many.
+    Notes and unfinished rewrites are kept in a ``journal`` folder, by default beside the files.
     """
-    if folders:
-        rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
-    # An attempt number of its own keeps this write from committing the task output that a crashed
-    # write left behind in the same folder.
-    writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(31))
-    # Creating a file takes as long however small it is, so small folders are spread out as well.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        yield writer.partitionBy(*folders)
-
-
-class Table:
-    """A folder of files with a declared schema, optionally partitioned into subfolders."""
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        place: Place | str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        format: str = "parquet",
+        journal: str | None = None,
     ):
         self.spark = spark
+        self.place = Place.of(place)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self.format = format
-        self.location = Location(spark, path)
-        self.journal = Location(spark, f"{self.location.path}.journal")
+        if self.place.in_catalog and not journal:
+            raise ValueError(f"The catalog table {self.place.address} needs a journal folder.")
+        self.journal = Location(spark, journal or f"{self.place.address.rstrip('/')}.journal")
+        kind = InCatalog if self.place.in_catalog else InFolder
+        self._storage = kind(spark, self.place, schema, self.partition_by)
 
     def exists(self) -> bool:
-        """Whether the table has any data files or partitions."""
-        return any(self.location.names("[!._]*"))
+        """Whether anything was ever stored."""
+        return self._storage.exists()
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._load(self.location.path if self.location.exists() else None)
+        self._require_settled()
+        return self._storage.load()
 
-    def days(self) -> list[date]:
-        """The days that a table partitioned by a date has folders for."""
-        names = self.location.names(f"{self.partition_by[0]}=*")
-        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        self._require_settled()
+        return self._storage.load(sorted(set(partitions)))
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days. The files of other days are not even listed."""
-        folders = f"{self.partition_by[0]}={{{','.join(map(date.isoformat, days))}}}"
-        found = any(self.location.names(folders))
-        return self._load(f"{self.location.path}/{folders}" if found else None)
+    def read_days(self, days: Iterable[int]) -> DataFrame:
+        """The rows of some days, from a table that is partitioned by a date."""
+        return self.read_partitions(day_partitions(days))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that rows belong in. No more is collected than the table has folders."""
+        texts = [F.col(name).cast("string") for name in self.partition_by]
+        return set(map(tuple, rows.select(*texts).distinct().collect()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table holds already."""
         self._require_settled()
-        self._save(rows, "append")
+        self._save(rows)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those rows that the table lacks. Both must be unique by ``keys``."""
@@ -100,34 +81,22 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows with rows that were not computed from this table."""
         self._require_settled()
-        self._save(rows, "overwrite", partitionOverwriteMode="static")
+        self._save(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Like ``overwrite``, but leave alone the partitions that get no rows."""
         self._require_settled()
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def write_note(self, name: str, text: str) -> None:
-        """Keep a short text beside the table."""
-        (self.journal / name).write_text(text)
-
-    def read_note(self, name: str) -> str:
-        """The text of a note, or empty text if there is none."""
-        note = self.journal / name
-        return note.read_text() if note.exists() else ""
-
-    def has_applied(self, change: str) -> bool:
-        """Whether the rewrite of that name has taken effect."""
-        return (self.journal / "applied" / change).exists()
+        self._save(rows, "dynamic")
 
     def rewrite(
-        self, rows: DataFrame, change: str | None = None, clear_days: Iterable[date] = ()
+        self, rows: DataFrame, change: str | None = None, clear: Iterable[Partition] = ()
     ) -> None:
         """Replace the table, or the partitions that get rows, with rows computed from it.
 
-        The rows are stored beside the table before any of its files is touched, so ``recover`` can
-        finish a rewrite that stops midway. A rewrite that is named as a ``change`` takes effect
-        once, however often it is offered. ``clear_days`` are emptied if they get no rows.
+        The rows are stored in the journal before any file of the table is touched, so ``recover``
+        can finish a rewrite that stops midway. A rewrite that is named as a ``change`` takes effect
+        once, however often it is offered. The partitions in ``clear`` are emptied if they get no
+        rows.
         """
         self._require_settled()
         if change and self.has_applied(change):
@@ -138,46 +107,79 @@ class Table:
         except Exception:
             entry.remove()
             raise
-        intent = {"change": change, "clear_days": [day.isoformat() for day in clear_days]}
-        (entry / "intent.json").write_text(json.dumps(intent))
+        (entry / "intent.json").write_text(json.dumps({"change": change, "clear": list(clear)}))
         (entry / "ready").write_text()
         self._publish(entry)
         entry.remove()
 
+    def remove_rows(self, condition: Column) -> None:
+        """Take out the rows that meet a condition, rewriting only the partitions that hold any."""
+        stored, stays = self.read(), ~condition.eqNullSafe(True)
+        if not self.partition_by:
+            if not stored.where(condition).isEmpty():
+                self.rewrite(stored.where(stays))
+        elif touched := self.partitions_of(stored.where(condition)):
+            self.rewrite(self.read_partitions(touched).where(stays), clear=touched)
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped. The writer calls this before it reads the table."""
         for entry in self._pending():
             self._publish(entry)
 
+    def blank_journal(self) -> None:
+        """Overwrite with nothing the rows that stopped rewrites have left in the journal."""
+        self._require_settled()
+        for entry in self._entries():
+            if not (entry / "blanked").exists():
+                no_rows(self.spark, self.schema).write.parquet((entry / "rows").path, "overwrite")
+                (entry / "blanked").write_text()
+
+    def has_applied(self, change: str) -> bool:
+        """Whether the rewrite of that name has taken effect."""
+        return (self.journal / "applied" / change).exists()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Keep a short text in the journal."""
+        (self.journal / name).write_text(text)
+
+    def read_note(self, name: str) -> str:
+        """The text of a note, or empty text if there is none."""
+        note = self.journal / name
+        return note.read_text() if note.exists() else ""
+
+    def mark_derived_from(self, revision: str) -> None:
+        """Note which state of its source the table shows. Any later write takes the mark away."""
+        self.write_note(_SOURCE_NOTE, f"from {revision}")
+
+    def is_derived_from(self, revision: str) -> bool:
+        return self.read_note(_SOURCE_NOTE) == f"from {revision}"
+
+    def forget_source(self) -> None:
+        if self.read_note(_SOURCE_NOTE):
+            self.write_note(_SOURCE_NOTE, "")
+
     def _publish(self, entry: Location) -> None:
         intent = json.loads((entry / "intent.json").read_text())
         rows = self.spark.read.schema(self.schema).parquet((entry / "rows").path)
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
-        if intent["clear_days"]:
-            emptied = set(map(date.fromisoformat, intent["clear_days"])).intersection(self.days())
-            nothing = rows.drop(*self.partition_by).limit(0)
-            for day in emptied.difference(distinct_days(rows, self.partition_by[0])):
-                folder = self.location / f"{self.partition_by[0]}={day}"
-                nothing.write.save(folder.path, self.format, "overwrite")
+        self._save(rows, "dynamic")
+        if intent["clear"]:
+            for partition in set(map(tuple, intent["clear"])) - self.partitions_of(rows):
+                self._storage.clear(partition)
         if intent["change"]:
             (self.journal / "applied" / intent["change"]).write_text()
         (entry / "ready").rename("published")
 
-    def _pending(self) -> list[Location]:
+    def _entries(self) -> list[Location]:
         entries = self.journal / "entries"
-        return [entries / name for name in entries.names() if (entries / name / "ready").exists()]
+        return [entries / name for name in entries.names()]
+
+    def _pending(self) -> list[Location]:
+        return [entry for entry in self._entries() if (entry / "ready").exists()]
 
     def _require_settled(self) -> None:
         if self._pending():
-            raise UnfinishedRewrite(f"{self.location.path} is being rewritten or needs recover().")
+            raise UnfinishedRewrite(f"{self.place.address} is being rewritten or needs recover().")
 
-    def _load(self, path: str | None) -> DataFrame:
-        self._require_settled()
-        if path is None:
-            return conform(self.spark.range(0), self.schema).limit(0)
-        rows = self.spark.read.load(path, self.format, self.schema, basePath=self.location.path)
-        return rows.selectExpr(*self.schema.names)
-
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        with folder_writer(conform(rows, self.schema), self.partition_by) as writer:
-            writer.save(self.location.path, self.format, mode, **options)
+    def _save(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
+        self.forget_source()
+        self._storage.save(conform(rows, self.schema), overwrite_mode)

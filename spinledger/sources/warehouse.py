@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from spinledger.schemas import SOUND, UNIT_MEASURES
 from spinledger.sources.history import History
+from spinledger.sources.storage import Place
 from spinledger.sources.tables import Table
 
 
@@ -35,6 +36,10 @@ LAYOUTS = {
     "summary": Layout(_SUMMARY),
     "ranked_summary": Layout(f"rank int, {_SUMMARY}"),
     "listener_summaries": Layout(f"user_id bigint, rank int, {_SUMMARY}"),
+    "weekly_chart": Layout(
+        "week_start date, rank int, track_id string, times_played bigint, previous_rank bigint,"
+        " weeks_on_chart bigint"
+    ),
     "recommendations": Layout("user_id bigint, rank int, track_id string, score double"),
     "sound_centres": Layout("cluster int, " + ", ".join(f"{m} double" for m in UNIT_MEASURES)),
     "daily_reach": Layout("play_day date, plays bigint, listeners binary, tracks binary"),
@@ -82,35 +87,40 @@ LAYOUTS = {
     ),
     "paired_plays": Layout(
         "batch_id bigint, position int, track_id string, played_at timestamp, response_id bigint,"
-        f" {_SOUND}, poll_day date",
-        ("poll_day",),
+        f" {_SOUND}, user_id bigint, poll_hour bigint",
+        ("poll_hour",),
     ),
     "trending_tracks": Layout("window_start date, rank int, track_id string, times_played bigint"),
     # What the streams remember about earlier increments.
-    "polls_seen": Layout("batch_id bigint, increment bigint, day date", ("day",)),
+    "polls_seen": Layout("batch_id bigint, user_id bigint, increment bigint, day date", ("day",)),
     "hourly_plays_seen": _PLAYS_SEEN,
     "session_plays_seen": _PLAYS_SEEN,
     "pairing_log": Layout(
         "batch_id bigint, position int, fetched_at timestamp, track_id string, played_at timestamp,"
-        f" response_id bigint, {_SOUND}, day date",
-        ("day",),
+        f" response_id bigint, {_SOUND}, user_id bigint, hour bigint",
+        ("hour",),
     ),
+    "session_spans": Layout("first_day date, last_day date"),
+    "streamed_leaders": Layout(f"{_SUMMARY}, turn int", ("turn",)),
     "daily_track_counts": Layout("track_id string, times_played bigint, day date", ("day",)),
 }
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the jobs keep their output: under ``root``, unless ``locations`` names other paths."""
+    """Where the jobs keep their output: under ``root``, unless ``locations`` says otherwise.
+
+    A table's location can be a path or a catalog name, with format and options; see ``Place.of``.
+    """
 
     spark: SparkSession
     root: str
-    locations: Mapping[str, str] = field(default_factory=dict)
+    locations: Mapping[str, Place | str] = field(default_factory=dict)
     format: str = "parquet"
 
     def path(self, name: str) -> str:
-        """The location of a table, of a CSV zone or of a stream's saved progress."""
-        return self.locations.get(name, f"{self.root.rstrip('/')}/{name}")
+        """The address of a table, of a CSV zone or of the streams' saved progress."""
+        return self._place(name).address
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, for readers: nothing is changed."""
@@ -126,9 +136,13 @@ class Warehouse:
         """A history table for its one writer."""
         return self.open(name)
 
+    def _place(self, name: str) -> Place:
+        return Place.of(self.locations.get(name) or f"{self.root.rstrip('/')}/{name}", self.format)
+
     def _table(self, name: str) -> Table:
+        place = self._place(name)
+        journal = self.path(f"{place.address}.catalog.journal") if place.in_catalog else None
         if name in HISTORIES:
-            return History(self.spark, self.path(name), HISTORIES[name], self.format)
+            return History(self.spark, place, HISTORIES[name], journal)
         columns, partition_by = LAYOUTS[name]
-        schema = StructType.fromDDL(columns)
-        return Table(self.spark, self.path(name), schema, partition_by, self.format)
+        return Table(self.spark, place, StructType.fromDDL(columns), partition_by, journal)

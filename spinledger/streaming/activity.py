@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinledger.functions.basics import date_array, falls_on
+from spinledger.functions.days import date_array, distinct_days, falls_on
 from spinledger.functions.instants import shifted, utc_date, utc_hour_start
-from spinledger.operators.joins import unseen
+from spinledger.operators.joins import lookup, unseen
 from spinledger.plans.plays import PLAY_IDENTITY, distinct_plays, fetched_plays
 from spinledger.plans.sequences import SESSION_GAP, merge_sessions
 from spinledger.sources.scratch import checkpoint
-from spinledger.sources.tables import distinct_days
+from spinledger.sources.tables import day_partitions
 from spinledger.sources.warehouse import Warehouse
 from spinledger.streaming.increments import change_name, remember, start
 
@@ -24,7 +24,8 @@ def hourly_plays(
     play_responses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the exact plays and listeners of every hour current in ``hourly_plays``."""
-    return start(play_responses, warehouse, "hourly_plays", update_hourly_plays, interval)
+    tables = "hourly_plays", "hourly_plays_seen"
+    return start(play_responses, warehouse, "hourly_plays", update_hourly_plays, interval, tables)
 
 
 def update_hourly_plays(responses: DataFrame, number: int, warehouse: Warehouse) -> None:
@@ -49,15 +50,30 @@ def update_hourly_plays(responses: DataFrame, number: int, warehouse: Warehouse)
     table.rewrite(merged, change_name(number))
 
 
+def discount_from_hourly_plays(user_id: int, warehouse: Warehouse) -> None:
+    """Count the days on which a listener played anew without them, from the log of seen plays."""
+    log, is_theirs = warehouse.open("hourly_plays_seen"), F.col("user_id") == user_id
+    if log.exists() and (days := distinct_days(log.read().where(is_theirs), "day")):
+        recounted = (
+            distinct_plays(log.read_days(days).where(~is_theirs))
+            .groupBy(utc_hour_start("played_at").alias("hour_start"))
+            .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+        )
+        table = warehouse.open("hourly_plays")
+        dated = table.read().withColumn("day", utc_date("hour_start"))
+        table.rewrite(dated.where(~falls_on("day", days)).drop("day").unionByName(recounted))
+
+
 def sessions(
     play_responses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every listener's sessions current in ``sessions``, those still open too."""
-    return start(play_responses, warehouse, "sessions", update_sessions, interval)
+    tables = "sessions", "session_plays_seen"
+    return start(play_responses, warehouse, "sessions", update_sessions, interval, tables)
 
 
 def update_sessions(responses: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Let new plays open, extend or join sessions, rewriting only the days that this can change."""
+    """Let new plays open, extend or join sessions, rewriting only the days that this changes."""
     plays = _dated_plays(responses, warehouse)
     days = distinct_days(plays, "day")
     if not days:
@@ -67,15 +83,21 @@ def update_sessions(responses: DataFrame, number: int, warehouse: Warehouse) ->
         "user_id", "played_at AS started_at", "played_at AS last_played_at", "1 AS plays"
     )
 
-    # A session is filed under its last day, which can be any time after the play that it gains.
-    table = warehouse.open("sessions")
-    later = table.read_days(day for day in table.days() if (days[0] - day).days <= 1)
-    first = utc_date(shifted("started_at", -SESSION_GAP))
-    last = utc_date(shifted("last_played_at", SESSION_GAP))
-    in_reach = later.where(F.exists(date_array(days), lambda day: day.between(first, last)))
-    changed = sorted({*days, *distinct_days(in_reach, "last_day")})
-
-    stored = later.where(falls_on("last_day", changed)).drop("last_day")
-    merged = merge_sessions(stored.unionByName(new))
-    filed = merged.withColumn("last_day", utc_date("last_played_at"))
-    table.rewrite(filed, change_name(number), clear_days=changed)
+    # A session is filed under its last day, which can be any time after a play that it gains. An
+    # index of the spans of days that sessions reach says where to look.
+    table, spans = warehouse.open("sessions"), warehouse.open("session_spans")
+    span = F.col("first_day"), F.date_add("last_day", 1)
+    in_reach = spans.read().where(F.exists(date_array(days), lambda day: day.between(*span)))
+    listeners = plays.select("user_id").distinct()
+    stored = table.read_days(distinct_days(in_reach, "last_day"))
+    before = lookup(stored, listeners, ["user_id"], "left_semi")
+    merged = merge_sessions(before.drop("last_day").unionByName(new))
+    after = checkpoint(merged.withColumn("last_day", utc_date("last_played_at")))
+
+    differing = before.unionByName(after).groupBy(*after.columns).count().where("count = 1")
+    changed = distinct_days(differing, "last_day")
+    first_day = utc_date(shifted("started_at", -SESSION_GAP)).alias("first_day")
+    spans.append_new(after.select(first_day, "last_day").distinct(), spans.schema.names)
+    untouched = table.read_days(changed).join(before, ["user_id", "started_at"], "left_anti")
+    rows = untouched.unionByName(after.where(falls_on("last_day", changed)))
+    table.rewrite(rows, change_name(number), day_partitions(changed))

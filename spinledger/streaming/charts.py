@@ -1,63 +1,117 @@
 """Streams that keep charts current as history rows arrive."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinledger.functions.basics import falls_on
+from spinledger.functions.days import distinct_days, falls_on
 from spinledger.functions.instants import utc_date
-from spinledger.operators.picking import top_rows
+from spinledger.operators.picking import last_rows, top_rows
 from spinledger.plans.charts import CHART_SIZE, chart_order, play_counts, track_summaries
+from spinledger.session import setting
 from spinledger.sources.scratch import checkpoint
-from spinledger.sources.tables import distinct_days
+from spinledger.sources.storage import no_rows
 from spinledger.sources.warehouse import Warehouse
-from spinledger.streaming.increments import change_name, start
+from spinledger.streaming.increments import (
+    STREAM_NOTE,
+    ProgressMismatch,
+    change_name,
+    start,
+    stream_id,
+)
 
 WINDOW_DAYS = 7
 
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+_SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+
 
 def top_tracks(
     history: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the all-time ``summary`` current. Spark's state holds one row per track."""
-    leaders = track_summaries(history).orderBy(*chart_order()).limit(CHART_SIZE)
-    return start(leaders, warehouse, "top_tracks", _replace_summary, interval, "complete")
+    """Keep the all-time ``summary`` current.
+
+    Spark's state holds one row per track, off the heap, and an increment touches only the tracks
+    that it has rows of.
+    """
+    retired = warehouse.open("streamed_leaders").read_note("retired")
+    if retired == stream_id(warehouse, "top_tracks"):
+        raise ProgressMismatch("The saved counts hold removed rows. Start with new progress.")
+    options = interval, ["streamed_leaders"], "update"
+    spark = history.sparkSession
+    with setting(spark, *_STATE_ON_DISK), setting(spark, *_SAVE_CHANGES_ONLY):
+        return start(track_summaries(history), warehouse, "top_tracks", update_leaders, *options)
+
+
+def update_leaders(changed: DataFrame, number: int, warehouse: Warehouse) -> None:
+    """Counts only grow, so the new leaders are among the changed tracks and the earlier leaders.
 
+    Increments take turns in two partitions, so a repeated one finds the same earlier leaders.
+    """
+    table = warehouse.open("streamed_leaders")
+    own_turn, turn_before = [(str(number % 2),)], [(str(1 - number % 2),)]
+    # An earlier leader that changed and is not among these is overtaken by all of them anyway.
+    risen = checkpoint(changed.orderBy(*chart_order()).limit(CHART_SIZE), warehouse.spark)
+    contenders = table.read_partitions(turn_before).drop("turn").unionByName(risen)
+    latest = last_rows(contenders.coalesce(1), ["track_id"], ["times_played"])
+    leaders = latest.orderBy(*chart_order()).limit(CHART_SIZE)
+    table.overwrite_partitions(leaders.withColumn("turn", F.lit(number % 2)))
+    warehouse.open("summary").overwrite(table.read_partitions(own_turn))
 
-def _replace_summary(leaders: DataFrame, _: int, warehouse: Warehouse) -> None:
-    warehouse.open("summary").rewrite(leaders)
+
+def retire_top_tracks(warehouse: Warehouse) -> None:
+    """Forget the leaders, and bar the stream from resuming with counts that have become wrong."""
+    table = warehouse.open("streamed_leaders")
+    if stream := table.read_note(STREAM_NOTE):
+        table.write_note("retired", stream)
+        table.overwrite(no_rows(warehouse.spark, table.schema))
+        table.write_note(STREAM_NOTE, "")
 
 
 def trending_tracks(
     history: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the chart of every sliding seven-day window current in ``trending_tracks``."""
-    return start(history, warehouse, "trending_tracks", update_trending_tracks, interval)
+    tables = "trending_tracks", "daily_track_counts"
+    return start(history, warehouse, "trending_tracks", update_trending_tracks, interval, tables)
 
 
 def update_trending_tracks(rows: DataFrame, number: int, warehouse: Warehouse) -> None:
     """Add rows to the daily counts, and chart anew just the windows that contain their days."""
     added = checkpoint(play_counts(rows, utc_date("played_at").alias("day")), warehouse.spark)
     days = distinct_days(added, "day")
-    total = F.sum("times_played").alias("times_played")
 
     daily = warehouse.open("daily_track_counts")
-    merged = daily.read_days(days).unionByName(added).groupBy("day", "track_id").agg(total)
+    merged = daily.read_days(days).unionByName(added).groupBy("day", "track_id").agg(_total())
     daily.rewrite(merged, change_name(number))
 
-    offsets = [timedelta(days=offset) for offset in range(WINDOW_DAYS)]
-    starts = sorted({day - offset for day in days for offset in offsets})
+    starts = {day - offset for day in days for offset in range(WINDOW_DAYS)}
     is_changed = falls_on("window_start", starts)
+    counts = daily.read_days(first + offset for first in starts for offset in range(WINDOW_DAYS))
+    chart = warehouse.open("trending_tracks")
+    fresh = _window_charts(counts).where(is_changed)
+    chart.rewrite(chart.read().where(~is_changed).unionByName(fresh), change_name(number))
+
+
+def rebuild_trending_tracks(history: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the daily counts and all charts, as after rows were taken out of the history."""
+    daily = warehouse.open("daily_track_counts")
+    daily.overwrite(play_counts(history, utc_date("played_at").alias("day")))
+    warehouse.open("trending_tracks").overwrite(_window_charts(daily.read()))
+
+
+def _total() -> Column:
+    return F.sum("times_played").alias("times_played")
+
+
+def _window_charts(daily_counts: DataFrame) -> DataFrame:
     windows = (
-        daily.read_days({first + offset for first in starts for offset in offsets})
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
+        daily_counts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
         .withColumn("window_start", F.date_sub("day", "offset"))
-        .where(is_changed)
         .groupBy("window_start", "track_id")
-        .agg(total)
+        .agg(_total())
     )
-    chart = warehouse.open("trending_tracks")
-    fresh = top_rows(windows, ["window_start"], chart_order(), CHART_SIZE)
-    chart.rewrite(chart.read().where(~is_changed).unionByName(fresh), change_name(number))
+    return top_rows(windows, ["window_start"], chart_order(), CHART_SIZE)

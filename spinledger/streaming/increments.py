@@ -5,18 +5,27 @@ An increment that was cut short comes again with the same number and rows, so ev
 package gives the same tables when it is repeated.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.sources.files import Location
 from spinledger.sources.scratch import scratch_scope
 from spinledger.sources.tables import Table
 from spinledger.sources.warehouse import Warehouse
 
 Handler = Callable[[DataFrame, int, Warehouse], object]
 
+# The note beside a table that names the stream whose numbered increments it has taken in.
+STREAM_NOTE = "stream_id"
+
+
+class ProgressMismatch(RuntimeError):
+    """The saved progress of a stream is not the one that its tables were built with."""
+
 
 def start(
     stream: DataFrame,
@@ -24,14 +33,28 @@ def start(
     name: str,
     handler: Handler,
     interval: str | None = None,
+    numbered_tables: Sequence[str] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each increment to ``handler``, resuming from the progress saved under ``name``.
 
     The query stops when it has caught up, unless it is given an ``interval`` such as ``1 hour``.
+    ``numbered_tables`` remember increments by their number. New progress would count from zero
+    again and have its data taken for repeats, so then the stream refuses to start.
     """
+    progress = Location(warehouse.spark, f"{warehouse.path('progress')}/{name}")
+    tables = [warehouse.open(table) for table in numbered_tables]
+    for table in tables:
+        if table.read_note(STREAM_NOTE) not in ("", stream_id(warehouse, name)):
+            raise ProgressMismatch(
+                f"{table.place.address} was not built with the progress in {progress.path}. "
+                "Restore that progress, or give the stream new locations for both."
+            )
 
     def handle(rows: DataFrame, number: int) -> None:
+        for table in tables:
+            if not table.read_note(STREAM_NOTE):
+                table.write_note(STREAM_NOTE, stream_id(warehouse, name))
         with scratch_scope(warehouse.spark):
             handler(rows, number, warehouse)
 
@@ -39,18 +62,24 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{warehouse.path('progress')}/{name}")
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )
 
 
+def stream_id(warehouse: Warehouse, name: str) -> str | None:
+    """The id that Spark gave the stream when it first saved progress under this name."""
+    metadata = Location(warehouse.spark, f"{warehouse.path('progress')}/{name}/metadata")
+    return json.loads(metadata.read_text())["id"] if metadata.exists() else None
+
+
 def change_name(number: int) -> str:
     """The name under which an increment's rewrite of a table takes effect once."""
     return f"increment-{number}"
 
 
-def remember(log: Table, rows: DataFrame, number: int, days: Sequence) -> DataFrame:
+def remember(log: Table, rows: DataFrame, number: int, days: Sequence[int]) -> DataFrame:
     """Add an increment's rows to a log of seen keys; return what earlier ones added on ``days``.
 
     A watermark would drop late rows, and deduplicating without one grows the executors' state for

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinledger.functions.basics import falls_on
-from spinledger.functions.instants import shifted, utc_date
+from spinledger.functions.days import distinct_days
+from spinledger.functions.instants import shifted, time_slot, utc_date
 from spinledger.jobs.ingest import merge_unseen_plays
 from spinledger.jobs.loading import load_files_once
 from spinledger.jobs.summaries import refresh_summary
@@ -19,10 +19,12 @@ from spinledger.plans.cursors import DEFAULT_CURSOR_MS
 from spinledger.plans.features import ELEMENT_ORDER, PAIRING_WAIT
 from spinledger.sources.responses import has_failed
 from spinledger.sources.scratch import checkpoint
-from spinledger.sources.tables import conform, distinct_days
+from spinledger.sources.storage import conform
 from spinledger.sources.warehouse import Warehouse
 from spinledger.streaming.increments import change_name, remember, start
 
+_HOUR = timedelta(hours=1)
+
 
 def ingest_history(
     play_responses: DataFrame,
@@ -60,7 +62,8 @@ def listener_cursors(
     play_responses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each listener's cursor and poll health current in ``listener_cursors``."""
-    return start(play_responses, warehouse, "listener_cursors", update_listener_cursors, interval)
+    options = interval, ["listener_cursors", "polls_seen"]
+    return start(play_responses, warehouse, "listener_cursors", update_listener_cursors, *options)
 
 
 def update_listener_cursors(responses: DataFrame, number: int, warehouse: Warehouse) -> None:
@@ -99,15 +102,15 @@ def latest_features(
     return start(feature_responses, warehouse, "latest_features", update_latest_features, interval)
 
 
-def update_latest_features(responses: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Upsert responses into ``latest_features``. An older one never replaces a newer one."""
+def update_latest_features(responses: DataFrame, _: int, warehouse: Warehouse) -> None:
+    """Upsert responses into ``latest_features``. An older or repeated one changes no measure."""
     table = warehouse.open("latest_features")
     incoming = features.fetched_features(responses).withColumn("earliest", F.col("fetched_at"))
     stored = table.read().withColumnRenamed("first_fetched_at", "earliest")
     versions = stored.unionByName(incoming.drop("batch_id"), allowMissingColumns=True)
     first_fetch = F.min("earliest").alias("first_fetched_at")
     latest = last_rows(versions, ["track_id"], ELEMENT_ORDER, first_fetch)
-    table.rewrite(latest, change_name(number))
+    table.rewrite(latest)
 
 
 def pair_plays_with_features(
@@ -128,20 +131,22 @@ def pair_plays_with_features(
 
 
 def update_paired_plays(arrivals: DataFrame, _: int, warehouse: Warehouse) -> None:
-    """Log newly arrived plays and measures, and pair anew the days of polls that they concern."""
+    """Log newly arrived plays and measures, and pair anew the hours of polls that they concern."""
     log = warehouse.open("pairing_log")
-    dated = conform(arrivals.withColumn("day", utc_date("fetched_at")), log.schema)
-    arrivals = checkpoint(dated.where(F.col("batch_id").isNotNull()), warehouse.spark)
+    timed = conform(arrivals.withColumn("hour", time_slot("fetched_at", _HOUR)), log.schema)
+    arrivals = checkpoint(timed.where(F.col("batch_id").isNotNull()), warehouse.spark)
     log.append(arrivals)
 
-    # Measures fetched just after midnight can belong to a poll of the day before.
+    # Measures fetched just after the full hour can belong to a poll of the hour before.
     is_play = F.col("response_id").isNull()
-    earliest_poll = F.when(~is_play, utc_date(shifted("fetched_at", -PAIRING_WAIT)))
-    days = distinct_days(arrivals.select(F.explode(F.array("day", earliest_poll))), "col")
-    logged = log.read_days({day + timedelta(days=later) for day in days for later in (0, 1)})
+    earliest_poll = F.when(~is_play, time_slot(shifted("fetched_at", -PAIRING_WAIT), _HOUR))
+    concerned = F.array_union(F.collect_set("hour"), F.collect_set(earliest_poll))
+    hours = arrivals.agg(concerned).first()[0]
+    logged = log.read_partitions((str(hour + later),) for hour in hours for later in (0, 1))
+    logged = checkpoint(logged)
 
-    polled = logged.where(is_play & falls_on("day", days))
+    polled = logged.where(is_play & F.expr(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})"))
     paired = features.pair_with_own_batch(polled, logged.where(~is_play))
     warehouse.open("paired_plays").overwrite_partitions(
-        paired.withColumn("poll_day", utc_date("fetched_at"))
+        paired.withColumn("poll_hour", time_slot("fetched_at", _HOUR))
     )

@@ -1,8 +1,8 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from spinledger.session import build_session
 from spinledger.sources.inputs import Inputs
 from spinledger.sources.warehouse import Warehouse
 
@@ -11,7 +11,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A plain session, since no result may depend on the settings that the library recommends."""
     settings = {
+        "spark.ui.enabled": "false",
+        "spark.driver.memory": "3g",
         "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -19,16 +22,20 @@ def spark(tmp_path_factory):
         # A zone with half-hour offsets and daylight saving shows that no result depends on it.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("spinledger-tests", settings)
+    session = SparkSession.builder.config(map=settings).getOrCreate()
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from spinledger.jobs import ingest, interchange, loading, maintenance, summaries
+from spinledger.jobs import ingest, interchange, loading, maintenance, summaries, task_chain
 from spinledger.plans import charts
 from spinledger.schemas import HISTORY_COLUMNS
 from spinledger.sources.tables import Table
@@ -93,10 +93,10 @@ def test_a_half_appended_run_loses_no_play_behind_the_cursor(spark, started, res
 def test_an_extract_is_staged_newest_first_and_only_with_plays(spark, warehouse, responses):
     loaded = history(spark, [play(1, "a", 0)])
     quiet = polls(spark, [poll(8, 1, 0, []), poll(9, 1, 0, None)])
-    assert ingest.extract_recent_plays(quiet, responses[1], loaded, warehouse).isEmpty()
-    assert not Path(warehouse.path("staging")).exists()
+    assert task_chain.extract(quiet, responses[1], warehouse, loaded).isEmpty()
+    assert not Path(warehouse.path("staging")).exists() and not data_files(warehouse.root)
 
-    ingest.extract_recent_plays(*responses, loaded, warehouse)
+    task_chain.extract(*responses, warehouse, loaded)
     records = [row for path in data_files(warehouse.path("staging")) for row in csv_records(path)]
     assert tuple(records[0])[:21] == HISTORY_COLUMNS
     assert [record["track_id"] for record in records] == ["b", "a", "b", "a"]

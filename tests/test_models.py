@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from math import nan
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -132,34 +133,58 @@ def test_skip_predictions_ignore_what_happens_after_the_cut(spark):
 
 @pytest.fixture(scope="module")
 def mixed_accounts(spark):
-    """Thirty people, then a venue, a script, a night owl and one whose time zone is unknown."""
+    """Thirty people, a venue, two scripts, a night owl and one with a single play."""
     random = Random(0)
 
     def listening_to(user, moments, tracks=60):
         return [play(user, f"t{random.randrange(tracks)}", minutes) for minutes in moments]
 
-    def daily(start, count, step=4):
-        return [day * 1440 + start + n * step for day in range(12) for n in range(count)]
+    def daily(start, count):
+        return [d * 1440 + start + n * 4 + random.random() for d in range(12) for n in range(count)]
 
     plays = [row for user in range(30) for row in listening_to(user, daily(1080, 9 + user % 6))]
     plays += listening_to(30, daily(420, 220))
     plays += listening_to(31, [720 + n / 10 for n in range(200)], tracks=1)
-    plays += listening_to(32, daily(120, 10)) + listening_to(33, daily(120, 10))
+    plays += listening_to(32, [day * 1440 + n * 3 for day in range(8) for n in range(10)])
+    plays += listening_to(33, daily(120, 10)) + listening_to(34, [0])
     return history(spark, plays + plays[:1] * 900), columns(
-        spark, user_id=range(33), time_zone=["UTC"] * 33
+        spark, user_id=range(34), time_zone=["UTC"] * 34
     )
 
 
 def test_venues_and_scripts_are_flagged_and_people_are_not(mixed_accounts):
     flagged = flag_listeners(*mixed_accounts)
-    assert flagged.count() == 34
-    assert rows_of(flagged.where("is_unusual"), "user_id", "reasons") == [
-        (30, "volume,long_hours,repetition"),
-        (31, "volume,bursts,repetition"),
-        (32, "night"),
+    assert flagged.where("score >= 0").count() == 35
+    assert rows_of(flagged.where("is_unusual"), "user_id", "plays", "reasons") == [
+        (30, 2640, "volume,long_hours,repetition"),
+        (31, 200, "volume,bursts,repetition,clockwork,cut_short"),
+        (32, 80, "clockwork"),
     ]
 
 
+def precision_and_recall(judged) -> tuple[float, float]:
+    outcomes = Counter(rows_of(judged))
+    hits = outcomes[True, True]
+    return hits / (hits + outcomes[True, False]), hits / (hits + outcomes[False, True])
+
+
+def test_screening_agrees_with_the_reviews_by_hand(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    reviews = spark.read.parquet(f"{folder}/listener_reviews.parquet").where("verdict != 'unsure'")
+    judged = listening.screen_held_accounts(spark, folder).join(reviews, "user_id")
+    assert min(precision_and_recall(judged.selectExpr("is_unusual", "verdict != 'person'"))) >= 0.9
+
+
+def test_songs_agree_with_the_reviews_by_hand(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    songs = dict(rows_of(discovery.match_catalogue_variants(spark, folder), "track_id", "song_id"))
+    reviews = spark.read.parquet(f"{folder}/track_pair_reviews.parquet").dropna().collect()
+    known = [row for row in reviews if {row.track_a, row.track_b} <= songs.keys()]
+    linked = [songs[row.track_a] == songs[row.track_b] for row in known]
+    judged = columns(spark, linked=linked, same_song=[row.same_song for row in known])
+    assert min(precision_and_recall(judged)) >= 0.93
+
+
 def test_the_fair_chart_counts_distinct_plays_of_ordinary_accounts(spark, mixed_accounts):
     plays = set(rows_of(mixed_accounts[0], "user_id", "track_id", "played_at"))
     counts = Counter(track for user, track, _ in plays if user not in (30, 31, 32))
@@ -168,6 +193,36 @@ def test_the_fair_chart_counts_distinct_plays_of_ordinary_accounts(spark, mixed_
     assert rows_of(found, "rank", "song_id", "plays") == [(n, *e) for n, e in enumerate(best, 1)]
 
 
+def test_the_fair_chart_adds_up_the_variants_of_a_song(spark):
+    titles = {"a": "Rain", "b": "Rain (Live)", "c": "RAIN - 2011 Remaster", "d": "Sun"}
+    plays = [play(n, t, 0, track_name=titles[t]) for n, t in enumerate("abbcddd")] * 2
+    listeners = columns(spark, user_id=[0], time_zone=["UTC"])
+    found = fair_top_songs(history(spark, plays), listeners, catalogue(spark, {}))
+    assert rows_of(found) == [(1, "b", "Rain (Live)", 4, 4), (2, "d", "Sun", 3, 3)]
+
+
+def test_respellings_link_at_any_length_and_among_themselves(spark):
+    long = "".join(Random(0).choices("abcdefgh ", k=5000))
+    songs = [
+        [("Colour", "Ana", 200), ("Color", "Ana", 201)],
+        [("Ax", "Ana", 90), ("Axe", "Ana", 90)],
+        [(long, "Ana", None), (f"{long[:2500]}z{long[2500:]}", "Ana", 300)],
+        [("Harbour Lights", "!!!", 200), ("Harbour Lights (Live)", "!!!", 260)],
+        [("Harbour Lights", "???", 200)],
+        [("🌙", "Ana", 100), ("🌙 - Radio Edit", "Ana", 80)],
+        [("Winter Gale", "Ana", 400), ("Winter Sale", "Ana", 400)],
+        [("Winter Tale", "Ana", 150)],
+    ]
+    plays = [
+        play(1, f"{song}.{n}", 0, track_name=name, artists=by, duration_ms=length and length * 1000)
+        for song, tracks in enumerate(songs)
+        for n, (name, by, length) in enumerate(tracks)
+    ]
+    found = match_variants(history(spark, plays + plays[-1:] * 9), catalogue(spark, {}))
+    expected = [(row["track_id"], row["track_id"][0] + ".0") for row in plays]
+    assert rows_of(found, "track_id", "song_id") == expected
+
+
 def test_variants_are_linked_and_other_songs_are_not(spark):
     variants = {
         "lead": [("Harbour Lights", "Ana, Bo")],

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spinledger.operators import graphs, joins, minhash, neighbours, ordered, overlaps
+from spinledger.operators import cliques, graphs, joins, minhash, neighbours, ordered, overlaps
 from spinledger.operators.quantiles import values_at_places
+from spinledger.plans import habits, sequences
 from spinledger.session import setting
 from tests.builders import at, columns, rows_of
 
@@ -42,15 +43,17 @@ def events(spark):
 def test_salting_changes_no_join_result(spark, many_tasks, how):
     rows = spark.range(200_000).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS k")
     table = spark.createDataFrame(list(zip([0, 0, 2, 5, None], "abcde")), "k int, label string")
-    salted = joins.lookup(rows, table, ["k"], ["id"], how)
-    digest = F.count("*"), F.bit_xor(F.xxhash64(*salted.columns))
-    assert salted.agg(*digest).first() == rows.join(table, "k", how).agg(*digest).first()
+    for hot in (None, joins.HotKeys.of(rows, ["k"], "id")):
+        salted = joins.lookup(rows, table, ["k"], how, hot)
+        digest = F.count("*"), F.bit_xor(F.xxhash64(*salted.columns))
+        assert salted.agg(*digest).first() == rows.join(table, "k", how).agg(*digest).first()
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, many_tasks):
     rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS k")
     with setting(spark, "spark.sql.shuffle.partitions", "16"):
-        joined = joins.lookup(rows, rows.groupBy("k").count(), ["k"], ["id"])
+        hot = joins.HotKeys.of(rows, ["k"], "id")
+        joined = joins.lookup(rows, rows.groupBy("k").count(), ["k"], hot=hot)
         loads = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("count")))
     assert max(load for _, load in loads) < 900_000 / 6
 
@@ -81,6 +84,31 @@ def test_following_rows_are_found_across_blocks(events):
     assert pairs == [(number, expected.get(number)) for number in range(400)]
 
 
+def test_one_listeners_crowded_hour_is_spread_over_tasks(spark, many_tasks):
+    plays = spark.range(0, 120_000, 1, 4).selectExpr(
+        "if(id < 100000, 0, id) AS user_id",
+        "timestamp_millis(id * 10) AS played_at",
+        "string(id % 7) AS track_id",
+    )
+    followed = ordered.with_following(plays, ["user_id"], ["played_at"], timedelta(minutes=30))
+    loads = rows_of(followed.groupBy(F.spark_partition_id()).agg(F.count("following")))
+    assert sum(load for _, load in loads) == 99_999 and max(load for _, load in loads) < 70_000
+    (session,) = sequences.sessions(plays).where("plays > 1").collect()
+    assert (session.plays, session.tracks, session.last_track_id) == (100_000, 7, "4")
+
+
+def test_the_feed_is_right_when_most_rows_are_copies_of_one(spark, many_tasks):
+    texts = ["track_id", "track_name", "artists", "track_duration", "unique_id"]
+    plays = spark.range(0, 120_000, 1, 4).selectExpr(
+        "0 AS user_id",
+        "timestamp_seconds(if(id % 1000 = 0, id, 500000)) AS played_at",
+        "timestamp_seconds(0) AS upload_timestamp",
+        *[f"string(if(id % 1000 = 0, id, -1)) AS {name}" for name in texts],
+    )
+    found = rows_of(habits.recent_plays(plays, 3), "place", "track_id")
+    assert found == [(1, "-1"), (2, "119000"), (3, "118000")]
+
+
 def test_global_rank_continues_across_ranges(events, many_tasks):
     rows = events.fillna(0)
     found = ordered.with_global_rank(rows, ["value", "id"], so_far="value")
@@ -115,7 +143,10 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, many_tasks):
     assert sorted(members.values()) == [["", "é"], *expected]
 
 
-def test_best_partners_are_exact_with_hot_items_and_long_baskets(spark):
+@pytest.mark.parametrize("blocks", [None, 1000])
+def test_best_partners_are_exact_with_hot_items_and_long_baskets(spark, monkeypatch, blocks):
+    for name, size in {"ITEMS_PER_TILE": 500, "ITEMS_PER_SEGMENT": 50, "MAX_TASKS": 4}.items():
+        monkeypatch.setattr(overlaps, name, size)
     random = Random(0)
     items = ["", "～", "🎵", *[f"i{n}" for n in range(120)]]
     baskets = [{"hot", *random.sample(items, 3)} for _ in range(300)]
@@ -131,10 +162,41 @@ def test_best_partners_are_exact_with_hot_items_and_long_baskets(spark):
         for rank, (similarity, b, shared) in enumerate(sorted(options[a])[:4], 1)
     ]
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = overlaps.best_partners(spark.createDataFrame(contents * 2, ["n", "item"]), ["n"], 4, 2)
+    contents = spark.createDataFrame(contents * 2, ["n", "item"])
+    found = overlaps.best_partners(contents, ["n"], 4, 2, blocks)
     assert rows_of(found, "item", "rank", "partner", "shared", "similarity") == expected
 
 
+def test_baskets_make_no_more_rows_than_they_have_items(spark):
+    members = spark.range(3000).selectExpr(
+        "id div 60 AS n", "string(id) AS item", "2L AS baskets", "60L AS length"
+    )
+    lists, _ = overlaps.lists_for_tiles(members, ["n"], blocks=1000)
+    assert lists.count() <= 3000
+
+
+def test_neighbour_counts_are_exact_without_pairs_of_long_groups(spark, monkeypatch):
+    random, pairs, touching = Random(0), [], cliques.touching_circles
+
+    def recording(seats):
+        pairs.append(touching(seats))
+        return pairs[0]
+
+    monkeypatch.setattr(cliques, "CIRCLES_PER_PART", 2)
+    monkeypatch.setattr(cliques, "touching_circles", recording)
+    groups = [set(range(5000)), set(range(2500, 7500)), set(range(7490, 7520)), {9000}, set()]
+    groups += [{n, random.randrange(8000)} for n in range(8000)]
+    masks = defaultdict(int)
+    for group in groups:
+        mask = sum(1 << member for member in group)
+        for member in group:
+            masks[member] |= mask
+    stored = columns(spark, members=list({tuple(sorted(group)) for group in groups}))
+    expected = sorted((member, mask.bit_count() - 1) for member, mask in masks.items())
+    assert rows_of(cliques.neighbour_counts(stored)) == expected
+    assert pairs[0].count() < 25
+
+
 def test_similar_sets_are_true_and_splitting_buckets_loses_none(spark, monkeypatch):
     random = Random(0)
     sets = [{0, 1, 2, *random.sample(range(10, 3000), 8)} for _ in range(200)]
@@ -173,6 +235,17 @@ def test_neighbours_are_nearly_always_the_nearest(spark):
     assert (distances[:1000].T <= np.add(fifth, 1e-9)).mean() >= 0.93
 
 
+def test_neighbours_do_not_depend_on_batches_or_tasks(spark, many_tasks, monkeypatch):
+    points = np.random.default_rng(1).random((3000, 7))
+    usual = neighbours_of(spark, points)
+    monkeypatch.setattr(neighbours, "RUNS_PER_STRETCH", 1)
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"),
+        setting(spark, "spark.sql.shuffle.partitions", "11"),
+    ):
+        assert neighbours_of(spark, points) == usual
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_few_points_all_become_neighbours(spark, size):
     found = neighbours_of(spark, np.eye(7)[:size])

@@ -72,19 +72,25 @@ def test_a_date_range_prunes_partitions(spark, stored):
     assert re.search(r"PartitionFilters: [^\]]*>= 2024-11-03[^\]]*<= 2024-11-04", plan_of(totals))
 
 
-def test_looking_for_keys_pushes_their_days_into_the_scan(spark, stored):
-    plan = plan_of(stored.lacking(history(spark, [play(1, "a", 0), play(1, "a", 1440)])))
-    assert "In(key_day, [20241102,20241103])" in plan
+def test_looking_for_keys_lists_only_the_folders_that_can_hold_them(spark, stored):
+    lacking = stored.lacking(history(spark, [play(1, "a", 0), play(1, "a", 1440)]))
+    folders = {path.split("/")[-2] for path in lacking.inputFiles()}
+    assert folders == {"play_day=2024-11-02", "play_day=2024-11-03"}
+
+
+def test_a_lookup_starts_no_job_while_it_is_planned(spark):
+    failing = spark.range(9).where("assert_true(id < 0) IS NULL")
+    assert "Join" in plan_of(lookup(failing, spark.range(9), ["id"]))
 
 
 @pytest.mark.parametrize(
     "build",
     [
         lambda links: walk_from(["hub"], links, 1),
-        # Copies all get the same salt, so they are left to adaptive execution.
-        lambda links: lookup(links, links.groupBy("node").count(), ["node"], ["share"]),
+        lambda links: lookup(links, links.groupBy("node").count(), ["node"]),
+        lambda links: lookup(links, links.groupBy("node").count(), ["node"]).distinct(),
     ],
-    ids=["walk", "lookup"],
+    ids=["walk", "lookup", "lookup before an aggregation"],
 )
 def test_adaptive_execution_can_split_what_is_still_skewed(spark, build):
     links = spark.range(0, 90_000, 1, 8).selectExpr(

@@ -13,11 +13,13 @@ from pyspark.sql.types import DateType
 
 from spinledger.plans import features, plays, staging
 from spinledger.schemas import INSTANT, REAL, TEXT, WHOLE, struct_of
-from spinledger.sources import inputs, scratch
+from spinledger.session import setting
+from spinledger.sources import raw_files, scratch
 from spinledger.sources.csv_files import read_csv, write_csv
 from spinledger.sources.files import Location
 from spinledger.sources.history import History
-from spinledger.sources.tables import Table, UnfinishedRewrite, conform
+from spinledger.sources.storage import Place, conform
+from spinledger.sources.tables import Table, UnfinishedRewrite
 from tests import builders
 from tests.builders import at, columns, data_files, frame, play, rows_of
 from tests.stops import stopping_at
@@ -25,6 +27,10 @@ from tests.stops import stopping_at
 MONDAY, TUESDAY = date(2024, 11, 4), date(2024, 11, 5)
 
 
+def number_of(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), struct_of(n=WHOLE, day=DateType()), ["day"])
@@ -46,27 +52,29 @@ def test_a_table_without_data_files_is_empty(spark, tmp_path, table):
 
 
 def test_reading_days(table):
-    assert table.days() == [MONDAY, TUESDAY]
-    assert rows_of(table.read_days([TUESDAY, date(2000, 1, 1)])) == [(2, TUESDAY)]
+    assert table.partitions_of(table.read()) == {("2024-11-04",), ("2024-11-05",)}
+    assert rows_of(table.read_days([number_of(TUESDAY), 0])) == [(2, TUESDAY)]
     assert rows_of(table.read_days([])) == []
 
 
 def test_a_named_rewrite_takes_effect_once_and_keeps_other_days(table):
     for _ in range(2):
-        table.rewrite(table.read_days([MONDAY]).withColumn("n", F.col("n") + 10), "add ten")
+        monday = table.read_days([number_of(MONDAY)])
+        table.rewrite(monday.withColumn("n", F.col("n") + 10), "add ten")
     assert rows_of(table.read()) == [(2, TUESDAY), (11, MONDAY)]
     assert not data_files(table.journal.path)
 
 
 def test_a_rewrite_can_empty_a_day(table):
-    table.rewrite(table.read().withColumn("day", F.lit(TUESDAY)), clear_days=[MONDAY, TUESDAY])
+    both_days = table.partitions_of(table.read())
+    table.rewrite(table.read().withColumn("day", F.lit(TUESDAY)), clear=both_days)
     assert rows_of(table.read()) == [(1, TUESDAY), (2, TUESDAY)]
 
 
 def test_a_rewrite_that_stops_after_losing_files_is_finished_later(table):
     with stopping_at(Table, "_save"):
         table.rewrite(table.read().withColumn("n", F.col("n") + 10), "add ten")
-    shutil.rmtree(f"{table.location.path}/day={MONDAY}")
+    shutil.rmtree(f"{table.place.address}/day={MONDAY}")
     with pytest.raises(UnfinishedRewrite):
         table.read()
     table.recover()
@@ -75,7 +83,7 @@ def test_a_rewrite_that_stops_after_losing_files_is_finished_later(table):
 
 
 def test_an_append_does_not_commit_what_a_crashed_one_left(spark, table):
-    leftover = f"{table.location.path}/_temporary/0/task_0_0001_m_000000/day={MONDAY}"
+    leftover = f"{table.place.address}/_temporary/0/task_0_0001_m_000000/day={MONDAY}"
     columns(spark, n=[99]).write.parquet(leftover)
     table.append(columns(spark, n=[3], day=[MONDAY]))
     assert rows_of(table.read(), "n") == [(1,), (2,), (3,)]
@@ -83,11 +91,12 @@ def test_an_append_does_not_commit_what_a_crashed_one_left(spark, table):
 
 @pytest.mark.parametrize("format", ["parquet", "orc"])
 def test_history_is_a_plain_append_by_day(spark, tmp_path, format):
-    history = History(spark, str(tmp_path / "history"), format=format)
+    history = History(spark, Place(str(tmp_path / "history"), format))
     batch = builders.history(spark, [play(1, "a", -1), play(1, "b", 0)])
     history.import_plays(batch)
     history.add(batch, "second")
-    assert history.days() == [date(2024, 11, 1), date(2024, 11, 2)]
+    stored = {(path.parent.name, path.suffix) for path in data_files(tmp_path / "history")}
+    assert stored == {(f"play_day=2024-11-0{day}", f".{format}") for day in (1, 2)}
     assert history.read().count() == 4
     assert rows_of(history.loaded_by("second"), *batch.columns) == rows_of(batch)
     with pytest.raises(FileExistsError):
@@ -154,13 +163,13 @@ def test_raw_files_serve_as_inputs(spark, tmp_path):
     (folder / "poll.json").write_text(json.dumps({"items": [builders.item("b", 0)]}, indent=2))
     (folder / "sound.json").write_text(json.dumps({"audio_features": [{"id": "c", "key": 3}]}))
 
-    records = staging.checked_records(inputs.read_staging_folder(spark, str(tmp_path)))
+    records = staging.checked_records(raw_files.read_files(spark, str(tmp_path)))
     assert rows_of(staging.verdicts(records).where("verdict = 'ok'"), "user_id", "file_name") == [
         (7, "tracks_2024-11-02 (é).csv")
     ]
-    polls = inputs.read_play_documents(spark, str(tmp_path))
+    polls = raw_files.read_play_documents(spark, str(tmp_path))
     assert rows_of(plays.flatten_plays(polls), "user_id", "track_id") == [(7, "b")]
-    answers = inputs.read_feature_documents(spark, str(tmp_path))
+    answers = raw_files.read_feature_documents(spark, str(tmp_path))
     assert rows_of(features.flatten_features(answers), "track_id", "key") == [("c", 3)]
 
 
@@ -180,3 +189,13 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="every executor"):
         scratch.checkpoint(spark.range(1))
+
+
+def test_overlapping_blocks_give_a_setting_its_own_value_back(spark):
+    first, second = (setting(spark, "spinledger.test", "changed") for _ in range(2))
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get("spinledger.test") == "changed"
+    second.__exit__(None, None, None)
+    assert spark.conf.get("spinledger.test", None) is None

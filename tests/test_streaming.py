@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from spinledger.plans import features, plays
 from spinledger.queries.streams import stream_ingest_history
+from spinledger.schemas import PLAY_HISTORY
 from spinledger.sources.history import PLAY_KEY
+from spinledger.sources.storage import conform
 from spinledger.sources.tables import Table
+from spinledger.sources.warehouse import Warehouse
 from spinledger.streaming import activity, charts, increments, ingestion
 from tests.builders import (
     answer,
@@ -138,7 +142,7 @@ def test_a_late_play_joins_sessions_that_end_days_apart(spark, warehouse, delive
 def test_the_first_row_describes_a_track_even_if_it_comes_last(spark, warehouse, deliver):
     charts.top_tracks(deliver(history(spark, [play(1, "a", 9)] * 2)), warehouse).awaitTermination()
     stream = deliver(history(spark, [play(1, "a", -90_000, track_name="First")]))
-    with stopping_at(Table, "_publish"):
+    with stopping_at(Table, "overwrite"):
         charts.top_tracks(stream, warehouse).awaitTermination()
     charts.top_tracks(stream, warehouse).awaitTermination()
     assert rows_of(warehouse.read("summary"), "times_played", "track_name") == [(3, "First")]
@@ -151,3 +155,78 @@ def test_a_late_row_changes_just_its_seven_windows(spark, warehouse, deliver, tw
     windows = dict(rows_of(warehouse.read("trending_tracks"), "window_start", "times_played"))
     assert windows.pop(date(2024, 10, 27)) == 2
     assert list(windows.values()) == [1] * 12
+
+
+def test_a_track_can_rise_into_the_top_ten_from_far_below(spark, warehouse, deliver, twice):
+    for tracks in ("abcdefghij" * 3 + "yz", "", "yzz", "z"):
+        stream = deliver(history(spark, [play(1, track, 0) for track in tracks]))
+        charts.top_tracks(stream, warehouse).awaitTermination()
+    expected = [*((track, 3) for track in "abcdefghi"), ("z", 4)]
+    assert rows_of(warehouse.read("summary"), "track_id", "times_played") == expected
+
+
+def test_one_poll_leaves_the_files_of_other_hours_untouched(spark, warehouse, deliver):
+    def pair(*batches):
+        streams = deliver(polls(spark, batches)), deliver(answers(spark, []), "other")
+        ingestion.pair_plays_with_features(*streams, warehouse).awaitTermination()
+        return data_files(warehouse.path("paired_plays"))
+
+    before = pair(*[poll(hour, 1, hour * 60, [item("a", 0)]) for hour in range(4)])
+    assert len(before - pair(poll(9, 2, 130, [item("a", 0)]))) == 1
+    assert warehouse.read("paired_plays").count() == 5
+
+
+def test_an_old_play_does_not_read_later_sessions(spark, warehouse):
+    recent = [item("a", day * 1440) for day in range(5)]
+    activity.update_sessions(polls(spark, [poll(1, 1, 0, recent)]), 0, warehouse)
+    contents = {path: path.read_bytes() for path in data_files(warehouse.path("sessions"))}
+    for path in contents:
+        path.write_bytes(b"unreadable for the length of this test")
+    activity.update_sessions(polls(spark, [poll(2, 1, 0, [item("a", -150_000)])]), 1, warehouse)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert warehouse.read("sessions").count() == 6
+
+
+def test_new_progress_is_refused_or_loads_its_data(spark, warehouse, deliver, tmp_path):
+    moved = Warehouse(spark, warehouse.root, {"progress": str(tmp_path / "new")})
+    responses = deliver(polls(spark, [poll(1, 1, 0, [item("a", 0)])]))
+    plays = deliver(history(spark, [play(1, "a", 0)]), "plays")
+    streams = dict.fromkeys([activity.hourly_plays, activity.sessions], responses)
+    streams |= {ingestion.listener_cursors: responses, charts.trending_tracks: plays}
+    for follow, stream in streams.items():
+        follow(stream, warehouse).awaitTermination()
+        with pytest.raises(increments.ProgressMismatch):
+            follow(stream, moved)
+
+    for track, target in (("a", warehouse), ("b", moved)):
+        stream = deliver(answers(spark, [answer(1, 1, 0, [{"id": track}])]), track)
+        ingestion.latest_features(stream, target).awaitTermination()
+    assert warehouse.read("latest_features").count() == 2
+
+
+def test_the_first_and_last_readable_times_pass_through_every_stream(spark, warehouse, deliver):
+    times = ["0001-01-01T00:00:00+08:00", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59-08:00"]
+    extreme = F.lit(times)[F.col("batch_id").cast("int")].cast("timestamp")
+    batches = polls(spark, [poll(n, 1, 0, [item("a", time)]) for n, time in enumerate(times)])
+    batches = batches.withColumn("fetched_at", extreme)
+    measured = answers(spark, [answer(n, n, 0, [{"id": "a"}]) for n in range(3)])
+    records = [play(2, "a", 0, played_at=time.replace("T", " ")) for time in times]
+    responses, measures = deliver(batches), deliver(measured.withColumn("fetched_at", extreme), "m")
+    rows = deliver(conform(plays.flatten_plays(batches), PLAY_HISTORY), "rows")
+    waiting = deliver(files(spark, [staged(1, records)]), "files")
+
+    expected = [
+        (ingestion.ingest_history, [responses, lambda: catalogue(spark, {})], "history", 3),
+        (ingestion.load_staged_files, [waiting], "history", 6),
+        (ingestion.listener_cursors, [responses], "listener_cursors", 1),
+        (ingestion.latest_features, [measures], "latest_features", 1),
+        (ingestion.pair_plays_with_features, [responses, measures], "paired_plays", 3),
+        (activity.hourly_plays, [responses], "hourly_plays", 3),
+        (activity.sessions, [responses], "sessions", 3),
+        (charts.top_tracks, [rows], "summary", 1),
+        (charts.trending_tracks, [rows], "trending_tracks", 15),
+    ]
+    for follow, sources, table, count in expected:
+        follow(*sources, warehouse).awaitTermination()
+        assert warehouse.read(table).count() == count, table

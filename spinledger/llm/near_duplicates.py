@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.bayes_lsh import BayesLsh
-from spinledger.llm.frames import settle, spread_join, texts_of, without_ids
+from spinledger.llm.frames import settle, texts_of, without_ids
 from spinledger.operators.graphs import connected_components
+from spinledger.operators.joins import lookup
 
 # A block is full at about this many documents, or at as many times _TYPICAL_SHINGLES shingles.
 BLOCK_DOCS = 1024
@@ -58,7 +59,7 @@ def near_duplicate_classes(
     links = _links(_candidates(representatives), texts, method, block_docs)
     members = connected_components(links.toDF("a", "b"))
     smallest = members.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = spread_join(members, smallest, ["component"]).withColumnRenamed("node", "doc_id")
+    named = lookup(members, smallest, ["component"], "inner").withColumnRenamed("node", "doc_id")
     component = F.coalesce("smallest", "doc_id")
     classes = representatives.join(named, "doc_id", "left").select(
         *_DIGEST, component.alias("smallest")
@@ -85,7 +86,7 @@ def _candidates(representatives: DataFrame) -> DataFrame:
     entries = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     colliding = settle(
-        spread_join(entries, shared, ["bucket"])
+        lookup(entries, shared, ["bucket"], "inner")
         .groupBy("doc_id", "n_shingles")
         .agg(F.sum("count").alias("collisions"), F.collect_list("bucket").alias("buckets"))
     ).select("doc_id", "n_shingles", "collisions", F.explode("buckets").alias("bucket"))
@@ -93,7 +94,7 @@ def _candidates(representatives: DataFrame) -> DataFrame:
     leaders = colliding.groupBy("bucket").agg(F.max(F.struct("collisions", "doc_id")).alias("best"))
     led_bucket = F.struct("bucket", F.col("best.doc_id").alias("leader"))
     return settle(
-        spread_join(colliding, leaders, ["bucket"])
+        lookup(colliding, leaders, ["bucket"], "inner")
         .groupBy("doc_id", "n_shingles")
         .agg(F.max("best")["doc_id"].alias("anchor"), F.collect_list(led_bucket).alias("buckets"))
     )
@@ -118,7 +119,7 @@ def _with_blocks(docs: DataFrame, keys: list[str], block_docs: int) -> DataFrame
     load = F.sum(F.greatest("n_shingles", F.lit(_TYPICAL_SHINGLES))) / _TYPICAL_SHINGLES
     parts = docs.groupBy(*keys).agg(F.ceil(load / block_docs).alias("parts"))
     block = F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), "parts"))
-    return spread_join(docs, parts, keys).withColumn("block", block).drop("parts")
+    return lookup(docs, parts, keys, "inner").withColumn("block", block).drop("parts")
 
 
 def _seats_with_anchor(blocked: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
     is_open = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
     open_buckets = entries.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
     return (
-        spread_join(entries, open_buckets, ["bucket"])
+        lookup(entries, open_buckets, ["bucket"], "inner")
         .groupBy(*described)
         .agg(F.collect_set(F.struct("bucket", "leader")).alias("buckets"))
         .withColumn("attached", F.col("label") == F.col("anchor"))
@@ -154,7 +155,7 @@ def _seats_across_blocks(blocked: DataFrame) -> DataFrame:
     asking = entries.withColumn("in_core", F.explode(wanted))
     is_diagonal = F.col("block") == F.col("other")
     return (
-        spread_join(asking, blocks, ["bucket", "in_core"])
+        lookup(asking, blocks, ["bucket", "in_core"], "inner")
         .select(
             F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
             F.when(is_diagonal, F.col("doc_id")).otherwise(F.col("block")).alias("side"),

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.llm.frames import settle, spread_join, texts_of
+from spinledger.llm.frames import settle, texts_of
 from spinledger.llm.key_tables import BROADCAST_KEYS, count_keys, sum_over_keys
 from spinledger.llm.words import LOW_BYTES, Words, bounds_of
+from spinledger.operators.joins import lookup
 
 MAX_ORDER = 6
 ALPHABET = 256
@@ -66,7 +67,7 @@ def gram_scores(grams: DataFrame, order: int) -> DataFrame:
         F.col("node").alias("key"), "uses", F.when(kinds > 0, predicted_or_escaped).alias("share")
     )
     unseen = _in_all_contexts(grams.where(count == 0).select("key"), order)
-    after_escapes = spread_join(unseen, _after_escape(trie), ["depth", "node"])
+    after_escapes = lookup(unseen, _after_escape(trie), ["depth", "node"], "inner")
     return (
         in_longest_context.unionByName(after_escapes, allowMissingColumns=True)
         .groupBy("key")

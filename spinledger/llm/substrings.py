@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from spinledger.llm.frames import settle, shuffle_width, texts_of
+from spinledger.llm.frames import settle, texts_of
 from spinledger.llm.words import Words, as_lists, bounds_of, group_sums, mix, pieces, ranges
+from spinledger.session import shuffle_width
 
 # The text whose windows one task holds at a time, on either side of the shuffle.
 SHARD_BYTES = 5 << 20
@@ -66,7 +67,7 @@ def remove_repeated_passages(
 def _repeated_windows(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """For each ``doc_id``, the ``positions`` of at least one sighting of each repeated window."""
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shards = max(size // shard_bytes + 1, shuffle_width(texts))
+    shards = max(size // shard_bytes + 1, shuffle_width(texts.sparkSession))
     send = partial(_send_windows, window=window, shards=shards, piece_bytes=shard_bytes)
     return (
         texts.mapInArrow(send, from_arrow_schema(_MESSAGE))

@@ -53,7 +53,9 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    repeats = settle(_repeated_windows(texts_of(docs), window, shard_bytes))
+    # In a fixed order, a task that is run again cuts the same pieces and sends the same windows.
+    in_order = texts_of(docs).sortWithinPartitions("doc_id")
+    repeats = settle(_repeated_windows(in_order, window, shard_bytes))
     rows = texts_of(docs, F.struct("*").withField("text", F.lit("")).alias("row"))
     schema = StructType([*rows.select("row", "text").schema])
     schema.add("report", StructType.fromDDL(_REPORT))

@@ -16,6 +16,7 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 # How many Arrow batches of edges, by default 10,000 each, a task holds in memory at a time.
 BATCHES_PER_PIECE = 100
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain takes only logarithmically many iterations, each cheaper than the one before.
     """
     merges, kind = [], edges.schema["a"].dataType.simpleString()
-    while not (edges := checkpoint(_simple(edges))).isEmpty():
+    while count := (edges := checkpoint(_simple(edges))).count():
         orders = {f"order_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
-        found = edges.withColumns(orders).mapInArrow(
+        # Fuller pieces contract further, so the last iterations are not spent on crumbs.
+        pieces = edges.coalesce(count // EDGES_PER_TASK + 1)
+        found = pieces.withColumns(orders).mapInArrow(
             _link_pieces, f"node {kind}, leader {kind}, order bigint"
         )
         first_leader = F.min_by("leader", "order").alias("component")

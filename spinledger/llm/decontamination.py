@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm import templates
+from spinledger.llm.bloom import likely_among
 from spinledger.llm.frames import settle, texts_of, without_ids
 
-# The filter is a table of at most this many 64-bit cells, however large the benchmark is.
-FILTER_CELLS = 1 << 20
-_BITS_PER_WINDOW = 3
-
 # A window with a greater share of placeholders would fit any table of numbers or list of names.
 MAX_SLOT_SHARE = 2 / 3
 
@@ -50,7 +47,7 @@ def benchmark_matches(
     item_windows = settle(_cut_out(items, window, "item", "item_id", item_tokens).distinct())
 
     windows = _windows(templates.with_template(texts_of(docs), units), window)
-    doc_windows = _cut_out(_likely_matches(windows, item_windows), window, "doc", "doc_id")
+    doc_windows = _cut_out(likely_among(windows, item_windows, "shape"), window, "doc", "doc_id")
     matched = doc_windows.drop("shape", "kind").join(item_windows, "key")
 
     needed = F.least(F.lit(min_tokens), "item_tokens")
@@ -114,16 +111,6 @@ def _template_tokens(window: int) -> list[Column]:
     return [F.col("template")[F.col("position") + offset] for offset in range(window)]
 
 
-def _likely_matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Those windows whose shape passes a blocked Bloom filter of the items' shapes."""
-    cell = F.col("shape").bitwiseAND(FILTER_CELLS - 1).alias("cell")
-    places = [f"int(shiftright(shape, {58 - 6 * n}) & 63)" for n in range(_BITS_PER_WINDOW)]
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    cells = item_windows.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
-    probed = windows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
-
-
 def _cut_out(windows: DataFrame, window: int, side: str, *kept: Column | str) -> DataFrame:
     """Each window with its join ``key``, the ``kind`` of each token, its words and its position.
 

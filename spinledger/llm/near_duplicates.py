@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.bayes_lsh import BayesLsh
-from spinledger.llm.frames import settle, texts_of, without_ids
+from spinledger.llm.bloom import likely_among
+from spinledger.llm.frames import WORD, settle, texts_of, without_ids
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import lookup
 
@@ -102,7 +103,9 @@ def _candidates(representatives: DataFrame) -> DataFrame:
 
 def _links(candidates: DataFrame, texts: DataFrame, method: BayesLsh, block_docs: int) -> DataFrame:
     """Edges ``doc_id``, ``label`` that connect exactly what the links among candidates connect."""
-    texts = settle(texts.join(candidates, "doc_id", "left_semi").where(F.col("text").rlike(r"\S")))
+    texts = likely_among(texts, candidates, "xxhash64(doc_id)").where(F.col("text").rlike(WORD))
+    # A semi-join would be moved in front of the filter, and shuffle every text.
+    texts = settle(texts.join(candidates.select("doc_id").distinct(), "doc_id"))
     blocked = settle(_with_blocks(candidates, ["anchor"], block_docs))
     anchored = settle(_verify(_seats_with_anchor(blocked), texts, method))
     labelled = blocked.join(anchored.withColumnRenamed("tile", "block"), ["block", "doc_id"])

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.logistic import Sparse
@@ -17,12 +17,12 @@ from spinledger.operators.picking import top_rows
 
 _STEM_BYTES = (3, 4, 5, 6)
 
-# A cue must go with a label by this many standard errors, and occur in this many texts.
-_LEAST_EVIDENCE, _LEAST_TEXTS = 4.0, 3
+# The G statistic that a cue must reach, which chance gives about three in a million.
+_LEAST_EVIDENCE = 20.0
 
 
 def choose_cues(sample: DataFrame, labels: Sequence[str], folds: int, limit: int) -> pd.DataFrame:
-    """For each ``label`` and ``left_out`` fold, the ``limit`` cues that correlate best with it.
+    """For each ``label`` and ``left_out`` fold, the ``limit`` cues that go best with it.
 
     ``sample`` has ``text``, ``fold`` and the 0/1 labels. Leaving out the fold numbered ``folds``
     leaves out nothing. The counting is done by Spark, and only the chosen cues are collected.
@@ -52,18 +52,16 @@ def choose_cues(sample: DataFrame, labels: Sequence[str], folds: int, limit: int
     for left_out in range(folds + 1):
         used = [totals for totals in by_fold if totals["fold"] != left_out]
         total = {name: " + ".join(["0D", *(f"{name}_{t['fold']}" for t in used)]) for name in terms}
-        texts = max(sum(totals["texts"] for totals in used), 1)
         for label in labels:
-            rate = sum(totals[label] for totals in used) / texts
-            spread = f"({total['xx']} - pow({total['x']}, 2) / {texts}) * {rate - rate**2}D"
-            z = f"({total[label]} - {rate}D * ({total['x']})) / sqrt(greatest({spread}, 1e-9))"
-            tests.append(f"struct('{label}' AS label, {left_out} AS left_out, {z} AS z)")
-    telling = (
-        by_cue.where(F.col("n") >= _LEAST_TEXTS)
-        .selectExpr("cue", f"inline(array({', '.join(tests)}))")
-        .where(F.col("z") >= _LEAST_EVIDENCE)
-    )
-    best = top_rows(telling, ["label", "left_out"], [F.round("z", 6).desc(), "cue"], limit)
+            rate = (sum(t[label] for t in used) + 0.5) / (sum(t["texts"] for t in used) + 1)
+            tests.append(
+                f"struct('{label}' AS label, {left_out} AS left_out, {rate}D AS rate,"
+                f" {total['x']} AS x, {total['xx']} AS xx, {total[label]} AS positive_x)"
+            )
+    # One text alone cannot tell a cue from any other word in it.
+    tested = by_cue.where("n > 1").selectExpr("cue", f"inline(array({', '.join(tests)}))")
+    telling = tested.withColumn("g", _evidence()).where(F.col("g") >= _LEAST_EVIDENCE)
+    best = top_rows(telling, ["label", "left_out"], [F.round("g", 6).desc(), "cue"], limit)
     return best.toArrow().to_pandas()
 
 
@@ -92,6 +90,18 @@ def collect_cue_features(sample: DataFrame, cues: np.ndarray) -> tuple[pd.DataFr
     return rows, _features(counts, rows["length"].to_numpy())
 
 
+def _evidence() -> Column:
+    """The G statistic for more than ``rate`` of a cue's density ``x`` lying in positive texts.
+
+    Unlike a correlation, it does not overrate a cue that only a handful of texts have.
+    """
+    share, rate = F.try_divide("positive_x", "x"), F.col("rate")
+    sides = (share, rate), (1 - share, 1 - rate)
+    divergence = sum(F.zeroifnull(seen * F.log(seen / usual)) for seen, usual in sides)
+    effective_texts = F.try_divide(F.col("x") ** 2, "xx")
+    return F.when(share > rate, 2 * effective_texts * divergence)
+
+
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the cue of every occurrence, and the number of words in each text."""
     words = Words(texts, lower=True, alphabet=NOT_PUNCTUATION)

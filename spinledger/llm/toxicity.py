@@ -76,7 +76,7 @@ def with_seeded_categories(
 
 
 def fit_chain(
-    sample: DataFrame, categories: Sequence[str], folds: int = 4, max_cues: int = 512
+    sample: DataFrame, categories: Sequence[str], folds: int = 4, max_cues: int = 2048
 ) -> Chain:
     """Fit one model per category, in this order, to a ``training_sample``.
 
@@ -126,10 +126,10 @@ def predict_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
 def _fit_link(inputs: Sparse, is_own_cue: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     """One category's weights, from its own cues and the rows whose outcome is not NaN."""
     is_known, columns = ~np.isnan(outcomes), np.arange(inputs.shape[1])
-    constant, size = 2 * len(is_own_cue), 2 * len(is_own_cue) + 1
+    constant = 2 * len(is_own_cue)
     if not outcomes[is_known].any():
         return np.where(columns == constant, -np.log(is_known.sum() + 100.0), 0)
     is_used = columns >= constant
     is_used[:constant] = np.tile(is_own_cue, 2)
-    ridge = np.where(np.isin(columns, (constant, size)), _SLIGHT_RIDGE, _RIDGE)
+    ridge = np.where(columns == constant, _SLIGHT_RIDGE, _RIDGE)
     return fit_logistic(inputs.only(is_used), np.nan_to_num(outcomes), ridge, is_known)

@@ -20,6 +20,9 @@ from spinledger.llm.frames import settle
 # A prior is worth at least and at most this many labelled pages.
 PRIOR_STRENGTHS = (1.0, 1000.0)
 
+# However many pages a host or domain has, it speaks for at most this many at the level above.
+MAX_VOTES = 50.0
+
 
 def judge_urls(
     pages: DataFrame,
@@ -65,12 +68,14 @@ def host_reputation(
         .agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
         .withColumns({"domain": domain, "suffix": suffix})
     )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("labelled", "bad")]
-    labelled, bad = sites.agg(*sums).first()
+    sums = [F.zeroifnull(F.sum(_votes(name))).alias(name) for name in ("labelled", "bad")]
+    domains = sites.groupBy("suffix", "domain").agg(*sums)
+    suffixes = domains.groupBy("suffix").agg(*sums)
+    labelled, bad = suffixes.agg(*sums).first()
     uniform_start = {"parent_bad": F.lit(bad + 1.0), "parent_weight": F.lit(labelled + 2.0)}
 
-    level = _shrunk(sites.groupBy("suffix").agg(*sums).withColumns(uniform_start))
-    level = _shrunk(_under(level, sites.groupBy("suffix", "domain").agg(*sums), ["suffix"]))
+    level = _shrunk(suffixes.withColumns(uniform_start))
+    level = _shrunk(_under(level, domains, ["suffix"]))
     level = _shrunk(_under(level, sites, ["suffix", "domain"]))
 
     z = NormalDist().inv_cdf(confidence)
@@ -82,6 +87,11 @@ def host_reputation(
     )
 
 
+def _votes(count: str) -> Column:
+    """What a group's ``labelled`` or ``bad`` pages count for in its parent."""
+    return F.col(count) * MAX_VOTES / (F.col("labelled") + MAX_VOTES)
+
+
 def _under(parents: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     known = [F.col(f"posterior_{name}").alias(f"parent_{name}") for name in ("bad", "weight")]
     return groups.join(parents.select(*keys, *known), keys)
@@ -95,11 +105,12 @@ def _shrunk(groups: DataFrame) -> DataFrame:
     """
     groups = settle(groups)
     labelled, bad = F.col("labelled").cast("double"), F.col("bad")
-    mean = (F.col("parent_bad") - bad) / (F.col("parent_weight") - labelled)
+    mean = (F.col("parent_bad") - _votes("bad")) / (F.col("parent_weight") - _votes("labelled"))
     # Products of the deviations of two pages of one group, and what they would be if all agreed.
     products = (bad - labelled * mean) ** 2 - bad * (1 - mean) ** 2 - (labelled - bad) * mean**2
     agreeing = labelled * (labelled - 1) * mean * (1 - mean)
-    ratio = F.try_divide(F.sum(products / labelled), F.sum(agreeing / labelled))
+    weight = _votes("labelled") / labelled**2
+    ratio = F.try_divide(F.sum(products * weight), F.sum(agreeing * weight))
     correlation = groups.where(labelled > 1).agg(F.coalesce(ratio, F.lit(1.0))).first()[0]
 
     weakest, strongest = PRIOR_STRENGTHS

@@ -2,11 +2,12 @@
 
 Every window of every text is hashed and sent to the partition that owns its hash, where all its
 sightings are held against each other. A task first does the same among its own documents, so a
-passage that fills the corpus arrives once per piece of input and not once per copy. Windows travel
-packed by column, at about ten bytes each, and the texts themselves are only shuffled once.
+passage that fills the corpus arrives once per piece of input and not once per copy. Repeated ones
+then go on to the partition that owns their document. Both times windows travel in parcels, packed
+by column at about ten bytes each, and the texts themselves are shuffled only once.
 
 A window is known by 64 bits of hash within its partition, which a second hash chooses. Partitions
-have a bounded size, so the chance of mistaking a window, under 1e-12, does not grow with the corpus.
+have a bounded size, so the chance of mistaking a window stays under 1e-12 for any corpus.
 """
 
 from collections.abc import Iterator
@@ -30,10 +31,9 @@ SHARD_BYTES = 5 << 20
 
 _SHARD_BASE = 0xD1342543DE82EF95
 
-# A message is either packed windows, or the positions in one document of windows found repeated.
+# The packed columns of a parcel. One without hashes holds windows already known to be repeated.
 _PACKED = {"hashes": np.uint64, "doc_ids": np.int64, "starts": np.int32}
-_REPEATS = pa.schema({"doc_id": pa.int64(), "positions": pa.list_(pa.int32())})
-_MESSAGE = pa.schema([("shard", pa.int32()), *[(name, pa.binary()) for name in _PACKED], *_REPEATS])
+_PARCEL = pa.schema({"shard": pa.int32()} | dict.fromkeys(_PACKED, pa.binary()))
 _REPORT = "n_words long, n_removed long, spans array<struct<first_word long, n_words long>>"
 
 
@@ -72,11 +72,11 @@ def _repeated_windows(texts: DataFrame, window: int, shard_bytes: int) -> DataFr
     shards = max(size // shard_bytes + 1, shuffle_width(texts.sparkSession))
     send = partial(_send_windows, window=window, shards=shards, piece_bytes=shard_bytes)
     return (
-        texts.mapInArrow(send, from_arrow_schema(_MESSAGE))
+        texts.mapInArrow(send, from_arrow_schema(_PARCEL))
         .repartitionById(shards, "shard")
-        .mapInArrow(_judge_shard, from_arrow_schema(_REPEATS))
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+        .mapInArrow(partial(_send_repeats, shards=shards), from_arrow_schema(_PARCEL))
+        .repartitionById(shards, "shard")
+        .mapInArrow(_gather_repeats, "doc_id long, positions array<int>")
     )
 
 
@@ -97,51 +97,64 @@ def _judge(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return is_repeat, originals
 
 
-def _by_document(doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
-    """The distinct positions of each document."""
-    codes, distinct = pd.factorize(doc_ids)
-    places = np.sort(codes << 32 | positions)
-    places = places[np.diff(places, prepend=-1) > 0]
-    bounds = np.searchsorted(places >> 32, np.arange(len(distinct) + 1))
-    return pa.record_batch([distinct, as_lists(places.astype(np.int32), bounds)], schema=_REPEATS)
-
-
 def _send_windows(
     batches: Iterator[pa.RecordBatch], window: int, shards: int, piece_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, piece_bytes):
         found = (_sightings(part, window, shards) for part in pieces([piece]))
         owners, hashes, doc_ids, starts = map(np.concatenate, zip(*found))
-        is_repeat, originals = _judge(hashes, doc_ids)
+        is_repeat, sent = _judge(hashes, doc_ids)
+        yield _parcels_by_document(doc_ids[is_repeat], starts[is_repeat], shards)
+        yield _parcels(owners[sent], hashes[sent], doc_ids[sent], starts[sent])
+
+
+def _send_repeats(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    undecided = []
+    for parcels in batches:
+        yield parcels.filter(parcels["hashes"].is_null()).cast(_PARCEL)
+        undecided.append(parcels.drop_null())
+    hashes, doc_ids, starts = (_unpack(undecided, name) for name in _PACKED)
+    undecided.clear()
+    is_repeat, _ = _judge(hashes, doc_ids)
+    yield _parcels_by_document(doc_ids[is_repeat], starts[is_repeat], shards)
 
-        repeats = _by_document(doc_ids[is_repeat], starts[is_repeat])
-        anywhere = mix(repeats["doc_id"].to_numpy()) % np.uint64(shards)
-        yield _messages(anywhere, doc_id=repeats["doc_id"], positions=repeats["positions"])
 
-        sent = originals[np.argsort(owners[originals], kind="stable")]
-        receivers, counts = np.unique(owners[sent], return_counts=True)
-        parcels = [sent[start:end] for start, end in pairwise(bounds_of(counts))]
-        columns = zip(_PACKED, (hashes, doc_ids, starts))
-        packed = {name: [_pack(values[parcel]) for parcel in parcels] for name, values in columns}
-        yield _messages(receivers, **packed)
+def _gather_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parcels = list(batches)
+    codes, doc_ids = pd.factorize(_unpack(parcels, "doc_ids"))
+    places = np.sort(codes << 32 | _unpack(parcels, "starts"))
+    bounds = np.searchsorted(places >> 32, np.arange(len(doc_ids) + 1))
+    positions = as_lists(places.astype(np.int32), bounds)
+    yield pa.record_batch({"doc_id": doc_ids, "positions": positions})
 
 
 def _sightings(piece: pa.RecordBatch, window: int, shards: int) -> tuple[np.ndarray, ...]:
     """The shard, hash, document and position of every window."""
     words = Words(piece["text"])
     rows, firsts = _windows(words, window)
-    owners = (words.span_hashes(firsts, window, _SHARD_BASE) >> 32) * shards >> 32
     return (
-        owners.astype(np.min_scalar_type(shards)),
+        _owners(words.span_hashes(firsts, window, _SHARD_BASE), shards),
         words.span_hashes(firsts, window),
         piece["doc_id"].to_numpy()[rows],
         (firsts - words.bounds[rows]).astype(np.int32),
     )
 
 
-def _messages(shards: np.ndarray, **columns) -> pa.RecordBatch:
-    unused = {field.name: pa.nulls(len(shards), field.type) for field in _MESSAGE}
-    return pa.record_batch(unused | columns | {"shard": shards.astype(np.int32)}, schema=_MESSAGE)
+def _owners(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+
+
+def _parcels_by_document(doc_ids: np.ndarray, starts: np.ndarray, shards: int) -> pa.RecordBatch:
+    return _parcels(_owners(mix(doc_ids), shards), None, doc_ids, starts)
+
+
+def _parcels(owners: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
+    """One row for each owner, with its part of every column."""
+    order = np.argsort(owners, kind="stable")
+    receivers, counts = np.unique(owners[order], return_counts=True)
+    parts = [order[start:end] for start, end in pairwise(bounds_of(counts))]
+    packed = [[None if c is None else _pack(c[part]) for part in parts] for c in columns]
+    return pa.record_batch([receivers.astype(np.int32), *packed], schema=_PARCEL)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -149,20 +162,11 @@ def _pack(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(packed: pa.Buffer, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _judge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = {name: [np.empty(0, kind)] for name, kind in _PACKED.items()}
-    for batch in batches:
-        yield batch.select(_REPEATS.names).drop_null().cast(_REPEATS)
-        for name, kind in _PACKED.items():
-            received[name] += [_unpack(one.as_buffer(), kind) for one in batch[name].drop_null()]
-    hashes, doc_ids, starts = (np.concatenate(received.pop(name)) for name in _PACKED)
-    is_repeat, _ = _judge(hashes, doc_ids)
-    yield _by_document(doc_ids[is_repeat], starts[is_repeat])
+def _unpack(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+    width = np.dtype(_PACKED[name]).itemsize
+    packed = [b"", *(parcel.as_buffer() for batch in batches for parcel in batch[name])]
+    planes = np.hstack([np.frombuffer(one, np.uint8).reshape(width, -1) for one in packed])
+    return np.ascontiguousarray(planes.T).view(_PACKED[name]).ravel()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ def docs(spark):
     for doc_id in range(600):
         stems = [stem for stem, is_used in zip(("grxz", "Zyqq"), truth(doc_id)) if is_used]
         offending = [f"{stem}{prose(random, 1)}," for stem in stems * 2]
-        texts[doc_id] = " ".join([prose(random, random.randrange(20, 200)), *offending])
+        texts[doc_id] = " ".join([prose(random, random.choice([20, 60, 200, 3000])), *offending])
     texts |= dict(enumerate([prose(random, 30_000) + " grxzo grxzi", *ODD_TEXTS], 1000))
     return documents(spark, texts, (0, texts[0]), (None, "grxz"))
 

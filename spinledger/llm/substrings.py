@@ -1,12 +1,12 @@
 """Removing passages that an earlier document already holds, by Rabin-Karp hashes of word windows.
 
-Every window of every text is hashed and sent to the partition that owns its hash, where all its
+Every window of every text is hashed and sent to the shard that owns its hash, where all its
 sightings are held against each other. A task first does the same among its own documents, so a
 passage that fills the corpus arrives once per piece of input and not once per copy. Repeated ones
-then go on to the partition that owns their document. Both times windows travel in parcels, packed
+then go on to the shard that owns their document. Both times windows travel in parcels, packed
 by column at about ten bytes each, and the texts themselves are shuffled only once.
 
-A window is known by 64 bits of hash within its partition, which a second hash chooses. Partitions
+A window is known by 64 bits of hash within its shard, which a second hash chooses. Shards
 have a bounded size, so the chance of mistaking a window stays under 1e-12 for any corpus.
 """
 
@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,9 @@ from spinledger.session import shuffle_width
 # The text whose windows one task holds at a time, on either side of the shuffle.
 SHARD_BYTES = 5 << 20
 
+# Beyond this many shards, each task works through several, one after another.
+MAX_TASKS = 100_000
+
 _SHARD_BASE = 0xD1342543DE82EF95
 
 # The packed columns of a parcel. One without hashes holds windows already known to be repeated.
@@ -71,13 +74,16 @@ def _repeated_windows(texts: DataFrame, window: int, shard_bytes: int) -> DataFr
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(size // shard_bytes + 1, shuffle_width(texts.sparkSession))
     send = partial(_send_windows, window=window, shards=shards, piece_bytes=shard_bytes)
-    return (
-        texts.mapInArrow(send, from_arrow_schema(_PARCEL))
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_send_repeats, shards=shards), from_arrow_schema(_PARCEL))
-        .repartitionById(shards, "shard")
-        .mapInArrow(_gather_repeats, "doc_id long, positions array<int>")
-    )
+
+    def by_shard(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard")
+
+    def send_repeats(parcels: pa.Table) -> pa.Table:
+        return _send_repeats(parcels, shards)
+
+    windows = texts.mapInArrow(send, from_arrow_schema(_PARCEL))
+    repeats = by_shard(windows).applyInArrow(send_repeats, windows.schema)
+    return by_shard(repeats).applyInArrow(_gather_repeats, "doc_id long, positions array<int>")
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,24 +114,19 @@ def _send_windows(
         yield _parcels(owners[sent], hashes[sent], doc_ids[sent], starts[sent])
 
 
-def _send_repeats(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    undecided = []
-    for parcels in batches:
-        yield parcels.filter(parcels["hashes"].is_null()).cast(_PARCEL)
-        undecided.append(parcels.drop_null())
+def _send_repeats(parcels: pa.Table, shards: int) -> pa.Table:
+    known, undecided = parcels.filter(parcels["hashes"].is_null()), parcels.drop_null()
     hashes, doc_ids, starts = (_unpack(undecided, name) for name in _PACKED)
-    undecided.clear()
     is_repeat, _ = _judge(hashes, doc_ids)
-    yield _parcels_by_document(doc_ids[is_repeat], starts[is_repeat], shards)
+    found = _parcels_by_document(doc_ids[is_repeat], starts[is_repeat], shards)
+    return pa.concat_tables([known.cast(_PARCEL), pa.table(found)])
 
 
-def _gather_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = list(batches)
+def _gather_repeats(parcels: pa.Table) -> pa.Table:
     codes, doc_ids = pd.factorize(_unpack(parcels, "doc_ids"))
     places = np.sort(codes << 32 | _unpack(parcels, "starts"))
     bounds = np.searchsorted(places >> 32, np.arange(len(doc_ids) + 1))
-    positions = as_lists(places.astype(np.int32), bounds)
-    yield pa.record_batch({"doc_id": doc_ids, "positions": positions})
+    return pa.table({"doc_id": doc_ids, "positions": as_lists(places.astype(np.int32), bounds)})
 
 
 def _sightings(piece: pa.RecordBatch, window: int, shards: int) -> tuple[np.ndarray, ...]:
@@ -162,9 +163,9 @@ def _pack(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+def _unpack(parcels: pa.Table, name: str) -> np.ndarray:
     width = np.dtype(_PACKED[name]).itemsize
-    packed = [b"", *(parcel.as_buffer() for batch in batches for parcel in batch[name])]
+    packed = [b"", *(parcel.as_buffer() for parcel in parcels[name])]
     planes = np.hstack([np.frombuffer(one, np.uint8).reshape(width, -1) for one in packed])
     return np.ascontiguousarray(planes.T).view(_PACKED[name]).ravel()
 

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from spinledger.llm import substrings
 from spinledger.llm.substrings import remove_repeated_passages
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
@@ -21,7 +22,8 @@ def brute_force(texts: dict, window: int) -> dict[int, list[str]]:
 
 
 @pytest.mark.parametrize("window, shard_bytes", [(1, 1 << 20), (6, 20_000)])
-def test_kept_words_equal_brute_force(spark, window, shard_bytes):
+def test_kept_words_equal_brute_force(spark, monkeypatch, window, shard_bytes):
+    monkeypatch.setattr(substrings, "MAX_TASKS", 4)
     random = Random(window)
     passage, long = prose(random, 40), prose(random, 20_000)
     texts = [

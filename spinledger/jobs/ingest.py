@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.instants import PACIFIC, local_date
+from spinledger.functions.instants import PACIFIC, local_date, local_week
 from spinledger.jobs.interchange import read_dated_csv, write_dated_csv
 from spinledger.jobs.summaries import refresh_summary, summary_is_current
 from spinledger.plans import cursors, features, plays
@@ -34,7 +34,8 @@ def screen_responses(
     """
     items = checkpoint(plays.poll_items(responses), warehouse.spark)
     set_aside = plays.set_aside(items if keep_failures else items.where(F.isnotnull("position")))
-    warehouse.open("poll_quarantine").append_new(set_aside, plays.ITEM_KEY)
+    filed = set_aside.withColumn("week", local_week("fetched_at", "UTC"))
+    warehouse.open("poll_quarantine").append_new(filed, plays.ITEM_KEY)
     if strict and (rejected := plays.rejected_items(set_aside).count()):
         raise RejectedPlays(f"{rejected} items are listed in {warehouse.path('poll_quarantine')}.")
     return plays.valid_plays(items).drop("artist_names")

@@ -39,10 +39,10 @@ def read_dated_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, DATED_RECORD)
 
 
-def write_extract(plays: DataFrame, path: str, replace: bool = False) -> None:
+def write_extract(plays: DataFrame, path: str) -> None:
     """Like ``write_dated_csv`` for polled plays, with each batch together and newest first."""
     order = ["batch_id", F.desc("played_at"), "position"]
-    write_csv(plays.select(*EXTRACT_RECORD.names), path, ["landing_day"], order, replace)
+    write_csv(plays.select(*EXTRACT_RECORD.names), path, ["landing_day"], order)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +50,10 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, EXTRACT_RECORD)
 
 
-def complete_folders(spark: SparkSession, zone: str) -> list[str]:
+def complete_folders(spark: SparkSession, zone: str, pattern: str = "*") -> list[str]:
     """The names of a zone's folders that were written to the end, oldest first."""
     folders = Location(spark, zone)
-    return sorted(name for name in folders.names() if (folders / name / "_SUCCESS").exists())
+    return sorted(name for name in folders.names(pattern) if (folders / name / "_SUCCESS").exists())
 
 
 def csv_tables(warehouse: Warehouse) -> list[Table]:

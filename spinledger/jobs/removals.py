@@ -12,7 +12,8 @@ from spinledger.jobs import interchange, maintenance, summaries
 from spinledger.jobs.ingest import finish_stopped_load
 from spinledger.operators.joins import lookup
 from spinledger.plans import cursors
-from spinledger.sources.scratch import checkpoint, scratch_scope
+from spinledger.sources.files import Location
+from spinledger.sources.scratch import checkpoint, scratch_path, scratch_scope
 from spinledger.sources.warehouse import HISTORIES, LAYOUTS, Warehouse
 from spinledger.streaming import activity
 from spinledger.streaming import charts as live_charts
@@ -37,9 +38,10 @@ _REBUILDERS = {
 def erase_listener(user_id: int, warehouse: Warehouse) -> None:
     """Remove a listener from every table and CSV folder, and correct all that is shared.
 
-    Copies of rows that stopped rewrites left behind are blanked too. Only the saved progress of the
-    top-ten stream is out of reach: it can no longer be resumed, and its owner should delete it.
-    Erasing an unknown listener, or the same one again, changes nothing.
+    Shared tables are made anew from the warehouse's history, and copies of rows that stopped
+    rewrites left behind are blanked. The inputs are their owner's to clean, and so is the saved
+    progress of the top-ten stream, which can no longer be resumed. Erasing an unknown listener, or
+    the same one again, changes nothing.
     """
     is_theirs = F.col("user_id") == user_id
     _remove_from_history(is_theirs, warehouse)
@@ -55,20 +57,28 @@ def erase_listener(user_id: int, warehouse: Warehouse) -> None:
         table.blank_journal()
 
 
-def roll_back_loads(since: datetime, warehouse: Warehouse) -> DataFrame:
+def roll_back_loads(
+    since: datetime, warehouse: Warehouse, report_dir: str | None = None
+) -> DataFrame:
     """Remove the rows fetched from ``since`` on, and move cursors, counts and charts back.
 
-    Returns what this did to each listener; see ``cursors.rollback_effects``. Landed files stay, so
-    that plays which no poll will ask for again can still be loaded from them.
+    Returns what this does to each listener; see ``cursors.rollback_effects``. That is stored in
+    ``report_dir`` before anything is removed, so a run that is finished later still has it. Landed
+    files stay, so that plays which no poll will ask for again can still be loaded from them.
     """
-    is_undone = F.col("upload_timestamp") >= F.lit(since)
-    finish_stopped_load(warehouse)
-    effects = checkpoint(cursors.rollback_effects(warehouse.history().read(), is_undone))
-    with scratch_scope(warehouse.spark):
+    spark, is_undone = warehouse.spark, F.col("upload_timestamp") >= F.lit(since)
+    report = Location(spark, report_dir or scratch_path(spark, "rollback"))
+    with scratch_scope(spark):
+        finish_stopped_load(warehouse)
+        effects = checkpoint(cursors.rollback_effects(warehouse.history().read(), is_undone))
+        if not (report / "_SUCCESS").exists():
+            effects.write.parquet(report.path)
         _move_stream_cursors_back(effects.where("rows_removed > 0"), warehouse)
         _remove_from_history(is_undone, warehouse)
         _correct_shared_tables(warehouse)
-    return effects
+        if not summaries.summary_is_current(warehouse):
+            summaries.refresh_summary(warehouse)
+    return spark.read.schema(effects.schema).parquet(report.path)
 
 
 def _remove_from_history(condition: Column, warehouse: Warehouse) -> None:
@@ -91,9 +101,8 @@ def _correct_shared_tables(warehouse: Warehouse) -> None:
                 rebuild(history.read(), warehouse)
                 table.write_note(_UNCORRECTED, "")
         live_charts.retire_top_tracks(warehouse)
-        history.write_note(_UNCORRECTED, "")
-    if history.exists() and not summaries.summary_is_current(warehouse):
         summaries.refresh_summary(warehouse)
+        history.write_note(_UNCORRECTED, "")
 
 
 def _move_stream_cursors_back(effects: DataFrame, warehouse: Warehouse) -> None:

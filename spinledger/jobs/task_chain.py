@@ -4,6 +4,8 @@ Extract stages plays, load lands and appends them, cleanup takes what was loaded
 summary replaces the top ten. Any task can be stopped and run again, alone or in the chain.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,10 +64,12 @@ def load(warehouse: Warehouse) -> list[str]:
     even if a load stopped halfway or the batch was extracted twice.
     """
     history, spark = warehouse.history(), warehouse.spark
+    landing = warehouse.path("landed_extracts")
     waiting = [name for name in _staged(warehouse) if not history.read_note(f"loads/{name}")]
     for load_id in waiting:
         records = checkpoint(read_extract(spark, f"{warehouse.path('staging')}/{load_id}"))
-        write_extract(records, f"{warehouse.path('landed_extracts')}/{load_id}", replace=True)
+        if not complete_folders(spark, landing, f"{load_id}-*"):
+            write_extract(records, f"{landing}/{load_id}-{uuid4().hex[:8]}")
         history.add(checkpoint(history.lacking(records, [*ITEM_KEY, "unique_id"])), load_id)
         history.write_note(f"loads/{load_id}", "complete")
     return waiting

@@ -37,15 +37,10 @@ def csv_place(path: str) -> Place:
 
 
 def write_csv(
-    rows: DataFrame,
-    path: str,
-    folders: Sequence[str] = (),
-    order: Sequence[Column | str] = (),
-    replace: bool = False,
+    rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[Column | str] = ()
 ) -> None:
     """Write rows to a new folder, filed in ``folders`` with each file in ``order``."""
-    writer = csv_place(path).configure(folder_writer(rows, folders, order))
-    writer.mode("overwrite" if replace else "error").save(path)
+    csv_place(path).configure(folder_writer(rows, folders, order)).save(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -64,6 +64,11 @@ class History(Table):
         self.day = day
         self._importing = self.journal / "importing"
         self._tallies = Tallies(spark, f"{self.journal.path}/tallies", day)
+        if not self._storage.has_layout():
+            raise ValueError(
+                f"{self.place.address} is not laid out as a stored history. "
+                "Import its plays into a new location, and load into that."
+            )
 
     def add(self, plays: DataFrame, load_id: str, same_plays: DataFrame | None = None) -> None:
         """Append plays as they are, repeats included, and count them into the tallies.
@@ -118,7 +123,7 @@ class History(Table):
 
     def revision(self) -> str:
         """A token that changes before every write, so derived tables can tell they are stale."""
-        return self.read_note("revision")
+        return self.read_note("revision") if self.exists() else "nothing"
 
     def _stored_form(self, plays: DataFrame, load_id: str | None) -> DataFrame:
         derived = {"load_id": F.lit(load_id), self.day: utc_date(DAY_SOURCES[self.day])}

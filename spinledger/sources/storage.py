@@ -105,6 +105,11 @@ class InFolder:
     def exists(self) -> bool:
         return any(self.location.names("[!._]*"))
 
+    def has_layout(self) -> bool:
+        """Whether what lies here, if anything, is partitioned as declared."""
+        first = next(self.location.names("[!._]*"), None)
+        return not (first and self.partition_by) or first.startswith(f"{self.partition_by[0]}=")
+
     def load(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without even listing the files of the others."""
         folders = [self.location] if partitions is None else map(self._folder, partitions)
@@ -143,6 +148,11 @@ class InCatalog:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.place.address)
 
+    def has_layout(self) -> bool:
+        """Whether the table, if there is one, has just the declared columns."""
+        name = self.place.address
+        return not self.exists() or set(self.spark.table(name).columns) == set(self.schema.names)
+
     def load(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         if not self.exists() or partitions == []:
             return no_rows(self.spark, self.schema)

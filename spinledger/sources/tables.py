@@ -75,8 +75,15 @@ class Table:
         self._save(rows)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those rows that the table lacks. Both must be unique by ``keys``."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
+        """Add those rows that the table lacks, looking only in their own partitions.
+
+        Both must be unique by ``keys``, and equal keys must belong in the same partition.
+        """
+        if self.exists():
+            partitions = self.partitions_of(rows) if self.partition_by else None
+            stored = self.read() if partitions is None else self.read_partitions(partitions)
+            rows = rows.join(stored, list(keys), "left_anti")
+        self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows with rows that were not computed from this table."""

@@ -62,8 +62,8 @@ LAYOUTS = {
     ),
     "poll_quarantine": Layout(
         "batch_id bigint, position int, user_id bigint, fetched_at timestamp, status string,"
-        " error_status int, track_id string, raw_played_at string, missing string",
-        ("status",),
+        " error_status int, track_id string, raw_played_at string, missing string, week date",
+        ("week",),
     ),
     # Tables that are kept current increment by increment.
     "track_features": Layout(f"track_id string, fetched_at timestamp, {_SOUND}"),

@@ -84,7 +84,7 @@ def roll_back(
 ) -> None:
     """Undo the loads from a time on, and write what that did to each listener to a new folder."""
     warehouse = warehouse_at(spark, warehouse_dir, history=history, summary=summary)
-    removals.roll_back_loads(since, warehouse).write.parquet(report_dir)
+    removals.roll_back_loads(since, warehouse, report_dir)
 
 
 TASKS = (import_history, extract, load, clean_up, summarise, load_folders, erase, roll_back)

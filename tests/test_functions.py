@@ -8,7 +8,7 @@ from random import Random
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from spinledger.functions import csv_text, instants, labels
+from spinledger.functions import csv_text, days, instants, labels
 from spinledger.functions.json_values import parse_document
 from spinledger.functions.unicode_text import canonical, folded
 from spinledger.schemas import REAL, TEXT, WHOLE, struct_of
@@ -60,6 +60,12 @@ def test_local_dates_follow_daylight_saving(spark):
     assert_maps(spark, instants.local_date("value"), cases)
 
 
+def test_days_are_spelled_as_spark_names_their_folders(spark):
+    numbers = [-720_000, -719_163, -719_162, -1, 0, 20_029, 2_932_896, 2_932_897]
+    spelled = F.date_from_unix_date(F.col("value").cast("int")).cast("string")
+    assert_maps(spark, spelled, {number: days.day_text(number) for number in numbers})
+
+
 def test_durations_are_truncated_and_have_no_hours(spark):
     cases = {0: "0:00", 999: "0:00", 59_999: "0:59", 3_600_000: "60:00", -1: None, None: None}
     assert_maps(spark, labels.track_duration("value"), cases)

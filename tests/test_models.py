@@ -15,6 +15,7 @@ from spinledger.models.fair_chart import fair_top_songs
 from spinledger.models.recommendations import recommend
 from spinledger.models.skips import predict_skips
 from spinledger.models.sound_estimates import estimate_mood
+from spinledger.models.sound_space import fit_styles
 from spinledger.models.unusual_listeners import flag_listeners
 from spinledger.models.variants import match_variants
 from spinledger.plans.sequences import plays_with_skips
@@ -104,6 +105,11 @@ def test_an_estimate_ignores_the_measures_of_its_own_track(spark):
     assert results[1][1] == ("b", True, 0.5, 0.5, 0.5)
 
 
+def test_styles_that_have_not_settled_come_with_a_warning(inputs):
+    with pytest.warns(UserWarning, match="not settled"):
+        fit_styles(inputs.track_features, tolerance=0, max_iterations=1)
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())

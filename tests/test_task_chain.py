@@ -1,6 +1,7 @@
 """Extract, load, cleanup and summary as separate tasks, and loads that cost only what they add."""
 
 import json
+import shutil
 from pathlib import Path
 from uuid import uuid4
 
@@ -133,6 +134,22 @@ def test_tallies_do_not_count_a_load_that_never_happened(spark, warehouse):
     assert counts(stored.tallies().track_totals()) == [("a", 1)]
 
 
+def test_a_lost_history_is_rebuilt_without_its_old_tallies(warehouse, responses):
+    ingest.backfill_history(*responses, warehouse)
+    shutil.rmtree(warehouse.path("history"))
+    ingest.backfill_history(*responses, warehouse)
+    assert counts(warehouse.read("summary")) == [("a", 2), ("b", 1)]
+
+
+def test_nothing_is_loaded_into_a_table_of_another_layout(spark, tables, warehouse):
+    flat = f"{tables}/play_history.parquet"
+    spark.read.parquet(flat).write.saveAsTable("flat_history")
+    for place in (flat, "catalog:flat_history"):
+        assert counts(charts.top_tracks_summary(spark, tables, history=place)) == [("a", 1)]
+        with pytest.raises(ValueError, match="Import its plays"):
+            ingest_queries.run_task_chain(spark, tables, warehouse.root, place)
+
+
 def test_raw_folders_load_each_play_once_from_the_command_line(spark, tmp_path, warehouse):
     fetched = "1730509200000000"
     raw = {

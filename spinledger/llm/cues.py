@@ -17,8 +17,12 @@ from spinledger.operators.picking import top_rows
 
 _STEM_BYTES = (3, 4, 5, 6)
 
-# The G statistic that a cue must reach, which chance gives about three in a million.
-_LEAST_EVIDENCE = 20.0
+# A cue must multiply the odds of a label by this much, with a G statistic that chance gives about
+# three cues in a million.
+_LEAST_ODDS_RATIO, _LEAST_EVIDENCE = 2.0, 20.0
+
+# One model's cues may occur this often in the average text, which bounds the collected features.
+_CUES_PER_TEXT = 30
 
 
 def choose_cues(sample: DataFrame, labels: Sequence[str], folds: int, limit: int) -> pd.DataFrame:
@@ -53,16 +57,20 @@ def choose_cues(sample: DataFrame, labels: Sequence[str], folds: int, limit: int
         used = [totals for totals in by_fold if totals["fold"] != left_out]
         total = {name: " + ".join(["0D", *(f"{name}_{t['fold']}" for t in used)]) for name in terms}
         for label in labels:
-            rate = (sum(t[label] for t in used) + 0.5) / (sum(t["texts"] for t in used) + 1)
+            positive, texts = (sum(totals[name] for totals in used) for name in (label, "texts"))
+            odds = _LEAST_ODDS_RATIO * (positive + 0.5) / (texts - positive + 0.5)
+            rate = odds / (1 + odds)
             tests.append(
                 f"struct('{label}' AS label, {left_out} AS left_out, {rate}D AS rate,"
                 f" {total['x']} AS x, {total['xx']} AS xx, {total[label]} AS positive_x)"
             )
     # One text alone cannot tell a cue from any other word in it.
-    tested = by_cue.where("n > 1").selectExpr("cue", f"inline(array({', '.join(tests)}))")
+    tested = by_cue.where("n > 1").selectExpr("cue", "n", f"inline(array({', '.join(tests)}))")
     telling = tested.withColumn("g", _evidence()).where(F.col("g") >= _LEAST_EVIDENCE)
     best = top_rows(telling, ["label", "left_out"], [F.round("g", 6).desc(), "cue"], limit)
-    return best.toArrow().to_pandas()
+    chosen = best.toArrow().sort_by("rank").to_pandas()
+    spent = chosen.groupby(["label", "left_out"])["n"].cumsum()
+    return chosen[spent <= _CUES_PER_TEXT * sum(totals["texts"] for totals in by_fold)]
 
 
 def cue_features(texts: pa.Array, cues: np.ndarray) -> Sparse:

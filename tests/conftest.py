@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -79,7 +79,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, **options) ->
     def duplicates() -> DataFrame:
         return near_duplicate_classes(docs, threshold, **options).where(~F.col("kept"))
 
-    return without_ids(docs, duplicates).dropDuplicates(["doc_id"])
+    # Repeated rows collapse before their shuffle, which the join then uses too if it needs one.
+    return without_ids(docs.dropDuplicates(["doc_id"]), duplicates)
 
 
 def _candidates(representatives: DataFrame) -> DataFrame:
@@ -104,6 +105,8 @@ def _candidates(representatives: DataFrame) -> DataFrame:
 def _links(candidates: DataFrame, texts: DataFrame, method: BayesLsh, block_docs: int) -> DataFrame:
     """Edges ``doc_id``, ``label`` that connect exactly what the links among candidates connect."""
     texts = likely_among(texts, candidates, "xxhash64(doc_id)").where(F.col("text").rlike(WORD))
+    # However often a row is repeated, it takes one seat in a tile.
+    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     # A semi-join would be moved in front of the filter, and shuffle every text.
     texts = settle(texts.join(candidates.select("doc_id").distinct(), "doc_id"))
     blocked = settle(_with_blocks(candidates, ["anchor"], block_docs))

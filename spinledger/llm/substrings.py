@@ -123,10 +123,16 @@ def _send_repeats(parcels: pa.Table, shards: int) -> pa.Table:
 
 
 def _gather_repeats(parcels: pa.Table) -> pa.Table:
-    codes, doc_ids = pd.factorize(_unpack(parcels, "doc_ids"))
-    places = np.sort(codes << 32 | _unpack(parcels, "starts"))
-    bounds = np.searchsorted(places >> 32, np.arange(len(doc_ids) + 1))
-    return pa.table({"doc_id": doc_ids, "positions": as_lists(places.astype(np.int32), bounds)})
+    doc_ids, counts, starts = _by_document(_unpack(parcels, "doc_ids"), _unpack(parcels, "starts"))
+    return pa.table({"doc_id": doc_ids, "positions": as_lists(starts, bounds_of(counts))})
+
+
+def _by_document(doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each document, its number of distinct starts, and those starts. Repeated rows collapse."""
+    codes, distinct = pd.factorize(doc_ids)
+    places = np.sort(codes << 32 | starts)
+    places = places[np.diff(places, prepend=-1) > 0]
+    return distinct, np.bincount(places >> 32), places.astype(np.int32)
 
 
 def _sightings(piece: pa.RecordBatch, window: int, shards: int) -> tuple[np.ndarray, ...]:
@@ -146,7 +152,9 @@ def _owners(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _parcels_by_document(doc_ids: np.ndarray, starts: np.ndarray, shards: int) -> pa.RecordBatch:
-    return _parcels(_owners(mix(doc_ids), shards), None, doc_ids, starts)
+    distinct, counts, starts = _by_document(doc_ids, starts)
+    owners = _owners(mix(distinct), shards)
+    return _parcels(owners.repeat(counts), None, distinct.repeat(counts), starts)
 
 
 def _parcels(owners: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:

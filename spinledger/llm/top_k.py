@@ -40,8 +40,9 @@ def exact_top_k(
     query with fewer than ``k`` candidates gets them all. With ``skip_own_id`` a query does not find
     the vector that has its id.
 
-    Rows with a null id, vector or component take no part, and rows with equal ids count once. A
-    shorter vector is filled up with zeros. A score beyond 64 bits is given as the nearest long.
+    Rows with a null id, vector or component take no part, and rows with equal ids count once, with
+    the least of their vectors. A shorter vector is filled up with zeros. A score beyond 64 bits is
+    given as the nearest long.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -71,7 +72,7 @@ def exact_top_k(
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     is_whole = F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull())
-    return typed.where(is_whole).dropDuplicates(["vec_id"])
+    return typed.where(is_whole).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 class SortedLists:

@@ -11,9 +11,11 @@ import pytest
 
 from spinledger.llm import near_duplicates
 from spinledger.llm.bayes_lsh import HASHES_PER_BATCH, BayesLsh, posterior_at_least, shingle_sets
-from spinledger.llm.near_duplicates import near_duplicate_classes
+from spinledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from spinledger.session import setting
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
+from tests.test_plan_shapes import plan_of
 
 
 def brute_force(texts: dict, threshold: str) -> list[tuple]:
@@ -70,6 +72,28 @@ def test_a_huge_group_of_close_copies_is_split_and_costs_linear_work(spark, monk
     assert max(seats) < 100 and sum(seats) < 1.1 * len(texts)
 
 
+def test_a_heavily_repeated_row_is_verified_once_and_kept_once(spark, monkeypatch):
+    random, seated, verify = Random(3), [], near_duplicates._verify
+
+    def counting(placed, texts, method):
+        seated.append(placed.join(texts, "doc_id").count())
+        return verify(placed, texts, method)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    centre = prose(random, 200)
+    texts = {1: centre, 2: edited(random, centre, 1), 3: prose(random, 200)}
+    docs = documents(spark, texts, *[(1, centre)] * 600)
+    kept = drop_near_duplicates(docs)
+    assert seated == [2]
+
+    # With too many ids to broadcast, the copies still collapse before they meet the join.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(kept)
+    assert plan.index("LeftAnti") < plan.index("partial_first")
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == [(1, centre), (3, texts[3])]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     density = similarity**25 * (1 - similarity) ** 7

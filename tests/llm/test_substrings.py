@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from spinledger.llm import substrings
+from spinledger.llm.frames import texts_of
 from spinledger.llm.substrings import remove_repeated_passages
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
@@ -56,5 +57,12 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     assert list(map(tuple, second.report.spans)) == [(1, 6), (9, 3)]
 
 
+def test_the_copies_of_a_row_report_each_of_its_repeats_once(spark):
+    text = prose(Random(0), 100)
+    texts = texts_of(documents(spark, {1: text}, *[(2, text)] * 2000))
+    repeats = substrings._repeated_windows(texts, window=13, shard_bytes=100_000)
+    assert rows_of(repeats) == [(2, list(range(88)))]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, {}))) == []

@@ -48,6 +48,13 @@ def test_few_candidates_are_all_returned(spark, size, skip_own_id):
     assert rows_of(found) == brute_force(stored, stored, 5, skip_own_id)
 
 
+def test_the_least_vector_stands_for_an_id_whatever_the_order_of_its_rows(spark):
+    given = [(1, [9, 0]), (1, [2, 5]), (2, [1, 1]), (2, [3, 0]), (3, [0, 4])]
+    stored, rows = {1: [2, 5], 2: [1, 1], 3: [0, 4]}, vectors(spark, given)
+    found = exact_top_k(vectors(spark, given[::-1]), rows, 2)
+    assert rows_of(found) == brute_force(stored, stored, 2)
+
+
 def test_scores_beyond_a_long_are_held_at_its_ends(spark):
     rows = vectors(spark, [(1, [2**62]), (2, [2**62]), (3, [-(2**62)])])
     found = exact_top_k(rows.where("vec_id = 1"), rows, 2)

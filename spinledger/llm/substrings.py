@@ -12,11 +12,11 @@ have a bounded size, so the chance of mistaking a window stays under 1e-12 for a
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -161,21 +161,41 @@ def _parcels(owners: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
     """One row for each owner, with its part of every column."""
     order = np.argsort(owners, kind="stable")
     receivers, counts = np.unique(owners[order], return_counts=True)
-    parts = [order[start:end] for start, end in pairwise(bounds_of(counts))]
-    packed = [[None if c is None else _pack(c[part]) for part in parts] for c in columns]
+    absent = pa.nulls(len(receivers), pa.binary())
+    packed = [absent if values is None else _pack(values[order], counts) for values in columns]
     return pa.record_batch([receivers.astype(np.int32), *packed], schema=_PARCEL)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which shuffle compression shrinks well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _planes(values: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A view of the n-th bytes of ``values``, and their places in parcels of ``counts`` values.
+
+    A parcel has all first bytes, then all second bytes and so on, which shuffle compression shrinks
+    well. No step is taken per parcel, since parcels get smaller as the shards get more.
+    """
+    places = ranges(bounds_of(counts)[:-1] * values.itemsize, counts)
+    strides = counts.repeat(counts)
+    for plane in values.view(np.uint8).reshape(-1, values.itemsize).T:
+        yield plane, places
+        places += strides
+
+
+def _pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    content = np.empty(values.nbytes, np.uint8)
+    for plane, places in _planes(values, counts):
+        content[places] = plane
+    offsets = (bounds_of(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
 def _unpack(parcels: pa.Table, name: str) -> np.ndarray:
-    width = np.dtype(_PACKED[name]).itemsize
-    packed = [b"", *(parcel.as_buffer() for parcel in parcels[name])]
-    planes = np.hstack([np.frombuffer(one, np.uint8).reshape(width, -1) for one in packed])
-    return np.ascontiguousarray(planes.T).view(_PACKED[name]).ravel()
+    packed = parcels[name].cast(pa.binary()).combine_chunks()
+    joined = pc.binary_join(as_lists(packed, np.array([0, len(packed)])), b"")
+    content = np.frombuffer(joined[0].as_buffer(), np.uint8)
+    values = np.empty_like(content).view(_PACKED[name])
+    for plane, places in _planes(values, pc.binary_length(packed).to_numpy() // values.itemsize):
+        plane[:] = content[places]
+    return values
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spinledger.llm import substrings
@@ -64,5 +66,19 @@ def test_the_copies_of_a_row_report_each_of_its_repeats_once(spark):
     assert rows_of(repeats) == [(2, list(range(88)))]
 
 
+@pytest.mark.parametrize("count, shards", [(0, 1), (1, 1), (5000, 7), (5000, 10**7)])
+def test_parcels_give_back_what_was_packed_for_their_shards(count, shards):
+    random = np.random.default_rng(count)
+    owners = random.integers(shards, size=count)
+    hashes = random.integers(0, 2**64, count, np.uint64)
+    doc_ids, starts = random.integers(-(2**63), 2**63, count), np.arange(count, dtype=np.int32)
+    parcels = pa.table(substrings._parcels(owners, hashes, doc_ids, starts))
+    for received in (parcels, pa.concat_tables([parcels[1:3], parcels[5:]])):
+        order = np.argsort(owners, kind="stable")
+        order = order[np.isin(owners[order], received["shard"])]
+        for name, values in {"hashes": hashes, "doc_ids": doc_ids, "starts": starts}.items():
+            assert np.array_equal(substrings._unpack(received, name), values[order])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, {}))) == []

@@ -19,6 +19,13 @@ _UNIT_WORDS = (
 _OTHER_UNITS = "inch inches foot feet yen percent mm cm km ft mg kg lb lbs oz ml mph $ € £ ¥ % °"
 UNITS = (*_UNIT_WORDS, *(f"{word}s" for word in _UNIT_WORDS), *_OTHER_UNITS.split())
 
+# Numbers that are written as one English word.
+NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
+    "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
+    "hundred thousand million billion"
+).split()
+
 # Pronouns that change along with a name.
 PRONOUNS = "he she him her his hers himself herself".split()
 
@@ -38,12 +45,12 @@ def with_template(rows: DataFrame, units: Sequence[str] = UNITS) -> DataFrame:
 
     def canonical(token: Column, word: Column) -> Column:
         is_name = (token != word) & (token != F.upper(token)) & ~word.isin(*OPENERS)
-        listed = F.when(word.isin(*PRONOUNS), PRONOUN).otherwise(UNIT)
+        listed = F.when(word.isin(*PRONOUNS), PRONOUN).when(word.isin(*NUMBER_WORDS), NUMBER)
         # Digits sort just before the colon.
         starts_with_digit = (word < ":") & (word >= "0")
         return (
             F.when(starts_with_digit, NUMBER)
-            .when(word.isin(*units, *PRONOUNS), listed)
+            .when(word.isin(*units, *PRONOUNS, *NUMBER_WORDS), listed.otherwise(UNIT))
             .when(is_name, NAME)
             .otherwise(word)
         )

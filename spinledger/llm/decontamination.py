@@ -4,10 +4,14 @@ Documents and items become templates, whose windows are joined by their hashes.
 at the same offset form an alignment, which counts if its slots are filled consistently.
 
 A Bloom filter of the benchmark, of fixed size, is applied as the documents are scanned, so only
-windows that are likely to match reach the join. Only built-in functions run.
+windows that are likely to match reach the join. Those of a document that do match are its
+*excerpt*, and equal excerpts are aligned only once. A passage that many documents and many items
+share, such as an instruction, thus costs their sum and not their product. Only built-in functions
+run.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,8 @@ from pyspark.sql import functions as F
 from spinledger.llm import templates
 from spinledger.llm.bloom import likely_among
 from spinledger.llm.frames import settle, texts_of, without_ids
+from spinledger.operators.joins import lookup
+from spinledger.operators.picking import top_rows
 
 # A window with a greater share of placeholders would fit any table of numbers or list of names.
 MAX_SLOT_SHARE = 2 / 3
@@ -26,6 +32,7 @@ def benchmark_matches(
     window: int = 8,
     min_tokens: int = 13,
     units: Sequence[str] = templates.UNITS,
+    longest_only: bool = False,
 ) -> DataFrame:
     """One row for each place at which a document holds an item (``item_id``, ``text``).
 
@@ -35,36 +42,64 @@ def benchmark_matches(
 
     The columns are ``doc_id``, ``item_id``, the document's ``first_token`` from 0,
     ``matched_tokens``, their ``coverage`` of the item, and the ``changed_slots`` with their
-    ``kind``, ``item_value`` and ``doc_value``, of which a verbatim copy has none.
+    ``kind``, ``item_value`` and ``doc_value``, of which a verbatim copy has none. With
+    ``longest_only`` a document gets just its longest match, ties going to the smaller item.
 
     Case, spacing and punctuation do not hide a copy. Null texts and texts of fewer than ``window``
     tokens match nothing. Repeated rows count once, and items without an id are reported as null.
     """
+    item_windows = settle(benchmark_windows(benchmark, window, units))
+    excerpts = settle(excerpts_of(docs, item_windows, window, units))
+
+    doc_windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+    matched = lookup(doc_windows, item_windows, ["key"], "inner")
+    matches = _accepted(_alignments(matched, window), min_tokens)
+    if longest_only:
+        ties = ["item_id", "coverage", F.size("changed_slots"), "first_token", "changed_slots"]
+        matches = top_rows(matches, ["excerpt"], [F.desc("matched_tokens"), *ties], 1)
+
+    return lookup(excerpts.drop("windows"), matches, ["excerpt"], "inner").select(
+        "doc_id",
+        "item_id",
+        (F.col("origin") + F.col("first_token")).alias("first_token"),
+        "matched_tokens",
+        "coverage",
+        "changed_slots",
+    )
+
+
+def benchmark_windows(
+    benchmark: DataFrame, window: int, units: Sequence[str] = templates.UNITS
+) -> DataFrame:
+    """The distinct template windows of all items, each with the ``key`` that it is joined by."""
     # In lower case an item has no names, like a copy of it in which all case is lost.
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
     items = _windows(templates.with_template(benchmark.select("item_id", spellings), units), window)
     item_tokens = F.size("words").alias("item_tokens")
-    item_windows = settle(_cut_out(items, window, "item", "item_id", item_tokens).distinct())
+    return _cut_out(items, window, "item", "item_id", item_tokens).distinct()
+
+
+def excerpts_of(
+    docs: DataFrame, item_windows: DataFrame, window: int, units: Sequence[str] = templates.UNITS
+) -> DataFrame:
+    """One row for each ``doc_id`` that has ``windows`` among the ``benchmark_windows``.
 
+    Their positions count from the first one, the ``origin``, so their digest ``excerpt`` is the
+    same wherever a passage stands in its document.
+    """
     windows = _windows(templates.with_template(texts_of(docs), units), window)
-    doc_windows = _cut_out(likely_among(windows, item_windows, "shape"), window, "doc", "doc_id")
-    matched = doc_windows.drop("shape", "kind").join(item_windows, "key")
+    likely = _cut_out(likely_among(windows, item_windows, "shape"), window, "doc", "doc_id")
+    found = lookup(likely, item_windows.select("key").distinct(), ["key"], "inner")
+    in_order = F.sort_array(F.collect_set(F.struct("doc_position", "key", "doc_value")))
+
+    def from_origin(entry: Column) -> Column:
+        return entry.withField("doc_position", entry["doc_position"] - F.col("origin"))
 
-    needed = F.least(F.lit(min_tokens), "item_tokens")
-    is_copy = F.col("verbatim_tokens") >= needed
-    is_variant = (F.col("matched_tokens") >= needed) & _is_consistent(F.col("slots"))
-    changed = F.filter("slots", lambda slot: slot["item_value"] != slot["doc_value"])
     return (
-        _alignments(matched, window)
-        .where(is_copy | is_variant)
-        .select(
-            "doc_id",
-            "item_id",
-            "first_token",
-            "matched_tokens",
-            (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage"),
-            F.sort_array(changed).alias("changed_slots"),
-        )
+        found.groupBy("doc_id")
+        .agg(F.min("doc_position").alias("origin"), in_order.alias("windows"))
+        .withColumn("windows", F.transform("windows", from_origin))
+        .withColumn("excerpt", F.unhex(F.sha2(F.to_json("windows"), 256)))
     )
 
 
@@ -93,7 +128,8 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have no ``benchmark_matches``."""
-    return without_ids(docs, lambda: benchmark_matches(docs, benchmark, **options))
+    leaks = partial(benchmark_matches, docs, benchmark, longest_only=True, **options)
+    return without_ids(docs, leaks)
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:
@@ -141,7 +177,7 @@ def _alignments(matched: DataFrame, window: int) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     offset = F.col("doc_position") - F.col("item_position")
-    return matched.groupBy("doc_id", "item_id", "item_tokens", offset).agg(
+    return matched.groupBy("excerpt", "item_id", "item_tokens", offset).agg(
         F.min("doc_position").alias("first_token"),
         F.size(united(covered)).alias("matched_tokens"),
         F.size(united(verbatim)).alias("verbatim_tokens"),
@@ -149,6 +185,20 @@ def _alignments(matched: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _accepted(alignments: DataFrame, min_tokens: int) -> DataFrame:
+    """The alignments that are copies or consistent refills, with what was changed in them."""
+    needed = F.least(F.lit(min_tokens), "item_tokens")
+    is_copy = F.col("verbatim_tokens") >= needed
+    is_variant = (F.col("matched_tokens") >= needed) & _is_consistent(F.col("slots"))
+    changed = F.filter("slots", lambda slot: slot["item_value"] != slot["doc_value"])
+    return alignments.where(is_copy | is_variant).withColumns(
+        {
+            "coverage": F.col("matched_tokens") / F.col("item_tokens"),
+            "changed_slots": F.sort_array(changed),
+        }
+    )
+
+
 def _is_consistent(slots: Column) -> Column:
     def never_twice(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)

@@ -151,5 +151,6 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every document that holds a benchmark item, verbatim or with its slots refilled."""
     docs = read_table(spark, data_dir, "documents")
-    matches = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    matches = decontamination.benchmark_matches(docs, benchmark, longest_only=True)
     return decontamination.contamination_report(docs, matches)

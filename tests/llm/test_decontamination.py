@@ -5,7 +5,13 @@ from random import Random
 
 import pytest
 
-from spinledger.llm.decontamination import benchmark_matches, contamination_report
+from spinledger.llm.decontamination import (
+    benchmark_matches,
+    benchmark_windows,
+    contamination_report,
+    excerpts_of,
+)
+from spinledger.llm.frames import settle
 from spinledger.llm.templates import with_template
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_of, with_clashing_columns
@@ -70,10 +76,33 @@ def test_a_match_says_where_it_is_and_what_was_changed(matches):
     changed = {slot.item_value: slot.doc_value for slot in found[3].changed_slots}
     assert changed == {"ines": "ravi", "tomo": "zoé", "12": "1,200", "3.5": "7", "miles": "km"}
 
+
+def test_only_built_in_functions_run_and_long_texts_are_not_copied(spark, docs, matches):
     # Windows are made, filtered and cut out in one generated stage, or long texts would be copied.
-    plan = plan_of(matches)
+    item_windows = settle(benchmark_windows(benchmark(spark, [(1, ITEM)]), window=8))
+    excerpts = excerpts_of(docs, item_windows, window=8)
+    assert excerpts.collect()
+    plan = plan_of(excerpts)
     assert re.search(r"\*\((\d+)\) BroadcastHashJoin \[cell.*(\n.*\(\1\).*)+ Generate", plan)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan + plan_of(matches))
+
+
+def test_a_passage_of_many_documents_and_many_items_is_aligned_once(spark):
+    random = Random(1)
+    preamble = prose(random, 15)
+    items = benchmark(spark, [(n, f"{preamble} {'q' * n} ask") for n in range(1, 41)])
+    texts = {n: f"{prose(random, n)} {preamble} {prose(random, 20)}" for n in range(60)}
+    docs = documents(spark, texts | {60: f"{prose(random, 60)} {preamble} qqqqqqq ask"})
+
+    excerpts = excerpts_of(docs, settle(benchmark_windows(items, window=8)), window=8)
+    assert rows_of(excerpts.groupBy("excerpt").count(), "count") == [(1,), (60,)]
+
+    columns = "doc_id", "item_id", "first_token", "matched_tokens"
+    places = [(n, item) for n in range(61) for item in range(1, 41)]
+    every = [(n, item, n, 17 if (n, item) == (60, 7) else 15) for n, item in places]
+    assert rows_of(benchmark_matches(docs, items), *columns) == every
+    longest = [(n, 1, n, 15) for n in range(60)] + [(60, 7, 60, 17)]
+    assert rows_of(benchmark_matches(docs, items, longest_only=True), *columns) == longest
 
 
 def test_an_empty_benchmark_flags_nothing(spark, docs):

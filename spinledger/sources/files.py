@@ -27,6 +27,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def url(self) -> str:
+        """The full URL, with escapes. A path without a scheme is on the default file system."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

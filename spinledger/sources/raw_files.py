@@ -4,13 +4,17 @@ Files lie in ``<folder>/<user_id>/``, at any depth below the folder. A name may
 file's id and its time in epoch microseconds, as in ``17@1730505600000000@poll.json``. Otherwise the
 time is that of the last change and the id a hash of the path and that time, the same on every
 reading. Files in no listener's folder are passed over, except for feature responses.
+
+The executors list and read a folder that Arrow can reach, so its files may be any number. A glob of
+folders, or a store that only Hadoop knows, is left to Spark's reader, which holds all the names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger import schemas
-from spinledger.sources.files import listed_files
+from spinledger.sources.file_trees import can_read_tree, read_tree
+from spinledger.sources.files import Location, listed_files
 
 _ID_AND_TIME = r"^(-?\d+)@(-?\d+)@"
 
@@ -33,23 +37,38 @@ def read_feature_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = found.select(_path(F.col("_metadata.file_path")), "modificationTime", "content")
-    # Spark reads no row from an empty file, but such a file has to be reported like any other.
-    every_path = listed_files(found).select(_path(F.col("path")))
-    empty = every_path.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
+    url = Location(spark, folder).url
+    if can_read_tree(url, pattern):
+        files = read_tree(spark, url, pattern).select(
+            F.concat(_path(F.lit(url)), "path").alias("path"),
+            # An empty file has no time with Spark's reader, and must get the same id either way.
+            F.when(F.length("content") > 0, F.timestamp_millis("changed_ms")).alias("changed_at"),
+            "content",
+        )
+    else:
+        files = _read_by_hadoop(spark, folder, pattern)
 
     name = F.substring_index("path", "/", -1)
     own_id, own_time = (F.regexp_extract(name, _ID_AND_TIME, n).try_cast("long") for n in (1, 2))
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.coalesce(own_id, F.xxhash64("path", "modificationTime")).alias("file_id"),
+    return files.select(
+        F.coalesce(own_id, F.xxhash64("path", "changed_at")).alias("file_id"),
         F.split_part("path", F.lit("/"), F.lit(-2)).try_cast("long").alias("user_id"),
         F.regexp_replace(name, _ID_AND_TIME, "").alias("file_name"),
-        F.coalesce(F.timestamp_micros(own_time), "modificationTime").alias("written_at"),
+        F.coalesce(F.timestamp_micros(own_time), "changed_at").alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def _read_by_hadoop(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    changed_at = F.col("modificationTime").alias("changed_at")
+    filled = found.select(_path(F.col("_metadata.file_path")), changed_at, "content")
+    # Spark reads no row from an empty file, but such a file has to be reported like any other.
+    every_path = listed_files(found).select(_path(F.col("path")))
+    empty = every_path.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
 def _path(url: Column) -> Column:
     """A file's URL without its scheme, which Spark spells in two ways, and without escapes."""
     unschemed = F.regexp_replace(url, r"^[^:/]+:/+", "/")

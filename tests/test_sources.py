@@ -1,6 +1,7 @@
 """Readers, writers and tables. Damaged files and stopped writes are made up for these tests."""
 
 import json
+import os
 import shutil
 from datetime import date
 from math import inf, nan
@@ -8,13 +9,14 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from spinledger.plans import features, plays, staging
 from spinledger.schemas import INSTANT, REAL, TEXT, WHOLE, struct_of
 from spinledger.session import setting
-from spinledger.sources import raw_files, scratch
+from spinledger.sources import file_trees, raw_files, scratch
 from spinledger.sources.csv_files import read_csv, write_csv
 from spinledger.sources.files import Location
 from spinledger.sources.history import History
@@ -173,6 +175,63 @@ def test_raw_files_serve_as_inputs(spark, tmp_path):
     assert rows_of(features.flatten_features(answers), "track_id", "key") == [("c", 3)]
 
 
+@pytest.fixture
+def raw_tree(tmp_path):
+    root = tmp_path / "raw é+%41"
+    files = {f"{n % 3}/{n}@{n}@poll.json": f"body {n}".encode() for n in range(30)} | {
+        "2024/11/7/a+b %20é#?.json": b"not \xff text",
+        "7/empty.json": b"",
+        "7/packed.json.gz": b"not packed",
+        "7/folder.json/8/deep.json": b"{}",
+        "_day=1/7/kept.json": b"{}",
+        "7/.hidden.json": b"{}",
+        "7/copy.json._COPYING_": b"{}",
+        "_temporary/7/unfinished.json": b"{}",
+    }
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    (root / "9").mkdir()
+    return root
+
+
+def test_raw_files_are_read_without_an_index_of_their_names(spark, raw_tree, monkeypatch):
+    monkeypatch.setattr(file_trees, "PATHS_PER_TASK", 4)
+    monkeypatch.setattr(file_trees, "ENTRIES_PER_BATCH", 3)
+    polls = raw_files.read_play_documents(spark, str(raw_tree))
+    assert not [path for path in polls.inputFiles() if path.endswith(".json")]
+    assert polls.count() == 34
+    numbered = rows_of(polls.where("batch_id BETWEEN 0 AND 29"), "batch_id", "user_id", "body")
+    assert numbered == [(n, n % 3, f"body {n}") for n in range(30)]
+    assert raw_files.read_files(spark, str(raw_tree / "9")).isEmpty()
+
+
+def test_raw_files_get_the_same_ids_and_times_from_either_reader(spark, raw_tree, monkeypatch):
+    (raw_tree / "7" / "gone.json").symlink_to(raw_tree / "nowhere")
+    (raw_tree / "7" / os.fsdecode(b"\xff.json")).write_text("{}")
+    walked = rows_of(raw_files.read_files(spark, f"{raw_tree}/"))
+    monkeypatch.setattr(raw_files, "can_read_tree", lambda url, pattern: False)
+    assert len(walked) == 35 and walked == rows_of(raw_files.read_files(spark, str(raw_tree)))
+
+
+def test_only_plain_folders_and_patterns_are_walked(spark, raw_tree):
+    url = Location(spark, str(raw_tree)).url
+    assert file_trees.can_read_tree(url, "*.json")
+    assert not file_trees.can_read_tree(url, "*.{csv,json}")
+    assert not file_trees.can_read_tree(f"{url}/*", "*")
+    assert not file_trees.can_read_tree("unknown://store/raw", "*")
+
+
+def test_other_stores_list_a_folder_like_the_local_one(raw_tree):
+    def listing(system, folder):
+        entries = file_trees._entries(system, folder)
+        return sorted(entry[:2] if entry[1] else entry for entry in entries)
+
+    local = fs.LocalFileSystem()
+    other = fs.SubTreeFileSystem(str(raw_tree), local)
+    assert listing(other, "7") == listing(local, f"{raw_tree}/7")
+
+
 def test_a_scope_removes_its_own_checkpoints_only(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = scratch.checkpoint(spark.range(3))

@@ -18,6 +18,7 @@ from spinledger.models.sound_estimates import estimate_mood
 from spinledger.models.sound_space import fit_styles
 from spinledger.models.unusual_listeners import flag_listeners
 from spinledger.models.variants import match_variants
+from spinledger.operators.ordered import with_running
 from spinledger.plans.sequences import plays_with_skips
 from spinledger.plans.sound import sound_points
 from spinledger.queries import discovery, listening, sound
@@ -229,6 +230,39 @@ def test_respellings_link_at_any_length_and_among_themselves(spark):
     assert rows_of(found, "track_id", "song_id") == expected
 
 
+def test_tracks_line_up_as_numbers_and_only_where_links_can_be_found(spark, monkeypatch):
+    lined_up = []
+
+    def recording(lines, *order, **values):
+        lined_up.append(lines)
+        return with_running(lines, *order, **values)
+
+    monkeypatch.setattr("spinledger.models.variants.with_running", recording)
+    songs = [["A Longer Title"] * 20, ["Harbour Lights"] * 3 + ["Harbor Lights"], ["Intro"] * 2]
+    plays = [
+        play(1, f"{song}.{n:02}", 0, track_name=name)
+        for song, names in enumerate(songs)
+        for n, name in enumerate(names)
+    ]
+    found = match_variants(history(spark, plays), catalogue(spark, {}))
+    expected = [(row["track_id"], row["track_id"][0] + ".00") for row in plays]
+    assert rows_of(found, "track_id", "song_id") == expected
+    # The respelled and the generic song have six tracks, and each stands in three lines.
+    assert lined_up[0].count() == 18
+    assert {kind for _, kind in lined_up[0].dtypes} <= {"int", "bigint", "double"}
+
+
+def test_a_retitled_track_links_alike_to_shorter_and_longer_respellings(spark):
+    titles = [("1", "Winter Gales"), ("2", "Winter Gale"), ("2", "Winter Gale - Remastered")]
+    plays = [
+        play(1, by + track, 0, track_name=name, artists=by, duration_ms=lengths[track] * 1000)
+        for by, lengths in {"Ana": {"1": 100, "2": 200}, "Bo": {"1": 300, "2": 200}}.items()
+        for track, name in titles
+    ]
+    found = match_variants(history(spark, plays), catalogue(spark, {}))
+    assert rows_of(found, "song_id") == [("Ana2",), ("Ana2",), ("Bo2",), ("Bo2",)]
+
+
 def test_variants_are_linked_and_other_songs_are_not(spark):
     variants = {
         "lead": [("Harbour Lights", "Ana, Bo")],

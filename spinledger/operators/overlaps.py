@@ -4,6 +4,9 @@ Items are hashed into blocks. A basket's list travels once to each block that ow
 where one task counts in strips and passes on only each item's best partners. So a basket of n items
 makes about n rows, however many blocks there are. A block that a hot item overloads is split by
 partner into as many tiles as its measured load needs, and a very long list travels in segments.
+
+The lists hold nothing but numbers. Items are numbered by how many baskets they are in and then by
+name, so a number also tells its item's frequency. Only the best pairs get their names back.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import lookup
+from spinledger.operators.ordered import with_global_rank
 from spinledger.operators.picking import top_rows
 from spinledger.sources.scratch import checkpoint
 
@@ -49,12 +53,19 @@ def best_partners(
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_shared)
     )
-    lengths = checkpoint(contents.groupBy(*basket).agg(F.count("*").alias("length")))
-    members = lookup(lookup(contents, frequent, ["item"], "inner"), lengths, basket)
+    ranked = with_global_rank(frequent, [F.desc("baskets"), "item"])
+    frequencies = _Frequencies.of(ranked)
+    kind = "int" if frequencies.last_numbers.max(initial=0) < 2**31 else "bigint"
+    numbers = ranked.select(F.col("rank").cast(kind).alias("number"), "item")
+
+    lengths = contents.groupBy(*basket).agg(F.count("*").alias("length"))
+    lengths = checkpoint(lengths.where("length > 1"))
+    numbered = lookup(contents, numbers, ["item"], "inner").withColumn("item", F.col("number"))
+    members = lookup(numbered.drop("number"), lengths, basket, "inner")
     lists, tiles = lists_for_tiles(checkpoint(members), basket, blocks or _block_count(lengths))
 
     def best_in_tile(table: pa.Table) -> pa.Table:
-        own, partners = _Side.of(table["own"]), _Side.of(table["partners"])
+        own, partners = (_Side.of(table[side], frequencies) for side in ("own", "partners"))
         # An item meets itself too, which takes up one of its places for now.
         return _best(own, partners, table["count"].to_numpy(), count + 1, min_shared)
 
@@ -62,10 +73,12 @@ def best_partners(
         # A tile's work far exceeds its bytes, so the tasks must not be sized by bytes.
         lists.repartition(min(tiles, MAX_TASKS), "block", "part")
         .groupBy("block", "part")
-        .applyInArrow(best_in_tile, "item string, partner string, shared bigint, similarity double")
+        .applyInArrow(best_in_tile, f"a {kind}, b {kind}, shared bigint, similarity double")
     )
-    others = candidates.where("item != partner")
-    return top_rows(others, ["item"], [F.desc("similarity"), "partner"], count)
+    others = lookup(candidates.where("a != b"), numbers.toDF("b", "partner"), ["b"]).drop("b")
+    best = top_rows(others, ["a"], [F.desc("similarity"), "partner"], count)
+    named = best.join(numbers.toDF("a", "item"), "a", "left")
+    return named.select("item", "partner", "shared", "similarity", "rank")
 
 
 def lists_for_tiles(
@@ -73,9 +86,9 @@ def lists_for_tiles(
 ) -> tuple[DataFrame, int]:
     """What each tile gets of each basket, its ``own`` items and ``partners``; and the tile count.
 
-    ``members`` has each basket's ``item``s with their number of ``baskets`` and its ``length``.
+    ``members`` has each basket's ``item``s with its ``length``.
     """
-    listed = F.sort_array(F.collect_list(F.struct("item", "baskets")))
+    listed = F.sort_array(F.collect_list("item"))
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
     owners = checkpoint(members.groupBy(*basket, "length", block).agg(listed.alias("own")))
     work = F.col("length").cast("double") * F.size("own")
@@ -90,17 +103,22 @@ def lists_for_tiles(
     )
 
     def part_of(partner: Column) -> Column:
-        return F.pmod(F.xxhash64("block", partner["item"]), "parts")
+        return F.pmod(F.xxhash64("block", partner), "parts")
 
-    sent = (
-        asking.join(lists, [*basket, "segment"])
+    sent = asking.join(lists, [*basket, "segment"])
+    whole = sent.where("parts = 1").selectExpr(
+        "block", "0L AS part", "own", "partners", "1L AS count"
+    )
+    split = (
+        sent.where("parts > 1")
         .withColumn("part", F.explode(F.array_distinct(F.transform("partners", part_of))))
         .withColumn("partners", F.filter("partners", lambda one: part_of(one) == F.col("part")))
         # Hot items put the same short lists into many baskets. They travel once, with a count.
+        # That takes another shuffle, which the blocks that fit into one tile can do without.
         .groupBy("block", "part", "own", "partners")
         .count()
     )
-    return sent, parts.agg(F.sum("parts")).first()[0] or 1
+    return whole.union(split), parts.agg(F.sum("parts")).first()[0] or 1
 
 
 def _block_count(lengths: DataFrame) -> int:
@@ -119,24 +137,41 @@ def _block_count(lengths: DataFrame) -> int:
     return blocks
 
 
+class _Frequencies(NamedTuple):
+    """Each number of ``baskets`` that occurs, and the number of the last item that has it.
+
+    Different frequencies add up to at most the n rows of the input, so there are under sqrt(2n).
+    """
+
+    last_numbers: np.ndarray
+    baskets: np.ndarray
+
+    @classmethod
+    def of(cls, ranked: DataFrame) -> "_Frequencies":
+        steps = ranked.groupBy("baskets").agg(F.max("rank").alias("last")).select("last", "baskets")
+        return cls(*np.array(sorted(steps.collect()), np.int64).reshape(-1, 2).T)
+
+    def baskets_of(self, items: np.ndarray) -> np.ndarray:
+        return self.baskets[self.last_numbers.searchsorted(items)]
+
+
 class _Side(NamedTuple):
     """One column of lists in a tile, laid end to end as indexes into its sorted ``items``."""
 
-    items: pa.Array
+    items: np.ndarray
     baskets: np.ndarray
     members: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray) -> "_Side":
-        names, frequencies = pc.list_flatten(lists).flatten()
-        items = pc.unique(names).sort()
-        members = pc.index_in(names, items).to_numpy().astype(np.int64)
-        baskets = np.zeros(len(items), np.int64)
-        baskets[members] = frequencies.to_numpy()
+    def of(cls, lists: pa.ChunkedArray, frequencies: _Frequencies) -> "_Side":
+        numbers = pc.list_flatten(lists)
+        items = np.sort(pc.unique(numbers).to_numpy())
+        members = pc.index_in(numbers, pa.array(items)).to_numpy().astype(np.int64)
         lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        return cls(items, baskets, members, lengths.cumsum() - lengths, lengths)
+        starts = lengths.cumsum() - lengths
+        return cls(items, frequencies.baskets_of(items), members, starts, lengths)
 
     def members_of(self, lists: np.ndarray) -> np.ndarray:
         """The members of the given lists, one list after the other."""
@@ -173,22 +208,26 @@ def _best(own: _Side, other: _Side, weights: np.ndarray, count: int, min_shared:
         pairs, shared = pairs[lasts[frequent]], shared[frequent]
         items, partners = pairs >> partner_bits, pairs & (2**partner_bits - 1)
         similarity = shared / (own.baskets[items] + other.baskets[partners] - shared)
-        best = _highest(items, similarity, count)
+        best = _highest(items, similarity, other.baskets[partners], count)
         found.append((items[best], partners[best], shared[best], similarity[best]))
 
     items, partners, shared, similarity = map(np.concatenate, zip(*found))
     columns = [own.items.take(items), other.items.take(partners), shared, similarity]
-    return pa.table(columns, ["item", "partner", "shared", "similarity"])
+    return pa.table(columns, ["a", "b", "shared", "similarity"])
+
 
+def _highest(groups: np.ndarray, values: np.ndarray, kinds: np.ndarray, count: int) -> np.ndarray:
+    """The places that can be among the ``count`` highest values of each sorted group.
 
-def _highest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The places of the ``count`` highest values per sorted group, ties going to the earlier."""
+    Ties go to the earlier only within a run of equal ``kinds``, so each run keeps its first ones.
+    """
     chosen = np.ones(len(values), bool)
     bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
     for group in np.flatnonzero(np.diff(bounds) > count):
         start, stop = bounds[group : group + 2]
         part = values[start:stop]
-        contenders = (part >= np.partition(part, -count)[-count]).nonzero()[0]
-        chosen[start:stop] = False
-        chosen[start + contenders[(-part[contenders]).argsort(kind="stable")[:count]]] = True
+        lowest = np.partition(part, -count)[-count]
+        chosen[start:stop] = part >= lowest
+        tied, free = start + np.flatnonzero(part == lowest), count - np.count_nonzero(part > lowest)
+        chosen[tied[free:]] = kinds[tied[free:]] != kinds[tied[:-free]]
     return np.flatnonzero(chosen)

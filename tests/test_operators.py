@@ -167,6 +167,25 @@ def test_best_partners_are_exact_with_hot_items_and_long_baskets(spark, monkeypa
     assert rows_of(found, "item", "rank", "partner", "shared", "similarity") == expected
 
 
+def test_lists_hold_numbers_and_ties_still_go_to_the_smaller_name(spark, monkeypatch):
+    sent, lists_for_tiles = [], overlaps.lists_for_tiles
+
+    def recording(*arguments):
+        sent.append(lists_for_tiles(*arguments))
+        return sent[0]
+
+    monkeypatch.setattr(overlaps, "lists_for_tiles", recording)
+    # All are half like "x": the rare ones in 2 of 4 baskets, the common ones in 3 of 6.
+    rare, common = "acegi", "bdfhj"
+    baskets = [f"x{rare}{common}"] * 2 + [f"x{common}", "x", common, common]
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = overlaps.best_partners(spark.createDataFrame(contents, ["n", "item"]), ["n"], 3, 2)
+    best = rows_of(found.where("item = 'x'"), "rank", "partner", "shared", "similarity")
+    assert best == [(1, "a", 2, 0.5), (2, "b", 3, 0.5), (3, "c", 2, 0.5)]
+    kinds = dict(sent[0][0].dtypes)
+    assert kinds["own"] == kinds["partners"] == "array<int>"
+
+
 def test_baskets_make_no_more_rows_than_they_have_items(spark):
     members = spark.range(3000).selectExpr(
         "id div 60 AS n", "string(id) AS item", "2L AS baskets", "60L AS length"

erase_listener: reuse results instead of scanning again

Symptom: Erasing one listener ranked every other listener's top ten again, counted all tracks twice, searched twice for the listener's rows and picked each weekly chart twice.
Evidence: On 867,408 plays the query read 14,453,995 rows in 38 scanning stages, of 84 in all, and shuffled 619 MB. Rebuilding the unchanged listener summaries alone shuffled 174 MB.
Fix: Listener summaries that match the stored history only lose that listener's rows; stale ones are still rebuilt. Track counts come from the history's tallies, so recount_tracks now takes just the warehouse. One search finds the rows to remove, and both uses of the weekly chart share one shuffle.
Effect: at 1 GB of input CPU 952 -> 816 s, shuffle 6.23 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.52 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3167 -> 2517 s, shuffle 39.67 -> 27.18 GB, spill 0.00 -> 0.00 GB, read 28.53 -> 21.03 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 840 -> 752 s, shuffle 5.67 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -10,7 +10,6 @@ from spinledger.plans import features
 from spinledger.plans.plays import LOAD_ORDER, PLAY_IDENTITY
 from spinledger.schemas import MEASURES
 from spinledger.sources.scratch import checkpoint
-from spinledger.sources.storage import no_rows
 from spinledger.sources.warehouse import Warehouse
 
 
@@ -68,10 +67,14 @@ def add_to_track_counts(new_rows: DataFrame, increment: str, warehouse: Warehous
     _merge_counts(new_rows, warehouse, f"increment-{increment}", counted_as="plays_added")
 
 
-def recount_tracks(history: DataFrame, warehouse: Warehouse) -> None:
-    """Replace ``track_counts`` with a full count, as after rows were taken out of the history."""
-    table = warehouse.open("track_counts")
-    table.overwrite(_with_plays(no_rows(warehouse.spark, table.schema), history, "plays_before"))
+def recount_tracks(warehouse: Warehouse) -> None:
+    """Replace ``track_counts`` with a full count, as after rows were taken out of the history.
+
+    The count is that of the history's tallies, so it shares one scan with the summary.
+    """
+    totals = warehouse.history().tallies().track_counts()
+    counts = {"plays_before": F.col("times_played"), "plays_added": F.lit(0)}
+    warehouse.open("track_counts").overwrite(totals.withColumns(counts))
 
 
 def _merge_counts(rows: DataFrame, warehouse: Warehouse, change: str, counted_as: str) -> None:

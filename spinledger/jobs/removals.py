@@ -3,6 +3,7 @@
 Both jobs can be stopped and run again. Streams on the warehouse must have caught up and be stopped.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ _REBUILDERS = {
     "weekly_chart": summaries.publish_weekly_chart,
     "recommendations": summaries.publish_recommendations,
     "daily_reach": summaries.publish_daily_reach,
-    "track_counts": maintenance.recount_tracks,
+    "track_counts": lambda _, warehouse: maintenance.recount_tracks(warehouse),
     "trending_tracks": live_charts.rebuild_trending_tracks,
 }
 
@@ -44,13 +45,15 @@ def erase_listener(user_id: int, warehouse: Warehouse) -> None:
     the same one again, changes nothing.
     """
     is_theirs = F.col("user_id") == user_id
+    # Nobody's summary depends on another listener, so current ones are right once theirs is gone.
+    kept = ["listener_summaries"] if summaries.listener_summaries_are_current(warehouse) else []
     _remove_from_history(is_theirs, warehouse)
     activity.discount_from_hourly_plays(user_id, warehouse)
     tables = [*map(warehouse.open, LAYOUTS), *interchange.csv_tables(warehouse)]
     for table in tables:
         if "user_id" in table.schema.names and table.exists():
             table.remove_rows(is_theirs)
-    _correct_shared_tables(warehouse)
+    _correct_shared_tables(warehouse, kept)
 
     histories = [history for history in map(warehouse.history, HISTORIES) if history.exists()]
     for table in [*tables, *histories, *(history.tallies() for history in histories)]:
@@ -83,23 +86,24 @@ def roll_back_loads(
 
 def _remove_from_history(condition: Column, warehouse: Warehouse) -> None:
     history = warehouse.history()
-    if not history.read().where(condition).isEmpty():
-        history.write_note(_UNCORRECTED, "rows were removed")
-    for table in map(warehouse.history, HISTORIES):
+    history.remove_rows(condition, lambda: history.write_note(_UNCORRECTED, "rows were removed"))
+    for table in map(warehouse.history, HISTORIES.keys() - {"history"}):
         if table.exists():
             table.remove_rows(condition)
 
 
-def _correct_shared_tables(warehouse: Warehouse) -> None:
+def _correct_shared_tables(warehouse: Warehouse, kept: Collection[str] = ()) -> None:
     history = warehouse.history()
     if history.read_note(_UNCORRECTED):
         for name, rebuild in _REBUILDERS.items():
             # A rebuild that was stopped may have left no data, so the intent is noted first.
             table = warehouse.open(name)
-            if table.exists() or table.read_note(_UNCORRECTED):
+            if (table.exists() and name not in kept) or table.read_note(_UNCORRECTED):
                 table.write_note(_UNCORRECTED, "being rebuilt")
                 rebuild(history.read(), warehouse)
                 table.write_note(_UNCORRECTED, "")
+        if warehouse.open("listener_summaries").exists():
+            summaries.mark_listener_summaries_current(warehouse)
         live_charts.retire_top_tracks(warehouse)
         summaries.refresh_summary(warehouse)
         history.write_note(_UNCORRECTED, "")

@@ -42,6 +42,16 @@ def publish_listener_summaries(history: DataFrame, warehouse: Warehouse) -> None
     warehouse.open("listener_summaries").overwrite(charts.listener_top_tracks(history))
 
 
+def mark_listener_summaries_current(warehouse: Warehouse) -> None:
+    """Note that ``listener_summaries`` come from just the rows that the stored history holds."""
+    warehouse.open("listener_summaries").mark_derived_from(warehouse.history().revision())
+
+
+def listener_summaries_are_current(warehouse: Warehouse) -> bool:
+    """Whether neither they nor the history have been written to since they were marked."""
+    return warehouse.open("listener_summaries").is_derived_from(warehouse.history().revision())
+
+
 @scratch_scope()
 def publish_weekly_chart(history: DataFrame, warehouse: Warehouse) -> None:
     """Replace ``weekly_chart`` with each week's most played tracks."""

@@ -220,9 +220,14 @@ def weekly_chart(history: DataFrame, size: int = CHART_SIZE, zone: str = PACIFIC
     week_before = weekly.withColumn("week_start", F.date_add("week_start", 7))
     standing = F.struct((-F.col("times_played")).alias("behind"), "track_id")
 
-    # Both broadcast sides hold at most ``size`` rows per week.
+    # With a plain comparison Spark would drop null weeks from only this use of the chart, and so
+    # pick the chart twice. The next join drops them anyway.
     entry = ["week_start", "track_id"]
-    entries = week_before.join(F.broadcast(chart.select(*entry)), entry).select(
+    charted = chart.select(*entry).toDF("chart_week", "chart_track")
+    is_charted = F.expr("week_start <=> chart_week AND track_id = chart_track")
+
+    # Both broadcast sides hold at most ``size`` rows per week.
+    entries = week_before.join(F.broadcast(charted), is_charted).select(
         "week_start", standing.alias("entry")
     )
     previous = (

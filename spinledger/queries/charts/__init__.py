@@ -40,6 +40,8 @@ def listener_top_tracks(
     warehouse = warehouse_at(spark, warehouse_dir)
     plays = current_history(Inputs(spark, data_dir, history), warehouse)
     summaries.publish_listener_summaries(plays, warehouse)
+    if not (history or warehouse.history().needs_import()):
+        summaries.mark_listener_summaries_current(warehouse)
     return warehouse.read("listener_summaries")
 
 

@@ -111,6 +111,7 @@ def erase_listener(spark: SparkSession, data_dir: str, user_id: int | None = Non
     summaries.publish_summary(plays, warehouse)
     summaries.publish_weekly_chart(plays, warehouse)
     summaries.publish_listener_summaries(plays, warehouse)
+    summaries.mark_listener_summaries_current(warehouse)
 
     before = checkpoint(stores.store_contents(warehouse.read))
     if user_id is None:

@@ -1,7 +1,7 @@
 """Tables with writes that are safe to repeat. Each table has one writer."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,13 +119,18 @@ class Table:
         self._publish(entry)
         entry.remove()
 
-    def remove_rows(self, condition: Column) -> None:
-        """Take out the rows that meet a condition, rewriting only the partitions that hold any."""
+    def remove_rows(self, condition: Column, if_found: Callable[[], None] = lambda: None) -> None:
+        """Take out the rows that meet a condition, rewriting only the partitions that hold any.
+
+        If there are such rows, ``if_found`` is called before anything is changed.
+        """
         stored, stays = self.read(), ~condition.eqNullSafe(True)
         if not self.partition_by:
             if not stored.where(condition).isEmpty():
+                if_found()
                 self.rewrite(stored.where(stays))
         elif touched := self.partitions_of(stored.where(condition)):
+            if_found()
             self.rewrite(self.read_partitions(touched).where(stays), clear=touched)
 
     def recover(self) -> None:

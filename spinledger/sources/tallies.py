@@ -51,6 +51,11 @@ class Tallies(Table):
         tracks = _folded(self.read_partitions([("track",)]), "track_id")
         return tracks.select("track_id", F.col("plays").alias("times_played"), "first_played_at")
 
+    def track_counts(self) -> DataFrame:
+        """Like ``track_totals``, with each track's ``last_played_at`` as well."""
+        tracks = _folded(self.read_partitions([("track",)]), "track_id")
+        return tracks.withColumnRenamed("plays", "times_played")
+
     def days_with_keys_like(self, plays: DataFrame) -> list[int]:
         """The only partitions in which a stored row can have the ``unique_id`` of one of these."""
         wanted = plays.select(key_day("unique_id").alias("key_day")).distinct()

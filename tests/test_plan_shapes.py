@@ -54,6 +54,17 @@ def test_best_rows_per_key_are_picked_before_the_shuffle(inputs, build):
     assert re.search("WindowGroupLimit.*Partial", plan_of(build(inputs.history)))
 
 
+def test_the_weekly_chart_is_picked_once_and_null_keys_get_no_previous_rank(spark):
+    week = 7 * 1440
+    rows = [play(1, "a", 0), play(1, "a", week), play(1, "a", week)]
+    rows += [play(1, "b", minutes, track_id=None) for minutes in (0, week)]
+    chart = charts.weekly_chart(history(spark, [*rows, play(1, "c", 0, played_at=None)]))
+    found = {(row.track_id, row.rank, row.previous_rank) for row in chart.collect()}
+    assert found == {(None, 1, None), ("a", 2, None), ("a", 1, 2), (None, 2, None), ("c", 1, None)}
+    as_run = plan_of(chart).partition("== Initial Plan ==")[0]
+    assert len(re.findall("WindowGroupLimit.*Partial", as_run)) == 1
+
+
 def test_the_most_played_are_found_from_one_column_without_a_full_sort(inputs):
     plan = plan_of(charts.most_played(inputs.history))
     assert "ReadSchema: struct<track_id:string>" in plan

@@ -5,8 +5,10 @@ import pytest
 
 from spinledger.jobs import loading, maintenance, removals, summaries, task_chain
 from spinledger.plans.cursors import DEFAULT_CURSOR_MS
+from spinledger.queries.charts import listener_top_tracks
 from spinledger.sources.history import History
 from spinledger.sources.storage import InFolder
+from spinledger.sources.warehouse import Warehouse
 from spinledger.streaming import activity, charts, ingestion
 from spinledger.streaming.increments import ProgressMismatch
 from tests.builders import (
@@ -22,6 +24,7 @@ from tests.builders import (
     rows_of,
     staged,
 )
+from tests.reads import counting_history_rows
 from tests.stops import stopping_at
 
 ERASED = 987_654_321
@@ -69,6 +72,59 @@ def test_nothing_of_an_erased_listener_is_left_in_any_file(spark, warehouse):
     assert data_files(warehouse.root) == written
 
 
+def test_listener_summaries_and_track_counts_cost_an_erasure_no_further_scan(spark, tmp_path):
+    others = [play(1, "a", 5), play(1, "a", 5), play(1, "a", 3000), play(None, "b", 0)]
+    plays = history(spark, [play(ERASED, "a", 0), play(ERASED, "c", 9), *others])
+    bare, full, expected = (Warehouse(spark, f"{tmp_path}/{n}") for n in range(3))
+    for warehouse in (bare, full):
+        warehouse.history().import_plays(plays)
+    maintenance.start_track_counts(plays, full)
+    listener_top_tracks(spark, str(tmp_path), full.root)
+    maintenance.start_track_counts(history(spark, others), expected)
+    summaries.publish_listener_summaries(history(spark, others), expected)
+
+    with counting_history_rows(bare) as without_them:
+        removals.erase_listener(ERASED, bare)
+    with counting_history_rows(full) as with_them:
+        removals.erase_listener(ERASED, full)
+    for name in ("listener_summaries", "track_counts"):
+        assert rows_of(full.read(name)) == rows_of(expected.read(name))
+    # One search of six rows, a day of five to rewrite, four to tally and a day of three for titles.
+    assert with_them.value == without_them.value == 6 + 5 + 4 + 3
+    assert summaries.listener_summaries_are_current(full)
+
+
+@pytest.mark.parametrize(
+    "cause, tracks", [("load", "abc"), ("other history", "ab"), ("stopped rollback", "a")]
+)
+def test_an_erasure_renews_stale_listener_summaries(spark, warehouse, tmp_path, cause, tracks):
+    plays = history(spark, [play(ERASED, "a", 0), play(1, "a", 0), play(1, "b", 600)])
+    warehouse.history().import_plays(plays)
+    listener_top_tracks(spark, str(tmp_path), warehouse.root)
+    if cause == "load":
+        warehouse.history().add(history(spark, [play(1, "c", 700)]), "later")
+    elif cause == "other history":
+        history(spark, [play(2, "z", 0)]).write.parquet(f"{tmp_path}/other")
+        listener_top_tracks(spark, str(tmp_path), warehouse.root, f"{tmp_path}/other")
+    else:
+        with stopping_at(History, "_publish"):
+            removals.roll_back_loads(at(600), warehouse)
+    removals.erase_listener(ERASED, warehouse)
+    expected = [(1, track) for track in tracks]
+    assert rows_of(warehouse.read("listener_summaries"), "user_id", "track_id") == expected
+
+
+def test_erasing_the_only_listener_leaves_empty_tables(spark, warehouse):
+    plays = history(spark, [play(ERASED, "a", 0)])
+    warehouse.history().import_plays(plays)
+    maintenance.start_track_counts(plays, warehouse)
+    summaries.publish_listener_summaries(plays, warehouse)
+    summaries.publish_weekly_chart(plays, warehouse)
+    removals.erase_listener(ERASED, warehouse)
+    for name in ("history", "track_counts", "listener_summaries", "weekly_chart", "summary"):
+        assert warehouse.read(name).isEmpty()
+
+
 def test_a_stream_cannot_resume_with_the_counts_of_removed_rows(spark, warehouse, tmp_path):
     plays = history(spark, [play(1, "a", 0), play(2, "b", 0)])
     plays.write.parquet(f"{tmp_path}/inbox")

@@ -48,6 +48,10 @@ def load_folders(
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), candidates)
     chosen = checkpoint(first_rows(every, PLAY_KEY, ["upload_timestamp", "turn"]))
     history, load_id = warehouse.history(), new_load_id()
-    history.add(history.lacking(chosen), load_id)
+    new = history.lacking(chosen)
+    if history.exists():
+        # The plays are both counted and stored, but one search of the history is enough.
+        new = checkpoint(new)
+    history.add(new, load_id)
     refresh_summary(warehouse)
     return load_id

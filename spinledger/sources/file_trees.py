@@ -6,6 +6,7 @@ are rows instead: tasks list the folders of one level at a time, and other tasks
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
@@ -13,7 +14,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.sources.scratch import checkpoint
@@ -55,12 +56,14 @@ def read_tree(spark: SparkSession, url: str, pattern: str) -> DataFrame:
             contents = [_content(system, base + path) for path in batch["path"].to_pylist()]
             yield batch.append_column("content", pa.array(contents, pa.binary()))
 
-    files = _spread(_list_tree(spark, url, pattern)).select("path", "changed_ms")
+    files = _list_tree(spark, url, pattern).select("path", "changed_ms")
     # Without a stored copy, Spark would judge the size of the contents by that of the names.
     return checkpoint(files.mapInArrow(read_files, "path string, changed_ms long, content binary"))
 
 
 def _list_tree(spark: SparkSession, url: str, pattern: str) -> DataFrame:
+    """The entries of the matching files, dealt out to the tasks that will read them."""
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(url)
         found = (
@@ -75,18 +78,31 @@ def _list_tree(spark: SparkSession, url: str, pattern: str) -> DataFrame:
 
     schema = ", ".join(map(" ".join, _ENTRY.items()))
     levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    totals = Counter()
     while True:
         listed = folders.select("path").mapInArrow(list_folders, schema)
         # The entries of a crowded folder all come from one task, and must not stay together.
-        levels.append(checkpoint(listed.repartition(spark.sparkContext.defaultParallelism)))
-        if (below := levels[-1].where("is_folder")).isEmpty():
-            return reduce(lambda a, b: a.union(b), levels).where("NOT is_folder")
-        folders = _spread(below)
-
-
-def _spread(entries: DataFrame) -> DataFrame:
+        level, found = _store_level(listed.repartition(spark.sparkContext.defaultParallelism))
+        levels.append(level)
+        totals.update(found)
+        if not found["folders"]:
+            files = reduce(lambda a, b: a.union(b), levels).where("NOT is_folder")
+            return _spread(files, totals["files"], totals["file_bytes"])
+        folders = _spread(level.where("is_folder"), found["folders"], found["folder_bytes"])
+
+
+def _store_level(entries: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """A checkpoint of entries, and the number and bytes of each kind, counted while writing it."""
+    totals, seen = [], Observation()
+    for kind, applies in (("folder", F.col("is_folder")), ("file", ~F.col("is_folder"))):
+        totals.append(F.count_if(applies).alias(f"{kind}s"))
+        totals.append(F.zeroifnull(F.sum(F.when(applies, F.col("bytes")))).alias(f"{kind}_bytes"))
+    stored = checkpoint(entries.observe(seen, *totals))
+    return stored, seen.get
+
+
+def _spread(entries: DataFrame, count: int, size: int) -> DataFrame:
     """Entries dealt out to as many tasks as their number and their sizes call for."""
-    count, size = entries.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     cores = entries.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, count // PATHS_PER_TASK, size // BYTES_PER_TASK)
     return entries.repartition(min(tasks, count) or 1)

@@ -121,6 +121,9 @@ def merge_unseen_plays(
     history, load_id = warehouse.history(), new_load_id()
     fetched = screen_responses(play_responses, warehouse)
     new = _unseen(fetched, history)
+    if history.exists():
+        # The plays are probed, counted and stored, but one search of the history is enough.
+        new = checkpoint(new)
     measures = features.newest(track_features)
-    history.add(features.enrich(new, measures, features.hot_tracks(fetched)), load_id, new)
+    history.add(features.enrich(new, measures, features.hot_tracks(new)), load_id, new)
     return load_id

@@ -8,6 +8,7 @@ from spinledger.plans import audits, cursors, drift, features, plays, polls
 from spinledger.queries.workspace import current_history, warehouse_at, warehouse_with_history
 from spinledger.schemas import HISTORY_COLUMNS
 from spinledger.sources.inputs import Inputs
+from spinledger.sources.scratch import checkpoint
 
 
 def hourly_run(
@@ -63,10 +64,12 @@ def merge_unseen_plays(
     """Merge fetched plays into the history by key; return the new rows and which came late."""
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with_history(inputs, warehouse_dir)
+    # The merge adds to the tallies and may rewrite them, so their present state is copied.
+    latest_before = checkpoint(warehouse.history().tallies().latest_plays())
     load_id = ingest.merge_unseen_plays(inputs.play_responses, inputs.track_features, warehouse)
     stored, is_new = warehouse.read("history"), F.col("load_id").eqNullSafe(load_id)
     inserted = stored.where(is_new).select("user_id", *HISTORY_COLUMNS)
-    return cursors.with_lateness(inserted, stored.where(~is_new))
+    return cursors.with_lateness(inserted, latest_before)
 
 
 def rejected_plays(
